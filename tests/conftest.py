@@ -3,6 +3,8 @@ from pathlib import Path
 
 import pytest
 
+from tests.awkward_tables import awkward_tables
+from tests.support import write_tables
 from tickweave.folders import Location
 from tickweave.session import build_session
 
@@ -28,8 +30,23 @@ def spark(tmp_path_factory):
 
 
 @pytest.fixture(scope="session")
-def data_root() -> Path:
-    return Path(os.environ["TEST_DATA_DIR"])
+def sample_dir() -> str:
+    return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.01")
+
+
+@pytest.fixture(scope="session")
+def awkward_dir(spark, tmp_path_factory) -> str:
+    return write_tables(tmp_path_factory.mktemp("awkward"), **awkward_tables(seed=1))
+
+
+@pytest.fixture(scope="session")
+def empty_dir(spark, tmp_path_factory) -> str:
+    return write_tables(tmp_path_factory.mktemp("empty"))
+
+
+@pytest.fixture(params=["sample", "awkward"])
+def data_dir(request) -> str:
+    return request.getfixturevalue(f"{request.param}_dir")
 
 
 @pytest.fixture

@@ -9,14 +9,15 @@ from tickweave.statements import statement, statement_files
 STATED = [name for name in catalog() if name in statement_files()]
 
 
-@pytest.fixture(scope="module", params=["sf0.01"])
-def data_dir(request, data_root):
-    return str(data_root / request.param)
-
-
 @pytest.mark.parametrize("name", STATED)
 def test_query_matches_its_statement(spark, data_dir, name):
     expected = run_sql(statement(name), data_dir)
     actual = catalog()[name](spark, data_dir).toArrow()
     assert [(field.name, field.type) for field in actual.schema] == [(field.name, field.type) for field in expected.schema]
+    assert expected.num_rows > 0
     assert_same_rows(actual, expected)
+
+
+@pytest.mark.parametrize("name", catalog())
+def test_query_gives_no_rows_for_empty_tables(spark, empty_dir, name):
+    assert catalog()[name](spark, empty_dir).collect() == []

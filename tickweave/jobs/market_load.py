@@ -16,6 +16,8 @@ from tickweave.folders import Location, scratch
 from tickweave.functions.clock import date_of
 from tickweave.functions.numbers import if_finite
 from tickweave.schemas import MARKET_FIELDS
+from tickweave.settings import SinkSettings
+from tickweave.sinks.batches import write_batch
 from tickweave.sinks.partitions import replace_partitions
 from tickweave.sources.market_files import CSV_DIALECT, file_name_for, find_market_files, read_market_files
 
@@ -67,13 +69,26 @@ def _write_csv(markets: DataFrame, day: date, folder: Location) -> None:
     writer.options(header=True, encoding="UTF-8", **CSV_DIALECT).csv((folder / file_name_for(day)).uri)
 
 
-def load_markets(markets: DataFrame, table: Location) -> DataFrame:
-    """Add typed rows from ``sources.market_files`` to the markets table, and return the whole table.
+def load_markets(markets: DataFrame, table: Location) -> None:
+    """Add typed rows to the markets table. A day loaded before is replaced; other days stay as they are."""
+    _write_days(markets, table, LOADED)
+
+
+def load_market_files(folder: Location, warehouse: SinkSettings, dates: Collection[date] | None = None) -> list[date]:
+    """Load the dated CSV files in ``folder``, for ``dates`` or all, and return the dates that had one.
 
-    A day that was loaded before is replaced, and other days stay as they are.
+    A Parquet warehouse replaces a day that is loaded again. A connector's table is only appended to.
     """
-    _write_days(markets, table, LOADED)
-    return table.read(MARKETS_TABLE)
+    files = find_market_files(folder, dates)
+    for day in sorted(set(dates or ()) - files.keys()):
+        log.warning("There is no %s in %s.", file_name_for(day), folder.uri)
+    if files:
+        markets = read_market_files(files.values())
+        if warehouse.is_folder:
+            load_markets(markets, Location(folder.spark, warehouse.path))
+        else:
+            write_batch(markets.select(*STORED_COLUMNS), warehouse, batch_id=0)
+    return list(files)
 
 
 def import_history(stored_markets: DataFrame, table: Location) -> None:
@@ -101,8 +116,7 @@ def run_daily(
     Both stages replace whole days, so after a stop at any point the job is simply run again.
     """
     collect_markets(replies, tracked_coins, csv_folder, dates)
-    if files := find_market_files(csv_folder, dates):
-        return load_markets(read_market_files(files.values()), table)
+    load_market_files(csv_folder, SinkSettings(path=table.uri), dates)
     return table.read(MARKETS_TABLE)
 
 

@@ -5,6 +5,7 @@ from datetime import date, datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tickweave import schemas
 from tickweave.folders import output_folder
 from tickweave.functions.clock import DAY, HOUR
 from tickweave.jobs import market_load, market_upsert, retention, trade_upkeep, volume_history
@@ -30,7 +31,8 @@ def market_snapshot_load(
     """Load the landed market files into the markets table, typed by position."""
     landed = markets_from_lines(Tables(spark, data_dir)["market_csv_lines"], dates)
     table = output_folder(spark, output_dir, "market-load") / "markets"
-    return market_load.load_markets(landed, table).select(*market_load.STORED_COLUMNS)
+    market_load.load_markets(landed, table)
+    return table.read(schemas.MARKETS)
 
 
 def market_daily_run(

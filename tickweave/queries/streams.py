@@ -1,5 +1,7 @@
 """Queries that stream all that has landed in the data folder, then stop and return their table."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
 from tickweave import schemas
@@ -15,6 +17,7 @@ from tickweave.streaming.bursts import start_trade_bursts
 from tickweave.streaming.closed_minutes import report_late_trades, start_closed_minutes
 from tickweave.streaming.current_prices import start_current_prices
 from tickweave.streaming.dedup import start_payload_dedup
+from tickweave.streaming.ordered import stream_in_order
 from tickweave.streaming.price_alerts import start_price_alerts
 from tickweave.streaming.price_check import start_price_check
 from tickweave.streaming.rate_log import start_rate_log
@@ -68,8 +71,8 @@ def latest_price_upsert(spark: SparkSession, data_dir: str, output_dir: str | No
 
 def message_rate_log(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Log the trade feed's rate in windows that close on the first message after a minute."""
-    messages = Tables(spark, data_dir).stream_in_order("trade_messages", ARRIVAL_ORDER)
-    return start_rate_log(messages, _home(spark, output_dir, "rate-log")).result()
+    tables, home = Tables(spark, data_dir), _home(spark, output_dir, "rate-log")
+    return start_rate_log(_in_order(tables, "trade_messages", ARRIVAL_ORDER, home), home).result()
 
 
 def stream_messages_per_minute(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -100,15 +103,15 @@ def stream_sliding_volume(spark: SparkSession, data_dir: str, output_dir: str |
 def stream_closed_minutes(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Append each coin's minute volume once it is final, after waiting ten minutes for late trades."""
     tables, home = Tables(spark, data_dir), _home(spark, output_dir, "closed-minutes")
-    closed = start_closed_minutes(tables.stream_in_order("stored_trades", ["written_at", "uuid"]), home).result()
+    closed = start_closed_minutes(_in_order(tables, "stored_trades", ["written_at", "uuid"], home), home).result()
     report_late_trades(tables["stored_trades"], closed)
     return closed
 
 
 def stream_price_alerts(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Raise an alert whenever a coin has moved two percent since its last alert."""
-    prices = Tables(spark, data_dir).stream_in_order("stored_prices", STORE_ORDER)
-    return start_price_alerts(prices, _home(spark, output_dir, "price-alerts")).result()
+    tables, home = Tables(spark, data_dir), _home(spark, output_dir, "price-alerts")
+    return start_price_alerts(_in_order(tables, "stored_prices", STORE_ORDER, home), home).result()
 
 
 def stream_trade_price_check(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -127,6 +130,10 @@ def _home(spark: SparkSession, output_dir: str | None, purpose: str) -> StreamHo
     return StreamHome(output_folder(spark, output_dir, purpose))
 
 
+def _in_order(tables: Tables, name: str, order: Sequence[str], home: StreamHome) -> DataFrame:
+    return stream_in_order(tables.source(name), schemas.TABLES[name], order, home.progress)
+
+
 def _feeds(tables: Tables, folder: Location) -> dict[str, FeedSettings]:
     return {
         topic: FeedSettings(

@@ -81,13 +81,23 @@ class FeedSettings:
     ttl_seconds: int = 3600
 
 
+@dataclass(frozen=True)
+class SummarySettings:
+    """One stream that keeps a summary of a topic, with its table and progress in ``folder``."""
+
+    source: SourceSettings
+    folder: str
+    trigger_interval: str | None = None
+
+
 @dataclass(frozen=True)
 class Settings:
-    """A settings file: Spark options, and the feeds to ingest and to relay by topic name."""
+    """A settings file: Spark options, the topics to ingest and to relay, and the summaries to keep."""
 
     spark: Mapping[str, str] = field(default_factory=dict, repr=False)
     ingest: Mapping[str, FeedSettings] = field(default_factory=dict)
     relay: Mapping[str, FeedSettings] = field(default_factory=dict)
+    summary: Mapping[str, SummarySettings] = field(default_factory=dict)
 
 
 def load_settings(path: str | Path) -> Settings:
@@ -96,8 +106,8 @@ def load_settings(path: str | Path) -> Settings:
     parse = tomllib.loads if path.suffix == ".toml" else json.loads
     document = _with_environment(parse(path.read_text(encoding="utf-8")))
     try:
-        for section in ("ingest", "relay"):
-            document[section] = {topic: _feed(**feed) for topic, feed in document.get(section, {}).items()}
+        for section, build in (("ingest", _feed), ("relay", _feed), ("summary", _summary)):
+            document[section] = {name: build(**stream) for name, stream in document.get(section, {}).items()}
         return Settings(**document)
     except TypeError as error:
         raise ValueError(f"{path} has an unknown or missing setting: {error}") from error
@@ -107,6 +117,10 @@ def _feed(source: dict, sink: dict, **others: Any) -> FeedSettings:
     return FeedSettings(SourceSettings(**source), SinkSettings(**sink), **others)
 
 
+def _summary(source: dict, **others: Any) -> SummarySettings:
+    return SummarySettings(SourceSettings(**source), **others)
+
+
 def _with_environment(value: Any) -> Any:
     if isinstance(value, dict):
         return {key: _with_environment(item) for key, item in value.items()}

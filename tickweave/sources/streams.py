@@ -1,14 +1,10 @@
-"""Streaming sources: topics on a broker or in landed files, and ordered replays of a table."""
-
-import time
-from collections.abc import Sequence
+"""Streaming sources: topics on a broker or in landed files."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from tickweave import schemas
-from tickweave.folders import Location, scratch
+from tickweave.folders import Location
 from tickweave.functions.clock import from_epoch_micros
 from tickweave.settings import SourceSettings
 
@@ -50,7 +46,7 @@ def broker_messages(records: DataFrame) -> DataFrame:
     )
 
 
-def stream_files(spark: SparkSession, source: SourceSettings, schema: StructType | str) -> DataFrame:
+def stream_files(spark: SparkSession, source: SourceSettings, schema: str) -> DataFrame:
     """The files that land in a folder, or a single file, as a stream."""
     path = source.path
     if Location(spark, path).is_file():
@@ -58,19 +54,3 @@ def stream_files(spark: SparkSession, source: SourceSettings, schema: StructType
         folder, slash, name = path.rpartition("/")
         path = f"{folder}{slash}{{{name}}}"
     return spark.readStream.format(source.format).schema(schema).options(**reader_options(source)).load(path)
-
-
-def replay_in_order(rows: DataFrame, order: Sequence[str], files: int, files_per_batch: int) -> DataFrame:
-    """Stream a table so that no batch holds a row that sorts before a row of an earlier batch.
-
-    The table is copied to the shared folder as ``files`` consecutive ranges of ``order``. File streams take
-    the oldest file first, so the copies get modification times in the same sequence.
-    """
-    spark = rows.sparkSession
-    copy = scratch(spark, "replay")
-    rows.repartitionByRange(files, *order).write.parquet(copy.uri)
-    parts = [name for name in copy.names() if name.startswith("part-")]
-    parts.sort(key=lambda name: int(name.split("-")[1]))
-    for second, name in enumerate(parts, start=int(time.time()) - len(parts)):
-        (copy / name).set_modified(second * 1000)
-    return stream_files(spark, SourceSettings(path=copy.uri, max_files_per_batch=files_per_batch), rows.schema)

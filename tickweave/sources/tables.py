@@ -1,6 +1,5 @@
 """The input tables of a data folder, as batches or as streams."""
 
-from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -9,7 +8,7 @@ from tickweave import schemas
 from tickweave.folders import Location
 from tickweave.session import parallelism
 from tickweave.settings import SourceSettings
-from tickweave.sources.streams import replay_in_order, stream_files
+from tickweave.sources.streams import stream_files
 
 # A stream that catches up on a table takes this much of it per task and batch.
 BATCH_BYTES_PER_TASK = 64 * 2**20
@@ -34,13 +33,5 @@ class Tables:
         """A table as a stream, in no particular order."""
         return stream_files(self.spark, self.source(name), schemas.TABLES[name])
 
-    def stream_in_order(self, name: str, order: Sequence[str]) -> DataFrame:
-        """A table as a stream whose batches follow one another in ``order``."""
-        files = self._location(name).size_bytes() // BATCH_BYTES_PER_TASK + 1
-        files_per_batch = parallelism(self.spark)
-        if files <= files_per_batch:
-            return self.stream(name)
-        return replay_in_order(self[name], order, files, files_per_batch)
-
     def _location(self, name: str) -> Location:
         return Location(self.spark, self.folder) / f"{name}.parquet"

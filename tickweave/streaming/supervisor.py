@@ -9,13 +9,29 @@ from functools import partial
 from pyspark.sql import SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from tickweave.settings import Settings
-from tickweave.streaming.ingest import start_ingest, start_relay
+from tickweave.folders import Location
+from tickweave.settings import Settings, SummarySettings
+from tickweave.sources.streams import stream_topic
+from tickweave.streaming.dedup import start_payload_dedup
+from tickweave.streaming.ingest import DECODERS, start_ingest, start_relay
+from tickweave.streaming.rate_log import start_rate_log
+from tickweave.streaming.rollups import start_price_candles, start_sliding_volume
+from tickweave.streaming.runner import StreamHome
 
 log = logging.getLogger(__name__)
 
+Starter = Callable[[], StreamingQuery]
+
 POLL_SECONDS = 0.05
 
+# The streams that need one raw topic and nothing else, by their names in a settings file.
+SUMMARIES = {
+    "rate_log": start_rate_log,
+    "distinct_trades": start_payload_dedup,
+    "sliding_volume": start_sliding_volume,
+    "price_candles": start_price_candles,
+}
+
 
 class StreamsFailed(RuntimeError):
     """Raised once all streams have ended, if some ended in failure."""
@@ -26,13 +42,29 @@ class StreamsFailed(RuntimeError):
 
 
 def run_feeds(spark: SparkSession, settings: Settings, restarts: int = 0) -> None:
-    """Run every relay and ingest stream of the settings until all have ended."""
-    relays = {f"relay {topic}": partial(start_relay, spark, topic, feed) for topic, feed in settings.relay.items()}
-    ingests = {f"ingest {topic}": partial(start_ingest, spark, topic, feed) for topic, feed in settings.ingest.items()}
-    supervise({**relays, **ingests}, restarts)
+    """Run every stream of the settings until all have ended."""
+    supervise(stream_starters(spark, settings), restarts)
+
+
+def stream_starters(spark: SparkSession, settings: Settings) -> dict[str, Starter]:
+    """A function to start each stream of the settings, by names such as ``ingest.trades``."""
+    for section, known in (("ingest", DECODERS), ("summary", SUMMARIES)):
+        if unknown := getattr(settings, section).keys() - known.keys():
+            raise ValueError(f"Unknown {section} {', '.join(sorted(unknown))}; choose from {', '.join(known)}.")
+    sections = {"relay": start_relay, "ingest": start_ingest, "summary": _start_summary}
+    return {
+        f"{section}.{name}": partial(start, spark, name, stream)
+        for section, start in sections.items()
+        for name, stream in getattr(settings, section).items()
+    }
+
+
+def _start_summary(spark: SparkSession, name: str, summary: SummarySettings) -> StreamingQuery:
+    home = StreamHome(Location(spark, summary.folder), summary.trigger_interval)
+    return SUMMARIES[name](stream_topic(spark, summary.source), home).query
 
 
-def supervise(starters: Mapping[str, Callable[[], StreamingQuery]], restarts: int = 0, pause_seconds: float = 5.0) -> None:
+def supervise(starters: Mapping[str, Starter], restarts: int = 0, pause_seconds: float = 5.0) -> None:
     """Start the named streams and wait for them. Each may restart ``restarts`` times, after a pause."""
     due = dict.fromkeys(starters, time.monotonic())
     running: dict[str, StreamingQuery] = {}
