@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tickweave.functions.json_values import distinct_entries, with_json_object
+from tickweave.functions.json_values import json_string, with_json_entries
 
 TRADES_TOPIC = "trades"
 PRICES_TOPIC = "prices"
@@ -34,6 +34,10 @@ def payload_bytes() -> Column:
 
 
 def with_entries(messages: DataFrame) -> DataFrame:
-    """Add ``entries``: the payload's distinct keys with their marked values; null unless it is an object."""
-    parsed = with_json_object(messages, payload_text(), "map<string,string>", "entries")
-    return parsed.withColumn("entries", distinct_entries(F.col("entries")))
+    """Add ``entries``: the payload's distinct keys with their values; null unless it is a JSON object."""
+    return with_json_entries(messages, payload_text(), "entries")
+
+
+def one_per_entry(parsed: DataFrame, key: str, *kept: str) -> DataFrame:
+    """For each entry of messages ``with_entries``: the ``kept`` columns, its ``key`` and its marked ``value``."""
+    return parsed.select(*kept, F.inline("entries")).select(*kept, json_string(F.col("key")).alias(key), "value")

@@ -5,9 +5,9 @@ from datetime import timedelta
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tickweave.feeds.messages import PRICES_TOPIC, payload_bytes, with_entries
+from tickweave.feeds.messages import PRICES_TOPIC, one_per_entry, payload_bytes, with_entries
 from tickweave.functions.clock import HOUR, SECOND, floor_time, interval
-from tickweave.functions.json_values import json_string, json_text
+from tickweave.functions.json_values import json_text
 from tickweave.functions.keys import stable_uuid
 from tickweave.functions.numbers import is_number_text, is_positive
 from tickweave.schemas import MESSAGE_KEY
@@ -16,13 +16,8 @@ from tickweave.schemas import MESSAGE_KEY
 ARRIVAL_ORDER = ["received_at", *MESSAGE_KEY]
 
 
-def price_text(value: Column) -> Column:
-    """A marked value as text that reads as a number if the value is one, quoted or not."""
-    return F.coalesce(json_string(value), value)
-
-
 def is_usable_price(text: Column) -> Column:
-    """Whether text reads as a finite number above zero."""
+    """Whether text reads as a finite number above zero. A marked JSON value reads alike, quoted or not."""
     return is_number_text(text) & is_positive(text.try_cast("double"))
 
 
@@ -34,8 +29,8 @@ def ticks(prices: DataFrame) -> DataFrame:
 
 def message_ticks(messages: DataFrame) -> DataFrame:
     """One row per message and coin with a usable price."""
-    entries = with_entries(messages).select(*ARRIVAL_ORDER, F.inline("entries").alias("base", "price"))
-    return ticks(entries.withColumn("price", price_text(F.col("price"))))
+    entries = one_per_entry(with_entries(messages), "base", *ARRIVAL_ORDER)
+    return ticks(entries.withColumnRenamed("value", "price"))
 
 
 def live_price_rows(decoded: DataFrame, ttl: timedelta = HOUR) -> DataFrame:
@@ -44,10 +39,8 @@ def live_price_rows(decoded: DataFrame, ttl: timedelta = HOUR) -> DataFrame:
     The second of receipt stands for the processing time, so that a replay writes the same rows.
     """
     timed = decoded.withColumn("ts", floor_time("received_at", SECOND))
-    entries = timed.withColumn("expires_at", F.col("ts") + interval(ttl)).select(
-        *MESSAGE_KEY, "ts", "expires_at", F.inline("entries").alias("base", "value")
-    )
-    return entries.select(
+    expiring = timed.withColumn("expires_at", F.col("ts") + interval(ttl))
+    return one_per_entry(expiring, "base", *MESSAGE_KEY, "ts", "expires_at").select(
         *MESSAGE_KEY,
         "base",
         json_text(F.col("value")).alias("price"),

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tickweave.functions.clock import date_of
-from tickweave.functions.json_values import json_text, with_json_object
+from tickweave.functions.json_values import json_fields, json_text, with_json_fields
 
 HTTP_OK = 200
 
@@ -29,7 +29,7 @@ def tracked_replies(replies: DataFrame, tracked_coins: DataFrame) -> DataFrame:
     """
     succeeded = F.col("status_code").eqNullSafe(HTTP_OK)
     tracked = replies.join(tracked_coins, "coin", "left_semi")
-    parsed = with_json_object(tracked, F.when(succeeded, F.col("body")), "struct<data: array<string>>", "reply")
+    parsed = with_json_fields(tracked, F.when(succeeded, F.col("body")), ["data"], "reply", "array<string>")
     return parsed.select(
         "reply_id",
         "coin",
@@ -43,9 +43,8 @@ def tracked_replies(replies: DataFrame, tracked_coins: DataFrame) -> DataFrame:
 
 def reply_markets(judged_replies: DataFrame) -> DataFrame:
     """One row per market of ``tracked_replies``, numbered within its reply, with the values as sent."""
-    layout = ", ".join(f"{key} string" for key in REPLY_KEYS)
     items = judged_replies.select("reply_id", "snapshot_date", F.posexplode("items").alias("at", "item"))
-    return items.withColumn("market", F.from_json("item", layout)).select(
+    return items.withColumn("market", json_fields(F.col("item"), list(REPLY_KEYS))).select(
         "reply_id",
         (F.col("at") + 1).alias("item_no"),
         "snapshot_date",

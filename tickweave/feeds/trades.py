@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from tickweave.feeds.messages import TRADES_TOPIC, payload_bytes, payload_text
 from tickweave.functions.clock import EPOCH, HOUR, from_epoch_millis, interval, millis_between, moment
-from tickweave.functions.json_values import json_integer, json_number, json_text, with_json_object
+from tickweave.functions.json_values import json_integer, json_number, json_text, with_json_fields
 from tickweave.functions.keys import stable_uuid
 from tickweave.functions.numbers import if_finite, if_positive
 from tickweave.schemas import MARKET_KEY, MESSAGE_KEY, TRADE_IDENTITY
@@ -22,8 +22,7 @@ SIDES = ["buy", "sell"]
 
 def with_trade_fields(messages: DataFrame, keys: Sequence[str] = WIRE_KEYS) -> DataFrame:
     """Add ``fields``: the marked values under ``keys``; null unless the payload is a UTF-8 JSON object."""
-    layout = ", ".join(f"`{key}`: string" for key in keys)
-    return with_json_object(messages, payload_text(), f"struct<{layout}>", "fields")
+    return with_json_fields(messages, payload_text(), keys, "fields")
 
 
 def trade_time() -> Column:

@@ -1,36 +1,51 @@
 """Reading JSON objects without losing the types of their values.
 
 ``from_json`` returns ``7`` and ``"7"`` as the same text, and the variant functions refuse the repeated keys
-and bare ``NaN`` that feeds send. So every string value gets a mark after its opening quote before
-``from_json`` sees it. The parsed fields are then *marked values*, which the ``json_*`` expressions read.
+and bare ``NaN`` that feeds send. So a space is put after every quote before ``from_json`` sees the text. After
+a closing quote it means nothing; after an opening one it marks the string as a string. The parsed keys and
+values are then *marked*, and the ``json_*`` expressions read them.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-_MARK = "'"
-_STRING_BODY = r'(?:[^"\\]++|\\.)*+"'
-_UP_TO_STRING_VALUE = rf'\G((?:[^"]++|"{_STRING_BODY}(?=\s*:))*+")'
+_MARK = " "
+_MARKED_STRING = rf'"{_MARK}((?:[^"\\]++|\\.)*+")'
+
+# Escaped backslashes and quotes are respelled first, so that every quote left opens or closes a string.
+_MARKING = ((r"\\", r"\"), (r"\"", r"""), ('"', f'"{_MARK}'))
 
 
-def with_json_object(rows: DataFrame, text: Column, layout: str, name: str) -> DataFrame:
-    """Add column ``name``: ``text`` parsed into marked values, or null unless it is exactly one JSON object.
+def with_json_fields(rows: DataFrame, text: Column, keys: Sequence[str], name: str, kind: str = "string") -> DataFrame:
+    """Add struct ``name`` with the marked values under ``keys``; null unless ``text`` is one JSON object.
 
-    ``layout`` is a struct or map type with string leaves.
+    With ``kind`` set to ``array<string>``, the fields are arrays of marked values, or null if they hold none.
     """
-    marked = F.regexp_replace(text, rf"{_UP_TO_STRING_VALUE}({_STRING_BODY})", f"$1{_MARK}$2")
-    # from_json ignores whatever follows the first value, unless that value stands inside an array.
-    enclosed = F.concat(F.lit("["), marked, F.lit(",null]"))
-    parsed = rows.withColumn(name, F.from_json(enclosed, f"array<{layout}>", {"allowSingleQuotes": "false"}))
-    # A generator keeps later filters from being pushed below the parse, where each would repeat it.
-    return parsed.withColumn(name, F.explode_outer(F.when(F.size(name) == 2, F.slice(name, 1, 1))))
+    parsed = _with_object(rows, text, _struct_type(keys, kind, _MARK), name)
+    return parsed.withColumn(name, F.col(name).cast(_struct_type(keys, kind)))
 
 
-def distinct_entries(json_map: Column) -> Column:
-    """A parsed map as an array of ``key`` and ``value``. A repeated key keeps its last value."""
-    keys, entries, count = F.map_keys(json_map), F.map_entries(json_map), F.size(json_map)
+def with_json_entries(rows: DataFrame, text: Column, name: str) -> DataFrame:
+    """Add array ``name`` of marked ``key`` and ``value``; null unless ``text`` is one JSON object.
+
+    A repeated key keeps its last value.
+    """
+    keys, entries, count = F.map_keys(name), F.map_entries(name), F.size(name)
     last_ones = F.filter(entries, lambda entry, at: ~F.array_contains(F.slice(keys, at + 2, count), entry.key))
-    return F.when(F.size(F.array_distinct(keys)) == count, entries).otherwise(last_ones)
+    distinct = F.when(F.size(F.array_distinct(keys)) == count, entries).otherwise(last_ones)
+    return _with_object(rows, text, "map<string,string>", name).withColumn(name, distinct)
+
+
+def json_entry(entries: Column, key: str) -> Column:
+    """The marked value under ``key`` in the array of ``with_json_entries``."""
+    return F.try_element_at(F.map_from_entries(entries), F.lit(f"{_MARK}{key}"))
+
+
+def json_fields(value: Column, keys: Sequence[str]) -> Column:
+    """A struct of the marked values under ``keys`` in a nested object. They are null if it is no object."""
+    return F.from_json(value, _struct_type(keys, "string", _MARK)).cast(_struct_type(keys, "string"))
 
 
 def json_type(value: Column) -> Column:
@@ -46,31 +61,48 @@ def json_type(value: Column) -> Column:
 
 
 def json_string(value: Column) -> Column:
-    """The content of a JSON string; null for any other type."""
+    """The content of a JSON string or key; null for any other type."""
     return F.when(value.startswith(_MARK), F.substr(value, F.lit(2)))
 
 
 def json_number(value: Column) -> Column:
     """An unquoted number as a double; null for any other type. The parser quotes NaN and the infinities."""
-    return F.btrim(value, F.lit('"')).try_cast("double")
+    return F.when(value.startswith('"'), _unquoted(value)).when(~value.startswith(_MARK), value).try_cast("double")
 
 
 def json_integer(value: Column) -> Column:
     """An unquoted number without fraction or exponent as a long; null for anything else."""
-    return value.try_cast("long")
+    return F.when(~value.startswith(_MARK), value.try_cast("long"))
 
 
 def json_text(value: Column) -> Column:
     """A string's content, a number without exponent, and compact JSON for anything else."""
-    unmarked = F.regexp_replace(value, rf"{_UP_TO_STRING_VALUE}{_MARK}({_STRING_BODY})", "$1$2")
     return (
         json_string(value)
-        .when(F.substring(value, 1, 1).isin("{", "["), unmarked)
+        .when(F.substring(value, 1, 1).isin("{", "["), F.regexp_replace(value, _MARKED_STRING, '"$1'))
         .when(value.contains("E"), _without_exponent(value))
-        .otherwise(F.btrim(value, F.lit('"')))
+        .otherwise(_unquoted(value))
     )
 
 
+def _with_object(rows: DataFrame, text: Column, layout: str, name: str) -> DataFrame:
+    for old, new in _MARKING:
+        text = F.replace(text, F.lit(old), F.lit(new))
+    # from_json ignores whatever follows the first value, unless that value stands inside an array.
+    enclosed = F.concat(F.lit("["), text, F.lit(",null]"))
+    parsed = rows.withColumn(name, F.from_json(enclosed, f"array<{layout}>", {"allowSingleQuotes": "false"}))
+    # A generator keeps later filters from being pushed below the parse, where each would repeat it.
+    return parsed.withColumn(name, F.explode_outer(F.when(F.size(name) == 2, F.slice(name, 1, 1))))
+
+
+def _struct_type(keys: Sequence[str], kind: str, prefix: str = "") -> str:
+    return f"struct<{', '.join(f'`{prefix}{key}`: {kind}' for key in keys)}>"
+
+
+def _unquoted(value: Column) -> Column:
+    return F.replace(value, F.lit('"'))
+
+
 def _without_exponent(number: Column) -> Column:
     """Rewrite the JVM's ``-1.25E-4`` as ``-0.000125`` and its ``1.0E7`` as ``10000000.0``."""
     digits = F.translate(F.substring_index(number, "E", 1), "-.", "")

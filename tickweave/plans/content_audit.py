@@ -3,13 +3,13 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tickweave.feeds.messages import PRICES_TOPIC, TRADES_TOPIC, once_each, payload_bytes, with_entries
-from tickweave.feeds.prices import is_usable_price, price_text
+from tickweave.feeds.messages import both_topics, once_each, one_per_entry, payload_bytes, with_entries
+from tickweave.feeds.prices import is_usable_price
 from tickweave.feeds.replies import tracked_replies
 from tickweave.feeds.trades import DECLARED_KEYS, decode_trades, suspicion, with_trade_fields
 from tickweave.functions.aggregates import latest, sum_if
 from tickweave.functions.clock import HOUR, date_of, floor_time
-from tickweave.functions.json_values import json_string, json_text, json_type
+from tickweave.functions.json_values import json_entry, json_string, json_text, json_type
 from tickweave.functions.numbers import if_finite, parse_number
 from tickweave.schemas import MARKET_FIELDS, MARKET_FIGURES, MESSAGE_KEY
 from tickweave.sources.market_files import date_in_name, field_count, is_blank, split_line
@@ -30,11 +30,10 @@ def faulty_trade_messages(messages: DataFrame) -> DataFrame:
 
 def trade_field_drift(messages: DataFrame) -> DataFrame:
     """The keys and value types that each exchange sends, when, and whether the trades table declares them."""
-    exchange = json_string(F.try_element_at(F.map_from_entries("entries"), F.lit("exchange")))
+    exchange = json_string(json_entry(F.col("entries"), "exchange"))
+    parsed = with_entries(once_each(messages)).withColumn("exchange", exchange)
     return (
-        with_entries(once_each(messages))
-        .withColumn("exchange", exchange)
-        .select("exchange", "received_at", F.inline("entries").alias("field_name", "value"))
+        one_per_entry(parsed, "field_name", "exchange", "received_at")
         .groupBy("exchange", "field_name", json_type(F.col("value")).alias("json_type"))
         .agg(
             F.count("*").alias("messages"),
@@ -48,12 +47,12 @@ def trade_field_drift(messages: DataFrame) -> DataFrame:
 def price_message_audit(messages: DataFrame, tracked_coins: DataFrame) -> DataFrame:
     """Per hour, the price messages that give no row and the entries that give no usable price."""
     is_entry = F.isnotnull("coin")
-    is_good = is_usable_price(price_text(F.col("value")))
+    is_good = is_usable_price(F.col("value"))
     return (
         with_entries(once_each(messages))
         .withColumns({"hour_start": floor_time("received_at", HOUR), "is_object": F.isnotnull("entries")})
         .select("hour_start", "is_object", F.posexplode_outer("entries").alias("at", "entry"))
-        .select("hour_start", "is_object", "at", F.col("entry.key").alias("coin"), "entry.value")
+        .select("hour_start", "is_object", "at", json_string(F.col("entry.key")).alias("coin"), "entry.value")
         .join(tracked_coins.withColumn("tracked", F.lit(True)), "coin", "left")
         .groupBy("hour_start")
         .agg(
@@ -76,14 +75,13 @@ def subscribed_messages(
     trades = (
         with_trade_fields(trade_messages, ["exchange", "base"])
         .where(json_string(F.col("fields.exchange")) == exchange)
-        .select(F.lit(TRADES_TOPIC).alias("topic"), *MESSAGE_KEY, json_text(F.col("fields.base")).alias("base"), "received_at")
+        .select(*MESSAGE_KEY, json_text(F.col("fields.base")).alias("base"), "received_at")
     )
     prices = (
-        with_entries(price_messages)
-        .select(F.lit(PRICES_TOPIC).alias("topic"), *MESSAGE_KEY, F.explode("entries.key").alias("base"), "received_at")
+        one_per_entry(with_entries(price_messages), "base", *MESSAGE_KEY, "received_at")
         .join(tracked_coins.withColumnRenamed("coin", "base"), "base", "left_semi")
     )
-    return once_each(trades.unionByName(prices))
+    return once_each(both_topics(trades, prices))
 
 
 def market_fetch_report(replies: DataFrame, tracked_coins: DataFrame) -> DataFrame:
