@@ -15,7 +15,7 @@ _MARK = " "
 _MARKED_STRING = rf'"{_MARK}((?:[^"\\]++|\\.)*+")'
 
 # Escaped backslashes and quotes are respelled first, so that every quote left opens or closes a string.
-_MARKING = ((r"\\", r"\"), (r"\"", r"""), ('"', f'"{_MARK}'))
+_MARKING = ((r"\\", r"\u005c"), (r"\"", r"\u0022"), ('"', f'"{_MARK}'))
 
 
 def with_json_fields(rows: DataFrame, text: Column, keys: Sequence[str], name: str, kind: str = "string") -> DataFrame:

@@ -80,6 +80,7 @@ def subscribed_messages(
     prices = (
         one_per_entry(with_entries(price_messages), "base", *MESSAGE_KEY, "received_at")
         .join(tracked_coins.withColumnRenamed("coin", "base"), "base", "left_semi")
+        .drop("value")
     )
     return once_each(both_topics(trades, prices))
 
