@@ -12,7 +12,7 @@ from tests.support import at
 from tickweave.feeds.replies import REPLY_KEYS
 from tickweave.functions.clock import EPOCH
 
-COINS = ["aurelith", "aurelith", "aurelith", "beta", "gamma", "delta", "BETA", " beta", "", "코인", "\U0001f4b0", "usd"]
+COINS = 3 * ["aurelith"] + ["beta", "gamma", "delta", "BETA", " beta", "", "코인", "\U0001f4b0", "usd"]
 EXCHANGES = ["quorvane", "quorvane", "north, ltd.", 'the "pro"', "zéphyr", "ZÉPHYR", ""]
 TRACKED = ["aurelith", "beta", "steady", "never-seen"]
 BAD_NUMBERS = [None, 0.0, -0.0, -1.0, math.nan, math.inf]
@@ -105,10 +105,9 @@ class _Maker(random.Random):
         return json.dumps(message, ensure_ascii=self.random() < 0.5).encode()
 
     def price_payload(self) -> bytes:
-        values = [*GOOD_PRICES, 7, 12.5]
+        good, bad = [*GOOD_PRICES, 7, 12.5], [*BAD_PRICES, {"usd": "1"}, [1], True]
         entries = [
-            f"{json.dumps(self.choice(COINS))}: {json.dumps(self.mostly(values, [*BAD_PRICES, {'usd': '1'}, [1], True]))}"
-            for _ in range(self.randrange(5))
+            f"{json.dumps(self.choice(COINS))}: {json.dumps(self.mostly(good, bad))}" for _ in range(self.randrange(5))
         ]
         return f"{{{', '.join(entries)}}}".encode()
 

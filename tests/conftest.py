@@ -4,7 +4,8 @@ from pathlib import Path
 import pytest
 
 from tests.awkward_tables import awkward_tables
-from tests.support import write_tables
+from tests.support import spark_options, write_tables
+from tickweave import limits
 from tickweave.folders import Location
 from tickweave.session import build_session
 
@@ -34,6 +35,12 @@ def sample_dir() -> str:
     return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.01")
 
 
+@pytest.fixture(scope="session")
+def larger_dir() -> str:
+    """Enough rows to measure a model's accuracy on."""
+    return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.1")
+
+
 @pytest.fixture(scope="session")
 def awkward_dir(spark, tmp_path_factory) -> str:
     return write_tables(tmp_path_factory.mktemp("awkward"), **awkward_tables(seed=1))
@@ -49,6 +56,25 @@ def data_dir(request) -> str:
     return request.getfixturevalue(f"{request.param}_dir")
 
 
+@pytest.fixture
+def as_if_large(spark):
+    """Limits so low that small tables take the plans for large ones: sliced, salted and joined hop by hop."""
+    lowest = {
+        limits.MAX_BROADCAST_BYTES.option: 0,
+        limits.MIN_SLICE_ROWS.option: 1,
+        limits.MAX_LINKS_PER_TASK.option: 3,
+        "spark.sql.autoBroadcastJoinThreshold": -1,
+    }
+    with spark_options(spark, lowest):
+        yield
+
+
+@pytest.fixture(params=["small", "large"])
+def either_size(request):
+    if request.param == "large":
+        request.getfixturevalue("as_if_large")
+
+
 @pytest.fixture
 def folder(spark, tmp_path) -> Location:
     return Location(spark, str(tmp_path))

@@ -1,9 +1,11 @@
 """Building small tables, and comparing results."""
 
+import json
 import math
 import os
 import time
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Iterable, Iterator, Mapping, Sequence
+from contextlib import contextmanager
 from datetime import datetime, timedelta
 from pathlib import Path
 
@@ -15,6 +17,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from tickweave import schemas
+from tickweave.functions.clock import EPOCH, MILLISECOND
 
 START = datetime(2024, 3, 10, 1, 0)
 
@@ -51,6 +54,25 @@ def trade(number: int, seconds: float, **changes) -> dict:
     return {**sound, **changes}
 
 
+def trade_message(offset: int, seconds: float = 0, **changes) -> tuple:
+    """A sound message of the trade topic's first partition, received when the trade happened."""
+    fields = {name: trade(offset, seconds)[name] for name in schemas.TRADE_IDENTITY if name != "ts"}
+    payload = {**fields, "timestamp": (at(seconds) - EPOCH) // MILLISECOND, "priceUsd": 10.0, **changes}
+    return 0, offset, at(seconds), json.dumps(payload).encode()
+
+
+@contextmanager
+def spark_options(spark: SparkSession, options: Mapping[str, object]) -> Iterator[None]:
+    """Set options, which the session must not have otherwise, within a block."""
+    for name, value in options.items():
+        spark.conf.set(name, str(value))
+    try:
+        yield
+    finally:
+        for name in options:
+            spark.conf.unset(name)
+
+
 def write_tables(folder: Path, **tables: Iterable[Sequence | Mapping]) -> str:
     """A data folder with the given rows. Tables that aren't named are empty."""
     folder.mkdir(parents=True, exist_ok=True)

@@ -8,16 +8,40 @@ from tickweave.statements import statement, statement_files
 
 STATED = [name for name in catalog() if name in statement_files()]
 
+# The stated queries that take another plan once their data exceeds one of the limits.
+SIZE_DEPENDENT = [
+    "composite_coin_price",
+    "convertible_asset_groups",
+    "implied_usd_prices",
+    "ingest_latency",
+    "large_trades",
+    "late_trade_report",
+    "price_change",
+    "price_drawdown",
+    "price_spikes",
+    "trade_usd_repair",
+    "trades_at_prevailing_price",
+]
 
-@pytest.mark.parametrize("name", STATED)
-def test_query_matches_its_statement(spark, data_dir, name):
+
+def assert_matches_statement(spark, data_dir, name):
     expected = run_sql(statement(name), data_dir)
     actual = catalog()[name](spark, data_dir).toArrow()
-    assert [(field.name, field.type) for field in actual.schema] == [(field.name, field.type) for field in expected.schema]
+    assert (actual.schema.names, actual.schema.types) == (expected.schema.names, expected.schema.types)
     assert expected.num_rows > 0
     assert_same_rows(actual, expected)
 
 
+@pytest.mark.parametrize("name", STATED)
+def test_query_matches_its_statement(spark, data_dir, name):
+    assert_matches_statement(spark, data_dir, name)
+
+
+@pytest.mark.parametrize("name", SIZE_DEPENDENT)
+def test_plan_for_large_data_matches_the_statement(spark, awkward_dir, as_if_large, name):
+    assert_matches_statement(spark, awkward_dir, name)
+
+
 @pytest.mark.parametrize("name", catalog())
 def test_query_gives_no_rows_for_empty_tables(spark, empty_dir, name):
     assert catalog()[name](spark, empty_dir).collect() == []

@@ -4,6 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tickweave.functions.json_values import json_string, with_json_entries
+from tickweave.schemas import MESSAGE_KEY
 
 TRADES_TOPIC = "trades"
 PRICES_TOPIC = "prices"
@@ -33,6 +34,17 @@ def payload_bytes() -> Column:
     return F.coalesce(F.length("payload"), F.lit(0)).cast("long")
 
 
+def unreadable(parsed: Column) -> Column:
+    """Why a payload gave no ``parsed`` JSON object, else null. More reasons can be chained on with ``when``."""
+    return F.when(payload_bytes() == 0, "empty").when(parsed.isNull(), "not_object")
+
+
+def rejected_messages(decoded: DataFrame) -> DataFrame:
+    """The decoded messages that have a ``rejection``, with their original bytes."""
+    reason = F.col("rejection").alias("reason")
+    return decoded.where(F.isnotnull("rejection")).select(*MESSAGE_KEY, "received_at", "payload", reason)
+
+
 def with_entries(messages: DataFrame) -> DataFrame:
     """Add ``entries``: the payload's distinct keys with their values; null unless it is a JSON object."""
     return with_json_entries(messages, payload_text(), "entries")

@@ -5,7 +5,7 @@ from datetime import timedelta
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tickweave.feeds.messages import PRICES_TOPIC, one_per_entry, payload_bytes, with_entries
+from tickweave.feeds.messages import PRICES_TOPIC, one_per_entry, unreadable, with_entries
 from tickweave.functions.clock import HOUR, SECOND, floor_time, interval
 from tickweave.functions.json_values import json_text
 from tickweave.functions.keys import stable_uuid
@@ -33,8 +33,13 @@ def message_ticks(messages: DataFrame) -> DataFrame:
     return ticks(entries.withColumnRenamed("value", "price"))
 
 
+def decode_prices(messages: DataFrame) -> DataFrame:
+    """Add each message's ``entries``, and ``rejection``: why it holds no JSON object, else null."""
+    return with_entries(messages).withColumn("rejection", unreadable(F.col("entries")))
+
+
 def live_price_rows(decoded: DataFrame, ttl: timedelta = HOUR) -> DataFrame:
-    """The rows of the live prices table, from messages ``with_entries``: one per coin, its price as sent.
+    """The rows of the live prices table: one per decoded message and coin, with the price as sent.
 
     The second of receipt stands for the processing time, so that a replay writes the same rows.
     """
@@ -48,9 +53,3 @@ def live_price_rows(decoded: DataFrame, ttl: timedelta = HOUR) -> DataFrame:
         "ts",
         "expires_at",
     )
-
-
-def rejected_messages(decoded: DataFrame) -> DataFrame:
-    """The messages ``with_entries`` that hold no JSON object, with their original bytes and the reason."""
-    reason = F.when(payload_bytes() == 0, "empty").otherwise("not_object").alias("reason")
-    return decoded.where(F.isnull("entries")).select(*MESSAGE_KEY, "received_at", "payload", reason)

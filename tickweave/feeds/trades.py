@@ -6,12 +6,12 @@ from datetime import timedelta
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tickweave.feeds.messages import TRADES_TOPIC, payload_bytes, payload_text
+from tickweave.feeds.messages import TRADES_TOPIC, payload_text, unreadable
 from tickweave.functions.clock import EPOCH, HOUR, from_epoch_millis, interval, millis_between, moment
 from tickweave.functions.json_values import json_integer, json_number, json_text, with_json_fields
 from tickweave.functions.keys import stable_uuid
 from tickweave.functions.numbers import if_finite, if_positive
-from tickweave.schemas import MARKET_KEY, MESSAGE_KEY, TRADE_IDENTITY
+from tickweave.schemas import MARKET_KEY, MESSAGE_KEY, TRADE_COLUMNS
 
 # The keys that the trades table is declared with. Most exchanges spell the last one priceUsd.
 DECLARED_KEYS = ["exchange", "base", "quote", "direction", "price", "volume", "timestamp", "price_usd"]
@@ -30,28 +30,26 @@ def trade_time() -> Column:
     return from_epoch_millis(json_integer(F.col("fields.timestamp")))
 
 
+def typed_fields() -> dict[str, Column]:
+    """A trade's columns, from its ``fields``. Text in a number field gives null, even if it spells a number."""
+    fields = F.col("fields")
+    return {
+        **{key: json_text(fields[key]) for key in TEXT_KEYS},
+        "price": json_number(fields["price"]),
+        "volume": json_number(fields["volume"]),
+        "ts": trade_time(),
+        "price_usd": F.coalesce(json_number(fields["priceUsd"]), json_number(fields["price_usd"])),
+    }
+
+
 def decode_trades(messages: DataFrame) -> DataFrame:
     """Add a trade's typed columns to every message, and ``rejection``: why it is no trade, else null.
 
     Only a message without a usable time is rejected. Any other bad value spoils its own column only.
     """
-    fields = F.col("fields")
-    decoded = with_trade_fields(messages).withColumns(
-        {
-            **{key: json_text(fields[key]) for key in TEXT_KEYS},
-            "price": json_number(fields["price"]),
-            "volume": json_number(fields["volume"]),
-            "ts": trade_time(),
-            "price_usd": F.coalesce(json_number(fields["priceUsd"]), json_number(fields["price_usd"])),
-        }
-    )
-    rejection = (
-        F.when(payload_bytes() == 0, "empty")
-        .when(fields.isNull(), "not_object")
-        .when(fields["timestamp"].isNull(), "no_timestamp")
-        .when(F.isnull("ts"), "bad_timestamp")
-    )
-    return decoded.withColumn("rejection", rejection).drop("fields")
+    untimed = F.when(F.isnull("fields.timestamp"), "no_timestamp").otherwise("bad_timestamp")
+    rejection = unreadable(F.col("fields")).when(F.isnull("ts"), untimed)
+    return with_trade_fields(messages).withColumns(typed_fields()).withColumn("rejection", rejection).drop("fields")
 
 
 def suspicion() -> Column:
@@ -66,21 +64,15 @@ def suspicion() -> Column:
 
 
 def accepted_trades(decoded: DataFrame) -> DataFrame:
-    """The decoded messages that are trades, each with an id that is the same on every replay."""
+    """The decoded messages that are trades, with a ``uuid`` and a ``written_at`` that no replay changes."""
     uuid = stable_uuid(F.lit(TRADES_TOPIC), *MESSAGE_KEY)
-    return decoded.where(F.isnotnull("ts")).withColumn("uuid", uuid)
+    return decoded.where(F.isnotnull("ts")).withColumns({"uuid": uuid, "written_at": F.col("received_at")})
 
 
 def live_trade_rows(decoded: DataFrame, ttl: timedelta = HOUR) -> DataFrame:
     """The rows of the live trades table. They expire ``ttl`` after their message was received."""
-    expires_at = (F.col("received_at") + interval(ttl)).alias("expires_at")
-    return accepted_trades(decoded).select(*MESSAGE_KEY, "uuid", *TRADE_IDENTITY, "price_usd", expires_at)
-
-
-def rejected_messages(decoded: DataFrame) -> DataFrame:
-    """The decoded messages that are no trades, with their original bytes and the reason."""
-    reason = F.col("rejection").alias("reason")
-    return decoded.where(F.isnull("ts")).select(*MESSAGE_KEY, "received_at", "payload", reason)
+    expires_at = (F.col("written_at") + interval(ttl)).alias("expires_at")
+    return accepted_trades(decoded).select(*MESSAGE_KEY, *TRADE_COLUMNS, expires_at)
 
 
 def encode_trades(trades: DataFrame) -> DataFrame:

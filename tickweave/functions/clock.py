@@ -12,13 +12,14 @@ from pyspark.sql import functions as F
 from tickweave.functions import ColumnOrName, as_column
 
 MICROSECOND = timedelta(microseconds=1)
+MILLISECOND = timedelta(milliseconds=1)
 SECOND = timedelta(seconds=1)
 MINUTE = timedelta(minutes=1)
 HOUR = timedelta(hours=1)
 DAY = timedelta(days=1)
 
 EPOCH = datetime(1970, 1, 1)
-LAST_EPOCH_MILLISECOND = (datetime.max - EPOCH) // timedelta(milliseconds=1)
+LAST_EPOCH_MILLISECOND = (datetime.max - EPOCH) // MILLISECOND
 
 
 def interval(span: timedelta) -> Column:

@@ -88,11 +88,15 @@ def json_text(value: Column) -> Column:
 def _with_object(rows: DataFrame, text: Column, layout: str, name: str) -> DataFrame:
     for old, new in _MARKING:
         text = F.replace(text, F.lit(old), F.lit(new))
-    # from_json ignores whatever follows the first value, unless that value stands inside an array.
-    enclosed = F.concat(F.lit("["), text, F.lit(",null]"))
-    parsed = rows.withColumn(name, F.from_json(enclosed, f"array<{layout}>", {"allowSingleQuotes": "false"}))
+    # from_json ignores whatever follows the first value, and reads on after a bad string. Inside this
+    # envelope the first shows as a second value or a missing end, and the second as a corrupt record.
+    envelope = F.concat(F.lit('{"values":['), text, F.lit('],"end":true}'))
+    schema = f"values array<{layout}>, end boolean, corrupt string"
+    parsed = F.from_json(envelope, schema, {"allowSingleQuotes": "false", "columnNameOfCorruptRecord": "corrupt"})
+    values, end, corrupt = (F.col(name)[part] for part in ("values", "end", "corrupt"))
     # A generator keeps later filters from being pushed below the parse, where each would repeat it.
-    return parsed.withColumn(name, F.explode_outer(F.when(F.size(name) == 2, F.slice(name, 1, 1))))
+    sound_value = F.explode_outer(F.when(end & corrupt.isNull() & (F.size(values) == 1), values))
+    return rows.withColumn(name, parsed).withColumn(name, sound_value)
 
 
 def _struct_type(keys: Sequence[str], kind: str, prefix: str = "") -> str:

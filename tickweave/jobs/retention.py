@@ -72,7 +72,9 @@ def retain_messages(
     )
 
 
-def expire_market_files(lines: DataFrame, folder: Location, lifetime: timedelta, now: datetime | None = None) -> DataFrame:
+def expire_market_files(
+    lines: DataFrame, folder: Location, lifetime: timedelta, now: datetime | None = None
+) -> DataFrame:
     """Copy the lines of the files younger than ``lifetime`` to ``lines``; list all files in ``files``.
 
     A file stays or goes whole, by its upload time. ``now`` defaults to the newest upload.

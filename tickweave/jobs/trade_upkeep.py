@@ -10,7 +10,7 @@ from tickweave.functions.clock import HOUR
 from tickweave.functions.numbers import if_positive, is_positive
 from tickweave.plans.assets import DOLLAR
 from tickweave.plans.trading import with_prevailing_tick
-from tickweave.schemas import TRADE_IDENTITY
+from tickweave.schemas import TRADE_COLUMNS, TRADE_IDENTITY
 from tickweave.settings import SinkSettings
 from tickweave.sinks.batches import publish
 
@@ -28,7 +28,7 @@ def without_replays(trades: DataFrame) -> DataFrame:
             F.max("written_at").alias("last_written_at"),
         )
         .withColumns({name: F.col("first")[name] for name in ("written_at", "uuid", "price", "volume", "price_usd")})
-        .select("uuid", *TRADE_IDENTITY, "price_usd", "written_at", "copies", "last_written_at")
+        .select(*TRADE_COLUMNS, "copies", "last_written_at")
     )
 
 

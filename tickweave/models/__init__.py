@@ -1 +1 @@
-"""Models learned from the stores. Each saves what it learned and can be applied again without training."""
+"""Models learned from the stores. Each saves what it learned in the folder that it is given."""

@@ -93,9 +93,10 @@ def score(hours: DataFrame, learned: DataFrame, alarm_at: float) -> DataFrame:
         return F.col(count) / (F.col(count) + _HALF_EVIDENCE)
 
     buy_lead = F.coalesce("buy_lead", F.lit(0.0))
+    buying_pressure = F.least(F.greatest(buy_lead * 2, F.lit(0.0)), F.lit(1.0))
     patterns = {
         "wash_trading": F.least(excess("pace"), -excess("size_variety") * 2) * (1 - F.abs(buy_lead)),
-        "pump": F.least(excess("turnover") * 2, excess("price_drift")) * F.least(F.greatest(buy_lead * 2, F.lit(0.0)), F.lit(1.0)),
+        "pump": F.least(excess("turnover") * 2, excess("price_drift")) * buying_pressure,
         "faulty_feed": F.greatest(F.abs(excess("premium")), excess("unusable_share")),
     }
     scores = {

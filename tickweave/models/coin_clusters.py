@@ -14,13 +14,16 @@ from tickweave.plans.records import valued_trades
 FEATURES = ["log_trades", "mean_log_size", "price_range"]
 
 
-def cluster_coins(trades: DataFrame, folder: Location, groups: int = 4, min_trades: int = 10, seed: int = 1) -> DataFrame:
+def cluster_coins(
+    trades: DataFrame, folder: Location, groups: int = 4, min_trades: int = 10, seed: int = 1
+) -> DataFrame:
     """Each coin's profile with its ``cluster_no``, by k-means on the standardized features.
 
     The groups' sizes and means are saved as ``means``.
     """
     profiles = materialize(coin_profiles(trades, min_trades), "coin-profiles")
-    moments = profiles.agg(*(F.struct(F.avg(name), F.when(varies(name), F.stddev_pop(name))) for name in FEATURES)).first()
+    mean_and_spread = (F.struct(F.avg(name), F.when(varies(name), F.stddev_pop(name))) for name in FEATURES)
+    moments = profiles.agg(*mean_and_spread).first()
     standardized = [(F.col(name) - mean) / spread for name, (mean, spread) in zip(FEATURES, moments) if spread]
     if standardized:
         points = profiles.withColumn("features", array_to_vector(F.array(*standardized)))
@@ -40,5 +43,8 @@ def coin_profiles(trades: DataFrame, min_trades: int) -> DataFrame:
         valued_trades(trades), ["base"], "price_usd", {"low": 10, "high": 90}, {"mean_log_size": F.avg(log_size)}
     )
     return summary.where(F.col(ROW_COUNT) >= min_trades).select(
-        "base", F.log(ROW_COUNT).alias("log_trades"), "mean_log_size", F.log(F.col("high") / F.col("low")).alias("price_range")
+        "base",
+        F.log(ROW_COUNT).alias("log_trades"),
+        "mean_log_size",
+        (F.log("high") - F.log("low")).alias("price_range"),
     )

@@ -7,13 +7,13 @@ which like a real move.
 
 import logging
 
-from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
-from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.ml.functions import array_to_vector
+from pyspark.ml.regression import GeneralizedLinearRegression, GeneralizedLinearRegressionModel
 from pyspark.sql import Column, DataFrame, WindowSpec
 from pyspark.sql import functions as F
 
 from tickweave.folders import Location, materialize
-from tickweave.functions.aggregates import STORE_ORDER
+from tickweave.functions.aggregates import STORE_ORDER, varies
 from tickweave.functions.clock import HOUR, interval
 from tickweave.functions.keys import none_null
 from tickweave.functions.numbers import is_positive
@@ -64,34 +64,37 @@ def with_price_differences(trades: DataFrame) -> DataFrame:
 
     priced = trades.where(none_null(MARKET_KEY) & is_positive("price"))
     reach = max(map(abs, NEIGHBOURS.values()))
-    compared = with_neighbours(in_time_slices(priced), MARKET_KEY, STORE_ORDER, differences, reach)
+    compared = with_neighbours(in_time_slices(priced, MARKET_KEY), MARKET_KEY, STORE_ORDER, differences, reach)
     return compared.select("uuid", "direction", "written_at", *NEIGHBOURS)
 
 
-def train(compared: DataFrame) -> LogisticRegressionModel | None:
+def train(compared: DataFrame) -> GeneralizedLinearRegressionModel | None:
     """Fit the model, or return ``None`` without both buys and sells.
 
     The features take a fixed number of patterns, so the trades are counted per pattern once and the
     optimizer's passes read only the counts, however many trades there are.
     """
     counts = compared.groupBy(_pattern().alias("pattern"), is_buy().cast("double").alias("label")).count()
-    counts = materialize(counts, "side-patterns").withColumn("features", array_to_vector("pattern"))
-    if counts.select("label").distinct().count() < 2:
+    counts = materialize(counts, "side-patterns")
+    total, has_both_sides = counts.agg(F.sum("count"), varies("label")).first()
+    if not has_both_sides:
         return None
-    return LogisticRegression(weightCol="count", regParam=0.001, tol=1e-4).fit(counts)
+    examples = counts.withColumns({"features": array_to_vector("pattern"), "share": F.col("count") / total})
+    return GeneralizedLinearRegression(family="binomial", weightCol="share", regParam=0.01, tol=1e-3).fit(examples)
 
 
-def classify(compared: DataFrame, model: LogisticRegressionModel | None) -> DataFrame:
+def classify(compared: DataFrame, model: GeneralizedLinearRegressionModel | None) -> DataFrame:
     """Add ``buy_probability`` and ``predicted``. Without a model, a trade above the last one is a buy."""
     if model:
         scored = model.transform(compared.withColumn("features", array_to_vector(_pattern())))
-        probability = vector_to_array(F.col("probability"))[1]
     else:
-        scored, probability = compared, (F.col("over_last") > 0).cast("double")
-    with_probability = scored.select(*compared.columns, probability.alias("buy_probability"))
-    return with_probability.withColumn("predicted", F.when(F.col("buy_probability") >= 0.5, "buy").otherwise("sell"))
+        scored = compared.withColumn("prediction", (F.col("over_last") > 0).cast("double"))
+    side = F.when(F.col("prediction") >= 0.5, "buy").otherwise("sell")
+    return scored.select(*compared.columns, F.col("prediction").alias("buy_probability"), side.alias("predicted"))
 
 
 def _pattern() -> Column:
-    signs = (F.when(F.abs(name) > size, F.signum(name)).otherwise(0.0) for name in NEIGHBOURS for size in DIFFERENCE_SIZES)
-    return F.array(*signs).cast("array<tinyint>")
+    def sign(difference: str, size: float) -> Column:
+        return F.when(F.abs(difference) > size, F.signum(difference)).otherwise(0.0)
+
+    return F.array(*(sign(name, size) for name in NEIGHBOURS for size in DIFFERENCE_SIZES)).cast("array<tinyint>")

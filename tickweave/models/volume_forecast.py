@@ -6,7 +6,7 @@ and from how busy all coins were in the hour before, so a coin needs little hist
 
 import logging
 import math
-from datetime import datetime
+from datetime import timedelta
 
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.regression import LinearRegression, LinearRegressionModel
@@ -26,14 +26,17 @@ FEATURES = ["last_hour", "last_3_hours", "last_day", "usual", "active_share", "m
 _MAX_LOG_VOLUME = 700.0
 
 
-def forecast_latest_hours(trades: DataFrame, folder: Location, test_hours: int = 12) -> DataFrame:
-    """Train on all but the last ``test_hours`` whole hours, and forecast those for every coin known before.
+def forecast_latest_hours(
+    trades: DataFrame, folder: Location, test_hours: int = 12, history: timedelta = 90 * DAY
+) -> DataFrame:
+    """Train on the ``history`` before the last ``test_hours`` whole hours; forecast those for every known coin.
 
     The model is saved as ``model``, and its test error beside that of repeating the last hour as ``report``.
     """
     first_hour, current_hour = trades.agg(*(floor_time(end("written_at"), HOUR) for end in (F.min, F.max))).first()
     test_start = moment(current_hour) - interval(test_hours * HOUR)
-    features = materialize(hourly_features(trades, first_hour, current_hour, test_start), "volume-features")
+    history_start = F.greatest(moment(first_hour), test_start - interval(history))
+    features = materialize(hourly_features(trades, history_start, moment(current_hour), test_start), "volume-features")
     model = train(features.where(F.col("hour_start") < test_start))
     tested = forecast(features.where(F.col("hour_start") >= test_start), model)
     if model:
@@ -44,15 +47,15 @@ def forecast_latest_hours(trades: DataFrame, folder: Location, test_hours: int =
     return tested
 
 
-def hourly_features(trades: DataFrame, first_hour: datetime, end_hour: datetime, known_by: Column) -> DataFrame:
+def hourly_features(trades: DataFrame, first_hour: Column, end_hour: Column, known_by: Column) -> DataFrame:
     """One row per hour before ``end_hour`` and coin that traded before it and before ``known_by``.
 
-    Every feature of an hour comes from earlier hours only. Trades dated before ``first_hour``, when the store
-    was not yet being written, make a coin known but don't stretch its history back to their date.
+    Every feature of an hour comes from earlier hours only. Trades dated before ``first_hour`` make a coin
+    known, but don't stretch its history back to their date.
     """
     hours = F.sequence(
-        F.greatest("first_traded", F.least(moment(first_hour), known_by - interval(HOUR))),
-        moment(end_hour) - interval(HOUR),
+        F.greatest("first_traded", F.least(first_hour, known_by - interval(HOUR))),
+        end_hour - interval(HOUR),
         interval(HOUR),
     )
     volumes = (
@@ -101,7 +104,8 @@ def forecast(features: DataFrame, model: LinearRegressionModel | None) -> DataFr
     """The forecast for each row of ``hourly_features``. Without a model it is the coin's usual level."""
     predicted = model.transform(_assembled(features)) if model else features.withColumn("prediction", F.col("usual"))
     log_volume = F.least(F.greatest("prediction", F.lit(0.0)), F.lit(_MAX_LOG_VOLUME))
-    return predicted.select("base", "hour_start", "actual_usd", "previous_usd", F.expm1(log_volume).alias("forecast_usd"))
+    volume = F.expm1(log_volume).alias("forecast_usd")
+    return predicted.select("base", "hour_start", "actual_usd", "previous_usd", volume)
 
 
 def _assembled(features: DataFrame) -> DataFrame:

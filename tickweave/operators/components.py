@@ -10,19 +10,18 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tickweave.folders import materialize
+from tickweave.limits import MAX_LINKS_PER_TASK
 
-MAX_EDGES_PER_TASK = 500_000
 
-
-def connected_components(edges: DataFrame, max_edges_per_task: int = MAX_EDGES_PER_TASK) -> DataFrame:
+def connected_components(edges: DataFrame) -> DataFrame:
     """Label the ends of undirected ``edges`` (graph, source, target) as (graph, node, component).
 
     ``component`` is one of the component's nodes. Graphs are contracted by joins until each is known to have
-    at most ``max_edges_per_task`` edges; what is left of each is then labelled in a task of its own.
+    at most ``MAX_LINKS_PER_TASK`` edges; what is left of each is then labelled in a task of its own.
     """
     edges = materialize(_distinct_edges(edges), "edges")
     contractions = []
-    while _most_links(edges) > max_edges_per_task:
+    while _most_links(edges) > MAX_LINKS_PER_TASK.of(edges.sparkSession):
         leaders = materialize(_leaders(edges, seed=len(contractions)), "leaders")
         contractions.append(leaders)
         edges = materialize(_contract(edges, leaders), "edges")
@@ -47,10 +46,10 @@ def _most_links(edges: DataFrame) -> int:
 def _leaders(edges: DataFrame, seed: int) -> DataFrame:
     """Each node follows whichever of itself and its neighbours comes first in a shuffled order."""
     source, target = (
-        F.struct(F.xxhash64(F.lit(seed), end).alias("lot"), F.col(end).alias("node"))
-        for end in ("source", "target")
+        F.struct(F.xxhash64(F.lit(seed), end).alias("lot"), F.col(end).alias("node")) for end in ("source", "target")
     )
-    offers = edges.select("graph", F.explode(F.array("source", "target")).alias("node"), F.least(source, target).alias("offer"))
+    either_end = F.explode(F.array("source", "target")).alias("node")
+    offers = edges.select("graph", either_end, F.least(source, target).alias("offer"))
     return offers.groupBy("graph", "node").agg(F.min("offer")["node"].alias("leader"))
 
 

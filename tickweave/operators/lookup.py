@@ -7,10 +7,10 @@ from pyspark.sql import functions as F
 
 from tickweave.folders import scratch
 from tickweave.functions.keys import same_values
+from tickweave.limits import MAX_BROADCAST_BYTES
 from tickweave.session import parallelism
 
 ROW_COUNT = "row_count"
-MAX_BROADCAST_BYTES = 32 * 2**20
 
 
 def join_summary(rows: DataFrame, summary: DataFrame, keys: Sequence[str], row_id: str = "uuid") -> DataFrame:
@@ -22,7 +22,7 @@ def join_summary(rows: DataFrame, summary: DataFrame, keys: Sequence[str], row_i
     """
     location = scratch(rows.sparkSession, "summary")
     summary = location.save(summary)
-    if location.size_bytes() <= MAX_BROADCAST_BYTES:
+    if location.size_bytes() <= MAX_BROADCAST_BYTES.of(rows.sparkSession):
         return _join(rows, F.broadcast(summary), keys)
 
     task_share = (summary.agg(F.sum(ROW_COUNT)).first()[0] or 1) / parallelism(rows.sparkSession)

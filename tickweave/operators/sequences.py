@@ -2,7 +2,8 @@
 
 A window partitioned by coin sorts all of the busiest coin's rows in one task. These operators run the window
 per key and slice instead, and settle what crosses the slices' borders in a second window that sees only a
-few rows per slice. ``slice_no`` must never fall along a key's order; see ``operators.slices``.
+few rows per slice. ``slice_no`` must never fall along a key's order; see ``operators.slices``. Rows that have
+not been sliced take a plain window.
 """
 
 from collections.abc import Callable, Sequence
@@ -10,11 +11,11 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from tickweave.operators.slices import SLICE, TimeSlices
+from tickweave.operators.slices import SLICE, TimeSlices, is_sliced
 
 
 def with_neighbours(
-    sliced: DataFrame,
+    rows: DataFrame,
     keys: Sequence[str],
     order: Sequence[str],
     columns: Callable[[WindowSpec], dict[str, Column]],
@@ -25,36 +26,40 @@ def with_neighbours(
     Rows well inside a slice find their neighbours there. Those near its ends are lined up again with the
     ends of the key's other slices. ``order`` must be unique within a key.
     """
+    in_key = Window.partitionBy(*keys).orderBy(*order)
+    if not is_sliced(rows):
+        return rows.withColumns(columns(in_key))
     in_slice = Window.partitionBy(*keys, SLICE).orderBy(*order)
-    across_slices = Window.partitionBy(*keys).orderBy(*order)
 
-    def near_an_end(rows: int) -> Column:
-        return F.lag(SLICE, rows).over(in_slice).isNull() | F.lead(SLICE, rows).over(in_slice).isNull()
+    def near_a_cut(places: int) -> Column:
+        before, after = F.lag(SLICE, places).over(in_slice), F.lead(SLICE, places).over(in_slice)
+        return ~(before.eqNullSafe(F.col(SLICE)) & after.eqNullSafe(F.col(SLICE)))
 
-    placed = sliced.withColumns({"_at_end": near_an_end(reach), "_in_reach_of_end": near_an_end(2 * reach)})
-    inner = placed.withColumns(columns(in_slice)).where(~F.col("_at_end"))
-    ends = placed.where("_in_reach_of_end").withColumns(columns(across_slices)).where("_at_end")
-    return inner.unionByName(ends).drop(SLICE, "_at_end", "_in_reach_of_end")
+    placed = rows.withColumns({"_at_cut": near_a_cut(reach), "_in_reach_of_cut": near_a_cut(2 * reach)})
+    inner = placed.withColumns(columns(in_slice)).where(~F.col("_at_cut"))
+    ends = placed.where("_in_reach_of_cut").withColumns(columns(in_key)).where("_at_cut")
+    return inner.unionByName(ends).drop(SLICE, "_at_cut", "_in_reach_of_cut")
 
 
-def with_running_max(
-    sliced: DataFrame, keys: Sequence[str], order: Sequence[str], value: str, name: str
-) -> DataFrame:
+def with_running_max(rows: DataFrame, keys: Sequence[str], order: Sequence[str], value: str, name: str) -> DataFrame:
     """Add column ``name``: the key's greatest ``value`` up to and including each row.
 
     Each slice starts from a seed row that holds the maximum of the slices before it, so no join is needed.
     """
+    so_far = Window.rowsBetween(Window.unboundedPreceding, 0)
+    if not is_sliced(rows):
+        return rows.withColumn(name, F.max(value).over(so_far.partitionBy(*keys).orderBy(*order)))
     earlier_slices = Window.partitionBy(*keys).orderBy(SLICE).rowsBetween(Window.unboundedPreceding, -1)
     seeds = (
-        sliced.groupBy(*keys, SLICE)
+        rows.where(F.isnotnull(SLICE))
+        .groupBy(*keys, SLICE)
         .agg(F.max(value).alias(value))
         .withColumns({value: F.max(value).over(earlier_slices), "_is_row": F.lit(False)})
     )
-    so_far = Window.partitionBy(*keys, SLICE).orderBy("_is_row", *order).rowsBetween(Window.unboundedPreceding, 0)
     return (
-        sliced.withColumn("_is_row", F.lit(True))
+        rows.withColumn("_is_row", F.lit(True))
         .unionByName(seeds, allowMissingColumns=True)
-        .withColumn(name, F.max(value).over(so_far))
+        .withColumn(name, F.max(value).over(so_far.partitionBy(*keys, SLICE).orderBy("_is_row", *order)))
         .where("_is_row")
         .drop(SLICE, "_is_row")
     )
@@ -65,10 +70,10 @@ def join_as_of(
 ) -> DataFrame:
     """Add the greatest ``value`` among the ``events`` of the same keys at or before each row's ``time``.
 
-    To get the latest event, make ``value`` a struct that starts with its time. Rows and events are merged
-    into one sequence, so no pairs are formed and each row is shuffled once. Null is a key like any other.
+    To get the latest event, make ``value`` a struct that starts with its time. Reduce the events to one per
+    key and instant first. Rows and events are merged into one sequence, so no pairs are formed and each row
+    is shuffled once. Null is a key like any other.
     """
-    per_instant = events.groupBy(*keys, time).agg(F.max(value).alias(value))
-    merged = rows.withColumn("_asks", F.lit(True)).unionByName(per_instant, allowMissingColumns=True)
-    sliced = TimeSlices.of(rows, time).assign(merged, row_id)
+    merged = rows.withColumn("_asks", F.lit(True)).unionByName(events, allowMissingColumns=True)
+    sliced = TimeSlices.of(rows, keys, time).assign(merged, row_id)
     return with_running_max(sliced, keys, [time, "_asks"], value, value).where("_asks").drop("_asks")

@@ -1,8 +1,9 @@
-"""Cutting a time series into consecutive slices of similar size, to spread a busy key over many tasks."""
+"""Cutting the time series of busy keys into consecutive slices of similar size, to spread them over tasks."""
 
 from __future__ import annotations
 
 import math
+from collections.abc import Sequence
 from dataclasses import dataclass
 from itertools import pairwise
 
@@ -11,53 +12,86 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tickweave.functions.clock import EPOCH, moment, seconds_between
+from tickweave.limits import MIN_SLICE_ROWS
 from tickweave.session import parallelism
 
 SLICE = "slice_no"
-SLICES_PER_TASK = 4
+SLICES_PER_TASK = 8
 MAX_SLICES = 16_384
 
+_PROBES_PER_SLICE = 100
+
 # Doubles tell microseconds apart up to this many seconds from the epoch.
 _EXACT_SECONDS = 2.0**32
-_ID_PREFIX_BYTES = 2
+_ID_PREFIX_BYTES = 3
 
 
 @dataclass(frozen=True)
 class TimeSlices:
-    """Borders that split a table evenly by a time column, in epoch seconds.
+    """How to cut the ``busy`` keys of a table: those that hold more than a slice's share of its rows.
 
-    An instant that alone holds more than a slice, such as a trade replayed millions of times, is
-    ``crowded`` and is split further by the first characters of the rows' random ids.
+    Keys are kept as hashes and ``borders`` in epoch seconds. An instant that alone holds more than a slice,
+    such as a trade replayed millions of times, is ``crowded`` and is cut further by the first characters of
+    the rows' random ids. All of this affects balance only, never a result.
     """
 
+    keys: Sequence[str]
     time: str
-    borders: tuple[float, ...]
-    crowded: tuple[float, ...]
+    busy: Sequence[int] = ()
+    borders: Sequence[float] = ()
+    crowded: Sequence[float] = ()
 
     @classmethod
-    def of(cls, rows: DataFrame, time: str) -> TimeSlices:
-        """Find the borders in one pass over the time column. They affect balance only, never a result."""
-        count = min(SLICES_PER_TASK * parallelism(rows.sparkSession), MAX_SLICES)
-        shares = [number / count for number in range(1, count)]
-        cuts = rows.select(_position(time).alias("position")).approxQuantile("position", shares, 0.25 / count)
+    def of(cls, rows: DataFrame, keys: Sequence[str], time: str) -> TimeSlices:
+        """Count the rows per key, and place the borders by a sample of the busy keys' times.
+
+        Without any keys the whole table is one series, which is cut however small it is.
+        """
+        spark = rows.sparkSession
+        most_slices = min(SLICES_PER_TASK * parallelism(spark), MAX_SLICES)
+        least_size = MIN_SLICE_ROWS.of(spark) if keys else 0
+        sizes = rows.groupBy(_key_hash(keys).alias("key")).agg(F.count("*").alias("size"))
+        slice_size = sizes.agg(F.greatest(F.sum("size") / most_slices, F.lit(least_size))).scalar()
+        # Fewer than most_slices keys can each exceed that share, which bounds what is collected.
+        busy = sizes.withColumn("slices", F.col("size") / slice_size).where(F.col("slices") > 1).collect()
+        if not busy:
+            return cls(keys, time)
+
+        hashes = [key.key for key in busy]
+        slices = math.ceil(sum(key.slices for key in busy))
+        fraction = min(_PROBES_PER_SLICE * slices / sum(key.size for key in busy), 1.0)
+        probes = rows.where(_key_hash(keys).isin(hashes)).sample(fraction, seed=0).select(_position(time).alias("at"))
+        cuts = probes.approxQuantile("at", [number / slices for number in range(1, slices)], 0.25 / slices)
         crowded = {cut for cut, after in pairwise(cuts) if cut == after and abs(cut) < _EXACT_SECONDS}
         borders = {0.0, *cuts, *(math.nextafter(instant, math.inf) for instant in crowded)}
-        return cls(time, tuple(sorted(borders)), tuple(sorted(crowded)))
+        return cls(keys, time, hashes, sorted(borders), sorted(crowded))
 
     def assign(self, rows: DataFrame, row_id: str = "uuid") -> DataFrame:
-        """Add ``slice_no``, which never falls when rows are ordered by time and then by id, nulls first."""
-        splits = [-math.inf, *self.borders, math.inf]
-        bucketizer = Bucketizer(splits=splits, inputCol="_position", outputCol="_bucket")
-        bucketed = bucketizer.transform(rows.withColumn("_position", _position(self.time)))
+        """Add ``slice_no``, which never falls when a key's rows are ordered by time and then id, nulls first.
+
+        It is null for the keys that stay whole. If all do, the column is left out.
+        """
+        if not self.busy:
+            return rows
+        position = F.when(_key_hash(self.keys).isin(self.busy), _position(self.time))
+        bucketizer = Bucketizer(splits=[-math.inf, *self.borders, math.inf], inputCol="_at", outputCol="_bucket")
         id_prefix = F.conv(F.rpad(F.hex(row_id), 2 * _ID_PREFIX_BYTES, "0"), 16, 10).cast("long")
-        within = F.coalesce(F.when(F.col("_position").isin(*self.crowded), id_prefix), F.lit(0))
-        number = F.col("_bucket").cast("long") * 256**_ID_PREFIX_BYTES + within
-        return bucketed.select(*rows.columns, number.alias(SLICE))
+        within_instant = F.coalesce(F.when(F.col("_at").isin(self.crowded), id_prefix), F.lit(0))
+        number = F.col("_bucket").cast("long") * 256**_ID_PREFIX_BYTES + within_instant
+        return bucketizer.transform(rows.withColumn("_at", position)).select(*rows.columns, number.alias(SLICE))
+
+
+def in_time_slices(rows: DataFrame, keys: Sequence[str], time: str = "ts", row_id: str = "uuid") -> DataFrame:
+    """``rows`` cut into ``TimeSlices`` that are fitted to them."""
+    return TimeSlices.of(rows, keys, time).assign(rows, row_id)
+
+
+def is_sliced(rows: DataFrame) -> bool:
+    return SLICE in rows.columns
 
 
-def in_time_slices(rows: DataFrame, time: str = "ts", row_id: str = "uuid") -> DataFrame:
-    """``rows`` with a ``slice_no`` fitted to them."""
-    return TimeSlices.of(rows, time).assign(rows, row_id)
+def _key_hash(keys: Sequence[str]) -> Column:
+    return F.xxhash64(F.lit(0), *keys)
 
 
 def _position(time: str) -> Column:

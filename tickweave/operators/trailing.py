@@ -1,5 +1,7 @@
 """Trailing sums and exponential averages, in linear time."""
 
+import math
+import sys
 from collections.abc import Mapping, Sequence
 from datetime import timedelta
 
@@ -11,6 +13,9 @@ from tickweave.functions.clock import interval, period_number
 # Weights grow geometrically within a block of steps, so blocks stay short enough not to overflow.
 _STEPS_PER_BLOCK = 128
 
+# The logarithm of a weight so small that it turns even the largest double into zero.
+_LOG_VANISHED = math.log(math.ulp(0.0)) - math.log(sys.float_info.max)
+
 
 def trailing_sums(
     rows: DataFrame, keys: Sequence[str], time: str, width: timedelta, values: Mapping[str, Column]
@@ -61,7 +66,8 @@ def with_exponential_averages(
             for name, decay in decays.items()
         }
     )
-    earlier_blocks = Window.partitionBy(*keys).orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
+    blocks_until_vanished = math.ceil(_LOG_VANISHED / math.log(max(decays.values())) / _STEPS_PER_BLOCK)
+    earlier_blocks = Window.partitionBy(*keys).orderBy("_block").rowsBetween(-blocks_until_vanished, -1)
     in_block = Window.partitionBy(*keys, "_block").orderBy(step).rowsBetween(Window.unboundedPreceding, 0)
 
     def carried(name: str) -> Column:

@@ -1,16 +1,16 @@
 """The graph that trading pairs form between assets."""
 
-from itertools import count
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tickweave.folders import materialize, scratch
-from tickweave.functions.aggregates import earliest, latest
+from tickweave.folders import materialize
+from tickweave.functions.aggregates import latest
 from tickweave.functions.clock import HOUR, date_of, floor_time
 from tickweave.functions.keys import none_null
 from tickweave.functions.numbers import is_positive
+from tickweave.operators.chains import shortest_chains
 from tickweave.operators.components import connected_components
+from tickweave.operators.lookup import ROW_COUNT, join_summary
 
 DOLLAR = "usd"
 
@@ -36,7 +36,8 @@ def cross_rate_check(trades: DataFrame) -> DataFrame:
     legs = rates.select("hour_start", as_base.alias("end"), F.col("quote").alias("via"), "rate").unionByName(
         rates.select("hour_start", as_quote.alias("end"), F.col("base").alias("via"), "rate")
     )
-    leg_counts = legs.groupBy("hour_start", "end").count()
+    # As a table of known size, the counts are broadcast if small, and else the join on a hub can be split.
+    leg_counts = materialize(legs.groupBy("hour_start", "end").count(), "leg-counts")
     from_base = F.col("base_legs") <= F.col("quote_legs")
     pairs = (
         rates.withColumns({"base_end": as_base, "quote_end": as_quote})
@@ -60,43 +61,24 @@ def cross_rate_check(trades: DataFrame) -> DataFrame:
 def implied_usd_prices(trades: DataFrame) -> DataFrame:
     """Every traded asset's dollar price along its shortest chain of quotes; null if no chain gets there.
 
-    The search spreads from the dollar one hop at a time, for as many hops as it takes. Where an asset has
-    several ways of equal length, it takes its most traded pair. Each hop writes only the assets that it
-    reached, to the shared folder, so the plan does not grow with the depth.
+    A pair's rate is the price of its last trade. Where an asset has several chains of equal length, it takes
+    its most traded pair.
     """
-    spark = trades.sparkSession
-    links = _priced_pairs(trades).groupBy(F.col("base").alias("asset"), F.col("quote").alias("via"))
-    links = materialize(links.agg(latest("price").alias("rate"), F.count("*").alias("trades")), "links")
-    frontier = dollar = spark.range(1, numPartitions=1).select(
-        F.lit(DOLLAR).alias("asset"),
-        F.lit(0).alias("hops"),
-        F.lit(None).cast("string").alias("via"),
-        F.lit(1.0).alias("usd_price"),
-    )
-    reached = scratch(spark, "priced-assets")
-    route = F.struct("via", (F.col("rate") * F.col("usd_price")).alias("usd_price"))
-    for hops in count(1):
-        priced = dollar.unionByName(reached.read(dollar.schema))
-        frontier = (reached / f"hop={hops}").save(
-            links.join(frontier.select(F.col("asset").alias("via"), "usd_price"), "via")
-            .join(priced, "asset", "left_anti")
-            .groupBy("asset")
-            .agg(earliest(route, [-F.col("trades"), "via"]).alias("route"))
-            .select("asset", F.lit(hops).alias("hops"), "route.*")
-        )
-        if frontier.isEmpty():
-            assets = links.select(F.explode(F.array("asset", "via")).alias("asset")).distinct()
-            return assets.join(priced, "asset", "left")
+    pairs = _priced_pairs(trades).groupBy(F.col("base").alias("asset"), F.col("quote").alias("via"))
+    links = materialize(pairs.agg(latest("price").alias("rate"), F.count("*").alias("weight")), "links")
+    assets = links.select(F.explode(F.array("asset", "via")).alias("asset")).distinct()
+    return assets.join(shortest_chains(links, DOLLAR).withColumnRenamed("value", "usd_price"), "asset", "left")
 
 
 def convertible_asset_groups(markets: DataFrame) -> DataFrame:
     """Each day's groups of assets that listed markets connect, named after their least member."""
     edges = markets.where(none_null(["base", "quote"])).select(date_of("ts"), "base", "quote")
-    members = connected_components(edges.toDF("graph", "source", "target")).toDF("snapshot_date", "asset", "component")
-    members = materialize(members, "asset-groups")
-    groups = members.groupBy("snapshot_date", "component").agg(
+    labelled = connected_components(edges.toDF("graph", "source", "target"))
+    members = materialize(labelled.toDF("snapshot_date", "asset", "component"), "asset-groups")
+    keys = ["snapshot_date", "component"]
+    groups = members.groupBy(*keys).agg(
         F.min("asset").alias("group_id"),
-        F.count("*").alias("group_size"),
+        F.count("*").alias(ROW_COUNT),
         F.bool_or(F.col("asset") == DOLLAR).alias("has_usd"),
     )
-    return members.join(groups, ["snapshot_date", "component"]).drop("component")
+    return join_summary(members, groups, keys, "asset").drop("component").withColumnRenamed(ROW_COUNT, "group_size")

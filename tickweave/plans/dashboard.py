@@ -50,7 +50,10 @@ def coin_overview(trades: DataFrame, prices: DataFrame, markets: DataFrame, live
     pricing = (
         ticks(prices.where(F.col("ts") > cutoff))
         .groupBy("base")
-        .agg(latest("price").alias("last_price"), percent_change(earliest("price"), latest("price")).alias("change_pct"))
+        .agg(
+            latest("price").alias("last_price"),
+            percent_change(earliest("price"), latest("price")).alias("change_pct"),
+        )
     )
     trading = (
         sized_trades(trades.where(F.col("written_at") > cutoff))
@@ -65,7 +68,10 @@ def coin_overview(trades: DataFrame, prices: DataFrame, markets: DataFrame, live
     listings = (
         daily_listings(latest_snapshot(markets), "volume_usd_24_hr")
         .groupBy("base")
-        .agg(F.count_distinct("exchange").alias("exchanges"), F.sum(if_finite("volume_usd_24_hr")).alias("volume_usd_24h"))
+        .agg(
+            F.count_distinct("exchange").alias("exchanges"),
+            F.sum(if_finite("volume_usd_24_hr")).alias("volume_usd_24h"),
+        )
     )
     totals = [*trading.columns[1:], *listings.columns[1:]]
     return pricing.join(trading, "base", "full").join(listings, "base", "full").fillna(0, totals)
@@ -126,7 +132,7 @@ def latest_price(prices: DataFrame, live_for: timedelta = HOUR) -> DataFrame:
 
 def price_change(prices: DataFrame) -> DataFrame:
     """Every tick's move from the coin's tick before it, in dollars and percent."""
-    sliced = in_time_slices(ticks(prices).select("uuid", "base", "ts", "price"))
+    sliced = in_time_slices(ticks(prices).select("uuid", "base", "ts", "price"), ["base"])
     paired = with_neighbours(sliced, ["base"], STORE_ORDER, lambda line: {"previous_price": F.lag("price").over(line)})
     return paired.withColumns(
         {
@@ -221,8 +227,9 @@ def selected_coin_live_chart(trades: DataFrame, prices: DataFrame, coin: str, mi
     )
     shown = (F.col("base") == coin) & (F.col("ts") >= clock.select(first_minute).scalar())
     minute = floor_time("ts", MINUTE).alias("minute_start")
-    trading = sized_trades(trades.where(shown)).groupBy(minute).agg(F.count("*").alias("trades"), F.sum("volume").alias("volume"))
-    pricing = ticks(prices.where(shown)).groupBy(minute).agg(F.count("*").alias("ticks"), latest("price").alias("price"))
+    shown_trades, shown_ticks = sized_trades(trades.where(shown)), ticks(prices.where(shown))
+    trading = shown_trades.groupBy(minute).agg(F.count("*").alias("trades"), F.sum("volume").alias("volume"))
+    pricing = shown_ticks.groupBy(minute).agg(F.count("*").alias("ticks"), latest("price").alias("price"))
     chart = Window.partitionBy("now").orderBy("minute_start")
     return (
         axis.where(F.isnotnull("now"))

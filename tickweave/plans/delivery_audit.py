@@ -5,15 +5,19 @@ from datetime import timedelta
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tickweave.feeds.messages import once_each
+from tickweave.feeds.messages import PRICES_TOPIC, TRADES_TOPIC, once_each
+from tickweave.folders import materialize
+from tickweave.functions.aggregates import earliest
 from tickweave.functions.clock import (
     HOUR,
     MICROSECOND,
+    MILLISECOND,
     MINUTE,
     floor_time,
     interval,
     millis_between,
     period_number,
+    period_start,
     seconds_between,
 )
 from tickweave.operators.lookup import ROW_COUNT
@@ -50,41 +54,77 @@ def topic_offset_gaps(messages: DataFrame) -> DataFrame:
 
 
 def feed_outages(messages: DataFrame, longer_than: timedelta = MINUTE) -> DataFrame:
-    """Each ``topic``'s silences, with the number of messages that other topics received meanwhile.
+    """Each ``topic``'s silences, with the number of messages that the other topic received meanwhile.
 
     A silence cannot lie within one clock period of length ``longer_than``, so the first and last message of
-    each period are enough to find them all. For the same reason at most two silences of a topic touch a
-    period, which bounds the broadcast by the calendar and gives a message at most two candidates.
+    each period are enough to find them all. A message looks up the other topic's row of its period to see
+    whether it fell into a silence, and only those that did are shuffled.
     """
-    period = period_number("received_at", longer_than).alias("period")
-    silence = ["topic", "silent_from", "silent_until"]
-    silences = (
-        messages.groupBy("topic", period)
-        .agg(F.min("received_at").alias("silent_until"), F.max("received_at").alias("last_at"))
-        .withColumn("silent_from", F.lag("last_at").over(Window.partitionBy("topic").orderBy("period")))
-        .where(F.col("silent_until") > F.col("silent_from") + interval(longer_than))
-        .select(*silence)
+    timed = messages.withColumn("period", period_number("received_at", longer_than))
+    other_topic = F.when(F.col("topic") == TRADES_TOPIC, PRICES_TOPIC).otherwise(TRADES_TOPIC).alias("topic")
+    earlier_periods = Window.partitionBy("topic").orderBy("period").rowsBetween(Window.unboundedPreceding, -1)
+    periods = (
+        timed.select("topic", "period", "received_at")
+        .unionByName(timed.select(other_topic, "period"), allowMissingColumns=True)
+        .groupBy("topic", "period")
+        .agg(F.min("received_at").alias("first_at"), F.max("received_at").alias("last_at"))
+        .withColumn("last_before", F.max("last_at").over(earlier_periods))
     )
-    touched = F.sequence(period_number("silent_from", longer_than), period_number("silent_until", longer_than))
-    is_inside = (F.col("received_at") > F.col("silent_from")) & (F.col("received_at") < F.col("silent_until"))
+    periods = materialize(periods, "feed-periods")
+
+    received, first, last = F.col("received_at"), F.col("first_at"), F.col("last_at")
+    quiet_since = F.when(first.isNull() | (received < first), F.col("last_before")).when(received > last, last)
     heard = (
-        messages.select(F.col("topic").alias("other_topic"), *MESSAGE_KEY, "received_at", period)
-        .join(F.broadcast(silences.withColumn("period", F.explode(touched))), "period")
-        .where(is_inside)
-        .groupBy(*silence)
-        .agg(F.count_distinct("other_topic", *MESSAGE_KEY).alias("other_feed_messages"))
+        timed.select(other_topic, "period", *MESSAGE_KEY, received)
+        .join(periods, ["topic", "period"])
+        .where(quiet_since.isNotNull())
+        .groupBy("topic", quiet_since.alias("silent_from"))
+        .agg(F.count_distinct(*MESSAGE_KEY).alias("other_feed_messages"))
+    )
+    silences = periods.where(first > F.col("last_before") + interval(longer_than)).select(
+        "topic",
+        F.col("last_before").alias("silent_from"),
+        first.alias("silent_until"),
+        seconds_between("last_before", first).cast("double").alias("silent_seconds"),
+    )
+    return silences.join(heard, ["topic", "silent_from"], "left").fillna(0)
+
+
+def intake_backlog(messages: DataFrame, headroom_pcts: tuple[int, ...] = (0, 25, 50, 100, 200)) -> DataFrame:
+    """How far a stream would have fallen behind each ``topic`` under various limits on its intake.
+
+    Each ``minute_limit`` lies ``headroom_pct`` above the mean of the minutes with messages. The backlog after
+    a minute is the surplus of arrivals over intake, counted from the moment that it was lowest.
+    """
+    minute, arrived, limit = F.col("minute"), F.col("arrived"), F.col("minute_limit")
+    choice = Window.partitionBy("topic", "headroom_pct")
+    so_far = choice.orderBy("minute")
+    wanted = F.sum(arrived).over(choice) * (100 + F.col("headroom_pct")) / (100 * F.count("*").over(choice))
+    peak_minute = period_start(earliest(minute, [-F.col("backlog"), minute]), MINUTE)
+    return (
+        once_each(messages.select("topic", *MESSAGE_KEY, period_number("received_at", MINUTE).alias("minute")))
+        .groupBy("topic", minute)
+        .agg(F.count("*").alias("arrived"))
+        .withColumn("headroom_pct", F.explode(F.lit(list(headroom_pcts))))
+        .withColumn("minute_limit", F.ceil(wanted))
+        .withColumn("surplus_before", F.sum(arrived).over(so_far) - arrived - limit * minute)
+        .withColumn("carried", F.col("surplus_before") - F.min("surplus_before").over(so_far))
+        .withColumn("backlog", F.greatest(F.col("carried") + arrived - limit, F.lit(0)))
+        .groupBy("topic", "headroom_pct", limit)
+        .agg(F.max("backlog").alias("peak_backlog"), F.when(F.max("backlog") > 0, peak_minute).alias("peak_minute"))
+        .withColumn("peak_delay_minutes", F.col("peak_backlog") / limit)
     )
-    measured = silences.withColumn("silent_seconds", seconds_between("silent_from", "silent_until").cast("double"))
-    return measured.join(heard, silence, "left").fillna(0)
 
 
 def ingest_latency(trades: DataFrame, slow_after: timedelta = MINUTE) -> DataFrame:
     """Exact percentiles of the delay from trade to store, per exchange and hour of writing."""
-    delays = trades.withColumns({"hour_start": floor_time("written_at", HOUR), "delay": millis_between("ts", "written_at")})
+    delays = trades.withColumns(
+        {"hour_start": floor_time("written_at", HOUR), "delay": millis_between("ts", "written_at")}
+    )
     totals = {
         "max_ms": F.max("delay"),
         "ahead_trades": F.count_if(F.col("delay") < 0),
-        "slow_trades": F.count_if(F.col("delay") > slow_after // timedelta(milliseconds=1)),
+        "slow_trades": F.count_if(F.col("delay") > slow_after // MILLISECOND),
     }
     keys = ["exchange", "hour_start"]
     return exact_percentiles(delays, keys, "delay", LATENCY_PERCENTILES, totals).select(
@@ -98,7 +138,7 @@ def late_trade_report(trades: DataFrame, allowed_seconds: tuple[int, ...] = (10,
     A trade's lateness is its distance behind the ``front``: the newest trade time among all earlier writes.
     """
     known_from = (F.col("written_at") + interval(MICROSECOND)).alias("written_at")
-    fronts = trades.select(known_from, F.col("ts").alias("front"))
+    fronts = trades.groupBy(known_from).agg(F.max("ts").alias("front"))
     timed = join_as_of(trades.select("uuid", "exchange", "ts", "written_at"), fronts, [], "written_at", "front")
     lateness = F.col("front") - F.col("ts")
     losses = [

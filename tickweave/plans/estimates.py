@@ -16,6 +16,7 @@ SKETCH_LOG_BUCKETS = 14
 
 def trade_size_quantiles(trades: DataFrame, accuracy: int = 1000) -> DataFrame:
     """Each coin's typical and extreme trade sizes in dollars, to within ``1 / accuracy`` of their rank."""
+    quantiles = (F.get("sizes", at).alias(name) for at, name in enumerate(SIZE_QUANTILES))
     return (
         valued_trades(trades)
         .groupBy("base")
@@ -24,16 +25,17 @@ def trade_size_quantiles(trades: DataFrame, accuracy: int = 1000) -> DataFrame:
             F.percentile_approx("usd_value", list(SIZE_QUANTILES.values()), accuracy).alias("sizes"),
             F.max("usd_value").alias("max_usd"),
         )
-        .select("base", "trades", *(F.get("sizes", at).alias(name) for at, name in enumerate(SIZE_QUANTILES)), "max_usd")
+        .select("base", "trades", *quantiles, "max_usd")
     )
 
 
 def hourly_market_sketches(trades: DataFrame) -> DataFrame:
     """Per hour, the trades and a HyperLogLog ``sketch`` of their markets, to be kept when the trades expire."""
+    sketch = F.hll_sketch_agg(F.xxhash64(*MARKET_KEY), SKETCH_LOG_BUCKETS)
     return (
         trades.where(none_null(MARKET_KEY))
         .groupBy(floor_time("ts", HOUR).alias("hour_start"))
-        .agg(F.count("*").alias("trades"), F.hll_sketch_agg(F.xxhash64(*MARKET_KEY), SKETCH_LOG_BUCKETS).alias("sketch"))
+        .agg(F.count("*").alias("trades"), sketch.alias("sketch"))
     )
 
 

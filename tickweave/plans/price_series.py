@@ -164,7 +164,7 @@ def price_drawdown(prices: DataFrame) -> DataFrame:
     price, peak = F.col("price"), F.col("peak_price")
     trough = F.struct("drawdown", peak, price.alias("trough_price"), F.struct(*STORE_ORDER).alias("trough_tick"))
     troughs = (
-        with_running_max(in_time_slices(usable), ["base"], STORE_ORDER, "price", "peak_price")
+        with_running_max(in_time_slices(usable, ["base"]), ["base"], STORE_ORDER, "price", "peak_price")
         .withColumn("drawdown", (peak - price) / peak)
         .groupBy("base")
         .agg(earliest(trough, [-F.col("drawdown"), *STORE_ORDER]).alias("trough"), F.count("*").alias(ROW_COUNT))
@@ -186,8 +186,9 @@ def coin_return_correlation(prices: DataFrame, tracked_coins: DataFrame) -> Data
     """The correlation of every coin's hourly returns with those of each tracked coin."""
     own, other = "log_return", "benchmark_return"
     correlation = F.try_divide(F.covar_pop(own, other), F.stddev_pop(own) * F.stddev_pop(other))
+    returns = hourly_returns(prices)
     return (
-        _returns_beside(prices, tracked_coins)
+        _beside(returns, returns.join(tracked_coins.toDF("base"), "base"))
         .groupBy("base", F.col("coin").alias("tracked_coin"))
         .agg(F.count("*").alias("shared_hours"), F.when(varies(own) & varies(other), correlation).alias("correlation"))
         .where(F.col("shared_hours") >= MIN_SHARED_HOURS)
@@ -198,7 +199,7 @@ def coin_market_beta(prices: DataFrame, leader: str) -> DataFrame:
     """The least squares line that predicts every other coin's hourly return from the ``leader``'s."""
     own, other = "log_return", "benchmark_return"
     return (
-        _returns_beside(prices, prices.sparkSession.range(1).select(F.lit(leader).alias("coin")))
+        _beside(hourly_returns(prices), hourly_returns(prices.where(F.col("base") == leader)))
         .groupBy("base")
         .agg(
             F.count("*").alias("shared_hours"),
@@ -210,11 +211,10 @@ def coin_market_beta(prices: DataFrame, leader: str) -> DataFrame:
     )
 
 
-def _returns_beside(prices: DataFrame, benchmarks: DataFrame) -> DataFrame:
+def _beside(returns: DataFrame, benchmark_returns: DataFrame) -> DataFrame:
     """Every hourly return next to the return of each benchmark ``coin`` in the same hour.
 
     The benchmarks are a configured list, so the broadcast holds at most that many rows per calendar hour.
     """
-    returns = hourly_returns(prices)
-    benchmark_returns = returns.toDF("coin", "hour_start", "benchmark_return").join(benchmarks, "coin")
-    return returns.join(F.broadcast(benchmark_returns), "hour_start").where(F.col("base") != F.col("coin"))
+    benchmarks = F.broadcast(benchmark_returns.toDF("coin", "hour_start", "benchmark_return"))
+    return returns.join(benchmarks, "hour_start").where(F.col("base") != F.col("coin"))

@@ -63,7 +63,8 @@ def with_prevailing_tick(rows: DataFrame, prices: DataFrame, coin: str, max_age:
 
     Both are null if that tick is ``max_age`` old or older.
     """
-    events = ticks(prices).select(F.col("base").alias(coin), "ts", F.struct(*STORE_ORDER, "price").alias("tick"))
+    last_of_instant = F.struct("ts", F.max_by("price", "uuid").alias("price")).alias("tick")
+    events = ticks(prices).groupBy(F.col("base").alias(coin), "ts").agg(last_of_instant)
     fresh_tick = F.when(F.col("ts") < F.col("tick.ts") + interval(max_age), F.col("tick"))
     joined = join_as_of(rows, events, [coin], "ts", "tick")
     return joined.withColumns({"tick_price": fresh_tick["price"], "tick_ts": fresh_tick["ts"]}).drop("tick")

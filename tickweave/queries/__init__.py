@@ -1,7 +1,8 @@
 """Every report, job, stream and model as a function of a session and a data folder.
 
-The data folder is read through ``sources.tables.Tables``. Queries that write take an ``output_dir``; pass the
-same one again to resume or rerun. Without it they write to a new folder in ``spark.checkpoint.dir``.
+The data folder is read through ``sources.tables.Tables``. Queries that write take an ``output_dir``, and
+without it write to a new folder in ``spark.checkpoint.dir``. Pass the same one again to resume a stream or
+rerun a job. Models and expiry jobs never replace earlier output, so each run needs a folder of its own.
 """
 
 import inspect

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tickweave import schemas
 from tickweave.folders import output_folder
 from tickweave.functions.clock import DAY, HOUR
-from tickweave.jobs import market_load, market_upsert, retention, trade_upkeep, volume_history
+from tickweave.jobs import market_load, market_upsert, recovery, retention, trade_upkeep, volume_history
 from tickweave.plans import content_audit, dashboard, estimates
 from tickweave.settings import SinkSettings
 from tickweave.sinks.partitions import replace_edition
@@ -29,7 +29,7 @@ def market_snapshot_load(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, dates: Collection[date] | None = None
 ) -> DataFrame:
     """Load the landed market files into the markets table, typed by position."""
-    landed = markets_from_lines(Tables(spark, data_dir)["market_csv_lines"], dates)
+    landed = markets_from_lines(Tables(spark, data_dir).spread("market_csv_lines"), dates)
     table = output_folder(spark, output_dir, "market-load") / "markets"
     market_load.load_markets(landed, table)
     return table.read(schemas.MARKETS)
@@ -41,16 +41,18 @@ def market_daily_run(
     """Collect replies into CSV files, load these beside the stored markets, and sum up the table."""
     tables = Tables(spark, data_dir)
     folder = output_folder(spark, output_dir, "market-daily")
-    market_load.import_history(tables["stored_markets"], folder / "markets")
-    table = market_load.run_daily(tables["market_replies"], tables["tracked_coins"], folder / "csv", folder / "markets", dates)
-    return market_load.load_summary(table)
+    table = folder / "markets"
+    market_load.import_history(tables["stored_markets"], table)
+    markets = market_load.run_daily(tables["market_replies"], tables["tracked_coins"], folder / "csv", table, dates)
+    return market_load.load_summary(markets)
 
 
 def market_snapshot_upsert(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Merge the landed market files into a table with one row per market and day."""
     tables = Tables(spark, data_dir)
     folder = output_folder(spark, output_dir, "market-upsert")
-    return market_upsert.upsert_markets(tables["stored_markets"], markets_from_lines(tables["market_csv_lines"]), folder)
+    landed = markets_from_lines(tables.spread("market_csv_lines"))
+    return market_upsert.upsert_markets(tables["stored_markets"], landed, folder)
 
 
 def dashboard_refresh(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -61,7 +63,11 @@ def dashboard_refresh(spark: SparkSession, data_dir: str, output_dir: str | None
 
 
 def live_store_expiry(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, now: datetime | None = None, lifetime: timedelta = HOUR
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    now: datetime | None = None,
+    lifetime: timedelta = HOUR,
 ) -> DataFrame:
     """Copy the trades and prices that are still within their time to live."""
     tables = Tables(spark, data_dir)
@@ -70,7 +76,11 @@ def live_store_expiry(
 
 
 def raw_message_retention(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, now: datetime | None = None, lifetime: timedelta = DAY
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    now: datetime | None = None,
+    lifetime: timedelta = DAY,
 ) -> DataFrame:
     """Copy the raw messages that are still retained, and report what each partition keeps."""
     tables = Tables(spark, data_dir)
@@ -79,7 +89,11 @@ def raw_message_retention(
 
 
 def market_file_expiry(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, now: datetime | None = None, lifetime: timedelta = 2 * DAY
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    now: datetime | None = None,
+    lifetime: timedelta = 2 * DAY,
 ) -> DataFrame:
     """Copy the market files that have not expired, and list what stays and what goes."""
     folder = output_folder(spark, output_dir, "retained-files")
@@ -103,16 +117,22 @@ def trade_usd_repair(spark: SparkSession, data_dir: str, output_dir: str | None
 def trade_republish(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Publish the stored trades as feed messages, for other consumers to replay."""
     topic = output_folder(spark, output_dir, "republished-trades")
-    trade_upkeep.republish(Tables(spark, data_dir)["stored_trades"], SinkSettings(path=topic.uri))
+    trade_upkeep.republish(Tables(spark, data_dir).spread("stored_trades"), SinkSettings(path=topic.uri))
     return topic.read(trade_upkeep.REPUBLISHED)
 
 
 def trade_message_faults(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Write the faulty trade messages with their bytes, and list them with the reason."""
-    faults = content_audit.faulty_trade_messages(Tables(spark, data_dir)["trade_messages"])
+    faults = content_audit.faulty_trade_messages(Tables(spark, data_dir).spread("trade_messages"))
     return replace_edition(faults, output_folder(spark, output_dir, "faulty-messages")).drop("payload")
 
 
+def trade_message_recovery(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Write the trades that only a lenient reading of their time or numbers gets right."""
+    recovered = recovery.recovered_trades(Tables(spark, data_dir).spread("trade_messages"))
+    return replace_edition(recovered, output_folder(spark, output_dir, "recovered-trades"))
+
+
 def volume_history_increment(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, through: date | None = None
 ) -> DataFrame:

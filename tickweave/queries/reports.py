@@ -11,6 +11,7 @@ from tickweave.plans import (
     estimates,
     markets,
     price_series,
+    store_audit,
     trading,
 )
 from tickweave.sources.tables import Tables
@@ -210,7 +211,7 @@ def feed_subscription_filter(spark: SparkSession, data_dir: str, exchange: str =
     """The raw messages that concern one exchange's trades or the tracked coins' prices."""
     tables = Tables(spark, data_dir)
     return content_audit.subscribed_messages(
-        tables["trade_messages"], tables["price_messages"], tables["tracked_coins"], exchange
+        tables.spread("trade_messages"), tables.spread("price_messages"), tables["tracked_coins"], exchange
     )
 
 
@@ -248,6 +249,12 @@ def feed_outages(spark: SparkSession, data_dir: str) -> DataFrame:
     return delivery_audit.feed_outages(both_topics(tables["trade_messages"], tables["price_messages"]))
 
 
+def intake_backlog(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far each stream would fall behind under various limits on its intake."""
+    tables = Tables(spark, data_dir)
+    return delivery_audit.intake_backlog(both_topics(tables["trade_messages"], tables["price_messages"]))
+
+
 def ingest_latency(spark: SparkSession, data_dir: str) -> DataFrame:
     """How long trades take from the exchange to the store, per exchange and hour."""
     return delivery_audit.ingest_latency(Tables(spark, data_dir)["stored_trades"])
@@ -256,3 +263,19 @@ def ingest_latency(spark: SparkSession, data_dir: str) -> DataFrame:
 def late_trade_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many trades each choice of allowed lateness would lose."""
     return delivery_audit.late_trade_report(Tables(spark, data_dir)["stored_trades"])
+
+
+def replay_incidents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """When restarts wrote trades again, how many, and how far back they went."""
+    return store_audit.replay_incidents(Tables(spark, data_dir)["stored_trades"])
+
+
+def name_variants(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stray spellings of coins and exchanges, each with the usual one."""
+    tables = Tables(spark, data_dir)
+    return store_audit.name_variants(tables["stored_trades"], tables["stored_prices"])
+
+
+def price_spikes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The single ticks that jump away from both their neighbours."""
+    return store_audit.price_spikes(Tables(spark, data_dir)["stored_prices"])

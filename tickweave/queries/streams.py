@@ -9,7 +9,9 @@ from tickweave.feeds.messages import PRICES_TOPIC, TRADES_TOPIC, both_topics
 from tickweave.feeds.prices import ARRIVAL_ORDER
 from tickweave.folders import Location, output_folder
 from tickweave.functions.aggregates import STORE_ORDER
+from tickweave.plans.dashboard import coin_overview
 from tickweave.settings import FeedSettings, Settings, SinkSettings
+from tickweave.sinks.partitions import replace_edition
 from tickweave.sources.tables import Tables
 from tickweave.streaming import ingest, rollups
 from tickweave.streaming.backfill import start_backfill
@@ -37,7 +39,7 @@ def feed_relay(spark: SparkSession, data_dir: str, output_dir: str | None = None
 
 def trade_stream_ingest(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Decode the trade topic into the live trades table."""
-    return _ingest(spark, data_dir, output_dir, TRADES_TOPIC)
+    return _ingest(spark, data_dir, output_dir, TRADES_TOPIC).drop("written_at")
 
 
 def price_stream_ingest(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -57,10 +59,19 @@ def live_feeds_run(spark: SparkSession, data_dir: str, output_dir: str | None =
     return both_topics(*accounts)
 
 
+def live_dashboard_run(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Take in what is new on both topics, then refresh the dashboard's table from the live tables."""
+    tables, folder = Tables(spark, data_dir), output_folder(spark, output_dir, "live-dashboard")
+    feeds = _feeds(tables, folder)
+    run_feeds(spark, Settings(ingest=feeds))
+    trades, prices = (ingest.read_live_table(spark, topic, feeds[topic]) for topic in (TRADES_TOPIC, PRICES_TOPIC))
+    return replace_edition(coin_overview(trades, prices, tables["stored_markets"]), folder / "dashboard")
+
+
 def trade_history_backfill(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Replay the trade topic into a copy of the trade store, without doubling what is already there."""
     tables, home = Tables(spark, data_dir), _home(spark, output_dir, "trade-history")
-    return start_backfill(tables.stream("trade_messages"), tables["stored_trades"], home.table, home.progress).result()
+    return start_backfill(tables.stream("trade_messages"), tables["stored_trades"], home).result()
 
 
 def latest_price_upsert(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

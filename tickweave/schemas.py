@@ -5,6 +5,7 @@ MESSAGE_KEY = ["partition_no", "offset_no"]
 
 # Stored rows that agree in these columns are the same trade, written more than once.
 TRADE_IDENTITY = [*MARKET_KEY, "direction", "price", "volume", "ts"]
+TRADE_COLUMNS = ["uuid", *TRADE_IDENTITY, "price_usd", "written_at"]
 
 # The eight fields of a market, in the order in which the daily CSV files hold them.
 MARKET_NAMES = [*MARKET_KEY, "base_symbol", "quote_symbol"]

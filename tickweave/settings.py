@@ -50,11 +50,15 @@ class SourceSettings:
 
 @dataclass(frozen=True)
 class SinkSettings:
-    """Where rows go: a Parquet folder, ``console``, ``kafka`` or any connector on Spark's class path."""
+    """Where rows go: a Parquet folder, ``console``, ``kafka`` or any connector on Spark's class path.
+
+    To fit a table that exists already, ``columns`` gives each of its columns as a SQL expression over the rows.
+    """
 
     format: str = "parquet"
     path: str | None = None
     options: Mapping[str, str] = field(default_factory=dict, repr=False)
+    columns: Mapping[str, str] = field(default_factory=dict)
 
     def __post_init__(self) -> None:
         if self.is_folder and not self.path:

@@ -1,23 +1,57 @@
-"""Replacing whole partitions of a Parquet table."""
+"""Adding to and replacing the partitions of a Parquet table."""
+
+import secrets
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tickweave.caching import cached
 from tickweave.folders import Location
 
 
+def clustered(rows: DataFrame, *partition_by: str) -> DataFrame:
+    """Bring each partition's rows together to avoid small files, splitting large partitions over tasks."""
+    return rows.hint("rebalance", *partition_by)
+
+
+def partition_folders(rows: DataFrame, partition_by: str) -> list[str]:
+    """The names of the folders that ``rows`` fall into. The column must hold numbers or dates, never null."""
+    return [f"{partition_by}={value}" for (value,) in rows.select(partition_by).distinct().collect()]
+
+
+def append_partitioned(rows: DataFrame, table: Location, partition_by: str) -> None:
+    # Under a shared attempt number, this write would also commit the files that a killed one left behind.
+    own_attempt = {"mapreduce.job.application.attempt.id": secrets.randbits(31)}
+    writer = clustered(rows, partition_by).write.mode("append").options(**own_attempt)
+    writer.partitionBy(partition_by).parquet(table.uri)
+
+
+def append_missing(rows: DataFrame, table: Location, key: str, partition_by: str) -> None:
+    """Append the rows whose ``key`` is not in their partition yet.
+
+    The table is its own record of what was written, so a repeated or half-written batch adds just what is
+    missing. Only the key column of the touched partitions is read.
+    """
+    if not table.exists():
+        append_partitioned(rows, table, partition_by)
+        return
+    with cached(rows):
+        present = table.read(rows.select(key).schema, partition_folders(rows, partition_by))
+        append_partitioned(rows.join(present, key, "left_anti"), table, partition_by)
+
+
 def replace_partitions(rows: DataFrame, table: Location, *partition_by: str) -> None:
     """Replace the partitions that ``rows`` fall into once all are written, and leave the others alone."""
     writer = rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
     writer.partitionBy(*partition_by).parquet(table.uri)
 
 
-def clustered(rows: DataFrame, *partition_by: str) -> DataFrame:
-    """Bring each partition's rows together to avoid small files, splitting large partitions over tasks."""
-    return rows.hint("rebalance", *partition_by)
-
-
 def replace_edition(rows: DataFrame, table: Location) -> DataFrame:
     """Make ``rows`` the content of a serving table and return it. A failed write keeps the old content."""
+    current = table / "edition=current"
+    old_files = current.names()
     replace_partitions(rows.withColumn("edition", F.lit("current")), table, "edition")
-    return table.read(rows.schema, ["edition=current"])
+    if current.names() == old_files:
+        # Without any rows Spark replaces no partition, which would leave the old edition standing.
+        rows.limit(0).write.mode("overwrite").parquet(current.uri)
+    return current.read(rows.schema)

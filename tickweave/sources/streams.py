@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from tickweave import schemas
 from tickweave.folders import Location
@@ -53,4 +54,6 @@ def stream_files(spark: SparkSession, source: SourceSettings, schema: str) -> Da
         # File streams take folders and patterns only, so name the file by a pattern that matches just it.
         folder, slash, name = path.rpartition("/")
         path = f"{folder}{slash}{{{name}}}"
-    return spark.readStream.format(source.format).schema(schema).options(**reader_options(source)).load(path)
+    layout = StructType.fromDDL(schema)
+    reader = spark.readStream.format(source.format).schema(layout).options(**reader_options(source))
+    return reader.load(path).select(layout.names)

@@ -3,15 +3,17 @@
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from tickweave import schemas
 from tickweave.folders import Location
+from tickweave.limits import BATCH_BYTES_PER_TASK
 from tickweave.session import parallelism
 from tickweave.settings import SourceSettings
 from tickweave.sources.streams import stream_files
 
-# A stream that catches up on a table takes this much of it per task and batch.
-BATCH_BYTES_PER_TASK = 64 * 2**20
+# Below this size per task, a Parquet table may have too few row groups to keep all tasks busy.
+_SMALL_BYTES_PER_TASK = 8 * 2**20
 
 
 @dataclass(frozen=True)
@@ -22,11 +24,18 @@ class Tables:
     folder: str
 
     def __getitem__(self, name: str) -> DataFrame:
-        return self.spark.read.schema(schemas.TABLES[name]).parquet(self._location(name).uri)
+        layout = StructType.fromDDL(schemas.TABLES[name])
+        return self.spark.read.schema(layout).parquet(self._location(name).uri).select(layout.names)
+
+    def spread(self, name: str) -> DataFrame:
+        """A table for work that is heavy per row, such as parsing. A small one is dealt out to all tasks."""
+        tasks = self.spark.sparkContext.defaultParallelism
+        is_small = self._location(name).size_bytes() < tasks * _SMALL_BYTES_PER_TASK
+        return self[name].repartition(tasks) if is_small else self[name]
 
     def source(self, name: str) -> SourceSettings:
         """Settings to stream a table in batches that suit the size of the cluster."""
-        batch_bytes = BATCH_BYTES_PER_TASK * parallelism(self.spark)
+        batch_bytes = BATCH_BYTES_PER_TASK.of(self.spark) * parallelism(self.spark)
         return SourceSettings(path=self._location(name).uri, max_bytes_per_batch=batch_bytes)
 
     def stream(self, name: str) -> DataFrame:

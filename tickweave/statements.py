@@ -5,9 +5,11 @@ They lie in ``sql`` folders beside the code, ignore scale, and serve the tests a
 """
 
 import re
+from functools import cache
 from pathlib import Path
 
 
+@cache
 def statement_files() -> dict[str, Path]:
     return {path.stem: path for path in sorted(Path(__file__).parent.glob("*/sql/*.sql"))}
 

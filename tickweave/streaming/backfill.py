@@ -1,60 +1,46 @@
 """Replaying the trade topic into the long-term trade history."""
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from tickweave import schemas
 from tickweave.caching import cached
 from tickweave.feeds.messages import once_each
 from tickweave.feeds.trades import accepted_trades, decode_trades
-from tickweave.folders import Location
 from tickweave.functions.clock import date_of, second_text
 from tickweave.functions.keys import same_values
-from tickweave.schemas import TRADE_IDENTITY
-from tickweave.sinks.partitions import clustered, replace_partitions
-from tickweave.streaming.runner import LiveTable, Progress
+from tickweave.schemas import TRADE_COLUMNS, TRADE_IDENTITY
+from tickweave.sinks.partitions import append_missing, partition_folders, replace_partitions
+from tickweave.streaming.runner import LiveTable, StreamHome
 
 HISTORY = f"{schemas.TRADES}, ts_text string, origin string"
 
 
-def start_backfill(messages: DataFrame, stored_trades: DataFrame, history: Location, progress: Progress) -> LiveTable:
+def start_backfill(messages: DataFrame, stored_trades: DataFrame, home: StreamHome) -> LiveTable:
     """Add the topic's trades to a history that starts as a copy of ``stored_trades``.
 
     The store's ids are random, so its trades are recognized by their values; trades from the topic are
     recognized by their stable ids. Each batch is checked against the history itself, on the days that it
     touches, so neither a repeated batch nor a replay without saved progress doubles anything.
     """
-    imported = history / "_imported"
+    from_store, from_topic = home.table / "origin=store", home.table / "origin=topic"
+    imported = home.table / "_imported"
     if not imported.exists():
-        replace_partitions(_history_rows(stored_trades, "store"), history, "origin", "day")
+        replace_partitions(_with_time_text(_by_day(stored_trades)), from_store, "day")
         imported.touch()
 
     def add_missing(batch: DataFrame, _: int) -> None:
-        trades = accepted_trades(decode_trades(once_each(batch))).withColumnRenamed("received_at", "written_at")
-        with cached(_history_rows(trades, "topic")) as offered:
-            days = [day for (day,) in offered.select("day").distinct().collect()]
-            stored, replayed = (
-                history.read(schemas.TRADES, [f"origin={origin}/day={day}" for day in days])
-                for origin in ("store", "topic")
-            )
-            missing = (
-                offered.alias("offered")
-                .join(
-                    stored.select(*TRADE_IDENTITY).distinct().alias("stored"),
-                    same_values("offered", "stored", TRADE_IDENTITY),
-                    "left_anti",
-                )
-                .join(replayed, "uuid", "left_anti")
-            )
-            clustered(missing, "day").write.mode("append").partitionBy("origin", "day").parquet(history.uri)
-
-    return LiveTable(progress.start_batches(messages, add_missing), lambda: history.read(HISTORY))
-
-
-def _history_rows(trades: DataFrame, origin: str) -> DataFrame:
-    return trades.select(
-        *("uuid", *TRADE_IDENTITY, "price_usd", "written_at"),
-        second_text("ts").alias("ts_text"),
-        F.lit(origin).alias("origin"),
-        date_of("ts").alias("day"),
-    )
+        with cached(_by_day(accepted_trades(decode_trades(once_each(batch))))) as offered:
+            stored = from_store.read(schemas.TRADES, partition_folders(offered, "day"))
+            known = stored.select(*TRADE_IDENTITY).distinct().alias("known")
+            unknown = offered.alias("offered").join(known, same_values("offered", "known", TRADE_IDENTITY), "left_anti")
+            append_missing(_with_time_text(unknown), from_topic, "uuid", "day")
+
+    return LiveTable(home.progress.start_batches(messages, add_missing), lambda: home.table.read(HISTORY))
+
+
+def _by_day(trades: DataFrame) -> DataFrame:
+    return trades.select(*TRADE_COLUMNS, date_of("ts").alias("day"))
+
+
+def _with_time_text(trades: DataFrame) -> DataFrame:
+    return trades.withColumn("ts_text", second_text("ts"))

@@ -39,9 +39,9 @@ def start_trade_bursts(trades: DataFrame, home: StreamHome, max_gap: timedelta =
 
     def overlapped(pieces: DataFrame) -> set[str]:
         gap = interval(max_gap)
-        reaches = pieces.select(hour_label(pieces.started_at - gap), hour_label(pieces.ended_at + gap)).distinct().collect()
-        spans = {name: name.split(_UNTIL) for name in table.partitions()}
-        return {name for name, (start, end) in spans.items() if any(start <= last and first <= end for first, last in reaches)}
+        reaches = pieces.select(hour_label(pieces.started_at - gap), hour_label(pieces.ended_at + gap))
+        hour_ranges = reaches.distinct().collect()
+        return {name for name in table.partitions() if any(_overlaps(name, *hours) for hours in hour_ranges)}
 
     def merge(batch: DataFrame, batch_id: int) -> None:
         pieces = _add_up(batch.withColumn("burst", period_number("started_at", max_gap)))
@@ -50,6 +50,11 @@ def start_trade_bursts(trades: DataFrame, home: StreamHome, max_gap: timedelta =
     return LiveTable(home.progress.start_batches(singles, merge), table.read)
 
 
+def _overlaps(partition: str, first_hour: str, last_hour: str) -> bool:
+    start, end = partition.split(_UNTIL)
+    return start <= last_hour and first_hour <= end
+
+
 def _join_up(pieces: DataFrame, max_gap: timedelta) -> DataFrame:
     """Fuse the pieces of bursts that overlap or lie within ``max_gap`` of each other."""
     by_start = Window.partitionBy(*MARKET_KEY).orderBy("started_at")

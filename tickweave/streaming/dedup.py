@@ -4,8 +4,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tickweave.feeds.messages import payload_bytes
-from tickweave.sinks.batches import append_batch
-from tickweave.streaming.memory import SeenKeys
+from tickweave.functions.clock import HOUR, MILLISECOND
+from tickweave.sinks.partitions import append_missing
 from tickweave.streaming.runner import LiveTable, StreamHome
 
 DISTINCT_PAYLOADS = """
@@ -14,25 +14,26 @@ DISTINCT_PAYLOADS = """
 """
 
 # Filing wraps around after a year, so nonsense timestamps cannot make folders without end.
-_FILING_MINUTES = 366 * 24 * 60
+_SHELVES = 366 * 24
 
 
 def start_payload_dedup(messages: DataFrame, home: StreamHome) -> LiveTable:
-    """Pass each distinct payload on once, however far apart its copies come. Empty payloads are dropped."""
-    digested = messages.where(payload_bytes() > 0).withColumns(
-        {"payload_sha256": F.sha2("payload", 256), "payload_bytes": payload_bytes()}
-    )
-    seen = SeenKeys(home.progress.folder / "seen", ["payload_sha256"], _minute_in_payload())
+    """Pass each distinct payload on once, however far apart its copies come. Empty payloads are dropped.
 
-    def pass_on(batch: DataFrame, batch_id: int) -> None:
-        first_copy = F.min(F.struct("received_at", "partition_no", "offset_no", "payload_bytes", "payload"))
-        distinct = batch.groupBy("payload_sha256").agg(first_copy.alias("copy")).select("payload_sha256", "copy.*")
-        seen.pass_new(distinct, batch_id, lambda new, _: append_batch(new, home.table, batch_id))
+    A batch is checked against the digests in the output itself, so there is no state to lose or outgrow.
+    """
 
-    return LiveTable(home.progress.start_batches(digested, pass_on), lambda: home.table.read(DISTINCT_PAYLOADS))
+    def pass_on(batch: DataFrame, _: int) -> None:
+        distinct = batch.dropDuplicates(["payload"]).withColumns(
+            {"payload_sha256": F.sha2("payload", 256), "payload_bytes": payload_bytes(), "shelf": _shelf()}
+        )
+        append_missing(distinct, home.table, "payload_sha256", "shelf")
 
+    query = home.progress.start_batches(messages.where(payload_bytes() > 0), pass_on)
+    return LiveTable(query, lambda: home.table.read(DISTINCT_PAYLOADS))
 
-def _minute_in_payload() -> Column:
-    """Copies arrive at any time but spell the same timestamp, so that is what their digest is filed under."""
+
+def _shelf() -> Column:
+    """Copies arrive at any time but spell the same timestamp, so they are filed under its hour."""
     millis = F.regexp_extract(F.col("payload").cast("string"), r'"timestamp": ?(\d{1,15})', 1).try_cast("long")
-    return F.coalesce(F.floor(millis / 60_000) % _FILING_MINUTES, F.lit(0))
+    return F.coalesce(F.floor(millis / (HOUR // MILLISECOND)) % _SHELVES, F.lit(0))

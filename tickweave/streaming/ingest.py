@@ -10,10 +10,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from tickweave import schemas
 from tickweave.caching import cached
 from tickweave.concurrency import run_together
-from tickweave.feeds import prices, trades
-from tickweave.feeds.messages import PRICES_TOPIC, TRADES_TOPIC, once_each, with_entries
+from tickweave.feeds.messages import PRICES_TOPIC, TRADES_TOPIC, once_each, rejected_messages
+from tickweave.feeds.prices import decode_prices, live_price_rows
+from tickweave.feeds.trades import decode_trades, live_trade_rows
 from tickweave.folders import Location
 from tickweave.functions.clock import HOUR, floor_time, interval
 from tickweave.schemas import MESSAGE_KEY
@@ -25,10 +27,8 @@ from tickweave.streaming.runner import BatchHandler, Progress
 
 log = logging.getLogger(__name__)
 
-LIVE_TRADES = """
-    partition_no int, offset_no bigint, uuid string, exchange string, base string, quote string,
-    direction string, price double, volume double, ts timestamp_ntz, price_usd double, expires_at timestamp_ntz
-"""
+# The live tables hold all columns of the stores, so every report can read them as they are.
+LIVE_TRADES = f"partition_no int, offset_no bigint, {schemas.TRADES}, expires_at timestamp_ntz"
 LIVE_PRICES = """
     partition_no int, offset_no bigint, base string, price string, uuid string,
     ts timestamp_ntz, expires_at timestamp_ntz
@@ -37,17 +37,16 @@ LIVE_PRICES = """
 
 @dataclass(frozen=True)
 class Decoder:
-    """How one topic's messages are parsed, and then divided into table rows and rejected messages."""
+    """How one topic's messages are decoded, and how the decoded ones become the rows of its table."""
 
-    parse: Callable[[DataFrame], DataFrame]
+    decode: Callable[[DataFrame], DataFrame]
     rows: Callable[[DataFrame, timedelta], DataFrame]
-    rejected: Callable[[DataFrame], DataFrame]
     schema: str
 
 
 DECODERS = {
-    TRADES_TOPIC: Decoder(trades.decode_trades, trades.live_trade_rows, trades.rejected_messages, LIVE_TRADES),
-    PRICES_TOPIC: Decoder(with_entries, prices.live_price_rows, prices.rejected_messages, LIVE_PRICES),
+    TRADES_TOPIC: Decoder(decode_trades, live_trade_rows, LIVE_TRADES),
+    PRICES_TOPIC: Decoder(decode_prices, live_price_rows, LIVE_PRICES),
 }
 
 
@@ -56,19 +55,17 @@ def start_ingest(spark: SparkSession, topic: str, feed: FeedSettings) -> Streami
     decoder = DECODERS[topic]
     ttl = timedelta(seconds=feed.ttl_seconds)
     quarantine = Location(spark, feed.quarantine or f"{feed.checkpoint}/quarantine")
+    rejected_payload = F.when(F.isnotnull("rejection"), F.col("payload"))
 
     def store(messages: DataFrame, batch_id: int) -> None:
-        with cached(decoder.parse(messages)) as parsed:
-            read = parsed.count()
-            rows = decoder.rows(parsed, ttl)
-            written, *_ = run_together(
-                messages.sparkSession,
-                [
-                    rows.count,
-                    partial(write_batch, rows, feed.sink, batch_id, ttl),
-                    partial(append_batch, decoder.rejected(parsed), quarantine, batch_id),
-                ],
-            )
+        with cached(decoder.decode(messages).withColumn("payload", rejected_payload)) as decoded:
+            read = decoded.count()
+            rows = decoder.rows(decoded, ttl)
+            writes = [
+                partial(write_batch, rows, feed.sink, batch_id, ttl),
+                partial(append_batch, rejected_messages(decoded), quarantine, batch_id),
+            ]
+            *_, written = run_together(messages.sparkSession, [*writes, rows.count])
         log.info("%s batch %d: read %d messages, wrote %d rows.", topic, batch_id, read, written)
 
     return _start_feed(spark, feed, store)
@@ -78,12 +75,13 @@ def start_relay(spark: SparkSession, topic: str, feed: FeedSettings) -> Streamin
     """Publish every message to the feed's sink, byte for byte. A batch that fails is sent again on restart."""
 
     def deliver(messages: DataFrame, batch_id: int) -> None:
-        count = messages.count()
-        try:
-            publish(messages, feed.sink, batch_id)
-        except Exception:
-            log.error("%s batch %d: 0 messages delivered, %d failed.", topic, batch_id, count)
-            raise
+        with cached(messages):
+            count = messages.count()
+            try:
+                publish(messages, feed.sink, batch_id)
+            except Exception:
+                log.error("%s batch %d: 0 messages delivered, %d failed.", topic, batch_id, count)
+                raise
         log.info("%s batch %d: %d messages delivered, 0 failed.", topic, batch_id, count)
 
     return _start_feed(spark, feed, deliver)
@@ -93,7 +91,7 @@ def _start_feed(spark: SparkSession, feed: FeedSettings, handle: BatchHandler) -
     progress = Progress(Location(spark, feed.checkpoint), feed.trigger_interval)
     if feed.sink.is_folder and not progress.has_started:
         if any(name.startswith(BATCH_PREFIX) for name in Location(spark, feed.sink.path).names()):
-            raise ValueError(f"{feed.sink.path} holds batches that {feed.checkpoint} doesn't know and would replace.")
+            raise ValueError(f"{feed.sink.path} holds batches that a new checkpoint would replace.")
     messages = stream_topic(spark, feed.source)
     if feed.source.is_broker:
         # A broker hands out each offset once; only landed files repeat messages.

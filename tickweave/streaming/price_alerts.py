@@ -1,48 +1,23 @@
-"""Alerts whenever a coin has moved by some percentage since its last alert.
+"""Alerts whenever a coin has moved by some percentage since its last alert."""
 
-The rule is sequential: every alert sets the anchor that the next is measured from. Keyed state would lead all
-ticks of the busiest coin through one task, so a batch is cut into time slices and takes three passes:
-
-1. Each slice works out how it would end for any anchor that it might start with. Its first alert can only
-   be a new high or low of the slice, so it reports just those ticks, each with what follows from it.
-2. Each coin's anchor is threaded through these short reports, which gives every slice its true start.
-3. Each slice applies the rule from that start.
-"""
-
-import math
-from bisect import insort
-from collections.abc import Iterator, Sequence
-from dataclasses import dataclass
-from itertools import groupby
-from operator import itemgetter
-
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import from_arrow_schema
 
 from tickweave.caching import cached
 from tickweave.feeds.prices import ticks
-from tickweave.functions.aggregates import STORE_ORDER
-from tickweave.operators.slices import SLICE, in_time_slices
-from tickweave.session import parallelism
+from tickweave.operators.anchors import ANCHORS, anchor_ticks
 from tickweave.sinks.batches import append_batch
 from tickweave.streaming.memory import CarriedRows
 from tickweave.streaming.runner import LiveTable, StreamHome
 
 ALERTS = "uuid string, base string, ts timestamp_ntz, price double, anchor_price double, move string, alert_no bigint"
-ANCHORS = "base string, anchor double, alerts bigint"
-
-_ANCHOR_TICKS = "uuid string, base string, ts timestamp_ntz, price double, anchor_price double, alert_no bigint"
-_START = pa.schema({"base": pa.string(), SLICE: pa.int64(), "anchor": pa.float64(), "alerts": pa.int64()})
-_REPORT = pa.schema([*_START, ("place", pa.int64()), ("price", pa.float64())])
 
 
 def start_price_alerts(prices: DataFrame, home: StreamHome, move_pct: float = 2) -> LiveTable:
     """Append an alert for each tick that is ``move_pct`` or more away from its coin's anchor.
 
-    A coin's first tick sets its anchor, and anchors never expire. Batches must come in time order; a tick
-    that comes in a later batch than it should is judged where it arrives.
+    A coin's first tick sets its anchor, every alert moves it, and anchors never expire. Batches must come in
+    time order; a tick that comes in a later batch than it should is judged where it arrives.
     """
     anchors = CarriedRows(home.progress.folder / "anchors", ANCHORS)
     move = F.when(F.col("price") > F.col("anchor_price"), "up").otherwise("down")
@@ -50,112 +25,13 @@ def start_price_alerts(prices: DataFrame, home: StreamHome, move_pct: float = 2)
     def raise_alerts(batch: DataFrame, batch_id: int) -> None:
         before = anchors.before(batch_id)
         with cached(batch), cached(anchor_ticks(batch, before, move_pct)) as anchoring:
-            append_batch(anchoring.where(anchoring.alert_no > 0).withColumn("move", move), home.table, batch_id)
+            append_batch(anchoring.where(F.col("alert_no") > 0).withColumn("move", move), home.table, batch_id)
             after = (
-                anchoring.select("base", F.col("price").alias("anchor"), F.col("alert_no").alias("alerts"))
-                .unionByName(before)
+                before.unionByName(anchoring.select(before.columns))
                 .groupBy("base")
-                .agg(F.max_by("anchor", "alerts").alias("anchor"), F.max("alerts").alias("alerts"))
+                .agg(F.max_by("price", "alert_no").alias("price"), F.max("alert_no").alias("alert_no"))
             )
             anchors.leave(after, batch_id)
 
     query = home.progress.start_batches(ticks(prices).select("uuid", "base", "ts", "price"), raise_alerts)
     return LiveTable(query, lambda: home.table.read(ALERTS))
-
-
-def anchor_ticks(new_ticks: DataFrame, anchors: DataFrame, move_pct: float) -> DataFrame:
-    """The ticks that become their coin's anchor: its alerts, and its very first tick as ``alert_no`` 0."""
-    rule = _MoveRule(up=(100 + move_pct) / 100, down=(100 - move_pct) / 100)
-    slices = in_time_slices(new_ticks).groupBy(SLICE)
-    reports = slices.applyInArrow(lambda rows: rule.report(rows), from_arrow_schema(_REPORT))
-    coin_group = F.pmod(F.xxhash64("base"), F.lit(4 * parallelism(new_ticks.sparkSession)))
-    starts = (
-        reports.unionByName(anchors.withColumn(SLICE, F.lit(-1)), allowMissingColumns=True)
-        .groupBy(coin_group)
-        .applyInArrow(lambda rows: rule.thread(rows), from_arrow_schema(_START))
-        .where(F.col(SLICE) >= 0)
-    )
-    return slices.cogroup(starts.groupBy(SLICE)).applyInArrow(lambda rows, start: rule.apply(rows, start), _ANCHOR_TICKS)
-
-
-@dataclass(frozen=True)
-class _MoveRule:
-    """The three passes. A coin without an anchor has -1 alerts, so that its first tick gets number 0."""
-
-    up: float
-    down: float
-
-    def moved(self, anchor: float | None, price: float) -> bool:
-        return anchor is None or price >= anchor * self.up or price <= anchor * self.down
-
-    def report(self, slice_ticks: pa.Table) -> pa.Table:
-        slice_no = slice_ticks[SLICE][0].as_py()
-        reports = [
-            (base, slice_no, *outcome)
-            for base, rows in groupby(_tuples(_in_order(slice_ticks), "base", "price"), itemgetter(0))
-            for outcome in self._outcomes([price for _, price in rows])
-        ]
-        return _table(reports, _REPORT)
-
-    def _outcomes(self, prices: list[float]) -> Iterator[tuple[float, int, int, float]]:
-        """For each new high or low: the last anchor and the alerts if it is the first alert; its place and price."""
-        extremes, successor, waiting = [], {}, []
-        low, high = math.inf, 0.0
-        for place, price in enumerate(prices):
-            may_anchor = not low <= price <= high
-            if may_anchor:
-                low, high = min(low, price), max(high, price)
-                extremes.append(place)
-            for end in (0, -1):
-                while waiting and self.moved(waiting[end][0], price):
-                    successor[waiting.pop(end)[1]] = place
-                    may_anchor = True
-            if may_anchor:
-                insort(waiting, (price, place))
-        outcome = {place: (price, 1) for price, place in waiting}
-        for place in sorted(successor, reverse=True):
-            last_anchor, alerts = outcome[successor[place]]
-            outcome[place] = (last_anchor, alerts + 1)
-        return ((*outcome[place], place, prices[place]) for place in extremes)
-
-    def thread(self, reports: pa.Table) -> pa.Table:
-        starts = []
-        rows = _tuples(_in_order(reports, [SLICE, "place"]), "base", SLICE, "price", "anchor", "alerts")
-        for base, of_coin in groupby(rows, itemgetter(0)):
-            anchor, alerts = None, -1
-            for slice_no, of_slice in groupby(of_coin, itemgetter(1)):
-                starts.append((base, slice_no, anchor, alerts))
-                for _, _, price, last_anchor, added in of_slice:
-                    if self.moved(anchor, price):
-                        anchor, alerts = last_anchor, added if slice_no < 0 else alerts + added
-                        break
-        return _table(starts, _START)
-
-    def apply(self, slice_ticks: pa.Table, starts: pa.Table) -> pa.Table:
-        state = {base: (anchor, alerts) for base, anchor, alerts in _tuples(starts, "base", "anchor", "alerts")}
-        ordered = _in_order(slice_ticks).drop_columns(SLICE)
-        places, anchors_before, numbers = [], [], []
-        for place, (base, price) in enumerate(_tuples(ordered, "base", "price")):
-            anchor, alerts = state[base]
-            if self.moved(anchor, price):
-                state[base] = (price, alerts + 1)
-                places.append(place)
-                anchors_before.append(anchor)
-                numbers.append(alerts + 1)
-        return (
-            ordered.take(pa.array(places, pa.int64()))
-            .append_column("anchor_price", pa.array(anchors_before, pa.float64()))
-            .append_column("alert_no", pa.array(numbers, pa.int64()))
-        )
-
-
-def _in_order(rows: pa.Table, order: Sequence[str] = STORE_ORDER) -> pa.Table:
-    return rows.sort_by([(name, "ascending") for name in ("base", *order)])
-
-
-def _tuples(rows: pa.Table, *names: str) -> Iterator[tuple]:
-    return zip(*(rows[name].to_pylist() for name in names))
-
-
-def _table(rows: list[tuple], schema: pa.Schema) -> pa.Table:
-    return pa.Table.from_struct_array(pa.array(rows, pa.struct(schema)))

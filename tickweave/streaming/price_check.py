@@ -2,22 +2,22 @@
 
 from datetime import timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tickweave.caching import cached
 from tickweave.feeds.prices import ticks
-from tickweave.functions.clock import MINUTE, floor_time, hour_label, interval
+from tickweave.functions.clock import MINUTE, floor_time, hour_label, interval, period_number, period_start
 from tickweave.functions.numbers import is_positive
 from tickweave.sinks.merge_table import MergeTable
 from tickweave.streaming.runner import LiveTable, StreamHome
 
-PRICE_RANGES = "base string, minute_start timestamp_ntz, ticks bigint, low_price double, high_price double"
+MINUTE_RANGES = "base string, minute_start timestamp_ntz, ticks bigint, low_price double, high_price double"
 CHECKED_TRADES = """
     uuid string, base string, ts timestamp_ntz, price_usd double,
     ticks bigint, low_price double, high_price double, off_market boolean
 """
-TRADE_COLUMNS = ["uuid", "base", "ts", "price_usd"]
+_TRADE = ["uuid", "base", "ts", "price_usd"]
 
 
 def start_price_check(
@@ -30,30 +30,49 @@ def start_price_check(
     ticks come late, the trades of the hours that they bear on are checked again; until then a trade without
     ticks waits in the table with nulls. So it does not matter which stream runs ahead.
     """
-    ranges = MergeTable(home.folder / "ranges", PRICE_RANGES, "hour", hour_label("minute_start"))
+    minutes = lookback // MINUTE
+    ranges = MergeTable(home.folder / "ranges", MINUTE_RANGES, "hour", hour_label("minute_start"))
     checked = MergeTable(home.table, CHECKED_TRADES, "hour", hour_label("ts"))
-    priced_trades = trades.where(F.isnotnull("base") & is_positive("price_usd")).select(*TRADE_COLUMNS)
+    priced_trades = trades.where(F.isnotnull("base") & is_positive("price_usd")).select(*_TRADE)
     both = priced_trades.unionByName(ticks(prices).select("base", "ts", "price"), allowMissingColumns=True)
 
     def check(batch: DataFrame, batch_id: int) -> None:
         with cached(batch):
-            new_trades = batch.where(F.isnull("price"))
-            new_ranges = _ranges_ahead(batch.where(F.isnotnull("price")), lookback)
-            hours = checked.partitions_of(new_trades.select("ts").union(new_ranges.select("minute_start")))
-            ranges.merge(batch_id, new_ranges, _widen)
-            current = ranges.read(hours)
-            checked.merge(batch_id, new_trades, lambda rows: _compare(rows, current, tolerance_pct), lambda _: hours)
+            trade_hours, tick_hours = _hours_in_play(batch, minutes)
+            ranges.merge(batch_id, _minute_ranges(batch.where(F.isnotnull("price"))), _widen)
+            before = _ranges_before(ranges.read(tick_hours), minutes)
+            checked.merge(
+                batch_id,
+                changes=batch.where(F.isnull("price")),
+                combine=lambda rows: _compare(rows, before, tolerance_pct),
+                touched=lambda _: trade_hours,
+            )
 
     return LiveTable(home.progress.start_batches(both, check), lambda: checked.read().where(F.isnotnull("ticks")))
 
 
-def _ranges_ahead(new_ticks: DataFrame, lookback: timedelta) -> DataFrame:
-    """What each minute's ticks add to the ranges of the minutes after it."""
-    one_each = new_ticks.withColumns(
-        {"minute_start": floor_time("ts", MINUTE), "ticks": F.lit(1), "low_price": F.col("price"), "high_price": F.col("price")}
+def _hours_in_play(batch: DataFrame, minutes: int) -> tuple[set[str], set[str]]:
+    """The hours whose trades a batch may add to or bear on, and the hours whose ticks those trades look at."""
+
+    def hours_of(first_minute: Column, last_minute: Column) -> Column:
+        return F.explode(F.sequence(F.floor(first_minute / 60), F.floor(last_minute / 60)))
+
+    minute, hour = F.col("minute"), F.col("trade_hour")
+    pairs = (
+        batch.select(period_number("ts", MINUTE).alias("minute"))
+        .select(hours_of(minute, minute + minutes).alias("trade_hour"))
+        .distinct()
+        .withColumn("tick_hour", hours_of(hour * 60 - minutes, hour * 60))
+        .select(*(hour_label(period_start(F.col(name) * 60, MINUTE)) for name in ("trade_hour", "tick_hour")))
+        .collect()
+    )
+    return {trade_hour for trade_hour, _ in pairs}, {tick_hour for _, tick_hour in pairs}
+
+
+def _minute_ranges(new_ticks: DataFrame) -> DataFrame:
+    return new_ticks.groupBy("base", floor_time("ts", MINUTE).alias("minute_start")).agg(
+        F.count("*").alias("ticks"), F.min("price").alias("low_price"), F.max("price").alias("high_price")
     )
-    later = [F.col("minute_start") + interval((step + 1) * MINUTE) for step in range(lookback // MINUTE)]
-    return _widen(one_each).withColumn("minute_start", F.explode(F.array(*later)))
 
 
 def _widen(ranges: DataFrame) -> DataFrame:
@@ -62,12 +81,22 @@ def _widen(ranges: DataFrame) -> DataFrame:
     )
 
 
-def _compare(trades: DataFrame, ranges: DataFrame, tolerance_pct: float) -> DataFrame:
+def _ranges_before(ranges: DataFrame, minutes: int) -> DataFrame:
+    """Per coin and numbered ``minute``, the range of the ``minutes`` before it.
+
+    The number is a new key, so the join on it gets a shuffle of its own, in which Spark can split a busy minute.
+    """
+    later = [F.col("minute_start") + interval(step * MINUTE) for step in range(1, minutes + 1)]
+    widened = _widen(ranges.withColumn("minute_start", F.explode(F.array(*later))))
+    return widened.withColumn("minute", period_number("minute_start", MINUTE)).drop("minute_start")
+
+
+def _compare(trades: DataFrame, ranges_before: DataFrame, tolerance_pct: float) -> DataFrame:
     floor = F.col("low_price") * ((100 - tolerance_pct) / 100)
     ceiling = F.col("high_price") * ((100 + tolerance_pct) / 100)
     off_market = ~F.col("price_usd").between(floor, ceiling)
     return (
-        trades.select(*TRADE_COLUMNS, floor_time("ts", MINUTE).alias("minute_start"))
-        .join(ranges, ["base", "minute_start"], "left")
-        .select(*TRADE_COLUMNS, "ticks", "low_price", "high_price", off_market.alias("off_market"))
+        trades.select(*_TRADE, period_number("ts", MINUTE).alias("minute"))
+        .join(ranges_before, ["base", "minute"], "left")
+        .select(*_TRADE, "ticks", "low_price", "high_price", off_market.alias("off_market"))
     )

@@ -41,7 +41,7 @@ def start_message_counts(messages: DataFrame, home: StreamHome) -> LiveTable:
     def changes(batch: DataFrame) -> DataFrame:
         return add_up(batch.withColumns({"minute_start": floor_time("received_at", MINUTE), "messages": F.lit(1)}))
 
-    return _start(sized, home, table, changes, add_up, key=["topic", *MESSAGE_KEY])
+    return _start(sized, home, table, changes, add_up, sources=["topic", "partition_no"])
 
 
 def start_price_candles(messages: DataFrame, home: StreamHome) -> LiveTable:
@@ -87,7 +87,11 @@ def start_sliding_volume(messages: DataFrame, home: StreamHome, length: timedelt
         return (
             sized_trades(trades.where(F.isnotnull("ts")))
             .groupBy("base", floor_time("ts", MINUTE).alias("minute_start"))
-            .agg(F.count("*").alias("trades"), F.sum("volume").alias("volume"), sum_if(is_buy(), "volume").alias("buy_volume"))
+            .agg(
+                F.count("*").alias("trades"),
+                F.sum("volume").alias("volume"),
+                sum_if(is_buy(), "volume").alias("buy_volume"),
+            )
             .withColumn("window_start", F.explode(F.array(*starts)))
         )
 
@@ -104,9 +108,9 @@ def _start(
     table: MergeTable,
     changes: Callable[[DataFrame], DataFrame],
     combine: Combine,
-    key: Sequence[str] = tuple(MESSAGE_KEY),
+    sources: Sequence[str] = ("partition_no",),
 ) -> LiveTable:
     def merge(batch: DataFrame, batch_id: int) -> None:
         table.merge(batch_id, changes(batch), combine)
 
-    return LiveTable(start_new_messages(messages, home.progress, merge, key), table.read)
+    return LiveTable(start_new_messages(messages, home.progress, merge, sources), table.read)

@@ -10,10 +10,12 @@ from tickweave.folders import Location
 
 BatchHandler = Callable[[DataFrame, int], None]
 
-# Batches vary widely in size, so adaptive execution chooses the number of tasks for cached ones too.
 BATCH_SESSION_OPTIONS = {
+    # Batches vary widely in size, so adaptive execution chooses the number of tasks for cached ones too.
     "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "64k",
+    # A batch is cached for seconds only, which does not repay compressing it.
+    "spark.sql.inMemoryColumnarStorage.compressed": "false",
 }
 
 
