@@ -22,7 +22,7 @@ def test_times_are_cut_spelled_and_counted_in_utc(spark):
     found = frame(spark, [(time,) for time in TIMES], "time timestamp_ntz").select(
         clock.floor_time("time", clock.HOUR),
         clock.second_text("time"),
-        clock.hour_label("time"),
+        clock.period_label("time", clock.HOUR),
         clock.millis_between(clock.moment(clock.EPOCH), "time"),
         clock.from_epoch_micros(clock.epoch_micros("time")),
     )
@@ -30,7 +30,7 @@ def test_times_are_cut_spelled_and_counted_in_utc(spark):
         (
             time.replace(minute=0, second=0, microsecond=0),
             f"{time:%Y-%m-%d %H:%M:%S}",
-            f"{time:%Y-%m-%d_%H}",
+            f"{time:%Y-%m-%d_%H-00}",
             (time - clock.EPOCH) // clock.MILLISECOND,
             time,
         )

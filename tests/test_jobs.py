@@ -73,14 +73,14 @@ def test_merging_again_keeps_the_values_and_leaves_other_days_untouched(spark, a
 
 
 def test_volume_history_needs_no_trades_of_earlier_loads(spark, folder):
-    def load(*trades, through=None):
-        history = extend_volume_history(frame(spark, trades, schemas.TRADES), folder, through)
+    def load(*trades):
+        history = extend_volume_history(frame(spark, trades, schemas.TRADES), folder)
         return rows_of(history.select("hour_start", "trades", "loads"))
 
-    punctual, late = trade(0, 0), trade(1, 60, written_at=at(90_000))
-    assert load(punctual, late, through=at(0).date()) == [(at(0), 1, 1)]
-    assert load(late) == [(at(0), 2, 2)]
-    assert load(punctual, late) == [(at(0), 2, 2)]
+    first, later_that_day, a_day_late = trade(0, 0), trade(1, 30), trade(2, 60, written_at=at(90_000))
+    assert load(first) == [(at(0), 1, 1)]
+    assert load(later_that_day, a_day_late) == [(at(0), 3, 2)]
+    assert load(first, later_that_day, a_day_late) == [(at(0), 3, 2)]
 
 
 def test_rows_expire_by_write_time_into_a_new_table(spark, folder, caplog):

@@ -8,13 +8,15 @@ import pytest
 
 from tests.support import arrow_table, assert_same_rows, at, land, rows_of, run_sql, spark_options, trade, trade_message
 from tickweave import limits, schemas
+from tickweave.functions.clock import MINUTE
 from tickweave.queries import streams
-from tickweave.settings import FeedSettings, Settings, SinkSettings, SourceSettings
+from tickweave.settings import FeedSettings, Settings, SinkSettings, SourceSettings, SummarySettings
 from tickweave.sources.streams import broker_messages, reader_options, stream_files
 from tickweave.statements import statement
 from tickweave.streaming.bursts import start_trade_bursts
 from tickweave.streaming.closed_minutes import report_late_trades, start_closed_minutes
 from tickweave.streaming.ingest import read_live_table, start_ingest
+from tickweave.streaming.price_check import start_price_check
 from tickweave.streaming.runner import Progress, StreamHome
 from tickweave.streaming.supervisor import StreamsFailed, run_feeds, supervise
 
@@ -108,6 +110,22 @@ def test_a_late_trade_joins_two_bursts_across_an_hour(spark, folder, tmp_path):
     assert_same_rows(bursts.select("started_at", "ended_at", "trades", "buy_trades"), expected)
 
 
+def test_a_late_tick_revises_the_trades_in_later_partitions(spark, folder, tmp_path):
+    for number, (seconds, price) in enumerate([(300, "10"), (0, "20")]):
+        land(tmp_path / "prices", arrow_table([(f"p{number}", "alpha", price, at(seconds))], schemas.PRICES))
+    prices = stream_files(spark, SourceSettings(path=str(tmp_path / "prices"), max_files_per_batch=1), schemas.PRICES)
+    trades = one_batch_each(spark, tmp_path, [trade(number, seconds) for number, seconds in enumerate([59, 359, 360])])
+    checked = start_price_check(trades, prices, StreamHome(folder, partition_width=MINUTE)).result()
+    assert_same_rows(checked.select("ts", "low_price", "off_market"), [(at(359), 20.0, True), (at(360), 10.0, False)])
+
+
+def test_a_summary_follows_a_live_table(spark, feed, folder):
+    run_feeds(spark, Settings(ingest={"trades": feed}))
+    bursts = SummarySettings(SourceSettings(path=feed.sink.path), (folder / "bursts").uri, partition_minutes=5)
+    run_feeds(spark, Settings(summary={"trade_bursts": bursts}))
+    assert rows_of((folder / "bursts" / "table").read("base string, trades bigint")) == [("alpha", 3)]
+
+
 def test_a_closed_minute_is_never_revised(spark, folder, tmp_path):
     batches = [[trade(0, 0), trade(1, 590)], [trade(2, 30), trade(3, 700)], [trade(4, 710)], [trade(5, 45)]]
     closed = start_closed_minutes(one_batch_each(spark, tmp_path, *batches), StreamHome(folder)).result()

@@ -19,7 +19,6 @@ QUERY_OPTIONS = {
     "coin": {"help": "the selected or leading coin"},
     "exchange": {"help": "the subscribed exchange"},
     "dates": {"help": "snapshot dates to collect or load (default: all)", "type": date.fromisoformat, "nargs": "+"},
-    "through": {"help": "last day whose trades are complete", "type": date.fromisoformat},
     "now": {"help": "the present in UTC (default: the newest row)", "type": datetime.fromisoformat},
     "lifetime": {"help": "hours to keep data", "type": lambda hours: timedelta(hours=float(hours))},
 }

@@ -80,6 +80,7 @@ def second_text(time: ColumnOrName) -> Column:
     return F.substring(as_column(time).cast("string"), 1, len("yyyy-MM-dd HH:mm:ss"))
 
 
-def hour_label(time: ColumnOrName) -> Column:
-    """``yyyy-MM-dd_HH``, fit to name a partition folder."""
-    return F.translate(F.substring(as_column(time).cast("string"), 1, len("yyyy-MM-dd HH")), " ", "_")
+def period_label(time: ColumnOrName, width: timedelta) -> Column:
+    """The start of the period of whole minutes that holds ``time``, as ``yyyy-MM-dd_HH-mm`` to name a folder."""
+    start = F.substring(floor_time(time, width).cast("string"), 1, len("yyyy-MM-dd HH:mm"))
+    return F.replace(F.replace(start, F.lit(" "), F.lit("_")), F.lit(":"), F.lit("-"))

@@ -45,7 +45,7 @@ def collect_markets(
     markets = reply_markets(judged)
     by_date = scratch(spark, "collected-markets")
     with cached(judged):
-        outcomes = judged.groupBy("snapshot_date", "verdict", "status_code").count().collect()
+        outcomes = judged.groupBy("snapshot_date", "coin", "verdict", "status_code").count().collect()
         skipped = judged.where(judged.verdict != "good").drop("items")
         run_together(
             spark,
@@ -54,12 +54,12 @@ def collect_markets(
                 partial(replace_partitions, skipped, folder / "skipped_replies", "snapshot_date"),
             ],
         )
-    for day, verdict, status, count in outcomes:
+    for day, coin, verdict, status, count in outcomes:
         if verdict != "good":
-            log.warning("Skipped %d %s replies with status %s for %s.", count, verdict, status, day)
+            log.warning("Skipped %d %s replies with status %s for %s on %s.", count, verdict, status, coin, day)
 
     collected = by_date.read(markets.schema)
-    days = [outcome.snapshot_date for outcome in outcomes if outcome.verdict == "good"]
+    days = {outcome.snapshot_date for outcome in outcomes if outcome.verdict == "good"}
     run_together(spark, [partial(_write_csv, collected, day, folder) for day in days])
     return collected
 

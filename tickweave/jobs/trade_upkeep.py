@@ -58,5 +58,5 @@ def with_repaired_usd_prices(trades: DataFrame, prices: DataFrame, max_age: time
 
 
 def republish(trades: DataFrame, topic: SinkSettings, replay_no: int = 0) -> None:
-    """Publish trades as feed messages. In a folder, a rerun with the same ``replay_no`` replaces itself."""
+    """Publish trades as feed messages. In a folder, a rerun with the same ``replay_no`` adds nothing."""
     publish(encode_trades(trades), topic, replay_no)

@@ -1,14 +1,14 @@
 """Hourly volume history that outlives the expiring trades, built up from one load per day."""
 
 import logging
-from datetime import date, datetime, time
+from datetime import datetime
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tickweave.caching import cached
 from tickweave.folders import Location
-from tickweave.functions.clock import DAY, HOUR, date_of, floor_time, moment
+from tickweave.functions.clock import HOUR, date_of, floor_time, moment
 from tickweave.plans.records import sized_trades
 from tickweave.sinks.merge_table import MergeTable
 
@@ -20,19 +20,19 @@ HISTORY = """
     trades bigint, volume double, loads bigint, last_written_at timestamp_ntz
 """
 
+# A finished load is recorded under its last write time, spelled so that the records sort by it.
+_LOAD_NAME = "%Y-%m-%d_%H-%M-%S.%f"
 
-def extend_volume_history(trades: DataFrame, location: Location, through: date | None = None) -> DataFrame:
-    """Merge each day's newly written trades into the history table, oldest first, and return the table.
 
-    A day is applied once and recorded, and its trades are never read again. A late trade updates its own
-    hour, however old. While a day is still being written, pass the day before it as ``through``.
+def extend_volume_history(trades: DataFrame, location: Location) -> DataFrame:
+    """Merge the trades written since the last run into the history table, day by day, and return the table.
+
+    Each load is applied once and recorded, and its trades are never read again. A late trade updates its own
+    hour, however old. If a run meets a day that is still being written, the next one adds the rest of it.
     """
     history = MergeTable(location, HISTORY, "day", date_of("hour_start").cast("string"))
     if finished := history.applied_batches():
-        next_day = datetime.fromisoformat(finished[-1]) + DAY
-        trades = trades.where(F.col("written_at") >= moment(next_day))
-    if through:
-        trades = trades.where(F.col("written_at") <= moment(datetime.combine(through, time.max)))
+        trades = trades.where(F.col("written_at") > moment(datetime.strptime(finished[-1], _LOAD_NAME)))
     loads = (
         sized_trades(trades)
         .withColumn("hour_start", floor_time("ts", HOUR))
@@ -45,14 +45,19 @@ def extend_volume_history(trades: DataFrame, location: Location, through: date |
         )
     )
     with cached(loads):
-        for (day,) in sorted(loads.select("load_date").distinct().collect()):
-            history.merge(day.isoformat(), loads.where(loads.load_date == day), _add_up)
-            log.info("Merged the trades written on %s into the volume history.", day)
+        for day, last_write in sorted(loads.groupBy("load_date").agg(F.max("last_written_at")).collect()):
+            history.merge(last_write.strftime(_LOAD_NAME), loads.where(loads.load_date == day), _add_up)
+            log.info("Merged the trades written until %s into the volume history.", last_write)
     return history.read()
 
 
 def _add_up(rows: DataFrame) -> DataFrame:
+    """Add an hour's new row to its stored one, if any. Two parts of the same day count as one load."""
+    last_write = F.max("last_written_at")
+    same_day = (F.count("*") > 1) & (date_of(F.min("last_written_at")) == date_of(last_write))
     return rows.groupBy(*HISTORY_KEY).agg(
-        *(F.sum(name).alias(name) for name in ("trades", "volume", "loads")),
-        F.max("last_written_at").alias("last_written_at"),
+        F.sum("trades").alias("trades"),
+        F.sum("volume").alias("volume"),
+        (F.sum("loads") - same_day.cast("int")).alias("loads"),
+        last_write.alias("last_written_at"),
     )

@@ -12,6 +12,9 @@ from tickweave.session import parallelism
 
 ROW_COUNT = "row_count"
 
+# Salted keys fall on tasks at random, so several small portions per task even out better than one.
+_PORTIONS_PER_TASK = 4
+
 
 def join_summary(rows: DataFrame, summary: DataFrame, keys: Sequence[str], row_id: str = "uuid") -> DataFrame:
     """Add to each row the columns of its key's ``summary`` row, which must have the key's ``row_count``.
@@ -25,9 +28,9 @@ def join_summary(rows: DataFrame, summary: DataFrame, keys: Sequence[str], row_i
     if location.size_bytes() <= MAX_BROADCAST_BYTES.of(rows.sparkSession):
         return _join(rows, F.broadcast(summary), keys)
 
-    task_share = (summary.agg(F.sum(ROW_COUNT)).first()[0] or 1) / parallelism(rows.sparkSession)
-    salts = F.ceil(F.col(ROW_COUNT) / task_share)
-    # Fewer keys than there are tasks can each exceed a task's share, which bounds this broadcast.
+    portions = _PORTIONS_PER_TASK * parallelism(rows.sparkSession)
+    salts = F.ceil(F.col(ROW_COUNT) * portions / (summary.agg(F.sum(ROW_COUNT)).first()[0] or 1))
+    # Fewer keys than there are portions can each exceed one, which bounds this broadcast.
     hot_keys = F.broadcast(summary.where(salts > 1).select(*keys, salts.alias("_salts")))
     row_salt = F.pmod(F.xxhash64(row_id), F.coalesce("_salts", F.lit(1)))
     salted_rows = _join(rows, hot_keys, keys, "left").withColumn("_salt", row_salt)

@@ -55,7 +55,7 @@ def daily_listings(markets: DataFrame, *fields: str) -> DataFrame:
     fields = fields or [name for name in MARKET_FIELDS if name not in MARKET_KEY]
     return (
         markets.where(none_null(MARKET_KEY))
-        .groupBy(date_of("ts").alias("snapshot_date"), *MARKET_KEY)
+        .groupBy("base", "exchange", "quote", date_of("ts").alias("snapshot_date"))
         .agg(latest(F.struct(*fields)).alias("newest"))
         .select("snapshot_date", *MARKET_KEY, "newest.*")
     )

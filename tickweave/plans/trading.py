@@ -38,7 +38,7 @@ def trade_candles(trades: DataFrame) -> DataFrame:
     )
     resolutions = []
     for name, width in CANDLE_WIDTHS.items():
-        candles = candles.groupBy(*MARKET_KEY, floor_time("bucket_start", width).alias("bucket_start")).agg(
+        candles = candles.groupBy(floor_time("bucket_start", width).alias("bucket_start"), *MARKET_KEY).agg(
             *(F.min(column).alias(column) for column in ("first", "low_price")),
             *(F.max(column).alias(column) for column in ("last", "high_price")),
             *(F.sum(column).alias(column) for column in ("trades", "volume", "turnover")),
@@ -64,7 +64,7 @@ def with_prevailing_tick(rows: DataFrame, prices: DataFrame, coin: str, max_age:
     Both are null if that tick is ``max_age`` old or older.
     """
     last_of_instant = F.struct("ts", F.max_by("price", "uuid").alias("price")).alias("tick")
-    events = ticks(prices).groupBy(F.col("base").alias(coin), "ts").agg(last_of_instant)
+    events = ticks(prices).groupBy("ts", F.col("base").alias(coin)).agg(last_of_instant)
     fresh_tick = F.when(F.col("ts") < F.col("tick.ts") + interval(max_age), F.col("tick"))
     joined = join_as_of(rows, events, [coin], "ts", "tick")
     return joined.withColumns({"tick_price": fresh_tick["price"], "tick_ts": fresh_tick["ts"]}).drop("tick")
@@ -121,7 +121,7 @@ def cross_exchange_spread(trades: DataFrame) -> DataFrame:
     """Per coin and minute with two exchanges or more, the cheapest and the dearest by their last trade."""
     return (
         trades.where(none_null(["base", "exchange"]) & is_positive("price_usd"))
-        .groupBy("base", floor_time("ts", MINUTE).alias("minute_start"), "exchange")
+        .groupBy(floor_time("ts", MINUTE).alias("minute_start"), "base", "exchange")
         .agg(latest("price_usd").alias("price_usd"))
         .groupBy("base", "minute_start")
         .agg(

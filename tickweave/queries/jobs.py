@@ -133,12 +133,10 @@ def trade_message_recovery(spark: SparkSession, data_dir: str, output_dir: str |
     return replace_edition(recovered, output_folder(spark, output_dir, "recovered-trades"))
 
 
-def volume_history_increment(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, through: date | None = None
-) -> DataFrame:
+def volume_history_increment(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Merge each day's newly written trades into the hourly volume history."""
     history = output_folder(spark, output_dir, "volume-history")
-    return volume_history.extend_volume_history(Tables(spark, data_dir)["stored_trades"], history, through)
+    return volume_history.extend_volume_history(Tables(spark, data_dir)["stored_trades"], history)
 
 
 def approx_active_markets(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

@@ -3,9 +3,11 @@
 MARKET_KEY = ["exchange", "base", "quote"]
 MESSAGE_KEY = ["partition_no", "offset_no"]
 
-# Stored rows that agree in these columns are the same trade, written more than once.
-TRADE_IDENTITY = [*MARKET_KEY, "direction", "price", "volume", "ts"]
-TRADE_COLUMNS = ["uuid", *TRADE_IDENTITY, "price_usd", "written_at"]
+TRADE_COLUMNS = ["uuid", *MARKET_KEY, "direction", "price", "volume", "ts", "price_usd", "written_at"]
+
+# Stored rows that agree in these columns are the same trade, written more than once. The time comes first
+# because Spark sorts fastest when the first column tells most rows apart.
+TRADE_IDENTITY = ["ts", *MARKET_KEY, "direction", "price", "volume"]
 
 # The eight fields of a market, in the order in which the daily CSV files hold them.
 MARKET_NAMES = [*MARKET_KEY, "base_symbol", "quote_symbol"]

@@ -87,11 +87,12 @@ class FeedSettings:
 
 @dataclass(frozen=True)
 class SummarySettings:
-    """One stream that keeps a summary of a topic, with its table and progress in ``folder``."""
+    """One stream that keeps a summary of a topic or live table. See ``streaming.runner.StreamHome``."""
 
     source: SourceSettings
     folder: str
     trigger_interval: str | None = None
+    partition_minutes: int = 60
 
 
 @dataclass(frozen=True)

@@ -1,13 +1,15 @@
 """Replaying the trade topic into the long-term trade history."""
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from tickweave import schemas
 from tickweave.caching import cached
 from tickweave.feeds.messages import once_each
 from tickweave.feeds.trades import accepted_trades, decode_trades
-from tickweave.functions.clock import date_of, second_text
+from tickweave.functions.clock import date_of, moment, second_text
 from tickweave.functions.keys import same_values
+from tickweave.plans.records import newest
 from tickweave.schemas import TRADE_COLUMNS, TRADE_IDENTITY
 from tickweave.sinks.partitions import append_missing, partition_folders, replace_partitions
 from tickweave.streaming.runner import LiveTable, StreamHome
@@ -31,13 +33,19 @@ def start_backfill(messages: DataFrame, stored_trades: DataFrame, home: StreamHo
     def add_missing(batch: DataFrame, _: int) -> None:
         with cached(_by_day(accepted_trades(decode_trades(once_each(batch))))) as offered:
             stored = from_store.read(schemas.TRADES, partition_folders(offered, "day"))
-            known = stored.select(*TRADE_IDENTITY).distinct().alias("known")
-            unknown = offered.alias("offered").join(known, same_values("offered", "known", TRADE_IDENTITY), "left_anti")
-            append_missing(_with_time_text(unknown), from_topic, "uuid", "day")
+            append_missing(_with_time_text(_not_among(offered, stored)), from_topic, "uuid", "day")
 
     return LiveTable(home.progress.start_batches(messages, add_missing), lambda: home.table.read(HISTORY))
 
 
+def _not_among(offered: DataFrame, stored: DataFrame) -> DataFrame:
+    """The offered trades that equal no stored one. Most are newer than all of those and need no comparing."""
+    may_be_stored = F.coalesce(F.col("ts") <= moment(newest(stored.select("ts")).first().now), F.lit(False))
+    old, known = offered.where(may_be_stored).alias("old"), stored.select(*TRADE_IDENTITY).distinct().alias("known")
+    unknown = old.join(known, same_values("old", "known", TRADE_IDENTITY), "left_anti")
+    return offered.where(~may_be_stored).union(unknown)
+
+
 def _by_day(trades: DataFrame) -> DataFrame:
     return trades.select(*TRADE_COLUMNS, date_of("ts").alias("day"))
 

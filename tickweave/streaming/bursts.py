@@ -1,11 +1,12 @@
 """Bursts of trading per market, kept live."""
 
 from datetime import timedelta
+from functools import partial
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tickweave.functions.clock import SECOND, hour_label, interval, period_number
+from tickweave.functions.clock import SECOND, interval, period_label, period_number
 from tickweave.functions.keys import none_null
 from tickweave.plans.records import is_buy, sized_trades
 from tickweave.schemas import MARKET_KEY
@@ -23,11 +24,11 @@ def start_trade_bursts(trades: DataFrame, home: StreamHome, max_gap: timedelta =
     """Keep each market's runs of trades that are at most ``max_gap`` apart. A late trade may join two runs.
 
     Trades within one clock period of length ``max_gap`` always belong together, so they are summed first and
-    a market's window holds at most one row per period. Partitions are named for the hours in which their
-    bursts start and end, so a batch rewrites only those that overlap its own trades.
+    a market's window holds at most one row per period. Partitions are named for when their bursts
+    start and end, so a batch rewrites only those that overlap its own trades.
     """
-    hours = F.concat_ws(_UNTIL, hour_label("started_at"), hour_label("ended_at"))
-    table = MergeTable(home.table, BURSTS, "hours", hours)
+    label = partial(period_label, width=home.partition_width)
+    table = MergeTable(home.table, BURSTS, "periods", F.concat_ws(_UNTIL, label("started_at"), label("ended_at")))
     singles = sized_trades(trades.where(none_null(MARKET_KEY))).select(
         *MARKET_KEY,
         F.col("ts").alias("started_at"),
@@ -39,9 +40,8 @@ def start_trade_bursts(trades: DataFrame, home: StreamHome, max_gap: timedelta =
 
     def overlapped(pieces: DataFrame) -> set[str]:
         gap = interval(max_gap)
-        reaches = pieces.select(hour_label(pieces.started_at - gap), hour_label(pieces.ended_at + gap))
-        hour_ranges = reaches.distinct().collect()
-        return {name for name in table.partitions() if any(_overlaps(name, *hours) for hours in hour_ranges)}
+        reaches = pieces.select(label(pieces.started_at - gap), label(pieces.ended_at + gap)).distinct().collect()
+        return {name for name in table.partitions() if any(_overlaps(name, *reach) for reach in reaches)}
 
     def merge(batch: DataFrame, batch_id: int) -> None:
         pieces = _add_up(batch.withColumn("burst", period_number("started_at", max_gap)))
@@ -50,9 +50,9 @@ def start_trade_bursts(trades: DataFrame, home: StreamHome, max_gap: timedelta =
     return LiveTable(home.progress.start_batches(singles, merge), table.read)
 
 
-def _overlaps(partition: str, first_hour: str, last_hour: str) -> bool:
+def _overlaps(partition: str, first: str, last: str) -> bool:
     start, end = partition.split(_UNTIL)
-    return start <= last_hour and first_hour <= end
+    return start <= last and first <= end
 
 
 def _join_up(pieces: DataFrame, max_gap: timedelta) -> DataFrame:

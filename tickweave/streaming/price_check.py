@@ -7,9 +7,8 @@ from pyspark.sql import functions as F
 
 from tickweave.caching import cached
 from tickweave.feeds.prices import ticks
-from tickweave.functions.clock import MINUTE, floor_time, hour_label, interval, period_number, period_start
+from tickweave.functions.clock import MINUTE, floor_time, interval, period_label, period_number, period_start
 from tickweave.functions.numbers import is_positive
-from tickweave.sinks.merge_table import MergeTable
 from tickweave.streaming.runner import LiveTable, StreamHome
 
 MINUTE_RANGES = "base string, minute_start timestamp_ntz, ticks bigint, low_price double, high_price double"
@@ -27,46 +26,44 @@ def start_price_check(
 
     A stream-stream join would pair every trade with every tick and need a watermark to forget them. Here
     ticks are folded into a table of ranges, one per coin and minute, and a trade looks up a single row. When
-    ticks come late, the trades of the hours that they bear on are checked again; until then a trade without
+    ticks come late, the trades of the periods that they bear on are checked again; until then a trade without
     ticks waits in the table with nulls. So it does not matter which stream runs ahead.
     """
-    minutes = lookback // MINUTE
-    ranges = MergeTable(home.folder / "ranges", MINUTE_RANGES, "hour", hour_label("minute_start"))
-    checked = MergeTable(home.table, CHECKED_TRADES, "hour", hour_label("ts"))
+    ranges = home.timed_table(MINUTE_RANGES, "minute_start", "ranges")
+    checked = home.timed_table(CHECKED_TRADES, "ts")
     priced_trades = trades.where(F.isnotnull("base") & is_positive("price_usd")).select(*_TRADE)
     both = priced_trades.unionByName(ticks(prices).select("base", "ts", "price"), allowMissingColumns=True)
 
     def check(batch: DataFrame, batch_id: int) -> None:
         with cached(batch):
-            trade_hours, tick_hours = _hours_in_play(batch, minutes)
+            trade_periods, tick_periods = _periods_in_play(batch, lookback, home.partition_width)
             ranges.merge(batch_id, _minute_ranges(batch.where(F.isnotnull("price"))), _widen)
-            before = _ranges_before(ranges.read(tick_hours), minutes)
+            before = _ranges_before(ranges.read(tick_periods), lookback // MINUTE)
             checked.merge(
                 batch_id,
                 changes=batch.where(F.isnull("price")),
                 combine=lambda rows: _compare(rows, before, tolerance_pct),
-                touched=lambda _: trade_hours,
+                touched=lambda _: trade_periods,
             )
 
     return LiveTable(home.progress.start_batches(both, check), lambda: checked.read().where(F.isnotnull("ticks")))
 
 
-def _hours_in_play(batch: DataFrame, minutes: int) -> tuple[set[str], set[str]]:
-    """The hours whose trades a batch may add to or bear on, and the hours whose ticks those trades look at."""
+def _periods_in_play(batch: DataFrame, lookback: timedelta, width: timedelta) -> tuple[set[str], set[str]]:
+    """The partitions whose trades a batch may add to or bear on, and those whose ticks these trades look at."""
 
-    def hours_of(first_minute: Column, last_minute: Column) -> Column:
-        return F.explode(F.sequence(F.floor(first_minute / 60), F.floor(last_minute / 60)))
+    def periods(start: Column, end: Column) -> Column:
+        return F.explode(F.sequence(period_number(start, width), period_number(end, width)))
 
-    minute, hour = F.col("minute"), F.col("trade_hour")
+    trades_from = period_start("trade_period", width)
     pairs = (
-        batch.select(period_number("ts", MINUTE).alias("minute"))
-        .select(hours_of(minute, minute + minutes).alias("trade_hour"))
+        batch.select(periods(F.col("ts"), F.col("ts") + interval(lookback)).alias("trade_period"))
         .distinct()
-        .withColumn("tick_hour", hours_of(hour * 60 - minutes, hour * 60))
-        .select(*(hour_label(period_start(F.col(name) * 60, MINUTE)) for name in ("trade_hour", "tick_hour")))
+        .withColumn("tick_period", periods(trades_from - interval(lookback), trades_from))
+        .select(period_label(trades_from, width), period_label(period_start("tick_period", width), width))
         .collect()
     )
-    return {trade_hour for trade_hour, _ in pairs}, {tick_hour for _, tick_hour in pairs}
+    return {of_trades for of_trades, _ in pairs}, {of_ticks for _, of_ticks in pairs}
 
 
 def _minute_ranges(new_ticks: DataFrame) -> DataFrame:

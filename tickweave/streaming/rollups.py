@@ -1,6 +1,6 @@
 """Live summary tables that count every message once, however late it comes.
 
-Each batch is reduced to changes in the layout of the table and merged into the hours that it touches.
+Each batch is reduced to changes in the layout of the table and merged into the periods that it touches.
 """
 
 from collections.abc import Callable, Sequence
@@ -13,7 +13,7 @@ from tickweave.feeds.messages import payload_bytes
 from tickweave.feeds.prices import ARRIVAL_ORDER, message_ticks
 from tickweave.feeds.trades import trade_time, with_trade_fields
 from tickweave.functions.aggregates import sum_if
-from tickweave.functions.clock import MINUTE, floor_time, hour_label, interval
+from tickweave.functions.clock import MINUTE, floor_time, interval
 from tickweave.functions.json_values import json_number, json_string
 from tickweave.plans.records import is_buy, sized_trades
 from tickweave.schemas import MESSAGE_KEY
@@ -34,7 +34,7 @@ PRICE_CANDLES = f"""
 
 def start_message_counts(messages: DataFrame, home: StreamHome) -> LiveTable:
     """Keep the number and size of each ``topic``'s messages per minute of receipt."""
-    table = MergeTable(home.table, MESSAGE_COUNTS, "hour", hour_label("minute_start"))
+    table = home.timed_table(MESSAGE_COUNTS, "minute_start")
     sized = messages.select("topic", *MESSAGE_KEY, "received_at", payload_bytes().alias("payload_bytes"))
     add_up = _sums(["topic", "minute_start"], ["messages", "payload_bytes"])
 
@@ -46,7 +46,7 @@ def start_message_counts(messages: DataFrame, home: StreamHome) -> LiveTable:
 
 def start_price_candles(messages: DataFrame, home: StreamHome) -> LiveTable:
     """Keep each coin's one-minute candles from the raw price topic."""
-    table = MergeTable(home.table, PRICE_CANDLES, "hour", hour_label("minute_start"))
+    table = home.timed_table(PRICE_CANDLES, "minute_start")
 
     def changes(batch: DataFrame) -> DataFrame:
         return message_ticks(batch).select(
@@ -73,7 +73,7 @@ def start_price_candles(messages: DataFrame, home: StreamHome) -> LiveTable:
 
 def start_sliding_volume(messages: DataFrame, home: StreamHome, length: timedelta = 5 * MINUTE) -> LiveTable:
     """Keep each coin's volume in windows of ``length`` that start every minute, from the raw trade topic."""
-    table = MergeTable(home.table, SLIDING_VOLUME, "hour", hour_label("window_start"))
+    table = home.timed_table(SLIDING_VOLUME, "window_start")
     add_up = _sums(["base", "window_start"], ["trades", "volume", "buy_volume"])
 
     def changes(batch: DataFrame) -> DataFrame:

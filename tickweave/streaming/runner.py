@@ -2,11 +2,14 @@
 
 from collections.abc import Callable
 from dataclasses import dataclass
+from datetime import timedelta
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from tickweave.folders import Location
+from tickweave.functions.clock import HOUR, period_label
+from tickweave.sinks.merge_table import MergeTable
 
 BatchHandler = Callable[[DataFrame, int], None]
 
@@ -52,10 +55,15 @@ class Progress:
 
 @dataclass(frozen=True)
 class StreamHome:
-    """The folder of a stream that keeps a table. Table and progress only make sense together."""
+    """The folder of a stream that keeps a table. Table and progress only make sense together.
+
+    A stream that revises its table rewrites the periods of ``partition_width`` that a batch touches. Choose
+    whole minutes near the span that a batch covers, and keep the choice for the life of the folder.
+    """
 
     folder: Location
     trigger_interval: str | None = None
+    partition_width: timedelta = HOUR
 
     @property
     def table(self) -> Location:
@@ -65,6 +73,10 @@ class StreamHome:
     def progress(self) -> Progress:
         return Progress(self.folder / "progress", self.trigger_interval)
 
+    def timed_table(self, schema: str, time: str, name: str = "table") -> MergeTable:
+        """A table in this folder that is partitioned by the period of column ``time``."""
+        return MergeTable(self.folder / name, schema, "period", period_label(time, self.partition_width))
+
 
 @dataclass(frozen=True)
 class LiveTable:

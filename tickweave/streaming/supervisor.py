@@ -9,11 +9,16 @@ from functools import partial
 from pyspark.sql import SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from tickweave import schemas
 from tickweave.folders import Location
+from tickweave.functions.clock import MINUTE
 from tickweave.settings import Settings, SummarySettings
-from tickweave.sources.streams import stream_topic
+from tickweave.sources.streams import stream_files, stream_topic
+from tickweave.streaming.bursts import start_trade_bursts
+from tickweave.streaming.closed_minutes import start_closed_minutes
 from tickweave.streaming.dedup import start_payload_dedup
 from tickweave.streaming.ingest import DECODERS, start_ingest, start_relay
+from tickweave.streaming.price_alerts import start_price_alerts
 from tickweave.streaming.rate_log import start_rate_log
 from tickweave.streaming.rollups import start_price_candles, start_sliding_volume
 from tickweave.streaming.runner import StreamHome
@@ -24,12 +29,18 @@ Starter = Callable[[], StreamingQuery]
 
 POLL_SECONDS = 0.05
 
-# The streams that need one raw topic and nothing else, by their names in a settings file.
+_stream_trades = partial(stream_files, schema=schemas.TRADES)
+_stream_prices = partial(stream_files, schema=schemas.PRICES)
+
+# The summaries by their names in a settings file: how each reads its source, and how it starts.
 SUMMARIES = {
-    "rate_log": start_rate_log,
-    "distinct_trades": start_payload_dedup,
-    "sliding_volume": start_sliding_volume,
-    "price_candles": start_price_candles,
+    "rate_log": (stream_topic, start_rate_log),
+    "distinct_trades": (stream_topic, start_payload_dedup),
+    "sliding_volume": (stream_topic, start_sliding_volume),
+    "price_candles": (stream_topic, start_price_candles),
+    "closed_minutes": (_stream_trades, start_closed_minutes),
+    "trade_bursts": (_stream_trades, start_trade_bursts),
+    "price_alerts": (_stream_prices, start_price_alerts),
 }
 
 
@@ -60,8 +71,9 @@ def stream_starters(spark: SparkSession, settings: Settings) -> dict[str, Starte
 
 
 def _start_summary(spark: SparkSession, name: str, summary: SummarySettings) -> StreamingQuery:
-    home = StreamHome(Location(spark, summary.folder), summary.trigger_interval)
-    return SUMMARIES[name](stream_topic(spark, summary.source), home).query
+    home = StreamHome(Location(spark, summary.folder), summary.trigger_interval, summary.partition_minutes * MINUTE)
+    read, start = SUMMARIES[name]
+    return start(read(spark, summary.source), home).query
 
 
 def supervise(starters: Mapping[str, Starter], restarts: int = 0, pause_seconds: float = 5.0) -> None:
