@@ -52,7 +52,8 @@ def test_load_markets_takes_the_dates_to_load(spark, tmp_path):
 def test_every_query_is_listed_and_documented(capsys):
     cli.main(["list"])
     assert [line.split()[0] for line in capsys.readouterr().out.splitlines()] == list(catalog())
-    assert catalog().keys() <= set(re.findall(r"`(\w+)`", (PROJECT / "README.md").read_text(encoding="utf-8")))
+    for document in ("README.md", "docs/queries.md"):
+        assert catalog().keys() <= set(re.findall(r"`(\w+)`", (PROJECT / document).read_text(encoding="utf-8")))
 
 
 def test_secrets_come_from_the_environment_and_stay_out_of_logs(spark, monkeypatch):

@@ -4,6 +4,7 @@ import csv
 import json
 import logging
 from datetime import date, datetime
+from itertools import product
 
 import pytest
 from pyspark.errors import AnalysisException
@@ -41,6 +42,14 @@ def test_collected_files_hold_the_values_unchanged(spark, tmp_path, folder, capl
     assert any("503" in message for message in caplog.messages)
 
 
+def test_any_name_survives_the_way_through_csv(spark, tmp_path, folder):
+    names = ["".join(letters) for size in (1, 2, 3) for letters in product('a ,"\\#\n\r코', repeat=size)]
+    replies = [(1, "alpha", at(0), 200, json.dumps({"data": [{"exchangeId": name} for name in names]}))]
+    data_dir = write_tables(tmp_path / "data", market_replies=replies, tracked_coins=[("alpha",)])
+    jobs.market_daily_run(spark, data_dir, folder.uri)
+    assert_same_rows((folder / "markets").read("exchange string"), [(name,) for name in names])
+
+
 def test_loading_a_day_again_replaces_only_that_day(spark, tmp_path, folder, caplog):
     def write_file(name, *lines):
         (tmp_path / name).write_text("\r\n".join(["any,header", *lines, ""]), encoding="utf-8")

@@ -48,6 +48,7 @@ def test_ingest_limits_its_intake_and_quarantines_what_it_rejects(spark, feed, f
         start_ingest(spark, "trades", replace(feed, ttl_seconds=60)).awaitTermination()
     table = read_live_table(spark, "trades", feed)
     assert_same_rows(table.select("offset_no", "expires_at"), [(0, at(60)), (63, at(60)), (64, at(60))])
+    assert [read_live_table(spark, "trades", feed, now).count() for now in (at(59), at(60))] == [3, 0]
     assert rows_of((folder / "quarantine").read(f"{schemas.MESSAGES}, reason string")) == [(*CUT_OFF, "not_object")]
     assert "trades batch 0: read 2 messages, wrote 2 rows." in caplog.messages
     assert "trades batch 1: read 2 messages, wrote 1 rows." in caplog.messages

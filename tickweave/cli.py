@@ -56,7 +56,9 @@ def _parser() -> argparse.ArgumentParser:
     load.add_argument("table", help="the Parquet table's folder, or the table name that a connector expects")
     load.add_argument("--dates", **QUERY_OPTIONS["dates"])
     load.add_argument("--format", default="parquet", help="a connector, such as bigquery")
-    load.add_argument("--option", nargs=2, action="append", default=[], metavar=("NAME", "VALUE"))
+    pairs = {"nargs": 2, "action": "append", "default": []}
+    load.add_argument("--option", metavar=("NAME", "VALUE"), help="an option of the connector", **pairs)
+    load.add_argument("--column", metavar=("NAME", "SQL"), help="a column of the connector's table", **pairs)
     load.set_defaults(command=_load_markets)
     return parser
 
@@ -91,6 +93,6 @@ def _feeds(options: argparse.Namespace) -> None:
 
 
 def _load_markets(options: argparse.Namespace) -> None:
-    warehouse = SinkSettings(options.format, options.table, dict(options.option))
+    warehouse = SinkSettings(options.format, options.table, dict(options.option), dict(options.column))
     if not load_market_files(Location(build_session("load-markets"), options.csv_dir), warehouse, options.dates):
         raise SystemExit(f"{options.csv_dir} has no market files to load.")

@@ -1,6 +1,8 @@
 -- The coins and hours that the volume forecast is tested on, with their true volume and that of the hour before.
 WITH volumes AS (
-    SELECT base, date_trunc('hour', ts) AS hour_start, sum(volume * price_usd) AS usd FROM {{valued_trades}} GROUP BY ALL
+    SELECT base, date_trunc('hour', ts) AS hour_start, sum(volume * price_usd) AS usd
+    FROM {{valued_trades}}
+    GROUP BY ALL
 ), hours AS (
     SELECT (SELECT date_trunc('hour', max(written_at)) FROM stored_trades) - to_hours(back) AS hour_start
     FROM generate_series(1, 12) AS steps(back)

@@ -11,7 +11,6 @@ from tickweave.functions.aggregates import STORE_ORDER, earliest, latest, sum_if
 from tickweave.functions.clock import DAY, HOUR, MINUTE, floor_time, interval, seconds_between
 from tickweave.functions.numbers import if_finite, if_positive, percent_change
 from tickweave.operators.sequences import with_neighbours
-from tickweave.operators.slices import in_time_slices
 from tickweave.plans.records import (
     daily_listings,
     is_buy,
@@ -20,6 +19,7 @@ from tickweave.plans.records import (
     latest_snapshot,
     newest,
     sized_trades,
+    sliced_ticks,
 )
 from tickweave.schemas import MARKET_FIGURES
 
@@ -132,8 +132,8 @@ def latest_price(prices: DataFrame, live_for: timedelta = HOUR) -> DataFrame:
 
 def price_change(prices: DataFrame) -> DataFrame:
     """Every tick's move from the coin's tick before it, in dollars and percent."""
-    sliced = in_time_slices(ticks(prices).select("uuid", "base", "ts", "price"), ["base"])
-    paired = with_neighbours(sliced, ["base"], STORE_ORDER, lambda line: {"previous_price": F.lag("price").over(line)})
+    sliced = sliced_ticks(prices)
+    paired = with_neighbours(sliced, ["base"], STORE_ORDER, lambda coin: {"previous_price": F.lag("price").over(coin)})
     return paired.withColumns(
         {
             "change_usd": F.col("price") - F.col("previous_price"),

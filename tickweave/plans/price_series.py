@@ -1,6 +1,6 @@
 """Time series analysis of the price store.
 
-Each report first reduces ticks to clock periods, which combines on the map side. The windows per coin that
+Most reports first reduce ticks to clock periods, which combines on the map side. The windows per coin that
 follow hold one row per period, so their size depends on the calendar and not on how busy the coin is.
 """
 
@@ -25,9 +25,8 @@ from tickweave.functions.clock import (
 )
 from tickweave.operators.lookup import ROW_COUNT, join_summary
 from tickweave.operators.sequences import with_running_max
-from tickweave.operators.slices import in_time_slices
 from tickweave.operators.trailing import with_exponential_averages
-from tickweave.plans.records import closing_prices, hourly_returns, newest
+from tickweave.plans.records import closing_prices, hourly_returns, newest, sliced_ticks
 
 MIN_SHARED_HOURS = 3
 
@@ -84,7 +83,7 @@ def time_weighted_price(prices: DataFrame) -> DataFrame:
     next_in_hour = F.lead("ts").over(Window.partitionBy("base", "hour_start").orderBy("ts"))
     hours = (
         ticks(prices)
-        .groupBy("base", "ts")
+        .groupBy("ts", "base")
         .agg(F.max_by("price", "uuid").alias("price"))
         .withColumn("hour_start", floor_time("ts", HOUR))
         .withColumn("seconds", seconds_between("ts", F.coalesce(next_in_hour, "ts")))
@@ -159,12 +158,15 @@ def realized_volatility(prices: DataFrame, step: timedelta = 5 * MINUTE) -> Data
 
 
 def price_drawdown(prices: DataFrame) -> DataFrame:
-    """Each coin's deepest fall from an earlier peak, as a share of the peak, and when it got back there."""
-    usable = ticks(prices).select("uuid", "base", "ts", "price")
+    """Each coin's deepest fall from an earlier peak, as a share of the peak, and when it got back there.
+
+    A running maximum finds the trough, the earliest one on ties. A second pass over the ticks then finds when
+    the peak was first set and first regained. A coin that never falls has its first tick as peak and trough.
+    """
     price, peak = F.col("price"), F.col("peak_price")
     trough = F.struct("drawdown", peak, price.alias("trough_price"), F.struct(*STORE_ORDER).alias("trough_tick"))
     troughs = (
-        with_running_max(in_time_slices(usable, ["base"]), ["base"], STORE_ORDER, "price", "peak_price")
+        with_running_max(sliced_ticks(prices), ["base"], STORE_ORDER, "price", "peak_price")
         .withColumn("drawdown", (peak - price) / peak)
         .groupBy("base")
         .agg(earliest(trough, [-F.col("drawdown"), *STORE_ORDER]).alias("trough"), F.count("*").alias(ROW_COUNT))
@@ -172,7 +174,7 @@ def price_drawdown(prices: DataFrame) -> DataFrame:
     )
     recovers = (F.col("drawdown") > 0) & (price >= peak) & (F.struct(*STORE_ORDER) > F.col("trough_tick"))
     return (
-        join_summary(usable, troughs, ["base"])
+        join_summary(ticks(prices), troughs, ["base"])
         .groupBy("base", "drawdown", peak, "trough_price", F.col("trough_tick.ts").alias("trough_ts"))
         .agg(
             F.min(F.when(price == peak, F.col("ts"))).alias("peak_ts"),

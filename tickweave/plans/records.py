@@ -14,6 +14,7 @@ from tickweave.functions.aggregates import latest
 from tickweave.functions.clock import HOUR, date_of, floor_time, interval
 from tickweave.functions.keys import none_null
 from tickweave.functions.numbers import is_positive
+from tickweave.operators.slices import TimeSlices
 from tickweave.schemas import MARKET_FIELDS, MARKET_KEY
 
 
@@ -36,6 +37,11 @@ def valued_trades(trades: DataFrame) -> DataFrame:
     return priced.withColumn("usd_value", F.col("volume") * F.col("price_usd"))
 
 
+def sliced_ticks(prices: DataFrame) -> DataFrame:
+    """The ticks, with busy coins cut into time slices. These are fitted without reading the prices."""
+    return TimeSlices.of(prices, ["base"], "ts").assign(ticks(prices).select("uuid", "base", "ts", "price"))
+
+
 def closing_prices(prices: DataFrame, width: timedelta, start: str) -> DataFrame:
     """Each coin's ``close_price`` per clock period with ticks. Column ``start`` is the period's start."""
     return ticks(prices).groupBy("base", floor_time("ts", width).alias(start)).agg(latest("price").alias("close_price"))

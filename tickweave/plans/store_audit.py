@@ -3,12 +3,11 @@
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from tickweave.feeds.prices import ticks
 from tickweave.functions.aggregates import STORE_ORDER
 from tickweave.functions.clock import MINUTE, date_of, period_number, period_start
 from tickweave.functions.numbers import percent_change
 from tickweave.operators.sequences import with_neighbours
-from tickweave.operators.slices import in_time_slices
+from tickweave.plans.records import sliced_ticks
 from tickweave.schemas import TRADE_IDENTITY
 
 
@@ -71,11 +70,10 @@ def price_spikes(prices: DataFrame, min_pct: float = 3) -> DataFrame:
     def neighbours(coin: WindowSpec) -> dict[str, Column]:
         return {"previous_price": F.lag("price").over(coin), "next_price": F.lead("price").over(coin)}
 
-    sliced = in_time_slices(ticks(prices).select("uuid", "base", "ts", "price"), ["base"])
     low, high = F.least("previous_price", "next_price"), F.greatest("previous_price", "next_price")
     nearest = F.least(F.greatest("price", low), high)
     return (
-        with_neighbours(sliced, ["base"], STORE_ORDER, neighbours)
+        with_neighbours(sliced_ticks(prices), ["base"], STORE_ORDER, neighbours)
         .dropna()
         .withColumn("spike_pct", percent_change(nearest, "price"))
         .where(F.abs("spike_pct") > min_pct)

@@ -19,7 +19,11 @@ from tickweave.sources.tables import Tables
 def market_collect(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, dates: Collection[date] | None = None
 ) -> DataFrame:
-    """Gather the tracked coins' market replies into one dated CSV per day."""
+    """Gather the tracked coins' market replies into one dated CSV per day.
+
+    Writes ``YYYY-MM-DD_markets.csv`` for the day after each fetch, and lists failed and broken replies in
+    ``skipped_replies``.
+    """
     tables = Tables(spark, data_dir)
     folder = output_folder(spark, output_dir, "market-files")
     return market_load.collect_markets(tables["market_replies"], tables["tracked_coins"], folder, dates)
@@ -28,7 +32,10 @@ def market_collect(
 def market_snapshot_load(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, dates: Collection[date] | None = None
 ) -> DataFrame:
-    """Load the landed market files into the markets table, typed by position."""
+    """Load the landed market files into the markets table, typed by position.
+
+    Writes ``markets``, partitioned by the date in each file's name. Loading a day again replaces it.
+    """
     landed = markets_from_lines(Tables(spark, data_dir).spread("market_csv_lines"), dates)
     table = output_folder(spark, output_dir, "market-load") / "markets"
     market_load.load_markets(landed, table)
@@ -38,7 +45,10 @@ def market_snapshot_load(
 def market_daily_run(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, dates: Collection[date] | None = None
 ) -> DataFrame:
-    """Collect replies into CSV files, load these beside the stored markets, and sum up the table."""
+    """Collect replies into CSV files, load these beside the stored markets, and sum up the table.
+
+    Writes ``csv`` and ``markets``. After a stop between the two stages, simply run it again.
+    """
     tables = Tables(spark, data_dir)
     folder = output_folder(spark, output_dir, "market-daily")
     table = folder / "markets"
@@ -48,7 +58,10 @@ def market_daily_run(
 
 
 def market_snapshot_upsert(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Merge the landed market files into a table with one row per market and day."""
+    """Merge the landed market files into a table with one row per market and day.
+
+    Writes ``markets``, where a file's row replaces a stored one. Rows that name no market go to ``quarantine``.
+    """
     tables = Tables(spark, data_dir)
     folder = output_folder(spark, output_dir, "market-upsert")
     landed = markets_from_lines(tables.spread("market_csv_lines"))
@@ -56,7 +69,10 @@ def market_snapshot_upsert(spark: SparkSession, data_dir: str, output_dir: str |
 
 
 def dashboard_refresh(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Replace the dashboard's serving table with each coin's live price, trading and listings."""
+    """Replace the dashboard's serving table with each coin's live price, trading and listings.
+
+    Live means written within the last hour. Listings are those of the latest snapshot.
+    """
     tables = Tables(spark, data_dir)
     overview = dashboard.coin_overview(tables["stored_trades"], tables["stored_prices"], tables["stored_markets"])
     return replace_edition(overview, output_folder(spark, output_dir, "dashboard"))
@@ -69,7 +85,10 @@ def live_store_expiry(
     now: datetime | None = None,
     lifetime: timedelta = HOUR,
 ) -> DataFrame:
-    """Copy the trades and prices that are still within their time to live."""
+    """Copy the trades and prices that are still within their time to live.
+
+    Writes ``trades`` and ``prices``, and logs how many rows of each expired. Age counts from the write.
+    """
     tables = Tables(spark, data_dir)
     folder = output_folder(spark, output_dir, "live-stores")
     return retention.expire_live_stores(tables["stored_trades"], tables["stored_prices"], folder, now, lifetime)
@@ -82,7 +101,10 @@ def raw_message_retention(
     now: datetime | None = None,
     lifetime: timedelta = DAY,
 ) -> DataFrame:
-    """Copy the raw messages that are still retained, and report what each partition keeps."""
+    """Copy the raw messages that are still retained, and report what each partition keeps.
+
+    Writes ``trades`` and ``prices``, with each kept message once and unchanged.
+    """
     tables = Tables(spark, data_dir)
     folder = output_folder(spark, output_dir, "retained-messages")
     return retention.retain_messages(tables["trade_messages"], tables["price_messages"], folder, now, lifetime)
@@ -95,19 +117,28 @@ def market_file_expiry(
     now: datetime | None = None,
     lifetime: timedelta = 2 * DAY,
 ) -> DataFrame:
-    """Copy the market files that have not expired, and list what stays and what goes."""
+    """Copy the market files that have not expired, and list what stays and what goes.
+
+    Writes the kept ``lines`` and the list of all ``files``. A file stays or goes whole, by its upload time.
+    """
     folder = output_folder(spark, output_dir, "retained-files")
     return retention.expire_market_files(Tables(spark, data_dir)["market_csv_lines"], folder, lifetime, now)
 
 
 def trade_replay_dedup(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Write the trades without the copies that restarts added."""
+    """Write the trades without the copies that restarts added.
+
+    Copies agree in market, direction, price, volume and time. The one written first is kept.
+    """
     cleaned = trade_upkeep.without_replays(Tables(spark, data_dir)["stored_trades"])
     return replace_edition(cleaned, output_folder(spark, output_dir, "cleaned-trades"))
 
 
 def trade_usd_repair(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Write the trades with their missing dollar prices filled in, and list how each was found."""
+    """Write the trades with their missing dollar prices filled in, and list how each was found.
+
+    A price in another asset is converted by that asset's last tick, if that is less than an hour old.
+    """
     tables = Tables(spark, data_dir)
     repaired = trade_upkeep.with_repaired_usd_prices(tables["stored_trades"], tables["stored_prices"])
     table = replace_edition(repaired, output_folder(spark, output_dir, "repaired-trades"))
@@ -115,31 +146,46 @@ def trade_usd_repair(spark: SparkSession, data_dir: str, output_dir: str | None
 
 
 def trade_republish(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Publish the stored trades as feed messages, for other consumers to replay."""
+    """Publish the stored trades as feed messages, for other consumers to replay.
+
+    The output folder stands for the topic. A rerun adds nothing to it.
+    """
     topic = output_folder(spark, output_dir, "republished-trades")
     trade_upkeep.republish(Tables(spark, data_dir).spread("stored_trades"), SinkSettings(path=topic.uri))
     return topic.read(trade_upkeep.REPUBLISHED)
 
 
 def trade_message_faults(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Write the faulty trade messages with their bytes, and list them with the reason."""
+    """Write the faulty trade messages with their bytes, and list them with the reason.
+
+    A ``rejected`` message has no usable time and never reaches the store. The others are stored but suspect.
+    """
     faults = content_audit.faulty_trade_messages(Tables(spark, data_dir).spread("trade_messages"))
     return replace_edition(faults, output_folder(spark, output_dir, "faulty-messages")).drop("payload")
 
 
 def trade_message_recovery(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Write the trades that only a lenient reading of their time or numbers gets right."""
+    """Write the trades that only a lenient reading of their time or numbers gets right.
+
+    They have the ids of the live table, so they can be upserted into it.
+    """
     recovered = recovery.recovered_trades(Tables(spark, data_dir).spread("trade_messages"))
     return replace_edition(recovered, output_folder(spark, output_dir, "recovered-trades"))
 
 
 def volume_history_increment(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Merge each day's newly written trades into the hourly volume history."""
+    """Merge each day's newly written trades into the hourly volume history.
+
+    The history outlives the expiring trades. A rerun reads only the trades written since the last load.
+    """
     history = output_folder(spark, output_dir, "volume-history")
     return volume_history.extend_volume_history(Tables(spark, data_dir)["stored_trades"], history)
 
 
 def approx_active_markets(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Write hourly sketches of the markets that traded, and estimate from them how many did per hour and day."""
+    """Write hourly sketches of the markets that traded, and estimate from them how many did per hour and day.
+
+    The sketches can be merged for any longer period after the trades have expired.
+    """
     sketches = estimates.hourly_market_sketches(Tables(spark, data_dir)["stored_trades"])
     return estimates.active_markets(replace_edition(sketches, output_folder(spark, output_dir, "market-sketches")))

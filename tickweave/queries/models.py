@@ -11,25 +11,38 @@ from tickweave.sources.tables import Tables
 
 
 def volume_forecast(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Forecast each coin's dollar volume an hour ahead, for the last twelve hours."""
+    """Forecast each coin's dollar volume an hour ahead, for the last twelve hours.
+
+    Writes the ``model``, and a ``report`` of its error beside that of repeating the last hour.
+    """
     folder = output_folder(spark, output_dir, "volume-forecast")
     return forecast_latest_hours(Tables(spark, data_dir)["stored_trades"], folder)
 
 
 def trade_side_classifier(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Tell buys from sells, for the trades without a direction and, as a test, the last twelve hours."""
+    """Tell buys from sells, for the trades without a direction and, as a test, the last twelve hours.
+
+    Writes the ``model``, and a ``report`` of its accuracy beside that of calling every uptick a buy.
+    """
     folder = output_folder(spark, output_dir, "trade-side")
     return classify_trade_sides(Tables(spark, data_dir)["stored_trades"], folder)
 
 
 def coin_behavior_clusters(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Sort the coins into four groups that trade alike."""
+    """Sort the coins into four groups that trade alike.
+
+    Writes the groups' ``means``. Coins with fewer than ten trades are left out.
+    """
     folder = output_folder(spark, output_dir, "coin-clusters")
     return cluster_coins(Tables(spark, data_dir)["stored_trades"], folder)
 
 
 def abnormal_trading_scores(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Score each market's hours for signs of wash trading, pumps and a faulty feed."""
+    """Score each market's hours for signs of wash trading, pumps and a faulty feed.
+
+    Writes each market's usual behaviour as ``baselines``. From a score of three, ``suspicion`` names the
+    pattern.
+    """
     tables = Tables(spark, data_dir)
     folder = output_folder(spark, output_dir, "abnormal-trading")
     return score_trading_hours(tables["stored_trades"], tables["stored_prices"], folder)

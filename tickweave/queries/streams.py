@@ -30,7 +30,11 @@ TOPIC_TABLES = {TRADES_TOPIC: "trade_messages", PRICES_TOPIC: "price_messages"}
 
 
 def feed_relay(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Publish both raw feeds unchanged to a folder per topic, and report what was delivered."""
+    """Publish both raw feeds unchanged to a folder per topic, and report what was delivered.
+
+    Writes ``trades/table`` and ``prices/table``. The report has each message's length and digest, read back
+    from there.
+    """
     feeds = _feeds(Tables(spark, data_dir), output_folder(spark, output_dir, "relay"))
     run_feeds(spark, Settings(relay=feeds))
     published = (Location(spark, feed.sink.path).read(schemas.MESSAGES) for feed in feeds.values())
@@ -38,17 +42,29 @@ def feed_relay(spark: SparkSession, data_dir: str, output_dir: str | None = None
 
 
 def trade_stream_ingest(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Decode the trade topic into the live trades table."""
+    """Decode the trade topic into the live trades table.
+
+    Writes ``trades/table``, whose rows expire an hour after receipt. Messages that are no JSON object or lack a
+    time in epoch milliseconds go to ``trades/quarantine``.
+    """
     return _ingest(spark, data_dir, output_dir, TRADES_TOPIC).drop("written_at")
 
 
 def price_stream_ingest(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Decode the price topic into the live prices table, one row per message and coin."""
+    """Decode the price topic into the live prices table, one row per message and coin.
+
+    Writes ``prices/table``, whose rows keep the price as text and expire an hour after receipt. Messages that
+    are no JSON object go to ``prices/quarantine``.
+    """
     return _ingest(spark, data_dir, output_dir, PRICES_TOPIC)
 
 
 def live_feeds_run(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Ingest both topics side by side, and account for every message."""
+    """Ingest both topics side by side, and account for every message.
+
+    Writes ``trades`` and ``prices``. Returns, per topic, partition and hour, the messages received, the rows
+    found in the table and the messages that gave none.
+    """
     tables = Tables(spark, data_dir)
     feeds = _feeds(tables, output_folder(spark, output_dir, "live-feeds"))
     run_feeds(spark, Settings(ingest=feeds))
@@ -60,7 +76,11 @@ def live_feeds_run(spark: SparkSession, data_dir: str, output_dir: str | None =
 
 
 def live_dashboard_run(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Take in what is new on both topics, then refresh the dashboard's table from the live tables."""
+    """Take in what is new on both topics, then refresh the dashboard's table from the live tables.
+
+    Writes ``trades``, ``prices`` and ``dashboard``. Run it on a schedule to serve the dashboard without a
+    separate store.
+    """
     tables, folder = Tables(spark, data_dir), output_folder(spark, output_dir, "live-dashboard")
     feeds = _feeds(tables, folder)
     run_feeds(spark, Settings(ingest=feeds))
@@ -69,50 +89,74 @@ def live_dashboard_run(spark: SparkSession, data_dir: str, output_dir: str | Non
 
 
 def trade_history_backfill(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Replay the trade topic into a copy of the trade store, without doubling what is already there."""
+    """Replay the trade topic into a copy of the trade store, without doubling what is already there.
+
+    Writes ``table``, partitioned by ``origin`` and day. Nothing in it expires.
+    """
     tables, home = Tables(spark, data_dir), _home(spark, output_dir, "trade-history")
     return start_backfill(tables.stream("trade_messages"), tables["stored_trades"], home).result()
 
 
 def latest_price_upsert(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Keep each coin's current price, started from the store and updated from the price topic."""
+    """Keep each coin's current price, started from the store and updated from the price topic.
+
+    Writes ``table``, with one row per coin. A late message never replaces a newer price.
+    """
     tables, home = Tables(spark, data_dir), _home(spark, output_dir, "current-prices")
     return start_current_prices(tables.stream("price_messages"), tables["stored_prices"], home).result()
 
 
 def message_rate_log(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Log the trade feed's rate in windows that close on the first message after a minute."""
+    """Log the trade feed's rate in windows that close on the first message after a minute.
+
+    Writes the closed windows to ``table``, and one line of text for each to ``log``.
+    """
     tables, home = Tables(spark, data_dir), _home(spark, output_dir, "rate-log")
     return start_rate_log(_in_order(tables, "trade_messages", ARRIVAL_ORDER, home), home).result()
 
 
 def stream_messages_per_minute(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Count both topics' messages and bytes per clock minute."""
+    """Count both topics' messages and bytes per clock minute.
+
+    Writes ``table``. A late message revises its minute.
+    """
     messages = both_topics(*map(Tables(spark, data_dir).stream, TOPIC_TABLES.values()))
     return rollups.start_message_counts(messages, _home(spark, output_dir, "message-counts")).result()
 
 
 def stream_trade_dedup(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Pass on each distinct trade payload once."""
+    """Pass on each distinct trade payload once.
+
+    Writes the surviving messages to ``table``. Copies are told by their bytes, whatever their offsets.
+    """
     messages = Tables(spark, data_dir).stream("trade_messages")
     return start_payload_dedup(messages, _home(spark, output_dir, "distinct-trades")).result().drop("payload")
 
 
 def stream_price_candles(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Keep each coin's one-minute candles from the raw price topic."""
+    """Keep each coin's one-minute candles from the raw price topic.
+
+    Writes ``table``. A late message revises its candle.
+    """
     messages = Tables(spark, data_dir).stream("price_messages")
     candles = rollups.start_price_candles(messages, _home(spark, output_dir, "price-candles"))
     return candles.result().drop("opened_by", "closed_by")
 
 
 def stream_sliding_volume(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Keep each coin's five-minute volume, for every minute, from the raw trade topic."""
+    """Keep each coin's five-minute volume, for every minute, from the raw trade topic.
+
+    Writes ``table``. Each trade counts in five windows, by its own time and however late it comes.
+    """
     messages = Tables(spark, data_dir).stream("trade_messages")
     return rollups.start_sliding_volume(messages, _home(spark, output_dir, "sliding-volume")).result()
 
 
 def stream_closed_minutes(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Append each coin's minute volume once it is final, after waiting ten minutes for late trades."""
+    """Append each coin's minute volume once it is final, after waiting ten minutes for late trades.
+
+    Writes ``table``, and logs how many trades came too late to be counted.
+    """
     tables, home = Tables(spark, data_dir), _home(spark, output_dir, "closed-minutes")
     closed = start_closed_minutes(_in_order(tables, "stored_trades", ["written_at", "uuid"], home), home).result()
     report_late_trades(tables["stored_trades"], closed)
@@ -120,19 +164,29 @@ def stream_closed_minutes(spark: SparkSession, data_dir: str, output_dir: str |
 
 
 def stream_price_alerts(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Raise an alert whenever a coin has moved two percent since its last alert."""
+    """Raise an alert whenever a coin has moved two percent since its last alert.
+
+    Writes ``table``. Alerts are numbered per coin, and the first is measured from the coin's first tick.
+    """
     tables, home = Tables(spark, data_dir), _home(spark, output_dir, "price-alerts")
     return start_price_alerts(_in_order(tables, "stored_prices", STORE_ORDER, home), home).result()
 
 
 def stream_trade_price_check(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Flag the trades that lie outside the price feed's range of the five minutes before."""
+    """Flag the trades that lie outside the price feed's range of the five minutes before.
+
+    Writes the trades to ``table`` and each coin's minute ranges to ``ranges``. A trade is ``off_market`` if it
+    is more than one percent outside.
+    """
     tables, home = Tables(spark, data_dir), _home(spark, output_dir, "price-check")
     return start_price_check(tables.stream("stored_trades"), tables.stream("stored_prices"), home).result()
 
 
 def stream_trade_bursts(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Group each market's trades into bursts that are more than thirty seconds apart."""
+    """Group each market's trades into bursts that are more than thirty seconds apart.
+
+    Writes ``table``. A late trade may extend a burst or join two.
+    """
     trades = Tables(spark, data_dir).stream("stored_trades")
     return start_trade_bursts(trades, _home(spark, output_dir, "trade-bursts")).result()
 

@@ -79,15 +79,13 @@ def find_market_files(folder: Location, dates: Collection[date] | None = None) -
 def read_market_files(files: Collection[Location]) -> DataFrame:
     """Typed market rows from one or more dated CSV files, whatever their headers say.
 
-    A single file is read line by line, so that Spark can split it among tasks. A folder is already in parts,
-    so there a quoted field may also hold line breaks.
+    A single file is read line by line, skipping blank ones, so that Spark can split it among tasks. A folder
+    is already in parts, so there a quoted field may also hold line breaks.
     """
     singles = [file for file in files if file.is_file()]
     by_line_breaks = {False: singles, True: [file for file in files if file not in singles]}
     rows = reduce(DataFrame.union, (_read_csv(group, breaks) for breaks, group in by_line_breaks.items() if group))
-    # Spark skips empty lines, but in a folder it reads a line of spaces as a first field without any others.
-    only_spaces = F.isnotnull(MARKET_FIELDS[0]) & is_blank(F.concat_ws("", *MARKET_FIELDS))
-    return _typed(rows.where(~only_spaces)).withColumn("uuid", F.uuid())
+    return _typed(rows).withColumn("uuid", F.uuid())
 
 
 def _read_csv(files: list[Location], line_breaks: bool) -> DataFrame:

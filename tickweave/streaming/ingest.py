@@ -3,7 +3,7 @@
 import logging
 from collections.abc import Callable
 from dataclasses import dataclass
-from datetime import timedelta
+from datetime import datetime, timedelta
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -17,7 +17,7 @@ from tickweave.feeds.messages import PRICES_TOPIC, TRADES_TOPIC, once_each, reje
 from tickweave.feeds.prices import decode_prices, live_price_rows
 from tickweave.feeds.trades import decode_trades, live_trade_rows
 from tickweave.folders import Location
-from tickweave.functions.clock import HOUR, floor_time, interval
+from tickweave.functions.clock import HOUR, floor_time, interval, moment
 from tickweave.schemas import MESSAGE_KEY
 from tickweave.settings import FeedSettings
 from tickweave.sinks.batches import BATCH_PREFIX, append_batch, publish, write_batch
@@ -99,9 +99,10 @@ def _start_feed(spark: SparkSession, feed: FeedSettings, handle: BatchHandler) -
     return start_new_messages(messages, progress, handle)
 
 
-def read_live_table(spark: SparkSession, topic: str, feed: FeedSettings) -> DataFrame:
-    """All that ``start_ingest`` wrote to a folder. Live readers keep the rows whose ``expires_at`` is ahead."""
-    return Location(spark, feed.sink.path).read(DECODERS[topic].schema)
+def read_live_table(spark: SparkSession, topic: str, feed: FeedSettings, now: datetime | None = None) -> DataFrame:
+    """All that ``start_ingest`` wrote to a folder, or only the rows that have not expired by ``now``."""
+    table = Location(spark, feed.sink.path).read(DECODERS[topic].schema)
+    return table.where(F.col("expires_at") > moment(now)) if now else table
 
 
 def delivery_report(published: DataFrame) -> DataFrame:
