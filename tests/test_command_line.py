@@ -33,8 +33,9 @@ def test_reports_read_what_the_feeds_wrote(spark, awkward_dir, tmp_path, monkeyp
 
 
 def test_run_passes_its_options_to_the_query(awkward_dir, capsys):
-    cli.main(["run", "coin_market_beta", awkward_dir, "--coin", "beta"])
-    assert "aurelith" in capsys.readouterr().out
+    cli.main(["run", "coin_market_beta", awkward_dir, "--coin", "beta", "--where", "base <> 'gamma'"])
+    shown = capsys.readouterr().out
+    assert "aurelith" in shown and "gamma" not in shown
     with pytest.raises(SystemExit, match="does not take --coin"):
         cli.main(["run", "traded_volume", awkward_dir, "--coin", "beta"])
 

@@ -52,8 +52,9 @@ def test_ingest_limits_its_intake_and_quarantines_what_it_rejects(spark, feed, f
     assert rows_of((folder / "quarantine").read(f"{schemas.MESSAGES}, reason string")) == [(*CUT_OFF, "not_object")]
     assert "trades batch 0: read 2 messages, wrote 2 rows." in caplog.messages
     assert "trades batch 1: read 2 messages, wrote 1 rows." in caplog.messages
-    with pytest.raises(ValueError, match="would replace"):
-        start_ingest(spark, "trades", replace(feed, checkpoint=(folder / "lost").uri))
+    for only_one_folder in ({"quarantine": None}, {"sink": SinkSettings("console")}):
+        with pytest.raises(ValueError, match="new checkpoint"):
+            start_ingest(spark, "trades", replace(feed, checkpoint=(folder / "lost").uri, **only_one_folder))
 
 
 def test_ingest_can_print_to_the_console(spark, feed, folder, caplog):

@@ -8,6 +8,7 @@ import pytest
 from tests.brute_force import anchor_walk
 from tests.support import assert_same_rows, land, rows_of, run_sql, spark_options
 from tickweave import limits, schemas
+from tickweave.folders import Location
 from tickweave.queries import catalog, streams
 from tickweave.statements import statement
 
@@ -85,10 +86,13 @@ def test_alerts_keep_their_anchors(spark, awkward_dir, tmp_path, either_size):
     assert_same_rows(result, expected_alerts(awkward_dir))
 
 
-def test_a_backlog_too_large_for_one_batch_is_streamed_in_order(spark, sample_dir, tmp_path):
+@pytest.mark.parametrize("can_date_files", [True, False])
+def test_a_large_backlog_keeps_its_order(spark, sample_dir, tmp_path, monkeypatch, can_date_files):
+    if not can_date_files:
+        monkeypatch.setattr(Location, "set_modified", lambda _, epoch_ms: False)
     with spark_options(spark, {limits.BATCH_BYTES_PER_TASK.option: 6000}):
         alerts = streams.stream_price_alerts(spark, sample_dir, str(tmp_path))
-    assert len(list((tmp_path / "table").iterdir())) > 1
+    assert (len(list((tmp_path / "table").iterdir())) > 1) == can_date_files
     assert_same_rows(alerts, expected_alerts(sample_dir))
 
 

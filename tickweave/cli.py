@@ -40,6 +40,7 @@ def _parser() -> argparse.ArgumentParser:
     run = commands.add_parser("run", help="run one query on a data folder")
     run.add_argument("query", choices=catalog(), metavar="QUERY")
     run.add_argument("data_dir", help="folder of the input tables")
+    run.add_argument("--where", default="true", help="a SQL condition on the result, such as base = 'dunmarq'")
     run.add_argument("--result", help="write the result here as new Parquet files instead of showing its start")
     for name, details in QUERY_OPTIONS.items():
         run.add_argument(_flag(name), **details)
@@ -77,7 +78,7 @@ def _run(options: argparse.Namespace) -> None:
     given = {name: value for name in QUERY_OPTIONS if (value := getattr(options, name)) is not None}
     if unknown := sorted(given.keys() - inspect.signature(query).parameters.keys()):
         raise SystemExit(f"{options.query} does not take {', '.join(map(_flag, unknown))}.")
-    result = query(build_session(options.query), options.data_dir, **given)
+    result = query(build_session(options.query), options.data_dir, **given).where(options.where)
     if options.result:
         result.write.parquet(options.result)
     else:

@@ -40,9 +40,11 @@ class Location:
         file_system, path = self._resolve()
         return file_system.getContentSummary(path).getLength()
 
-    def set_modified(self, epoch_ms: int) -> None:
+    def set_modified(self, epoch_ms: int) -> bool:
+        """Set a file's time and tell whether that took effect. Object stores ignore it."""
         file_system, path = self._resolve()
         file_system.setTimes(path, epoch_ms, -1)
+        return file_system.getFileStatus(path).getModificationTime() == epoch_ms
 
     def touch(self) -> None:
         """Create an empty marker file and the folders above it. An existing file is left alone."""

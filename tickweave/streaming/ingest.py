@@ -20,7 +20,7 @@ from tickweave.folders import Location
 from tickweave.functions.clock import HOUR, floor_time, interval, moment
 from tickweave.schemas import MESSAGE_KEY
 from tickweave.settings import FeedSettings
-from tickweave.sinks.batches import BATCH_PREFIX, append_batch, publish, write_batch
+from tickweave.sinks.batches import append_batch, holds_batches, publish, write_batch
 from tickweave.sources.streams import stream_topic
 from tickweave.streaming.memory import start_new_messages
 from tickweave.streaming.runner import BatchHandler, Progress
@@ -89,9 +89,10 @@ def start_relay(spark: SparkSession, topic: str, feed: FeedSettings) -> Streamin
 
 def _start_feed(spark: SparkSession, feed: FeedSettings, handle: BatchHandler) -> StreamingQuery:
     progress = Progress(Location(spark, feed.checkpoint), feed.trigger_interval)
-    if feed.sink.is_folder and not progress.has_started:
-        if any(name.startswith(BATCH_PREFIX) for name in Location(spark, feed.sink.path).names()):
-            raise ValueError(f"{feed.sink.path} holds batches that a new checkpoint would replace.")
+    if not progress.has_started:
+        for folder in filter(None, [feed.sink.is_folder and feed.sink.path, feed.quarantine]):
+            if holds_batches(Location(spark, folder)):
+                raise ValueError(f"{folder} holds batches that a new checkpoint would take for its own.")
     messages = stream_topic(spark, feed.source)
     if feed.source.is_broker:
         # A broker hands out each offset once; only landed files repeat messages.
