@@ -107,7 +107,8 @@ def planted_market() -> list[dict]:
                 price, volume, side = 10 * (0.9 + 0.2 * step / count), 3 * volume, "buy"
             values = {"price": price, "price_usd": price * (10 if hour == 30 else 1), "volume": volume}
             trades.append(trade(len(trades), 3600 * (hour + step / count), direction=side, **values))
-    return trades
+    one_wild_trade = trade(len(trades), 3600 * 48, price_usd=1000.0)
+    return [*trades, one_wild_trade]
 
 
 def test_planted_patterns_and_nothing_else_raise_suspicion(spark, tmp_path):

@@ -4,9 +4,11 @@ A market's usual pace, trade size, price movement and premium over the price fee
 quartile spreads of its own hours, which the abnormal hours barely shift. Three patterns are scored, each by
 the weakest of the signs that it needs, in units of the market's usual spread:
 
-* ``wash_trading``: many more trades than usual, in unusually uniform sizes, with buys and sells in balance.
+* ``wash_trading``: more or larger trades than usual, unusually uniform in size, with buys and sells in balance.
 * ``pump``: much more money than usual and a rising price, with buys in the lead.
 * ``faulty_feed``: dollar prices far from those of the price feed, or many trades without usable numbers.
+
+Replayed copies look a little like wash trading, so trades cleaned by ``jobs.trade_upkeep`` score best.
 """
 
 from pyspark.sql import Column, DataFrame
@@ -24,6 +26,7 @@ from tickweave.schemas import MARKET_KEY
 # The least spread assumed for each trait, so that a very steady market does not turn noise into alarms.
 MIN_SPREADS = {
     "pace": 0.4,
+    "size": 0.4,
     "turnover": 0.6,
     "size_variety": 0.15,
     "price_drift": 0.01,
@@ -37,6 +40,9 @@ _QUARTILE_DISTANCE = 1.349
 # An hour with this many trades, or a market with this many hours, counts as half of full evidence.
 _HALF_EVIDENCE = 3
 
+# Scores level off towards this, so that one trade alone, however wild, stays below the usual alarm.
+_TOP_SCORE = 12
+
 
 def score_trading_hours(trades: DataFrame, prices: DataFrame, folder: Location, alarm_at: float = 3.0) -> DataFrame:
     """Learn every market's habits, save them as ``baselines``, and score all of its hours against them."""
@@ -62,6 +68,7 @@ def market_hours(trades: DataFrame, prices: DataFrame) -> DataFrame:
             F.sum(volume * if_positive("price_usd")).alias("usd_volume"),
             F.try_divide(bought - sold, bought + sold).alias("buy_lead"),
             F.log(F.count("*")).alias("pace"),
+            F.avg(F.log(volume)).alias("size"),
             F.log(F.sum(volume * price)).alias("turnover"),
             F.when(F.count(volume) >= _HALF_EVIDENCE, F.stddev_pop(F.log(volume))).alias("size_variety"),
             F.log(middle(F.when(~in_first_half, price)) / middle(F.when(in_first_half, price))).alias("price_drift"),
@@ -83,7 +90,10 @@ def baselines(hours: DataFrame) -> DataFrame:
 
 
 def score(hours: DataFrame, learned: DataFrame, alarm_at: float) -> DataFrame:
-    """Score ``market_hours`` against ``baselines``. ``suspicion`` names the top pattern from ``alarm_at`` up."""
+    """Score ``market_hours`` against ``baselines``. ``suspicion`` names the top pattern from ``alarm_at`` up.
+
+    The ``*_excess`` columns tell by how many spreads the hour's premium, trade size and pace exceed the usual.
+    """
 
     def excess(trait: str) -> Column:
         usual = F.col(f"usual_{trait}")
@@ -92,22 +102,26 @@ def score(hours: DataFrame, learned: DataFrame, alarm_at: float) -> DataFrame:
     def evidence(count: str) -> Column:
         return F.col(count) / (F.col(count) + _HALF_EVIDENCE)
 
+    def weighed(signs: Column) -> Column:
+        levelled = _TOP_SCORE * F.tanh(F.greatest(signs, F.lit(0.0)) / _TOP_SCORE)
+        return levelled * evidence("trades") * evidence("hours_seen")
+
     buy_lead = F.coalesce("buy_lead", F.lit(0.0))
     buying_pressure = F.least(F.greatest(buy_lead * 2, F.lit(0.0)), F.lit(1.0))
+    activity = F.greatest(excess("pace"), excess("size"))
     patterns = {
-        "wash_trading": F.least(excess("pace"), -excess("size_variety") * 2) * (1 - F.abs(buy_lead)),
+        "wash_trading": F.least(activity, -excess("size_variety") * 2) * (1 - F.abs(buy_lead)),
         "pump": F.least(excess("turnover") * 2, excess("price_drift")) * buying_pressure,
         "faulty_feed": F.greatest(F.abs(excess("premium")), excess("unusable_share")),
     }
-    scores = {
-        f"{name}_score": F.greatest(signs, F.lit(0.0)) * evidence("trades") * evidence("hours_seen")
-        for name, signs in patterns.items()
-    }
+    scores = {f"{name}_score": weighed(signs) for name, signs in patterns.items()}
+    excesses = (excess(trait).alias(f"{trait}_excess") for trait in ("premium", "size", "pace"))
     top = F.col("score")
     suspicion = F.coalesce(*(F.when(F.col(f"{name}_score") == top, name) for name in patterns))
     return (
         hours.join(learned, MARKET_KEY)
         .withColumns(scores)
-        .select(*MARKET_KEY, "hour_start", "trades", "usd_volume", *scores, F.greatest(*scores).alias("score"))
+        .select(*MARKET_KEY, "hour_start", "trades", "usd_volume", *excesses, *scores)
+        .withColumn("score", F.greatest(*scores))
         .withColumn("suspicion", F.when(top >= alarm_at, suspicion))
     )

@@ -28,6 +28,9 @@ from tickweave.streaming.supervisor import run_feeds
 
 TOPIC_TABLES = {TRADES_TOPIC: "trade_messages", PRICES_TOPIC: "price_messages"}
 
+# How often a feed that runs beside another is started again after failing.
+RESTARTS = 1
+
 
 def feed_relay(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Publish both raw feeds unchanged to a folder per topic, and report what was delivered.
@@ -36,7 +39,7 @@ def feed_relay(spark: SparkSession, data_dir: str, output_dir: str | None = None
     from there.
     """
     feeds = _feeds(Tables(spark, data_dir), output_folder(spark, output_dir, "relay"))
-    run_feeds(spark, Settings(relay=feeds))
+    run_feeds(spark, Settings(relay=feeds), RESTARTS)
     published = (Location(spark, feed.sink.path).read(schemas.MESSAGES) for feed in feeds.values())
     return ingest.delivery_report(both_topics(*published))
 
@@ -67,7 +70,7 @@ def live_feeds_run(spark: SparkSession, data_dir: str, output_dir: str | None =
     """
     tables = Tables(spark, data_dir)
     feeds = _feeds(tables, output_folder(spark, output_dir, "live-feeds"))
-    run_feeds(spark, Settings(ingest=feeds))
+    run_feeds(spark, Settings(ingest=feeds), RESTARTS)
     accounts = (
         ingest.ingest_account(tables[TOPIC_TABLES[topic]], ingest.read_live_table(spark, topic, feed))
         for topic, feed in feeds.items()
@@ -83,7 +86,7 @@ def live_dashboard_run(spark: SparkSession, data_dir: str, output_dir: str | Non
     """
     tables, folder = Tables(spark, data_dir), output_folder(spark, output_dir, "live-dashboard")
     feeds = _feeds(tables, folder)
-    run_feeds(spark, Settings(ingest=feeds))
+    run_feeds(spark, Settings(ingest=feeds), RESTARTS)
     trades, prices = (ingest.read_live_table(spark, topic, feeds[topic]) for topic in (TRADES_TOPIC, PRICES_TOPIC))
     return replace_edition(coin_overview(trades, prices, tables["stored_markets"]), folder / "dashboard")
 
