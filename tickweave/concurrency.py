@@ -9,14 +9,16 @@ from pyspark.sql import SparkSession
 
 Result = TypeVar("Result")
 
-MAX_CONCURRENT_ACTIONS = 4
+HELPER_THREADS = 3
 
 
 def run_together(spark: SparkSession, actions: Sequence[Callable[[], Result]]) -> list[Result]:
     """Run all actions and return their results in order, or raise the first failure once all have ended.
 
-    The actions inherit the caller's job group, so stopping a stream cancels them too.
+    The first runs on the calling thread, which alone can look up data sources registered on the session. The
+    others inherit the caller's job group, so stopping a stream cancels them too.
     """
-    with ThreadPoolExecutor(MAX_CONCURRENT_ACTIONS) as pool:
-        running = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
-    return [action.result() for action in running]
+    with ThreadPoolExecutor(HELPER_THREADS) as pool:
+        others = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions[1:]]
+        first = [action() for action in actions[:1]]
+    return first + [other.result() for other in others]
