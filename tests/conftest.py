@@ -9,14 +9,6 @@ from tickweave import limits
 from tickweave.folders import Location
 from tickweave.session import build_session
 
-# The tests are thousands of tiny jobs, so what counts is the fixed cost of each.
-LOW_OVERHEAD = {
-    "spark.buffer.pageSize": "1m",
-    "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -XX:ReservedCodeCacheSize=1g",
-    "spark.sql.artifact.isolation.enabled": "false",
-    "spark.sql.ui.explainMode": "simple",
-}
-
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
@@ -24,7 +16,6 @@ def spark(tmp_path_factory):
     session = build_session(
         "tickweave-tests",
         {
-            **LOW_OVERHEAD,
             "spark.master": "local[*]",
             "spark.driver.memory": "6g",
             "spark.sql.shuffle.partitions": "8",
