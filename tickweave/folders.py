@@ -10,6 +10,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from tickweave.limits import MAX_BROADCAST_BYTES
+
 
 @dataclass(frozen=True)
 class Location:
@@ -66,6 +68,16 @@ class Location:
         rows.write.parquet(self.uri)
         return self.spark.read.schema(rows.schema).parquet(self.uri)
 
+    def save_lookup(self, rows: DataFrame) -> DataFrame:
+        """Save the smaller side of a join. It is marked for broadcast only if its measured size allows that."""
+        saved = self.save(rows)
+        return F.broadcast(saved) if self.size_bytes() <= MAX_BROADCAST_BYTES.of(self.spark) else saved
+
+    def qualified(self) -> str:
+        """The full URI, with the scheme that Spark assumes for a bare path."""
+        file_system, path = self._resolve()
+        return file_system.makeQualified(path).toUri().toASCIIString()
+
     def _resolve(self):
         path = getattr(self.spark._jvm, "org.apache.hadoop.fs.Path")(self.uri)
         return path.getFileSystem(self.spark._jsc.hadoopConfiguration()), path
@@ -99,3 +111,23 @@ def materialize(rows: DataFrame, purpose: str) -> DataFrame:
 def output_folder(spark: SparkSession, chosen: str | None, purpose: str) -> Location:
     """The ``chosen`` folder, or a new one in the shared folder."""
     return Location(spark, chosen) if chosen else scratch(spark, purpose)
+
+
+class Workspace:
+    """A new folder in the shared one for a job's intermediate tables. It is removed when the block ends."""
+
+    def __init__(self, spark: SparkSession, purpose: str):
+        self._folder = scratch(spark, purpose)
+
+    def __enter__(self) -> Workspace:
+        return self
+
+    def __exit__(self, *failure) -> None:
+        file_system, path = self._folder._resolve()
+        file_system.delete(path, True)
+
+    def save(self, rows: DataFrame) -> DataFrame:
+        return (self._folder / uuid.uuid4().hex).save(rows)
+
+    def save_lookup(self, rows: DataFrame) -> DataFrame:
+        return (self._folder / uuid.uuid4().hex).save_lookup(rows)

@@ -16,6 +16,12 @@ from tickweave.sources.streams import stream_files
 _SMALL_BYTES_PER_TASK = 8 * 2**20
 
 
+def spread_if_small(rows: DataFrame, files: Location) -> DataFrame:
+    """Deal ``rows`` out to all tasks if the ``files`` that they come from are too small to keep these busy."""
+    tasks = rows.sparkSession.sparkContext.defaultParallelism
+    return rows.repartition(tasks) if files.size_bytes() < tasks * _SMALL_BYTES_PER_TASK else rows
+
+
 @dataclass(frozen=True)
 class Tables:
     """A folder that holds each table of ``schemas.TABLES`` as ``NAME.parquet``, a file or a folder."""
@@ -29,9 +35,7 @@ class Tables:
 
     def spread(self, name: str) -> DataFrame:
         """A table for work that is heavy per row, such as parsing. A small one is dealt out to all tasks."""
-        tasks = self.spark.sparkContext.defaultParallelism
-        is_small = self._location(name).size_bytes() < tasks * _SMALL_BYTES_PER_TASK
-        return self[name].repartition(tasks) if is_small else self[name]
+        return spread_if_small(self[name], self._location(name))
 
     def source(self, name: str) -> SourceSettings:
         """Settings to stream a table in batches that suit the size of the cluster."""
