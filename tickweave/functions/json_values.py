@@ -17,14 +17,18 @@ _MARKED_STRING = rf'"{_MARK}((?:[^"\\]++|\\.)*+")'
 # Escaped backslashes and quotes are respelled first, so that every quote left opens or closes a string.
 _MARKING = ((r"\\", r"\u005c"), (r"\"", r"\u0022"), ('"', f'"{_MARK}'))
 
+# The parser would take +INF, +Infinity and -INF for numbers. With an escape in them they pass only within strings.
+_NO_ODD_INFINITIES = (("+I", r"+\u0049"), ("-INF", r"-\u0049NF"))
+
 
 def with_json_fields(rows: DataFrame, text: Column, keys: Sequence[str], name: str, kind: str = "string") -> DataFrame:
     """Add struct ``name`` with the marked values under ``keys``; null unless ``text`` is one JSON object.
 
     With ``kind`` set to ``array<string>``, the fields are arrays of marked values, or null if they hold none.
     """
-    parsed = _with_object(rows, text, _struct_type(keys, kind, _MARK), name)
-    return parsed.withColumn(name, F.col(name).cast(_struct_type(keys, kind)))
+    layout = _struct_type(keys, kind, _MARK).replace("<", "<end: string, ", 1)
+    parsed = _with_object(rows, text, layout, name)
+    return parsed.withColumn(name, F.col(name).dropFields("end").cast(_struct_type(keys, kind)))
 
 
 def with_json_entries(rows: DataFrame, text: Column, name: str) -> DataFrame:
@@ -86,16 +90,17 @@ def json_text(value: Column) -> Column:
 
 
 def _with_object(rows: DataFrame, text: Column, layout: str, name: str) -> DataFrame:
-    for old, new in _MARKING:
+    for old, new in (*_MARKING, *_NO_ODD_INFINITIES):
         text = F.replace(text, F.lit(old), F.lit(new))
-    # from_json ignores whatever follows the first value, and reads on after a bad string. Inside this
-    # envelope the first shows as a second value or a missing end, and the second as a corrupt record.
-    envelope = F.concat(F.lit('{"values":['), text, F.lit('],"end":true}'))
-    schema = f"values array<{layout}>, end boolean, corrupt string"
+    # from_json ignores whatever follows the first value, and reads on after a bad string. In this envelope the
+    # first displaces the end mark, which no marked text can spell, and the second shows as a corrupt record.
+    envelope = F.concat(F.lit('{"values":['), text, F.lit(',{"end":""}]}'))
+    schema = f"values array<{layout}>, corrupt string"
     parsed = F.from_json(envelope, schema, {"allowSingleQuotes": "false", "columnNameOfCorruptRecord": "corrupt"})
-    values, end, corrupt = (F.col(name)[part] for part in ("values", "end", "corrupt"))
+    values, corrupt = (F.col(name)[part] for part in ("values", "corrupt"))
+    is_sound = corrupt.isNull() & F.get(values, 1)["end"].isNotNull()
     # A generator keeps later filters from being pushed below the parse, where each would repeat it.
-    sound_value = F.explode_outer(F.when(end & corrupt.isNull() & (F.size(values) == 1), values))
+    sound_value = F.explode_outer(F.when(is_sound, F.slice(values, 1, 1)))
     return rows.withColumn(name, parsed).withColumn(name, sound_value)
 
 
