@@ -8,9 +8,11 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.ml.regression import GeneralizedLinearRegressionModel, LinearRegressionModel
 
-from tests.support import assert_same_rows, at, rows_of, run_sql, trade, write_tables
-from tickweave.functions.clock import HOUR
+from tests.support import assert_same_rows, at, frame, rows_of, run_sql, trade, write_tables
+from tickweave import schemas
+from tickweave.functions.clock import EPOCH, HOUR, moment
 from tickweave.models.coin_clusters import FEATURES
+from tickweave.models.volume_forecast import hourly_features
 from tickweave.queries import models
 from tickweave.statements import statement
 
@@ -42,6 +44,22 @@ def test_forecast_of_an_hour_does_not_depend_on_that_hour(spark, awkward_dir, tm
     assert_same_rows(forecasts(write_tables(tmp_path, stored_trades=inflated)), forecasts(awkward_dir))
 
 
+def test_forecast_learns_from_old_trades_and_from_a_bulk_loaded_store(spark, awkward_dir, tmp_path):
+    def fit(name, trades):
+        models.volume_forecast(spark, write_tables(tmp_path / name, stored_trades=trades), str(tmp_path / name))
+        return LinearRegressionModel.load(str(tmp_path / name / "model")).coefficients.toArray()
+
+    bulk = [{**row, "written_at": at(26 * 3600)} for row in stored_trades(awkward_dir)]
+    last_year = [trade(n, 3600 * (n - 9000), base="beta", written_at=at(26 * 3600)) for n in range(10)]
+    assert not np.allclose(fit("recent", bulk), fit("long", bulk + last_year))
+
+
+def test_a_trade_from_1970_adds_one_hour_to_the_features(spark):
+    trades = frame(spark, [trade(0, 0, ts=EPOCH), trade(1, 0), trade(2, 3600)], schemas.TRADES)
+    features = hourly_features(trades, moment(at(3 * 3600)), moment(at(4 * 3600)))
+    assert_same_rows(features.select("hour_start", "previous_usd"), [(at(0), 0.0), (at(3600), 10.0), (at(10_800), 0.0)])
+
+
 def test_classifier_beats_the_tick_rule(spark, larger_dir, folder):
     result = models.trade_side_classifier(spark, larger_dir, folder.uri).toArrow().sort_by("uuid")
     rule = run_sql(statement("tick_rule_sides"), larger_dir).sort_by("uuid")

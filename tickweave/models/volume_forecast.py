@@ -6,7 +6,6 @@ and from how busy all coins were in the hour before, so a coin needs little hist
 
 import logging
 import math
-from datetime import timedelta
 
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.regression import LinearRegression, LinearRegressionModel
@@ -26,17 +25,14 @@ FEATURES = ["last_hour", "last_3_hours", "last_day", "usual", "active_share", "m
 _MAX_LOG_VOLUME = 700.0
 
 
-def forecast_latest_hours(
-    trades: DataFrame, folder: Location, test_hours: int = 12, history: timedelta = 90 * DAY
-) -> DataFrame:
-    """Train on the ``history`` before the last ``test_hours`` whole hours; forecast those for every known coin.
+def forecast_latest_hours(trades: DataFrame, folder: Location, test_hours: int = 12) -> DataFrame:
+    """Train on all hours before the last ``test_hours`` whole ones, and forecast those for every known coin.
 
     The model is saved as ``model``, and its test error beside that of repeating the last hour as ``report``.
     """
-    first_hour, current_hour = trades.agg(*(floor_time(end("written_at"), HOUR) for end in (F.min, F.max))).first()
-    test_start = moment(current_hour) - interval(test_hours * HOUR)
-    history_start = F.greatest(moment(first_hour), test_start - interval(history))
-    features = materialize(hourly_features(trades, history_start, moment(current_hour), test_start), "volume-features")
+    current_hour = moment(trades.agg(floor_time(F.max("written_at"), HOUR)).first()[0])
+    test_start = current_hour - interval(test_hours * HOUR)
+    features = materialize(hourly_features(trades, test_start, current_hour), "volume-features")
     model = train(features.where(F.col("hour_start") < test_start))
     tested = forecast(features.where(F.col("hour_start") >= test_start), model)
     if model:
@@ -47,36 +43,39 @@ def forecast_latest_hours(
     return tested
 
 
-def hourly_features(trades: DataFrame, first_hour: Column, end_hour: Column, known_by: Column) -> DataFrame:
+def hourly_features(trades: DataFrame, known_by: Column, end_hour: Column) -> DataFrame:
     """One row per hour before ``end_hour`` and coin that traded before it and before ``known_by``.
 
-    Every feature of an hour comes from earlier hours only. Trades dated before ``first_hour`` make a coin
-    known, but don't stretch its history back to their date.
+    Every feature of an hour comes from earlier hours only. Before ``known_by``, the hours in which no coin at all
+    traded are left out, so a trade with a stray date adds one hour and not the decades since.
     """
-    hours = F.sequence(
-        F.greatest("first_traded", F.least(first_hour, known_by - interval(HOUR))),
-        end_hour - interval(HOUR),
-        interval(HOUR),
-    )
-    volumes = (
-        valued_trades(trades)
+    volumes = materialize(
+        valued_trades(trades.where(F.col("ts") < end_hour))
         .groupBy("base", floor_time("ts", HOUR).alias("hour_start"))
-        .agg(F.sum("usd_value").alias("actual_usd"))
+        .agg(F.sum("usd_value").alias("actual_usd")),
+        "hourly-volumes",
     )
+    asked = F.explode(F.sequence(known_by, end_hour - interval(HOUR), interval(HOUR)))
+    # One row per hour of the calendar, which bounds both this window and the broadcast.
+    hours = volumes.select("hour_start").union(trades.sparkSession.range(1).select(asked)).distinct()
+    hours = F.broadcast(hours.withColumn("hour_no", F.row_number().over(Window.orderBy("hour_start"))))
     grid = (
-        volumes.groupBy("base")
-        .agg(F.min("hour_start").alias("first_traded"))
-        .where(F.col("first_traded") < known_by)
-        .select("base", F.explode(hours).alias("hour_start"))
+        volumes.where(F.col("hour_start") < known_by)
+        .groupBy("base")
+        .agg(F.min("hour_start").alias("hour_start"))
+        .join(hours, "hour_start")
+        .select("base", F.explode(F.sequence("hour_no", F.lit(hours.count()))).alias("hour_no"))
+        .join(hours, "hour_no")
         .join(volumes, ["base", "hour_start"], "left")
         .fillna(0.0)
         .withColumn("label", F.least(F.log1p("actual_usd"), F.lit(_MAX_LOG_VOLUME)))
     )
     by_hour = Window.partitionBy("base").orderBy("hour_start")
     so_far = by_hour.rowsBetween(Window.unboundedPreceding, -1)
+    after_silence = F.lag("hour_start").over(by_hour) + interval(HOUR) < F.col("hour_start")
     own = grid.withColumns(
         {
-            "previous_usd": F.lag("actual_usd").over(by_hour),
+            "previous_usd": F.when(after_silence, 0.0).otherwise(F.lag("actual_usd").over(by_hour)),
             "last_hour": F.lag("label").over(by_hour),
             "last_3_hours": F.avg("label").over(by_hour.rowsBetween(-3, -1)),
             "last_day": F.avg("label").over(by_hour.rowsBetween(-HOURS_PER_DAY, -1)),
