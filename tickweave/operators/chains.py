@@ -22,7 +22,7 @@ def shortest_chains(links: DataFrame, root: str) -> DataFrame:
 
     The search spreads from the root with one join per hop, and drops the links of the assets it has reached.
     The first hops settle most assets. Once few links are left, one task follows them to the end, so that a
-    thin, long tail does not cost a Spark job per hop.
+    thin, long tail does not cost a Spark job per hop. It gets only the reached assets that these links lead to.
     """
     spark = links.sparkSession
     start = spark.sql("SELECT :root AS asset, 0 AS hops, CAST(NULL AS STRING) AS via, 1D AS value", {"root": root})
@@ -30,7 +30,8 @@ def shortest_chains(links: DataFrame, root: str) -> DataFrame:
     reached = scratch(spark, "routes")
     for hop in count(1):
         if open_links.count() <= MAX_LINKS_PER_TASK.of(spark):
-            tail = open_links.groupBy(F.lit(root)).cogroup(frontier.groupBy(F.lit(root)))
+            leading_on = frontier.join(open_links.select(F.col("via").alias("asset")), "asset", "left_semi")
+            tail = open_links.groupBy(F.lit(root)).cogroup(leading_on.toDF(*frontier.columns).groupBy(F.lit(root)))
             return start.union(reached.read(ROUTES)).union(tail.applyInArrow(_follow_to_the_end, ROUTES))
         frontier = (reached / f"hop={hop}").save(_next_hop(open_links, frontier))
         if frontier.isEmpty():

@@ -75,5 +75,5 @@ def join_as_of(
     is shuffled once. Null is a key like any other.
     """
     merged = rows.withColumn("_asks", F.lit(True)).unionByName(events, allowMissingColumns=True)
-    sliced = TimeSlices.of(rows, keys, time).assign(merged, row_id)
+    sliced = TimeSlices.of(merged.select(*keys, time), keys, time).assign(merged, row_id)
     return with_running_max(sliced, keys, [time, "_asks"], value, value).where("_asks").drop("_asks")
