@@ -4,7 +4,7 @@ from types import SimpleNamespace
 
 import pytest
 
-from tickweave.folders import materialize, shared_folder
+from tickweave.folders import OwnFolders, Workspace, materialize, shared_folder
 
 
 def test_intermediate_tables_lie_in_the_folder_that_the_session_names(spark):
@@ -22,3 +22,19 @@ def test_a_cluster_never_falls_back_on_a_temporary_folder(master):
 def test_what_is_missing_reads_as_an_empty_table(folder):
     rows = (folder / "missing").read("coin string, price double")
     assert (rows.dtypes, rows.count()) == ([("coin", "string"), ("price", "double")], 0)
+
+
+def test_a_workspace_removes_its_own_tables_only(spark, folder):
+    (folder / "other").touch()
+    with Workspace(spark, "trial", folder) as work:
+        assert work.save(spark.range(3)).count() == 3
+    assert folder.names() == ["other"]
+
+
+def test_a_writer_cannot_remove_what_was_there_before(folder):
+    (folder / "old").touch()
+    own = OwnFolders()
+    with own.making_in(folder):
+        (folder / "new" / "file").touch()
+    assert not own.remove(folder)
+    assert folder.names() == ["old"]

@@ -11,11 +11,12 @@ from tickweave import limits, schemas
 from tickweave.functions.clock import MINUTE
 from tickweave.queries import streams
 from tickweave.settings import FeedSettings, Settings, SinkSettings, SourceSettings, SummarySettings
-from tickweave.sources.streams import broker_messages, reader_options, stream_files
+from tickweave.sources.streams import broker_messages, reader_options, stream_files, stream_topic
 from tickweave.statements import statement
 from tickweave.streaming.bursts import start_trade_bursts
 from tickweave.streaming.closed_minutes import report_late_trades, start_closed_minutes
 from tickweave.streaming.ingest import read_live_table, start_ingest
+from tickweave.streaming.ordered import start_in_order
 from tickweave.streaming.price_check import start_price_check
 from tickweave.streaming.runner import Progress, StreamHome
 from tickweave.streaming.supervisor import StreamsFailed, run_feeds, supervise
@@ -85,6 +86,25 @@ def test_a_restarted_stream_goes_on_with_the_batch_that_failed(spark, folder, tm
     assert handled == [0, 1, 1]
 
 
+def test_an_ordered_stream_resumes_within_a_backlog_at_the_same_cuts(spark, folder, tmp_path):
+    handled = []
+
+    def fail_once(messages, step):
+        handled.append((step, sorted(offset for offset, in rows_of(messages.select("offset_no")))))
+        if len(handled) == 2:
+            raise ConnectionError
+
+    def start():
+        source = SourceSettings(path=str(tmp_path / "topic"), max_files_per_batch=3 if handled else 1)
+        return start_in_order(stream_topic, source, "received_at", Progress(folder / "progress"), fail_once)
+
+    for part in range(3):
+        land(tmp_path / "topic", arrow_table([trade_message(n, n) for n in range(part, 30, 3)], schemas.MESSAGES))
+    supervise({"flaky": start}, restarts=1, pause_seconds=0)
+    assert [step for step, _ in handled] == [0, 1, 1, 2] and handled[1] == handled[2]
+    assert sum(dict(handled).values(), []) == list(range(30))
+
+
 def test_a_broker_is_read_with_an_intake_limit_and_despite_lost_offsets():
     source = SourceSettings("kafka", None, "broker.invalid:9092", "trades", "readers", max_messages_per_batch=100)
     assert reader_options(source) == {
@@ -130,7 +150,9 @@ def test_a_summary_follows_a_live_table(spark, feed, folder):
 
 def test_a_closed_minute_is_never_revised(spark, folder, tmp_path):
     batches = [[trade(0, 0), trade(1, 590)], [trade(2, 30), trade(3, 700)], [trade(4, 710)], [trade(5, 45)]]
-    closed = start_closed_minutes(one_batch_each(spark, tmp_path, *batches), StreamHome(folder)).result()
+    for trades in batches:
+        land(tmp_path / "trades", arrow_table(trades, schemas.TRADES))
+        closed = start_closed_minutes(SourceSettings(path=str(tmp_path / "trades")), StreamHome(folder)).result()
     assert rows_of(closed) == [("alpha", at(0), 2, 2.0)]
     assert report_late_trades((folder / "trades").read(schemas.TRADES), closed) == 1
 

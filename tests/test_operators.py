@@ -11,9 +11,12 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.brute_force import anchor_walk, window_walk
-from tests.support import assert_same_rows, at, frame, rows_of
+from tests.support import assert_same_rows, at, frame, rows_of, spark_options
+from tickweave.folders import Workspace
 from tickweave.functions.aggregates import STORE_ORDER
 from tickweave.functions.clock import MINUTE
+from tickweave.limits import MAX_CANDIDATES_PER_TASK
+from tickweave.operators import anchors, chains
 from tickweave.operators.anchors import ANCHORS, anchor_ticks
 from tickweave.operators.chains import shortest_chains
 from tickweave.operators.components import connected_components
@@ -104,8 +107,44 @@ def test_anchors_follow_the_sequential_rule(spark, either_size, shape):
     if shape in price_at:
         ticks = [(*tick[:3], price_at[shape](place)) for place, tick in enumerate(ticks)]
     carried = [("warm", 55.0, 7), ("cold-1", 100.0, 0), ("silent", 1.0, 3)]
-    found = anchor_ticks(shuffled(spark, ticks, TICKS), frame(spark, carried, ANCHORS), move_pct=2)
-    assert_same_rows(found, anchor_walk(ticks, carried))
+    with Workspace(spark, "anchors") as work:
+        found = anchor_ticks(shuffled(spark, ticks, TICKS), frame(spark, carried, ANCHORS), 2, work)
+        assert_same_rows(found, anchor_walk(ticks, carried))
+
+
+def test_a_creeping_price_is_threaded_in_legs_of_bounded_size(spark, as_if_large, monkeypatch):
+    thread_slices = anchors._thread_slices
+
+    def bounded(reports, band):
+        if reports.num_rows > 1200:
+            raise MemoryError
+        return thread_slices(reports, band)
+
+    monkeypatch.setattr(anchors, "_thread_slices", bounded)
+    ticks = [("creeper", at(place), f"p{place}", 100 + place / 300) for place in range(3000)]
+    with spark_options(spark, {MAX_CANDIDATES_PER_TASK.option: 1000}), Workspace(spark, "anchors") as work:
+        found = anchor_ticks(shuffled(spark, ticks, TICKS), frame(spark, [], ANCHORS), 2, work)
+        assert_same_rows(found, anchor_walk(ticks))
+
+
+def test_as_of_join_splits_a_key_that_is_busy_only_in_the_events(spark, as_if_large):
+    rows = frame(spark, [(f"cold-{number}", at(0), f"t{number}", 1.0) for number in range(500)], TICKS)
+    events = frame(spark, [("hot", at(n), n) for n in range(3000)], "base string, ts timestamp_ntz, n int")
+    assert SLICE in join_as_of(rows, events, ["base"], "ts", "n")._jdf.queryExecution().optimizedPlan().toString()
+
+
+def test_the_tail_of_a_star_gets_only_the_ray_that_it_hangs_on(spark, as_if_large, monkeypatch):
+    follow = chains._follow_to_the_end
+
+    def bounded(links, frontier):
+        if frontier.num_rows > 1:
+            raise MemoryError
+        return follow(links, frontier)
+
+    monkeypatch.setattr(chains, "_follow_to_the_end", bounded)
+    links = [(f"ray-{number}", "usd", 2.0, 1) for number in range(300)] + [("tail", "ray-7", 3.0, 1)]
+    routes = shortest_chains(frame(spark, links, "asset string, via string, rate double, weight bigint"), "usd")
+    assert_same_rows(routes.groupBy("hops", "value").count(), [(0, 1.0, 1), (1, 2.0, 300), (2, 6.0, 1)])
 
 
 def test_rolling_windows_follow_the_sequential_rule(spark):

@@ -8,9 +8,10 @@ import pytest
 from tests.brute_force import anchor_walk
 from tests.support import assert_same_rows, land, rows_of, run_sql, spark_options
 from tickweave import limits, schemas
-from tickweave.folders import Location
-from tickweave.queries import catalog, streams
+from tickweave.queries import catalog
+from tickweave.settings import Settings, SourceSettings, SummarySettings
 from tickweave.statements import statement
+from tickweave.streaming.supervisor import run_feeds
 
 TOPICS = ["trade_messages", "price_messages"]
 
@@ -20,6 +21,8 @@ STREAMED = {
     "trade_stream_ingest": TOPICS,
     "price_stream_ingest": TOPICS,
     "live_feeds_run": TOPICS,
+    "live_tables_expiry_run": TOPICS,
+    "live_summaries_run": TOPICS,
     "trade_history_backfill": TOPICS,
     "latest_price_upsert": TOPICS,
     "stream_messages_per_minute": TOPICS,
@@ -86,16 +89,43 @@ def test_alerts_keep_their_anchors(spark, awkward_dir, tmp_path, either_size):
     assert_same_rows(result, expected_alerts(awkward_dir))
 
 
-@pytest.mark.parametrize("can_date_files", [True, False])
-def test_a_large_backlog_keeps_its_order(spark, sample_dir, tmp_path, monkeypatch, can_date_files):
-    if not can_date_files:
-        monkeypatch.setattr(Location, "set_modified", lambda _, epoch_ms: False)
+def test_closed_minutes_are_the_same_after_restarts(spark, awkward_dir, tmp_path):
+    trades, order = ["stored_trades"], ["written_at", "ts"]
+    result = run_with_interruptions(spark, "stream_closed_minutes", awkward_dir, tmp_path, trades, order)
+    assert_same_rows(result, catalog()["stream_closed_minutes"](spark, awkward_dir))
+
+
+def test_a_large_backlog_keeps_its_order_and_its_limit_after_a_small_first_run(spark, sample_dir, tmp_path):
+    prices = pq.read_table(f"{sample_dir}/stored_prices.parquet").sort_by([("ts", "ascending"), ("uuid", "ascending")])
     with spark_options(spark, {limits.BATCH_BYTES_PER_TASK.option: 6000}):
-        alerts = streams.stream_price_alerts(spark, sample_dir, str(tmp_path))
-    assert (len(list((tmp_path / "table").iterdir())) > 1) == can_date_files
+        for part in (prices[:10], prices[10:].sort_by("uuid")):
+            land(tmp_path / "stored_prices.parquet", part)
+            alerts = catalog()["stream_price_alerts"](spark, str(tmp_path), str(tmp_path))
+    assert len(list((tmp_path / "table").iterdir())) > 2
     assert_same_rows(alerts, expected_alerts(sample_dir))
 
 
+@pytest.mark.parametrize(
+    ("summary", "query", "table"),
+    [
+        ("closed_minutes", "stream_closed_minutes", "stored_trades"),
+        ("price_alerts", "stream_price_alerts", "stored_prices"),
+        ("rate_log", "message_rate_log", "trade_messages"),
+    ],
+)
+def test_interleaved_files_taken_one_at_a_time_give_the_rows_of_the_query(
+    spark, sample_dir, tmp_path, folder, summary, query, table
+):
+    rows = pq.read_table(f"{sample_dir}/{table}.parquet")
+    for part in range(4):
+        land(tmp_path / "parts", rows.take(list(range(part, rows.num_rows, 4))))
+    source = SourceSettings(path=str(tmp_path / "parts"), max_files_per_batch=1)
+    run_feeds(spark, Settings(summary={summary: SummarySettings(source, folder.uri)}))
+    expected = catalog()[query](spark, sample_dir)
+    assert len((folder / "table").names()) == 4
+    assert_same_rows((folder / "table").read(expected.schema), expected)
+
+
 def test_dedup_recognizes_copies_after_a_restart(spark, data_dir, tmp_path):
     passed = rows_of(run_with_interruptions(spark, "stream_trade_dedup", data_dir, tmp_path, TOPICS))
     copies = """

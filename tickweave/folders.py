@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -42,11 +44,9 @@ class Location:
         file_system, path = self._resolve()
         return file_system.getContentSummary(path).getLength()
 
-    def set_modified(self, epoch_ms: int) -> bool:
-        """Set a file's time and tell whether that took effect. Object stores ignore it."""
+    def file_count(self) -> int:
         file_system, path = self._resolve()
-        file_system.setTimes(path, epoch_ms, -1)
-        return file_system.getFileStatus(path).getModificationTime() == epoch_ms
+        return file_system.getContentSummary(path).getFileCount()
 
     def touch(self) -> None:
         """Create an empty marker file and the folders above it. An existing file is left alone."""
@@ -61,7 +61,8 @@ class Location:
         if not present:
             nulls = [F.lit(None).cast(field.dataType).alias(field.name) for field in layout]
             return self.spark.range(1).select(*nulls).limit(0)
-        return self.spark.read.schema(layout).parquet(*present).select(*layout.names)
+        reader = self.spark.read.schema(layout).option("recursiveFileLookup", subfolders is not None)
+        return reader.parquet(*present).select(*layout.names)
 
     def save(self, rows: DataFrame) -> DataFrame:
         """Write ``rows`` as a new Parquet table and return it. Fails if the location is taken."""
@@ -114,20 +115,48 @@ def output_folder(spark: SparkSession, chosen: str | None, purpose: str) -> Loca
 
 
 class Workspace:
-    """A new folder in the shared one for a job's intermediate tables. It is removed when the block ends."""
+    """A new folder for a job's intermediate tables, by default in the shared one. It is removed when the block ends."""
 
-    def __init__(self, spark: SparkSession, purpose: str):
-        self._folder = scratch(spark, purpose)
+    def __init__(self, spark: SparkSession, purpose: str, parent: Location | None = None):
+        self._folder = Location(spark, (parent or shared_folder(spark)).uri) / f"{purpose}-{uuid.uuid4().hex}"
 
     def __enter__(self) -> Workspace:
         return self
 
     def __exit__(self, *failure) -> None:
-        file_system, path = self._folder._resolve()
-        file_system.delete(path, True)
+        _delete(self._folder)
+
+    def new_location(self) -> Location:
+        return self._folder / uuid.uuid4().hex
 
     def save(self, rows: DataFrame) -> DataFrame:
-        return (self._folder / uuid.uuid4().hex).save(rows)
+        return self.new_location().save(rows)
 
     def save_lookup(self, rows: DataFrame) -> DataFrame:
-        return (self._folder / uuid.uuid4().hex).save_lookup(rows)
+        return self.new_location().save_lookup(rows)
+
+
+class OwnFolders:
+    """The folders that a table's one writer has made since it started. These are all that it may remove."""
+
+    def __init__(self) -> None:
+        self._made: set[str] = set()
+
+    @contextmanager
+    def making_in(self, *parents: Location) -> Iterator[None]:
+        """Note the entries that appear in ``parents`` during a block."""
+        listings = [(parent, set(parent.names())) for parent in parents]
+        yield
+        self._made.update([(parent / name).uri for parent, old in listings for name in set(parent.names()) - old])
+
+    def remove(self, folder: Location) -> bool:
+        """Remove what was made at or within ``folder``, and tell whether that was all of it."""
+        for uri in [uri for uri in self._made.copy() if f"{uri}/".startswith(f"{folder.uri}/")]:
+            _delete(Location(folder.spark, uri))
+            self._made.remove(uri)
+        return not folder.exists()
+
+
+def _delete(folder: Location) -> None:
+    file_system, path = folder._resolve()
+    file_system.delete(path, True)

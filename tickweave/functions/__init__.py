@@ -8,3 +8,8 @@ ColumnOrName = Column | str
 
 def as_column(value: ColumnOrName) -> Column:
     return F.col(value) if isinstance(value, str) else value
+
+
+def column_named(name: str) -> Column:
+    """The column of exactly that name, even if it holds dots or backticks."""
+    return F.col("`" + name.replace("`", "``") + "`")

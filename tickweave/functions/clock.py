@@ -21,6 +21,8 @@ DAY = timedelta(days=1)
 EPOCH = datetime(1970, 1, 1)
 LAST_EPOCH_MILLISECOND = (datetime.max - EPOCH) // MILLISECOND
 
+_TIME_NAME = "%Y-%m-%d_%H-%M-%S.%f"
+
 
 def interval(span: timedelta) -> Column:
     return F.expr(f"INTERVAL '{span.total_seconds():.6f}' SECOND")
@@ -84,3 +86,17 @@ def period_label(time: ColumnOrName, width: timedelta) -> Column:
     """The start of the period of whole minutes that holds ``time``, as ``yyyy-MM-dd_HH-mm`` to name a folder."""
     start = F.substring(floor_time(time, width).cast("string"), 1, len("yyyy-MM-dd HH:mm"))
     return F.replace(F.replace(start, F.lit(" "), F.lit("_")), F.lit(":"), F.lit("-"))
+
+
+def label_of(time: datetime, width: timedelta) -> str:
+    """The ``period_label`` of one time."""
+    return time_name(time - (time - datetime.min) % width)[: len("yyyy-MM-dd_HH-mm")]
+
+
+def time_name(time: datetime) -> str:
+    """A time as the name of a file. Such names sort as their times do."""
+    return time.isoformat("_", "microseconds").replace(":", "-")
+
+
+def named_time(name: str) -> datetime:
+    return datetime.strptime(name, _TIME_NAME)

@@ -26,5 +26,8 @@ MIN_SLICE_ROWS = Limit("spark.tickweave.minSliceRows", 20_000)
 # A graph is shrunk by joins until it has this few links left, which one task then settles.
 MAX_LINKS_PER_TASK = Limit("spark.tickweave.maxLinksPerTask", 100_000)
 
+# A busy coin's anchor is threaded through about this many candidate ticks by one task, then handed to the next.
+MAX_CANDIDATES_PER_TASK = Limit("spark.tickweave.maxCandidatesPerTask", 1_000_000)
+
 # A stream that catches up on landed files takes this much of them per task and batch.
 BATCH_BYTES_PER_TASK = Limit("spark.tickweave.batchBytesPerTask", 64 * 2**20)

@@ -5,7 +5,8 @@ out of a single task, its ticks are cut into time slices and take three passes:
 
 1. Each slice works out how it would end for any anchor that it might start with. Its first new anchor can
    only be a new high or low of the slice, so it reports just those ticks, each with what follows from it.
-2. The coin's anchor is threaded through these short reports, which gives every slice its true start.
+2. The coin's anchor is threaded through these reports, which gives every slice its true start. They are short
+   unless a price creeps one way, and long ones are taken in legs of bounded size, one after the other.
 3. Each slice applies the rule from that start. Coins that were not cut take this pass only.
 """
 
@@ -13,14 +14,16 @@ import math
 from bisect import insort
 from collections.abc import Iterator
 from dataclasses import dataclass
-from itertools import groupby
-from operator import itemgetter
+from itertools import pairwise
 
+import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tickweave.folders import Workspace
 from tickweave.functions.aggregates import STORE_ORDER
+from tickweave.limits import MAX_CANDIDATES_PER_TASK
 from tickweave.operators.slices import SLICE, in_time_slices, is_sliced
 
 ANCHORS = "base string, price double, alert_no bigint"
@@ -30,24 +33,19 @@ _REPORTS = f"base string, {SLICE} bigint, place bigint, price double, last_ancho
 _STARTS = f"{ANCHORS}, {SLICE} bigint"
 
 
-def anchor_ticks(ticks: DataFrame, anchors: DataFrame, move_pct: float) -> DataFrame:
+def anchor_ticks(ticks: DataFrame, anchors: DataFrame, move_pct: float, work: Workspace) -> DataFrame:
     """The ticks that become their coin's anchor, each with the ``anchor_price`` before it and its ``alert_no``.
 
     Coins go on from their row in ``anchors``. A coin without one starts with its first tick, as number 0.
+    The result may rest on tables in ``work``.
     """
     band = _Band(up=(100 + move_pct) / 100, down=(100 - move_pct) / 100)
     ticks, run = in_time_slices(ticks, ["base"]), ["base"]
     if is_sliced(ticks):
         run = ["base", SLICE]
-        starts = (
-            ticks.where(F.isnotnull(SLICE))
-            .groupBy(*run)
-            .applyInArrow(lambda rows: _report_slice(rows, band), _REPORTS)
-            .join(anchors.toDF("base", "first_anchor", "first_alert_no"), "base", "left")
-            .groupBy("base")
-            .applyInArrow(lambda reports: _thread_slices(reports, band), _STARTS)
-        )
-        anchors = anchors.unionByName(starts, allowMissingColumns=True)
+        slices = ticks.where(F.isnotnull(SLICE)).groupBy(*run)
+        reports = work.save(slices.applyInArrow(lambda rows: _report_slice(rows, band), _REPORTS))
+        anchors = anchors.unionByName(_slice_starts(reports, anchors, band, work), allowMissingColumns=True)
     # An anchor has no time, so it sorts before the ticks that start from it.
     lined_up = ticks.unionByName(anchors, allowMissingColumns=True).repartition(*run)
     return lined_up.sortWithinPartitions(*run, *STORE_ORDER).mapInArrow(lambda rows: _apply(rows, band), _ANCHOR_TICKS)
@@ -60,72 +58,113 @@ class _Band:
     up: float
     down: float
 
-    def is_left(self, anchor: float | None, price: float) -> bool:
-        return anchor is None or price >= anchor * self.up or price <= anchor * self.down
+    def is_left(self, anchor: float, price: float) -> bool:
+        return price >= anchor * self.up or price <= anchor * self.down
+
+    def next_exit(self, anchor: float | None, prices: np.ndarray, start: int) -> int:
+        """The first place from ``start`` on whose price leaves the band, or else the number of prices."""
+        return start if anchor is None else _next_outside(prices, start, anchor * self.down, anchor * self.up)
 
     def may_hold(self, low: float, high: float) -> bool:
         """False only if no anchor's band holds both prices. The test leaves ample room for rounding."""
         return high * self.down**2 <= low * self.up
 
 
+def _next_outside(prices: np.ndarray, start: int, floor: float, ceiling: float) -> int:
+    """The first place from ``start`` on whose price is not strictly between the two. Looks ever further ahead."""
+    reach = 32
+    while start < len(prices):
+        ahead = prices[start : start + reach]
+        if len(found := np.flatnonzero((ahead <= floor) | (ahead >= ceiling))):
+            return start + int(found[0])
+        start, reach = start + reach, 2 * reach
+    return len(prices)
+
+
 def _report_slice(ticks: pa.Table, band: _Band) -> pa.Table:
     """For each tick that may be the slice's first new anchor: the last anchor and the alerts that follow.
 
-    ``waiting`` holds, by price, the ticks that may be anchors and whose band no later price has left yet.
+    ``waiting`` holds, by price, the ticks that may be anchors and whose band no later price has left yet. Ticks that
+    neither leave such a band nor set a new high or low are skipped.
     """
-    prices = ticks.sort_by([(name, "ascending") for name in STORE_ORDER])["price"].to_pylist()
+    prices = ticks.sort_by([(name, "ascending") for name in STORE_ORDER])["price"].to_numpy()
     firsts, successor, waiting = [], {}, []
-    low, high = math.inf, 0.0
-    for place, price in enumerate(prices):
-        may_anchor = not low <= price <= high and band.may_hold(low, high)
-        if may_anchor:
+    place, low, high = 0, math.inf, 0.0
+    while place < len(prices):
+        price = float(prices[place])
+        if not low <= price <= high and band.may_hold(low, high):
             low, high = min(low, price), max(high, price)
             firsts.append(place)
         for end in (0, -1):
             while waiting and band.is_left(waiting[end][0], price):
                 successor[waiting.pop(end)[1]] = place
-                may_anchor = True
-        if may_anchor:
-            insort(waiting, (price, place))
+        insort(waiting, (price, place))
+        floor, ceiling = waiting[-1][0] * band.down, waiting[0][0] * band.up
+        if band.may_hold(low, high):
+            floor, ceiling = max(floor, math.nextafter(low, 0)), min(ceiling, math.nextafter(high, math.inf))
+        place = _next_outside(prices, place + 1, floor, ceiling)
 
-    outcome = {place: {"last_anchor": price, "alerts": 1} for price, place in waiting}
+    outcome = {place: (price, 1) for price, place in waiting}
     for place in sorted(successor, reverse=True):
-        later = outcome[successor[place]]
-        outcome[place] = {**later, "alerts": later["alerts"] + 1}
-    key = ticks.select(["base", SLICE])[:1].to_pylist()[0]
-    return pa.Table.from_pylist([{**key, "place": at, "price": prices[at], **outcome[at]} for at in firsts])
+        last_anchor, alerts = outcome[successor[place]]
+        outcome[place] = last_anchor, alerts + 1
+    last_anchors, alerts = zip(*(outcome[place] for place in firsts))
+    key = {name: pa.repeat(ticks[name][0], len(firsts)) for name in ("base", SLICE)}
+    return pa.table({**key, "place": firsts, "price": prices[firsts], "last_anchor": last_anchors, "alerts": alerts})
+
+
+def _slice_starts(reports: DataFrame, anchors: DataFrame, band: _Band, work: Workspace) -> DataFrame:
+    """The anchor that each slice starts with, if its coin has one by then."""
+    # One row per slice number, of which there are a few thousand at most. Only the first of each leg is collected.
+    longest = reports.groupBy("base", SLICE).count().groupBy(SLICE).agg(F.max("count").alias("size"))
+    before = F.sum("size").over(Window.orderBy(SLICE)) - F.col("size")
+    legs = longest.withColumn("leg", F.floor(before / MAX_CANDIDATES_PER_TASK.of(reports.sparkSession)))
+    borders = sorted(first for _, first in legs.groupBy("leg").min(SLICE).collect())
+
+    starts = work.new_location()
+    for first, after in pairwise([*borders, np.iinfo(np.int64).max]):
+        leg = reports.where((F.col(SLICE) >= first) & (F.col(SLICE) < after))
+        coins = leg.join(anchors.toDF("base", "first_anchor", "first_alert_no"), "base", "left").groupBy("base")
+        threaded = (starts / f"leg={first}").save(coins.applyInArrow(lambda rows: _thread_slices(rows, band), _STARTS))
+        if first != borders[-1]:
+            ends = threaded.where(F.isnull(SLICE)).drop(SLICE)
+            anchors = work.save(anchors.join(ends, "base", "left_anti").union(ends))
+    return starts.read(_STARTS).where(F.isnotnull(SLICE))
 
 
 def _thread_slices(reports: pa.Table, band: _Band) -> pa.Table:
-    """The anchor that each of a coin's slices starts with, if there is one by then."""
-    rows = sorted(reports.to_pylist(), key=itemgetter(SLICE, "place"))
-    anchor = rows[0]["first_anchor"]
-    alert_no = -1 if anchor is None else rows[0]["first_alert_no"]
+    """The anchor that each of a coin's slices starts with, and under no slice the one that the last ends with."""
+    reports = reports.sort_by([(SLICE, "ascending"), ("place", "ascending")])
+    slices, prices = reports[SLICE].to_numpy(), reports["price"].to_numpy()
+    anchor = reports["first_anchor"][0].as_py()
+    alert_no = -1 if anchor is None else reports["first_alert_no"][0].as_py()
     starts = []
-    for slice_no, firsts in groupby(rows, itemgetter(SLICE)):
+    for first, end in pairwise([*np.flatnonzero(np.diff(slices, prepend=-1)), len(slices)]):
         if anchor is not None:
-            starts.append({"base": rows[0]["base"], "price": anchor, "alert_no": alert_no, SLICE: slice_no})
-        if first := next((tick for tick in firsts if band.is_left(anchor, tick["price"])), None):
-            anchor, alert_no = first["last_anchor"], alert_no + first["alerts"]
-    layout = {"base": reports["base"].type, "price": pa.float64(), "alert_no": pa.int64(), SLICE: pa.int64()}
-    return pa.Table.from_pylist(starts, pa.schema(layout))
+            starts.append((anchor, alert_no, slices[first]))
+        if (place := band.next_exit(anchor, prices[:end], first)) < end:
+            anchor, alert_no = reports["last_anchor"][place].as_py(), alert_no + reports["alerts"][place].as_py()
+    anchors, numbers, slice_numbers = zip(*starts, (anchor, alert_no, None))
+    base = pa.repeat(reports["base"][0], len(anchors))
+    return pa.table({"base": base, "price": anchors, "alert_no": numbers, SLICE: pa.array(slice_numbers, pa.int64())})
 
 
 def _apply(batches: Iterator[pa.RecordBatch], band: _Band) -> Iterator[pa.RecordBatch]:
-    """Walk a task's sorted rows. Those with an ``alert_no`` are anchors to start from, the others ticks."""
+    """Jump from alert to alert in a task's sorted rows. Those with an ``alert_no`` are anchors to start from."""
     coin, anchor, alert_no = None, None, -1
     for batch in batches:
         places, anchors, numbers = [], [], []
-        columns = (batch[name].to_pylist() for name in ("base", "price", "alert_no"))
-        for place, (base, price, given_no) in enumerate(zip(*columns)):
-            if base != coin:
-                coin, anchor, alert_no = base, None, -1
-            if given_no is not None:
-                anchor, alert_no = price, given_no
-            elif band.is_left(anchor, price):
+        prices, is_given = batch["price"].to_numpy(), batch["alert_no"].is_valid().to_numpy(zero_copy_only=False)
+        new_coin = np.diff(batch["base"].dictionary_encode().indices.to_numpy(), prepend=-1) != 0
+        for place, end in pairwise([*np.flatnonzero(new_coin | is_given).tolist(), len(prices)]):
+            if batch["base"][place].as_py() != coin:
+                coin, anchor, alert_no = batch["base"][place].as_py(), None, -1
+            if is_given[place]:
+                anchor, alert_no, place = prices[place], batch["alert_no"][place].as_py(), place + 1
+            while (place := band.next_exit(anchor, prices[:end], place)) < end:
                 places.append(place)
                 anchors.append(anchor)
-                anchor, alert_no = price, alert_no + 1
+                anchor, alert_no, place = prices[place], alert_no + 1, place + 1
                 numbers.append(alert_no)
         yield (
             batch.select(["uuid", "base", "ts", "price"])

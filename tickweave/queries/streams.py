@@ -1,25 +1,26 @@
 """Queries that stream all that has landed in the data folder, then stop and return their table."""
 
-from collections.abc import Sequence
+from datetime import timedelta
+from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tickweave import schemas
 from tickweave.feeds.messages import PRICES_TOPIC, TRADES_TOPIC, both_topics
-from tickweave.feeds.prices import ARRIVAL_ORDER
 from tickweave.folders import Location, output_folder
-from tickweave.functions.aggregates import STORE_ORDER
+from tickweave.functions.clock import HOUR, MINUTE
 from tickweave.plans.dashboard import coin_overview
-from tickweave.settings import FeedSettings, Settings, SinkSettings
+from tickweave.settings import FeedSettings, Settings, SinkSettings, load_settings
 from tickweave.sinks.partitions import replace_edition
 from tickweave.sources.tables import Tables
 from tickweave.streaming import ingest, rollups
 from tickweave.streaming.backfill import start_backfill
+from tickweave.streaming.board import COIN_BOARD
 from tickweave.streaming.bursts import start_trade_bursts
 from tickweave.streaming.closed_minutes import report_late_trades, start_closed_minutes
 from tickweave.streaming.current_prices import start_current_prices
 from tickweave.streaming.dedup import start_payload_dedup
-from tickweave.streaming.ordered import stream_in_order
+from tickweave.streaming.expiring import start_expiring_tables
 from tickweave.streaming.price_alerts import start_price_alerts
 from tickweave.streaming.price_check import start_price_check
 from tickweave.streaming.rate_log import start_rate_log
@@ -31,6 +32,8 @@ TOPIC_TABLES = {TRADES_TOPIC: "trade_messages", PRICES_TOPIC: "price_messages"}
 # How often a feed that runs beside another is started again after failing.
 RESTARTS = 1
 
+SUMMARY_SETTINGS = Path(ingest.__file__).with_name("live_summaries.toml")
+
 
 def feed_relay(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Publish both raw feeds unchanged to a folder per topic, and report what was delivered.
@@ -82,19 +85,47 @@ def live_dashboard_run(spark: SparkSession, data_dir: str, output_dir: str | Non
     """Take in what is new on both topics, then refresh the dashboard's table from the live tables.
 
     Writes ``trades``, ``prices`` and ``dashboard``. Run it on a schedule to serve the dashboard without a
-    separate store.
+    separate store. A refresh opens only the hours that are still live.
     """
     tables, folder = Tables(spark, data_dir), output_folder(spark, output_dir, "live-dashboard")
     feeds = _feeds(tables, folder)
     run_feeds(spark, Settings(ingest=feeds), RESTARTS)
-    trades, prices = (ingest.read_live_table(spark, topic, feeds[topic]) for topic in (TRADES_TOPIC, PRICES_TOPIC))
+    now = max(filter(None, (ingest.last_written(spark, feed) for feed in feeds.values())), default=None)
+    trades, prices = (ingest.read_live_table(spark, topic, feed, now) for topic, feed in feeds.items())
     return replace_edition(coin_overview(trades, prices, tables["stored_markets"]), folder / "dashboard")
 
 
+def live_tables_expiry_run(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, lifetime: timedelta = HOUR
+) -> DataFrame:
+    """Stream both topics into live tables that drop their rows an hour after receipt.
+
+    Writes ``trades`` and ``prices``, and removes each ten minutes' folder as its rows expire. Returns what readers
+    see at the end, when the present is the latest receipt on either topic.
+    """
+    messages = both_topics(*map(Tables(spark, data_dir).stream, TOPIC_TABLES.values()))
+    home = StreamHome(output_folder(spark, output_dir, "expiring-tables"), partition_width=10 * MINUTE)
+    return start_expiring_tables(messages, home, lifetime).result()
+
+
+def live_summaries_run(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, settings_file: str | Path = SUMMARY_SETTINGS
+) -> DataFrame:
+    """Run the standing summaries of both topics from one settings file, and return the coin board.
+
+    Writes ``current_prices``, ``message_counts`` and ``coin_board``, which has the checked trades in ``checked``.
+    Every batch refreshes them. The command ``feeds`` keeps the same file's streams running.
+    """
+    folder = output_folder(spark, output_dir, "live-summaries")
+    settings = load_settings(settings_file, DATA_DIR=data_dir, OUTPUT_DIR=folder.uri)
+    run_feeds(spark, settings, RESTARTS)
+    return StreamHome(Location(spark, settings.summary["coin_board"].folder)).table.read(COIN_BOARD)
+
+
 def trade_history_backfill(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Replay the trade topic into a copy of the trade store, without doubling what is already there.
 
-    Writes ``table``, partitioned by ``origin`` and day. Nothing in it expires.
+    Writes ``table``, partitioned by ``origin`` and period. Nothing in it expires.
     """
     tables, home = Tables(spark, data_dir), _home(spark, output_dir, "trade-history")
     return start_backfill(tables.stream("trade_messages"), tables["stored_trades"], home).result()
@@ -115,7 +146,7 @@ def message_rate_log(spark: SparkSession, data_dir: str, output_dir: str | None
     Writes the closed windows to ``table``, and one line of text for each to ``log``.
     """
     tables, home = Tables(spark, data_dir), _home(spark, output_dir, "rate-log")
-    return start_rate_log(_in_order(tables, "trade_messages", ARRIVAL_ORDER, home), home).result()
+    return start_rate_log(tables.source("trade_messages"), home).result()
 
 
 def stream_messages_per_minute(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -161,7 +192,7 @@ def stream_closed_minutes(spark: SparkSession, data_dir: str, output_dir: str |
     Writes ``table``, and logs how many trades came too late to be counted.
     """
     tables, home = Tables(spark, data_dir), _home(spark, output_dir, "closed-minutes")
-    closed = start_closed_minutes(_in_order(tables, "stored_trades", ["written_at", "uuid"], home), home).result()
+    closed = start_closed_minutes(tables.source("stored_trades"), home).result()
     report_late_trades(tables["stored_trades"], closed)
     return closed
 
@@ -172,7 +203,7 @@ def stream_price_alerts(spark: SparkSession, data_dir: str, output_dir: str | No
     Writes ``table``. Alerts are numbered per coin, and the first is measured from the coin's first tick.
     """
     tables, home = Tables(spark, data_dir), _home(spark, output_dir, "price-alerts")
-    return start_price_alerts(_in_order(tables, "stored_prices", STORE_ORDER, home), home).result()
+    return start_price_alerts(tables.source("stored_prices"), home).result()
 
 
 def stream_trade_price_check(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -198,10 +229,6 @@ def _home(spark: SparkSession, output_dir: str | None, purpose: str) -> StreamHo
     return StreamHome(output_folder(spark, output_dir, purpose))
 
 
-def _in_order(tables: Tables, name: str, order: Sequence[str], home: StreamHome) -> DataFrame:
-    return stream_in_order(tables.source(name), schemas.TABLES[name], order, home.progress)
-
-
 def _feeds(tables: Tables, folder: Location) -> dict[str, FeedSettings]:
     return {
         topic: FeedSettings(

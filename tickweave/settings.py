@@ -6,7 +6,7 @@ import json
 import os
 import tomllib
 from collections.abc import Mapping
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
 from pathlib import Path
 from string import Template
 from typing import Any
@@ -75,6 +75,7 @@ class FeedSettings:
 
     With a ``trigger_interval`` such as ``5 seconds`` it runs until stopped; without one it takes in what
     has arrived and ends. Rejected messages go to ``quarantine``, by default a folder in ``checkpoint``.
+    A live table in a folder is partitioned by the period of ``partition_minutes`` in which its rows expire.
     """
 
     source: SourceSettings
@@ -83,16 +84,23 @@ class FeedSettings:
     quarantine: str | None = None
     trigger_interval: str | None = None
     ttl_seconds: int = 3600
+    partition_minutes: int = 60
 
 
 @dataclass(frozen=True)
 class SummarySettings:
-    """One stream that keeps a summary of a topic or live table. See ``streaming.runner.StreamHome``."""
+    """One stream that keeps a summary of a topic or live table. See ``streaming.runner.StreamHome``.
+
+    A summary of trades and prices together reads the prices from ``price_source``. For the current prices, that is
+    an optional store to start from. ``ttl_seconds`` is how long a row counts as live, where a summary asks that.
+    """
 
     source: SourceSettings
     folder: str
     trigger_interval: str | None = None
     partition_minutes: int = 60
+    price_source: SourceSettings | None = None
+    ttl_seconds: int = 3600
 
 
 @dataclass(frozen=True)
@@ -104,12 +112,23 @@ class Settings:
     relay: Mapping[str, FeedSettings] = field(default_factory=dict)
     summary: Mapping[str, SummarySettings] = field(default_factory=dict)
 
+    def running_every(self, trigger_interval: str) -> Settings:
+        """These settings with one ``trigger_interval`` for all streams."""
+        sections = {
+            section: {name: replace(stream, trigger_interval=trigger_interval) for name, stream in streams.items()}
+            for section, streams in (("ingest", self.ingest), ("relay", self.relay), ("summary", self.summary))
+        }
+        return replace(self, **sections)
 
-def load_settings(path: str | Path) -> Settings:
-    """Read a ``.toml`` or ``.json`` file. ``${NAME}`` takes an environment variable, to keep secrets out."""
+
+def load_settings(path: str | Path, **variables: str) -> Settings:
+    """Read a ``.toml`` or ``.json`` file.
+
+    ``${NAME}`` takes one of ``variables`` or else an environment variable, which keeps secrets out of the file.
+    """
     path = Path(path)
     parse = tomllib.loads if path.suffix == ".toml" else json.loads
-    document = _with_environment(parse(path.read_text(encoding="utf-8")))
+    document = _with_environment(parse(path.read_text(encoding="utf-8")), {**os.environ, **variables})
     try:
         for section, build in (("ingest", _feed), ("relay", _feed), ("summary", _summary)):
             document[section] = {name: build(**stream) for name, stream in document.get(section, {}).items()}
@@ -122,16 +141,17 @@ def _feed(source: dict, sink: dict, **others: Any) -> FeedSettings:
     return FeedSettings(SourceSettings(**source), SinkSettings(**sink), **others)
 
 
-def _summary(source: dict, **others: Any) -> SummarySettings:
-    return SummarySettings(SourceSettings(**source), **others)
+def _summary(source: dict, price_source: dict | None = None, **others: Any) -> SummarySettings:
+    prices = price_source and SourceSettings(**price_source)
+    return SummarySettings(SourceSettings(**source), price_source=prices, **others)
 
 
-def _with_environment(value: Any) -> Any:
+def _with_environment(value: Any, environment: Mapping[str, str]) -> Any:
     if isinstance(value, dict):
-        return {key: _with_environment(item) for key, item in value.items()}
+        return {key: _with_environment(item, environment) for key, item in value.items()}
     if not isinstance(value, str):
         return value
     try:
-        return Template(value).substitute(os.environ)
+        return Template(value).substitute(environment)
     except KeyError as missing:
         raise ValueError(f"The settings need the environment variable {missing}.") from None

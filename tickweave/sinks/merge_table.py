@@ -56,24 +56,34 @@ class MergeTable:
         By default the changes touch their own partitions; ``touched`` may name more. Columns that only the
         changes have are null in the stored rows that ``combine`` sees.
         """
-        self._swap_in_pending()
-        if self.has_applied(batch_id):
-            return
+        self.recover()
         if not self._applied.exists():
-            replace_partitions(self._clustered(combine(changes)), self.location, self.partition_name)
+            self.add(batch_id, combine(changes))
+        elif not self.has_applied(batch_id):
+            with cached(changes):
+                partitions = (touched or self.partitions_of)(changes)
+                merged = combine(changes.unionByName(self.read(partitions), allowMissingColumns=True))
+                self.replace(batch_id, merged, partitions)
+
+    def add(self, batch_id: int | str, rows: DataFrame) -> None:
+        """Write rows whose partitions no other batch has rows in. They need not be written aside first."""
+        if not self.has_applied(batch_id):
+            replace_partitions(self._clustered(rows), self.location, self.partition_name)
             (self._applied / str(batch_id)).touch()
+
+    def replace(self, batch_id: int | str, rows: DataFrame, partitions: set[str]) -> None:
+        """Put ``rows``, which may be computed from ``partitions``, in their place. Call ``recover`` before reading."""
+        if self.has_applied(batch_id):
             return
-        with cached(changes):
-            partitions = (touched or self.partitions_of)(changes)
-            merged = combine(changes.unionByName(self.read(partitions), allowMissingColumns=True))
-            self._clustered(merged).write.mode("overwrite").partitionBy(self.partition_name).parquet(self._pending.uri)
+        self._clustered(rows).write.mode("overwrite").partitionBy(self.partition_name).parquet(self._pending.uri)
         for value in partitions - self._partitions_in(self._pending):
             if (self.location / self._folder(value)).exists():
                 (self._pending / "_emptied" / value).touch()
         (self._pending / "_batch" / str(batch_id)).touch()
-        self._swap_in_pending()
+        self.recover()
 
-    def _swap_in_pending(self) -> None:
+    def recover(self) -> None:
+        """Swap in what was written aside, if a stop came between the two."""
         for batch_id in (self._pending / "_batch").names():
             if self.has_applied(batch_id):
                 continue

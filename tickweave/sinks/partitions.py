@@ -1,12 +1,14 @@
 """Adding to and replacing the partitions of a Parquet table."""
 
 import secrets
+from datetime import timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tickweave.caching import cached
 from tickweave.folders import Location
+from tickweave.sinks.minutes import Minutes, filed_by
 
 
 def clustered(rows: DataFrame, *partition_by: str) -> DataFrame:
@@ -19,11 +21,11 @@ def partition_folders(rows: DataFrame, partition_by: str) -> list[str]:
     return [f"{partition_by}={value}" for (value,) in rows.select(partition_by).distinct().collect()]
 
 
-def append_partitioned(rows: DataFrame, table: Location, partition_by: str) -> None:
+def append_partitioned(rows: DataFrame, table: Location, partition_by: str, *order: str) -> None:
     # Under a shared attempt number, this write would also commit the files that a killed one left behind.
     own_attempt = {"mapreduce.job.application.attempt.id": secrets.randbits(31)}
-    writer = clustered(rows, partition_by).write.mode("append").options(**own_attempt)
-    writer.partitionBy(partition_by).parquet(table.uri)
+    writer = clustered(rows, partition_by).sortWithinPartitions(partition_by, *order).write
+    writer.mode("append").options(**own_attempt).partitionBy(partition_by).parquet(table.uri)
 
 
 def append_missing(rows: DataFrame, table: Location, key: str, partition_by: str) -> None:
@@ -40,6 +42,17 @@ def append_missing(rows: DataFrame, table: Location, key: str, partition_by: str
         append_partitioned(rows.join(present, key, "left_anti"), table, partition_by)
 
 
+def append_missing_by_minute(rows: DataFrame, table: Location, key: str, time: Column, width: timedelta) -> None:
+    """As ``append_missing``, for rows whose copies share their ``time``. Only the keys of its minutes are read."""
+    filed = rows.withColumns(filed_by(time, width))
+    if not table.exists():
+        append_partitioned(filed, table, "period", "minute")
+        return
+    with cached(filed):
+        present = Minutes.of(filed, width).read(table, filed.select(key, "minute").schema)
+        append_partitioned(filed.join(present, key, "left_anti"), table, "period", "minute")
+
+
 def replace_partitions(rows: DataFrame, table: Location, *partition_by: str) -> None:
     """Replace the partitions that ``rows`` fall into once all are written, and leave the others alone."""
     writer = rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")

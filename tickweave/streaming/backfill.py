@@ -1,5 +1,7 @@
 """Replaying the trade topic into the long-term trade history."""
 
+from datetime import datetime
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -7,11 +9,13 @@ from tickweave import schemas
 from tickweave.caching import cached
 from tickweave.feeds.messages import once_each
 from tickweave.feeds.trades import accepted_trades, decode_trades
-from tickweave.functions.clock import date_of, moment, second_text
+from tickweave.folders import Location
+from tickweave.functions.clock import DAY, moment, second_text
 from tickweave.functions.keys import same_values
 from tickweave.plans.records import newest
 from tickweave.schemas import TRADE_COLUMNS, TRADE_IDENTITY
-from tickweave.sinks.partitions import append_missing, partition_folders, replace_partitions
+from tickweave.sinks.minutes import Minutes, filed_by
+from tickweave.sinks.partitions import append_missing_by_minute, replace_partitions
 from tickweave.streaming.runner import LiveTable, StreamHome
 
 HISTORY = f"{schemas.TRADES}, ts_text string, origin string"
@@ -20,35 +24,36 @@ HISTORY = f"{schemas.TRADES}, ts_text string, origin string"
 def start_backfill(messages: DataFrame, stored_trades: DataFrame, home: StreamHome) -> LiveTable:
     """Add the topic's trades to a history that starts as a copy of ``stored_trades``.
 
-    The store's ids are random, so its trades are recognized by their values; trades from the topic are
-    recognized by their stable ids. Each batch is checked against the history itself, on the days that it
-    touches, so neither a repeated batch nor a replay without saved progress doubles anything.
+    The store's ids are random, so its trades are recognized by their values, among those of the same minutes.
+    Trades from the topic are filed by their time of receipt, which a replay keeps, and are recognized there by their
+    stable ids. So neither a repeated batch nor a replay without saved progress doubles anything, and a batch reads
+    about as much as it holds.
     """
     from_store, from_topic = home.table / "origin=store", home.table / "origin=topic"
     imported = home.table / "_imported"
     if not imported.exists():
-        replace_partitions(_with_time_text(_by_day(stored_trades)), from_store, "day")
+        filed = _history_rows(stored_trades).withColumns(filed_by("ts", DAY))
+        replace_partitions(filed.sortWithinPartitions("period", "minute"), from_store, "period")
         imported.touch()
+    stored_until = newest(from_store.read("ts timestamp_ntz")).first().now
 
     def add_missing(batch: DataFrame, _: int) -> None:
-        with cached(_by_day(accepted_trades(decode_trades(once_each(batch))))) as offered:
-            stored = from_store.read(schemas.TRADES, partition_folders(offered, "day"))
-            append_missing(_with_time_text(_not_among(offered, stored)), from_topic, "uuid", "day")
+        with cached(_history_rows(accepted_trades(decode_trades(once_each(batch))))) as offered:
+            unknown = _not_among(offered, from_store, stored_until)
+            append_missing_by_minute(unknown, from_topic, "uuid", F.col("written_at"), home.partition_width)
 
     return LiveTable(home.progress.start_batches(messages, add_missing), lambda: home.table.read(HISTORY))
 
 
-def _not_among(offered: DataFrame, stored: DataFrame) -> DataFrame:
+def _not_among(offered: DataFrame, from_store: Location, stored_until: datetime | None) -> DataFrame:
     """The offered trades that equal no stored one. Most are newer than all of those and need no comparing."""
-    may_be_stored = F.coalesce(F.col("ts") <= moment(newest(stored.select("ts")).first().now), F.lit(False))
-    old, known = offered.where(may_be_stored).alias("old"), stored.select(*TRADE_IDENTITY).distinct().alias("known")
+    may_be_stored = F.coalesce(F.col("ts") <= moment(stored_until), F.lit(False))
+    old = offered.where(may_be_stored).alias("old")
+    stored = Minutes.of(old.withColumns(filed_by("ts", DAY)), DAY).read(from_store, f"{schemas.TRADES}, minute bigint")
+    known = stored.select(*TRADE_IDENTITY).distinct().alias("known")
     unknown = old.join(known, same_values("old", "known", TRADE_IDENTITY), "left_anti")
     return offered.where(~may_be_stored).union(unknown)
 
 
-def _by_day(trades: DataFrame) -> DataFrame:
-    return trades.select(*TRADE_COLUMNS, date_of("ts").alias("day"))
-
-
-def _with_time_text(trades: DataFrame) -> DataFrame:
-    return trades.withColumn("ts_text", second_text("ts"))
+def _history_rows(trades: DataFrame) -> DataFrame:
+    return trades.select(*TRADE_COLUMNS, second_text("ts").alias("ts_text"))

@@ -3,11 +3,19 @@
 import logging
 from datetime import timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tickweave.functions.clock import MINUTE, SECOND, epoch_micros, from_epoch_micros, interval
+from tickweave import schemas
+from tickweave.caching import cached
+from tickweave.functions import ColumnOrName, as_column
+from tickweave.functions.clock import MINUTE, floor_time, interval
 from tickweave.plans.records import sized_trades
+from tickweave.settings import SourceSettings
+from tickweave.sinks.batches import append_batch
+from tickweave.sources.streams import stream_files
+from tickweave.streaming.memory import CarriedRows
+from tickweave.streaming.ordered import start_in_order
 from tickweave.streaming.runner import LiveTable, StreamHome
 
 log = logging.getLogger(__name__)
@@ -15,29 +23,52 @@ log = logging.getLogger(__name__)
 CLOSED_MINUTES = "base string, minute_start timestamp_ntz, trades bigint, volume double"
 
 
-def start_closed_minutes(trades: DataFrame, home: StreamHome, wait: timedelta = 10 * MINUTE) -> LiveTable:
-    """Append each coin's volume for a minute once trades ``wait`` past its end have been seen.
+def start_closed_minutes(trades: SourceSettings, home: StreamHome, wait: timedelta = 10 * MINUTE) -> LiveTable:
+    """Append each coin's volume for a minute once a trade ``wait`` past its end has been written.
 
-    A minute is written once and never revised, so trades that come later are lost; ``report_late_trades``
-    measures how many. State is bounded by the coins that trade within the wait.
+    A minute is appended once and never revised, so trades that are written after that one are lost;
+    ``report_late_trades`` measures how many. The rows alone decide this, and not the batches that they come in.
+    What is carried from batch to batch is bounded by the coins that trade within the wait.
     """
-    minutes = (
-        sized_trades(trades)
-        .withColumn("event_time", F.timestamp_micros(epoch_micros("ts")))
-        .withWatermark("event_time", f"{wait // SECOND} seconds")
-        .groupBy("base", F.window("event_time", "1 minute"))
-        .agg(F.count("*").alias("trades"), F.sum("volume").alias("volume"))
-        .select("base", from_epoch_micros(F.unix_micros("window.start")).alias("minute_start"), "trades", "volume")
-    )
-    writer = minutes.writeStream.outputMode("append").format("parquet").option("path", home.table.uri)
-    return LiveTable(home.progress.start(writer), lambda: home.table.read(CLOSED_MINUTES))
+    open_minutes = CarriedRows(home.progress.folder / "open_minutes", f"{CLOSED_MINUTES}, ts timestamp_ntz")
 
+    def is_open(minutes: DataFrame) -> Column:
+        first_open = minutes.agg(_first_open_minute(F.max("ts"), wait)).scalar()
+        return F.coalesce(F.col("minute_start") >= first_open, F.lit(True))
 
-def report_late_trades(trades: DataFrame, closed_minutes: DataFrame) -> int:
-    """Log and return the number of trades, up to the last closed minute, that were dropped as late.
+    def close(batch: DataFrame, batch_id: int) -> None:
+        carried = open_minutes.before(batch_id)
+        counted = _in_time(batch.withColumn("minute_start", floor_time("ts", MINUTE)), wait).where(is_open(carried))
+        minutes = carried.union(counted.withColumn("trades", F.lit(1)).select(carried.columns))
+        totals = [F.sum("trades").alias("trades"), F.sum("volume").alias("volume"), F.max("ts").alias("ts")]
+        with cached(minutes.groupBy("base", "minute_start").agg(*totals)) as summed:
+            append_batch(summed.where(~is_open(summed)).drop("ts"), home.table, batch_id)
+            open_minutes.leave(summed.where(is_open(summed)), batch_id)
 
-    Spark's own metric counts partial sums and not trades, so this compares the two tables.
-    """
+    query = start_in_order(_read_trades, trades, "written_at", home.progress, close)
+    return LiveTable(query, lambda: home.table.read(CLOSED_MINUTES))
+
+
+def _read_trades(spark: SparkSession, source: SourceSettings) -> DataFrame:
+    return sized_trades(stream_files(spark, source, schemas.TRADES)).select("base", "volume", "ts", "written_at")
+
+
+def _first_open_minute(newest_trade: ColumnOrName, wait: timedelta) -> Column:
+    return floor_time(as_column(newest_trade) - interval(wait), MINUTE)
+
+
+def _in_time(trades: DataFrame, wait: timedelta) -> DataFrame:
+    """The trades that were written no later than the first of them that closes their minute."""
+    last_closed = (_first_open_minute("ts", wait) - interval(MINUTE)).alias("minute_start")
+    marks = F.array(F.struct(last_closed, "written_at"), F.struct("minute_start", F.lit(None).alias("written_at")))
+    minutes = trades.select(F.inline(marks)).groupBy("minute_start").agg(F.min("written_at").alias("closed_at"))
+    # One row per minute of the calendar, which bounds both this window and the broadcast.
+    closings = minutes.withColumn("closed_at", F.min("closed_at").over(Window.orderBy(F.desc("minute_start"))))
+    return trades.join(F.broadcast(closings), "minute_start").where("closed_at IS NULL OR written_at <= closed_at")
+
+
+def report_late_trades(trades: DataFrame, closed_minutes: DataFrame) -> int:
+    """Log and return the number of trades, up to the last closed minute, that were dropped as late."""
     closed_until = closed_minutes.agg(F.max("minute_start") + interval(MINUTE)).scalar()
     due = sized_trades(trades).where(F.col("ts") < closed_until).select(F.lit(1).alias("trades"))
     dropped = due.union(closed_minutes.select(-F.col("trades"))).agg(F.sum("trades")).first()[0] or 0

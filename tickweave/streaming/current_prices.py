@@ -1,6 +1,6 @@
 """A table with each coin's current price, upserted from the live price topic."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tickweave.feeds.prices import ARRIVAL_ORDER, message_ticks, ticks
@@ -17,11 +17,15 @@ CURRENT_PRICES = """
 COIN_BUCKETS = 8
 
 
-def start_current_prices(messages: DataFrame, stored_prices: DataFrame, home: StreamHome) -> LiveTable:
-    """Keep each coin's newest usable price, starting from the store. On a tie, a message beats a stored row."""
-    bucket = F.pmod(F.xxhash64("base"), F.lit(COIN_BUCKETS)).cast("string")
-    table = MergeTable(home.table, CURRENT_PRICES, "bucket", bucket)
-    table.merge("store", ticks(stored_prices), _last_stored)
+def coin_bucket() -> Column:
+    return F.pmod(F.xxhash64("base"), F.lit(COIN_BUCKETS)).cast("string")
+
+
+def start_current_prices(messages: DataFrame, stored_prices: DataFrame | None, home: StreamHome) -> LiveTable:
+    """Keep each coin's newest usable price, starting from any store. On a tie, a message beats a stored row."""
+    table = MergeTable(home.table, CURRENT_PRICES, "bucket", coin_bucket())
+    if stored_prices is not None:
+        table.merge("store", ticks(stored_prices), _last_stored)
 
     def upsert(batch: DataFrame, batch_id: int) -> None:
         offers = message_ticks(batch).withColumns({"ts": floor_time("received_at", SECOND), "origin": F.lit("topic")})

@@ -4,8 +4,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tickweave.feeds.messages import payload_bytes
-from tickweave.functions.clock import HOUR, MILLISECOND
-from tickweave.sinks.partitions import append_missing
+from tickweave.functions.clock import DAY, MILLISECOND, from_epoch_millis
+from tickweave.sinks.partitions import append_missing_by_minute
 from tickweave.streaming.runner import LiveTable, StreamHome
 
 DISTINCT_PAYLOADS = """
@@ -14,26 +14,31 @@ DISTINCT_PAYLOADS = """
 """
 
 # Filing wraps around after a year, so nonsense timestamps cannot make folders without end.
-_SHELVES = 366 * 24
+_DATED_SPAN = 366 * DAY // MILLISECOND
+
+# Payloads without a timestamp are spread by their hash over this span, which follows that year.
+_UNDATED_SPAN = DAY // MILLISECOND
 
 
 def start_payload_dedup(messages: DataFrame, home: StreamHome) -> LiveTable:
     """Pass each distinct payload on once, however far apart its copies come. Empty payloads are dropped.
 
-    A batch is checked against the digests in the output itself, so there is no state to lose or outgrow.
+    A batch is checked against the digests in the output itself, so there is no state to lose or outgrow. It reads
+    only those filed under the same minutes.
     """
 
     def pass_on(batch: DataFrame, _: int) -> None:
         distinct = batch.dropDuplicates(["payload"]).withColumns(
-            {"payload_sha256": F.sha2("payload", 256), "payload_bytes": payload_bytes(), "shelf": _shelf()}
+            {"payload_sha256": F.sha2("payload", 256), "payload_bytes": payload_bytes()}
         )
-        append_missing(distinct, home.table, "payload_sha256", "shelf")
+        append_missing_by_minute(distinct, home.table, "payload_sha256", _filing_time(), home.partition_width)
 
     query = home.progress.start_batches(messages.where(payload_bytes() > 0), pass_on)
     return LiveTable(query, lambda: home.table.read(DISTINCT_PAYLOADS))
 
 
-def _shelf() -> Column:
-    """Copies arrive at any time but spell the same timestamp, so they are filed under its hour."""
+def _filing_time() -> Column:
+    """Copies arrive at any time but spell the same timestamp, so they are filed by that."""
     millis = F.regexp_extract(F.col("payload").cast("string"), r'"timestamp": ?(\d{1,15})', 1).try_cast("long")
-    return F.coalesce(F.floor(millis / (HOUR // MILLISECOND)) % _SHELVES, F.lit(0))
+    by_hash = _DATED_SPAN + F.pmod(F.xxhash64("payload"), F.lit(_UNDATED_SPAN))
+    return from_epoch_millis(F.coalesce(millis % _DATED_SPAN, by_hash))

@@ -17,10 +17,10 @@ from tickweave.feeds.messages import PRICES_TOPIC, TRADES_TOPIC, once_each, reje
 from tickweave.feeds.prices import decode_prices, live_price_rows
 from tickweave.feeds.trades import decode_trades, live_trade_rows
 from tickweave.folders import Location
-from tickweave.functions.clock import HOUR, floor_time, interval, moment
+from tickweave.functions.clock import HOUR, MINUTE, floor_time, interval
 from tickweave.schemas import MESSAGE_KEY
 from tickweave.settings import FeedSettings
-from tickweave.sinks.batches import append_batch, holds_batches, publish, write_batch
+from tickweave.sinks.batches import append_batch, expiry_folders, holds_batches, publish, read_unexpired, write_batch
 from tickweave.sources.streams import stream_topic
 from tickweave.streaming.memory import start_new_messages
 from tickweave.streaming.runner import BatchHandler, Progress
@@ -37,35 +37,39 @@ LIVE_PRICES = """
 
 @dataclass(frozen=True)
 class Decoder:
-    """How one topic's messages are decoded, and how the decoded ones become the rows of its table."""
+    """How one topic's messages are decoded, and how the decoded ones become the rows of its table.
+
+    ``row_count`` is a SQL expression for the number of rows that a decoded message gives.
+    """
 
     decode: Callable[[DataFrame], DataFrame]
     rows: Callable[[DataFrame, timedelta], DataFrame]
+    row_count: str
     schema: str
 
 
 DECODERS = {
-    TRADES_TOPIC: Decoder(decode_trades, live_trade_rows, LIVE_TRADES),
-    PRICES_TOPIC: Decoder(decode_prices, live_price_rows, LIVE_PRICES),
+    TRADES_TOPIC: Decoder(decode_trades, live_trade_rows, "INT(ts IS NOT NULL)", LIVE_TRADES),
+    PRICES_TOPIC: Decoder(decode_prices, live_price_rows, "array_size(entries)", LIVE_PRICES),
 }
 
 
 def start_ingest(spark: SparkSession, topic: str, feed: FeedSettings) -> StreamingQuery:
     """Decode ``trades`` or ``prices`` into the feed's sink, and set rejected messages aside."""
     decoder = DECODERS[topic]
-    ttl = timedelta(seconds=feed.ttl_seconds)
+    ttl, width = timedelta(seconds=feed.ttl_seconds), feed.partition_minutes * MINUTE
     quarantine = Location(spark, feed.quarantine or f"{feed.checkpoint}/quarantine")
     rejected_payload = F.when(F.isnotnull("rejection"), F.col("payload"))
 
     def store(messages: DataFrame, batch_id: int) -> None:
         with cached(decoder.decode(messages).withColumn("payload", rejected_payload)) as decoded:
-            read = decoded.count()
-            rows = decoder.rows(decoded, ttl)
+            # This one job fills the cache for both writes, and counts for the log on its way.
+            read, written = decoded.agg(F.count("*"), F.zeroifnull(F.sum(F.expr(decoder.row_count)))).first()
             writes = [
-                partial(write_batch, rows, feed.sink, batch_id, ttl),
+                partial(write_batch, decoder.rows(decoded, ttl), feed.sink, batch_id, ttl, width),
                 partial(append_batch, rejected_messages(decoded), quarantine, batch_id),
             ]
-            *_, written = run_together(messages.sparkSession, [*writes, rows.count])
+            run_together(messages.sparkSession, writes)
         log.info("%s batch %d: read %d messages, wrote %d rows.", topic, batch_id, read, written)
 
     return _start_feed(spark, feed, store)
@@ -102,8 +106,14 @@ def _start_feed(spark: SparkSession, feed: FeedSettings, handle: BatchHandler) -
 
 def read_live_table(spark: SparkSession, topic: str, feed: FeedSettings, now: datetime | None = None) -> DataFrame:
     """All that ``start_ingest`` wrote to a folder, or only the rows that have not expired by ``now``."""
-    table = Location(spark, feed.sink.path).read(DECODERS[topic].schema)
-    return table.where(F.col("expires_at") > moment(now)) if now else table
+    return read_unexpired(Location(spark, feed.sink.path), DECODERS[topic].schema, now, feed.partition_minutes * MINUTE)
+
+
+def last_written(spark: SparkSession, feed: FeedSettings) -> datetime | None:
+    """The time of the newest row that ``start_ingest`` wrote to a folder. Only the last period is opened."""
+    table = Location(spark, feed.sink.path)
+    last_period = table.read("expires_at timestamp_ntz", expiry_folders(table)[-1:])
+    return last_period.agg(F.max("expires_at") - interval(timedelta(seconds=feed.ttl_seconds))).first()[0]
 
 
 def delivery_report(published: DataFrame) -> DataFrame:

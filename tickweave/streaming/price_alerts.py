@@ -1,30 +1,39 @@
 """Alerts whenever a coin has moved by some percentage since its last alert."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tickweave import schemas
 from tickweave.caching import cached
 from tickweave.feeds.prices import ticks
+from tickweave.folders import Workspace
 from tickweave.operators.anchors import ANCHORS, anchor_ticks
+from tickweave.settings import SourceSettings
 from tickweave.sinks.batches import append_batch
+from tickweave.sources.streams import stream_files
 from tickweave.streaming.memory import CarriedRows
+from tickweave.streaming.ordered import start_in_order
 from tickweave.streaming.runner import LiveTable, StreamHome
 
 ALERTS = "uuid string, base string, ts timestamp_ntz, price double, anchor_price double, move string, alert_no bigint"
 
 
-def start_price_alerts(prices: DataFrame, home: StreamHome, move_pct: float = 2) -> LiveTable:
+def start_price_alerts(prices: SourceSettings, home: StreamHome, move_pct: float = 2) -> LiveTable:
     """Append an alert for each tick that is ``move_pct`` or more away from its coin's anchor.
 
-    A coin's first tick sets its anchor, every alert moves it, and anchors never expire. Batches must come in
-    time order; a tick that comes in a later batch than it should is judged where it arrives.
+    A coin's first tick sets its anchor, every alert moves it, and anchors never expire. Ticks are taken in
+    time order; one that lands after later ones were judged is judged where it arrives.
     """
     anchors = CarriedRows(home.progress.folder / "anchors", ANCHORS)
     move = F.when(F.col("price") > F.col("anchor_price"), "up").otherwise("down")
 
     def raise_alerts(batch: DataFrame, batch_id: int) -> None:
         before = anchors.before(batch_id)
-        with cached(batch), cached(anchor_ticks(batch, before, move_pct)) as anchoring:
+        with (
+            Workspace(batch.sparkSession, "anchors", home.progress.folder) as work,
+            cached(batch),
+            cached(anchor_ticks(batch, before, move_pct, work)) as anchoring,
+        ):
             append_batch(anchoring.where(F.col("alert_no") > 0).withColumn("move", move), home.table, batch_id)
             after = (
                 before.unionByName(anchoring.select(before.columns))
@@ -33,5 +42,9 @@ def start_price_alerts(prices: DataFrame, home: StreamHome, move_pct: float = 2)
             )
             anchors.leave(after, batch_id)
 
-    query = home.progress.start_batches(ticks(prices).select("uuid", "base", "ts", "price"), raise_alerts)
+    query = start_in_order(_read_ticks, prices, "ts", home.progress, raise_alerts)
     return LiveTable(query, lambda: home.table.read(ALERTS))
+
+
+def _read_ticks(spark: SparkSession, prices: SourceSettings) -> DataFrame:
+    return ticks(stream_files(spark, prices, schemas.PRICES)).select("uuid", "base", "ts", "price")

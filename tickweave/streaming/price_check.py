@@ -1,17 +1,21 @@
 """Checking live trades against the live price feed."""
 
+from collections.abc import Callable
+from dataclasses import dataclass
 from datetime import timedelta
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tickweave.caching import cached
 from tickweave.feeds.prices import ticks
-from tickweave.functions.clock import MINUTE, floor_time, interval, period_label, period_number, period_start
+from tickweave.functions.clock import MINUTE, period_number
 from tickweave.functions.numbers import is_positive
+from tickweave.sinks.merge_table import MergeTable
+from tickweave.sinks.minutes import Minutes
 from tickweave.streaming.runner import LiveTable, StreamHome
 
-MINUTE_RANGES = "base string, minute_start timestamp_ntz, ticks bigint, low_price double, high_price double"
+MINUTE_RANGES = "base string, ticks bigint, low_price double, high_price double"
 CHECKED_TRADES = """
     uuid string, base string, ts timestamp_ntz, price_usd double,
     ticks bigint, low_price double, high_price double, off_market boolean
@@ -19,81 +23,99 @@ CHECKED_TRADES = """
 _TRADE = ["uuid", "base", "ts", "price_usd"]
 
 
+@dataclass(frozen=True)
+class PriceCheck:
+    """Flags the trades that lie outside the price range of the ``lookback`` before their own minute.
+
+    A stream-stream join would pair every trade with every tick and need a watermark to forget them. Here each batch
+    appends its ticks as ranges per coin and minute, and its trades with the verdict that the ranges so far give;
+    a trade without ticks waits with nulls. Late ticks make only those earlier batches' files be checked again that
+    hold a trade of their coin and minutes. So it does not matter which stream runs ahead, and while both keep pace
+    every trade is written once.
+    """
+
+    home: StreamHome
+    lookback: timedelta = 5 * MINUTE
+    tolerance_pct: float = 1
+
+    def read(self) -> DataFrame:
+        return self._checked.read().where(F.isnotnull("ticks")).drop("minute", "batch_id")
+
+    def take(
+        self,
+        trades: DataFrame,
+        new_ticks: DataFrame,
+        batch_id: int,
+        announce: Callable[[DataFrame, DataFrame], None] | None = None,
+    ) -> None:
+        """Take in a batch. ``announce`` first gets the rows about to be replaced and those about to be written."""
+        self._checked.recover()
+        filing = {"minute": period_number("ts", MINUTE), "batch_id": F.lit(batch_id).cast("long")}
+        trades = trades.where(F.isnotnull("base") & is_positive("price_usd")).withColumns(filing)
+        singles = new_ticks.withColumns({"ticks": F.lit(1), "low_price": F.col("price"), "high_price": F.col("price")})
+        with cached(_widen(singles.withColumns(filing)).withColumn("batch_id", filing["batch_id"])) as new_ranges:
+            self._ranges.add(batch_id, new_ranges)
+            affected = self._affected_partitions(new_ranges, batch_id)
+        outdated, added = self._checked.read(affected), self._compare(trades)
+        revised = self._compare(outdated) if affected else outdated
+        if announce:
+            announce(outdated, revised.unionByName(added))
+        if affected:
+            self._checked.replace(f"{batch_id}-revision", revised, affected)
+        self._checked.add(batch_id, added)
+
+    @property
+    def _ranges(self) -> MergeTable:
+        return self.home.batch_table(MINUTE_RANGES, "ranges")
+
+    @property
+    def _checked(self) -> MergeTable:
+        return self.home.batch_table(CHECKED_TRADES)
+
+    @property
+    def _steps(self) -> range:
+        return range(1, self.lookback // MINUTE + 1)
+
+    def _affected_partitions(self, new_ranges: DataFrame, batch_id: int) -> set[str]:
+        if not self._checked.partitions():
+            return set()
+        minutes = Minutes.of(new_ranges, self.home.partition_width).shifted(self._steps)
+        earlier = minutes.read(self._checked.location, self._checked.schema).where(F.col("batch_id") < batch_id)
+        return self._checked.partitions_of(earlier.join(self._bearing(new_ranges), ["base", "minute"], "left_semi"))
+
+    def _bearing(self, ranges: DataFrame) -> DataFrame:
+        """Each range under each of the later minutes that look back on it."""
+        return ranges.withColumn("minute", F.explode(F.array(*(F.col("minute") + step for step in self._steps))))
+
+    def _compare(self, trades: DataFrame) -> DataFrame:
+        minutes = Minutes.of(trades, self.home.partition_width).shifted([-step for step in self._steps])
+        before = _widen(self._bearing(minutes.read(self._ranges.location, self._ranges.schema)))
+        floor = F.col("low_price") * ((100 - self.tolerance_pct) / 100)
+        ceiling = F.col("high_price") * ((100 + self.tolerance_pct) / 100)
+        off_market = (~F.col("price_usd").between(floor, ceiling)).alias("off_market")
+        # A key of its own gives the join a shuffle of its own, in which Spark can split a busy minute.
+        key = F.struct("base", "minute")
+        joined = trades.select(*_TRADE, "minute", "batch_id", key.alias("key")).join(
+            before.withColumn("key", key).drop("base", "minute"), "key", "left"
+        )
+        return joined.select(*_TRADE, "ticks", "low_price", "high_price", off_market, "minute", "batch_id")
+
+
 def start_price_check(
     trades: DataFrame, prices: DataFrame, home: StreamHome, lookback: timedelta = 5 * MINUTE, tolerance_pct: float = 1
 ) -> LiveTable:
-    """Flag the trades that lie outside the price range of the ``lookback`` before their own minute.
-
-    A stream-stream join would pair every trade with every tick and need a watermark to forget them. Here
-    ticks are folded into a table of ranges, one per coin and minute, and a trade looks up a single row. When
-    ticks come late, the trades of the periods that they bear on are checked again; until then a trade without
-    ticks waits in the table with nulls. So it does not matter which stream runs ahead.
-    """
-    ranges = home.timed_table(MINUTE_RANGES, "minute_start", "ranges")
-    checked = home.timed_table(CHECKED_TRADES, "ts")
-    priced_trades = trades.where(F.isnotnull("base") & is_positive("price_usd")).select(*_TRADE)
-    both = priced_trades.unionByName(ticks(prices).select("base", "ts", "price"), allowMissingColumns=True)
+    """Run a ``PriceCheck`` on streams in the layouts of the trade and price stores."""
+    check = PriceCheck(home, lookback, tolerance_pct)
+    both = trades.select(*_TRADE).unionByName(ticks(prices).select("base", "ts", "price"), allowMissingColumns=True)
 
-    def check(batch: DataFrame, batch_id: int) -> None:
+    def take(batch: DataFrame, batch_id: int) -> None:
         with cached(batch):
-            trade_periods, tick_periods = _periods_in_play(batch, lookback, home.partition_width)
-            ranges.merge(batch_id, _minute_ranges(batch.where(F.isnotnull("price"))), _widen)
-            before = _ranges_before(ranges.read(tick_periods), lookback // MINUTE)
-            checked.merge(
-                batch_id,
-                changes=batch.where(F.isnull("price")),
-                combine=lambda rows: _compare(rows, before, tolerance_pct),
-                touched=lambda _: trade_periods,
-            )
-
-    return LiveTable(home.progress.start_batches(both, check), lambda: checked.read().where(F.isnotnull("ticks")))
-
-
-def _periods_in_play(batch: DataFrame, lookback: timedelta, width: timedelta) -> tuple[set[str], set[str]]:
-    """The partitions whose trades a batch may add to or bear on, and those whose ticks these trades look at."""
-
-    def periods(start: Column, end: Column) -> Column:
-        return F.explode(F.sequence(period_number(start, width), period_number(end, width)))
-
-    trades_from = period_start("trade_period", width)
-    pairs = (
-        batch.select(periods(F.col("ts"), F.col("ts") + interval(lookback)).alias("trade_period"))
-        .distinct()
-        .withColumn("tick_period", periods(trades_from - interval(lookback), trades_from))
-        .select(period_label(trades_from, width), period_label(period_start("tick_period", width), width))
-        .collect()
-    )
-    return {of_trades for of_trades, _ in pairs}, {of_ticks for _, of_ticks in pairs}
+            check.take(batch.where(F.isnull("price")), batch.where(F.isnotnull("price")), batch_id)
 
-
-def _minute_ranges(new_ticks: DataFrame) -> DataFrame:
-    return new_ticks.groupBy("base", floor_time("ts", MINUTE).alias("minute_start")).agg(
-        F.count("*").alias("ticks"), F.min("price").alias("low_price"), F.max("price").alias("high_price")
-    )
+    return LiveTable(home.progress.start_batches(both, take), check.read)
 
 
 def _widen(ranges: DataFrame) -> DataFrame:
-    return ranges.groupBy("base", "minute_start").agg(
+    return ranges.groupBy("base", "minute").agg(
         F.sum("ticks").alias("ticks"), F.min("low_price").alias("low_price"), F.max("high_price").alias("high_price")
     )
-
-
-def _ranges_before(ranges: DataFrame, minutes: int) -> DataFrame:
-    """Per coin and numbered ``minute``, the range of the ``minutes`` before it.
-
-    The number is a new key, so the join on it gets a shuffle of its own, in which Spark can split a busy minute.
-    """
-    later = [F.col("minute_start") + interval(step * MINUTE) for step in range(1, minutes + 1)]
-    widened = _widen(ranges.withColumn("minute_start", F.explode(F.array(*later))))
-    return widened.withColumn("minute", period_number("minute_start", MINUTE)).drop("minute_start")
-
-
-def _compare(trades: DataFrame, ranges_before: DataFrame, tolerance_pct: float) -> DataFrame:
-    floor = F.col("low_price") * ((100 - tolerance_pct) / 100)
-    ceiling = F.col("high_price") * ((100 + tolerance_pct) / 100)
-    off_market = ~F.col("price_usd").between(floor, ceiling)
-    return (
-        trades.select(*_TRADE, period_number("ts", MINUTE).alias("minute"))
-        .join(ranges_before, ["base", "minute"], "left")
-        .select(*_TRADE, "ticks", "low_price", "high_price", off_market.alias("off_market"))
-    )

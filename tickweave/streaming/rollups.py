@@ -25,10 +25,10 @@ MESSAGE_COUNTS = "topic string, minute_start timestamp_ntz, messages bigint, pay
 SLIDING_VOLUME = "base string, window_start timestamp_ntz, trades bigint, volume double, buy_volume double"
 
 # A candle remembers which messages opened and closed it, so that a late one can take their place.
-_ARRIVAL = "struct<received_at: timestamp_ntz, partition_no: int, offset_no: bigint>"
+ARRIVAL = "struct<received_at: timestamp_ntz, partition_no: int, offset_no: bigint>"
 PRICE_CANDLES = f"""
     base string, minute_start timestamp_ntz, open_price double, high_price double, low_price double,
-    close_price double, ticks bigint, opened_by {_ARRIVAL}, closed_by {_ARRIVAL}
+    close_price double, ticks bigint, opened_by {ARRIVAL}, closed_by {ARRIVAL}
 """
 
 

@@ -1,14 +1,17 @@
 """Starting a stream that handles each batch with ordinary DataFrame code."""
 
+from __future__ import annotations
+
 from collections.abc import Callable
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from datetime import timedelta
 
 from pyspark.sql import DataFrame
-from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
+from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
 from tickweave.folders import Location
-from tickweave.functions.clock import HOUR, period_label
+from tickweave.functions.clock import HOUR, MINUTE, period_label, period_start
 from tickweave.sinks.merge_table import MergeTable
 
 BatchHandler = Callable[[DataFrame, int], None]
@@ -37,10 +40,6 @@ class Progress:
     def has_started(self) -> bool:
         return bool((self.folder / "query" / "offsets").names())
 
-    def start(self, writer: DataStreamWriter) -> StreamingQuery:
-        trigger = {"processingTime": self.trigger_interval} if self.trigger_interval else {"availableNow": True}
-        return writer.option("checkpointLocation", (self.folder / "query").uri).trigger(**trigger).start()
-
     def start_batches(self, stream: DataFrame, handle: BatchHandler) -> StreamingQuery:
         """Call ``handle`` for each batch. After a failure it gets the same batch and number again."""
 
@@ -50,7 +49,9 @@ class Progress:
                 batch.sparkSession.conf.set(name, value)
             handle(batch, batch_id)
 
-        return self.start(stream.writeStream.foreachBatch(handle_tuned))
+        trigger = {"processingTime": self.trigger_interval} if self.trigger_interval else {"availableNow": True}
+        writer = stream.writeStream.foreachBatch(handle_tuned).option("checkpointLocation", (self.folder / "query").uri)
+        return writer.trigger(**trigger).start()
 
 
 @dataclass(frozen=True)
@@ -77,6 +78,14 @@ class StreamHome:
         """A table in this folder that is partitioned by the period of column ``time``."""
         return MergeTable(self.folder / name, schema, "period", period_label(time, self.partition_width))
 
+    def batch_table(self, schema: str, name: str = "table") -> MergeTable:
+        """A table in this folder whose rows also have a ``minute`` and a ``batch_id``, and are partitioned by both."""
+        partition = F.concat_ws("--", period_label(period_start("minute", MINUTE), self.partition_width), "batch_id")
+        return MergeTable(self.folder / name, f"{schema}, minute bigint, batch_id bigint", "period", partition)
+
+    def part(self, name: str) -> StreamHome:
+        return replace(self, folder=self.folder / name)
+
 
 @dataclass(frozen=True)
 class LiveTable:

@@ -4,24 +4,31 @@ import logging
 import time
 from collections import Counter
 from collections.abc import Callable, Mapping
+from dataclasses import dataclass
+from datetime import timedelta
 from functools import partial
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from tickweave import schemas
+from tickweave.feeds.messages import both_topics
 from tickweave.folders import Location
-from tickweave.functions.clock import MINUTE
-from tickweave.settings import Settings, SummarySettings
+from tickweave.functions.clock import MINUTE, SECOND
+from tickweave.settings import Settings, SourceSettings, SummarySettings
 from tickweave.sources.streams import stream_files, stream_topic
+from tickweave.streaming.board import start_coin_board
 from tickweave.streaming.bursts import start_trade_bursts
 from tickweave.streaming.closed_minutes import start_closed_minutes
+from tickweave.streaming.current_prices import start_current_prices
 from tickweave.streaming.dedup import start_payload_dedup
+from tickweave.streaming.expiring import start_expiring_tables
 from tickweave.streaming.ingest import DECODERS, start_ingest, start_relay
 from tickweave.streaming.price_alerts import start_price_alerts
+from tickweave.streaming.price_check import start_price_check
 from tickweave.streaming.rate_log import start_rate_log
-from tickweave.streaming.rollups import start_price_candles, start_sliding_volume
-from tickweave.streaming.runner import StreamHome
+from tickweave.streaming.rollups import start_message_counts, start_price_candles, start_sliding_volume
+from tickweave.streaming.runner import LiveTable, StreamHome
 
 log = logging.getLogger(__name__)
 
@@ -29,18 +36,53 @@ Starter = Callable[[], StreamingQuery]
 
 POLL_SECONDS = 0.05
 
-_stream_trades = partial(stream_files, schema=schemas.TRADES)
-_stream_prices = partial(stream_files, schema=schemas.PRICES)
-
-# The summaries by their names in a settings file: how each reads its source, and how it starts.
-SUMMARIES = {
-    "rate_log": (stream_topic, start_rate_log),
-    "distinct_trades": (stream_topic, start_payload_dedup),
-    "sliding_volume": (stream_topic, start_sliding_volume),
-    "price_candles": (stream_topic, start_price_candles),
-    "closed_minutes": (_stream_trades, start_closed_minutes),
-    "trade_bursts": (_stream_trades, start_trade_bursts),
-    "price_alerts": (_stream_prices, start_price_alerts),
+
+@dataclass(frozen=True)
+class _Inputs:
+    """A summary's sources, opened in the form that it needs."""
+
+    spark: SparkSession
+    settings: SummarySettings
+
+    def topic(self) -> DataFrame:
+        return stream_topic(self.spark, self.settings.source)
+
+    def both_topics(self) -> DataFrame:
+        return both_topics(self.topic(), stream_topic(self.spark, self._price_source()))
+
+    def trades(self) -> DataFrame:
+        return stream_files(self.spark, self.settings.source, schemas.TRADES)
+
+    def prices(self) -> DataFrame:
+        return stream_files(self.spark, self._price_source(), schemas.PRICES)
+
+    def stored_prices(self) -> DataFrame | None:
+        store = self.settings.price_source
+        return store and self.spark.read.schema(schemas.PRICES).load(store.path, store.format, **store.options)
+
+    def ttl(self) -> timedelta:
+        return self.settings.ttl_seconds * SECOND
+
+    def _price_source(self) -> SourceSettings:
+        if self.settings.price_source is None:
+            raise ValueError(f"The summary in {self.settings.folder} needs a price_source.")
+        return self.settings.price_source
+
+
+# The summaries by their names in a settings file.
+SUMMARIES: dict[str, Callable[[_Inputs, StreamHome], LiveTable]] = {
+    "rate_log": lambda inputs, home: start_rate_log(inputs.settings.source, home),
+    "closed_minutes": lambda inputs, home: start_closed_minutes(inputs.settings.source, home),
+    "price_alerts": lambda inputs, home: start_price_alerts(inputs.settings.source, home),
+    "distinct_trades": lambda inputs, home: start_payload_dedup(inputs.topic(), home),
+    "sliding_volume": lambda inputs, home: start_sliding_volume(inputs.topic(), home),
+    "price_candles": lambda inputs, home: start_price_candles(inputs.topic(), home),
+    "current_prices": lambda inputs, home: start_current_prices(inputs.topic(), inputs.stored_prices(), home),
+    "message_counts": lambda inputs, home: start_message_counts(inputs.both_topics(), home),
+    "coin_board": lambda inputs, home: start_coin_board(inputs.both_topics(), home, inputs.ttl()),
+    "expiring_tables": lambda inputs, home: start_expiring_tables(inputs.both_topics(), home, inputs.ttl()),
+    "trade_bursts": lambda inputs, home: start_trade_bursts(inputs.trades(), home),
+    "price_check": lambda inputs, home: start_price_check(inputs.trades(), inputs.prices(), home),
 }
 
 
@@ -72,8 +114,7 @@ def stream_starters(spark: SparkSession, settings: Settings) -> dict[str, Starte
 
 def _start_summary(spark: SparkSession, name: str, summary: SummarySettings) -> StreamingQuery:
     home = StreamHome(Location(spark, summary.folder), summary.trigger_interval, summary.partition_minutes * MINUTE)
-    read, start = SUMMARIES[name]
-    return start(read(spark, summary.source), home).query
+    return SUMMARIES[name](_Inputs(spark, summary), home).query
 
 
 def supervise(starters: Mapping[str, Starter], restarts: int = 0, pause_seconds: float = 5.0) -> None:
