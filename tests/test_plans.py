@@ -39,6 +39,22 @@ def test_the_selected_coin_reaches_the_scans(spark, awkward_dir):
     assert plan.count("EqualTo(base,beta)") == 2
 
 
+@pytest.mark.parametrize(
+    "panel",
+    [
+        reports.traded_volume,
+        reports.price_change,
+        reports.price_trend,
+        reports.recent_buys_and_sells,
+        reports.latest_price,
+        reports.buy_sell_split,
+        reports.exchange_price_volume_24h,
+    ],
+)
+def test_every_live_panel_pushes_its_coin_into_the_scan(spark, awkward_dir, panel):
+    assert re.search(r"PushedFilters: .*EqualTo\(base,beta\)", plan_of(panel(spark, awkward_dir, "beta"), "formatted"))
+
+
 def test_the_volume_panel_reads_four_columns_and_shuffles_once(spark, awkward_dir):
     volume = reports.traded_volume(spark, awkward_dir)
     assert "struct<base:string,volume:double,ts:timestamp_ntz,price_usd:double>" in plan_of(volume, "formatted")

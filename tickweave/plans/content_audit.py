@@ -11,8 +11,15 @@ from tickweave.functions.aggregates import latest, sum_if
 from tickweave.functions.clock import HOUR, date_of, floor_time
 from tickweave.functions.json_values import json_entry, json_string, json_text, json_type
 from tickweave.functions.numbers import if_finite, parse_number
-from tickweave.schemas import MARKET_FIELDS, MARKET_FIGURES, MESSAGE_KEY
-from tickweave.sources.market_files import date_in_name, field_count, is_blank, split_line
+from tickweave.schemas import MARKET_FIELDS, MARKET_FIGURES, MARKET_NAMES, MESSAGE_KEY
+from tickweave.sources.market_files import all_fields, date_in_name, field_count, is_blank, split_line
+
+# The types that a CSV value may have, from the narrowest to the widest.
+_VALUE_FORMS = {
+    "integer": r"^ *[+-]?\d++ *\z",
+    "double": r"^ *[+-]?(?:\d++\.?\d*+|\.\d++)(?:[eE][+-]?\d++)? *\z",
+    "string": "",
+}
 
 
 def faulty_trade_messages(messages: DataFrame) -> DataFrame:
@@ -132,3 +139,30 @@ def market_csv_audit(lines: DataFrame) -> DataFrame:
             sum_if(is_data, F.col("copies") - 1).alias("repeated_lines"),
         )
     )
+
+
+def inferred_column_types(lines: DataFrame) -> DataFrame:
+    """For each field of each file's header, the narrowest type that fits its values, beside the declared one.
+
+    Each value is ranked by the narrowest type that it fits, so a column's type is a maximum and combines early.
+    """
+    places = F.posexplode(all_fields("line_text")).alias("place", "value")
+    rank = F.coalesce(*(F.when(F.col("value").rlike(form), rank) for rank, form in enumerate(_VALUE_FORMS.values(), 1)))
+    columns = (
+        lines.where((F.col("line_no") > 1) & ~is_blank("line_text"))
+        .select("file_name", places)
+        .groupBy("file_name", "place")
+        .agg(F.count("value").alias("value_count"), F.max(rank).alias("rank"))
+    )
+    inferred = F.get(F.lit(["empty", *_VALUE_FORMS]), F.zeroifnull("rank"))
+    declared = F.get(F.lit(["string"] * len(MARKET_NAMES) + ["double"] * len(MARKET_FIGURES)), "place")
+    headers = lines.where(F.col("line_no") == 1).select("file_name", places)
+    return headers.join(columns, ["file_name", "place"], "left").select(
+        "file_name",
+        (F.col("place") + 1).alias("column_no"),
+        F.col("value").alias("column_name"),
+        F.zeroifnull("value_count").alias("value_count"),
+        inferred.alias("inferred_type"),
+        declared.alias("declared_type"),
+        (~inferred.eqNullSafe(declared)).alias("departs"),
+    )

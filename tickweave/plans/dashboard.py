@@ -1,4 +1,4 @@
-"""The panels of the coin dashboard."""
+"""The panels of the coin dashboard. Given a ``coin``, a panel shows only that one and reads only its rows."""
 
 from datetime import timedelta
 
@@ -18,6 +18,7 @@ from tickweave.plans.records import (
     last_write,
     latest_snapshot,
     newest,
+    of_coin,
     sized_trades,
     sliced_ticks,
 )
@@ -77,11 +78,11 @@ def coin_overview(trades: DataFrame, prices: DataFrame, markets: DataFrame, live
     return pricing.join(trading, "base", "full").join(listings, "base", "full").fillna(0, totals)
 
 
-def traded_volume(trades: DataFrame) -> DataFrame:
+def traded_volume(trades: DataFrame, coin: str | None = None) -> DataFrame:
     """Each coin's trades and volume per hour, in coins and, where trades carry a dollar price, in dollars."""
     price_usd = if_positive("price_usd")
     return (
-        sized_trades(trades)
+        sized_trades(of_coin(trades, coin))
         .groupBy("base", floor_time("ts", HOUR).alias("hour_start"))
         .agg(
             F.count("*").alias("trades"),
@@ -92,11 +93,11 @@ def traded_volume(trades: DataFrame) -> DataFrame:
     )
 
 
-def buy_sell_split(trades: DataFrame) -> DataFrame:
+def buy_sell_split(trades: DataFrame, coin: str | None = None) -> DataFrame:
     """How each coin's trades and volume divide between buys, sells and trades without a usable direction."""
     kinds = {"buy": is_buy(), "sell": is_sell(), "other": ~is_buy() & ~is_sell()}
     return (
-        sized_trades(trades)
+        sized_trades(of_coin(trades, coin))
         .groupBy("base")
         .agg(
             *(F.count_if(test).alias(f"{kind}_trades") for kind, test in kinds.items()),
@@ -106,22 +107,23 @@ def buy_sell_split(trades: DataFrame) -> DataFrame:
     )
 
 
-def recent_buys_and_sells(trades: DataFrame, per_side: int = 10) -> DataFrame:
+def recent_buys_and_sells(trades: DataFrame, per_side: int = 10, coin: str | None = None) -> DataFrame:
     """Each coin's newest buys and newest sells. Every task keeps only its own newest before the shuffle."""
     newest_first = Window.partitionBy("base", "direction").orderBy(*map(F.desc, STORE_ORDER))
     return (
-        trades.where(F.isnotnull("base") & F.col("direction").isin(SIDES))
+        of_coin(trades, coin)
+        .where(F.isnotnull("base") & F.col("direction").isin(SIDES))
         .withColumn("recency", F.row_number().over(newest_first))
         .where(F.col("recency") <= per_side)
         .select("base", "direction", "recency", "uuid", "exchange", "quote", "price", "volume", "price_usd", "ts")
     )
 
 
-def latest_price(prices: DataFrame, live_for: timedelta = HOUR) -> DataFrame:
+def latest_price(prices: DataFrame, live_for: timedelta = HOUR, coin: str | None = None) -> DataFrame:
     """Each coin's last usable price, its age at the store's newest row, and whether it is still live."""
     now = newest(prices.select("ts")).scalar()
     return (
-        ticks(prices)
+        ticks(of_coin(prices, coin))
         .groupBy("base")
         .agg(F.max(F.struct(*STORE_ORDER, "price")).alias("last"))
         .select("base", "last.uuid", "last.ts", "last.price")
@@ -130,9 +132,9 @@ def latest_price(prices: DataFrame, live_for: timedelta = HOUR) -> DataFrame:
     )
 
 
-def price_change(prices: DataFrame) -> DataFrame:
+def price_change(prices: DataFrame, coin: str | None = None) -> DataFrame:
     """Every tick's move from the coin's tick before it, in dollars and percent."""
-    sliced = sliced_ticks(prices)
+    sliced = sliced_ticks(of_coin(prices, coin))
     paired = with_neighbours(sliced, ["base"], STORE_ORDER, lambda coin: {"previous_price": F.lag("price").over(coin)})
     return paired.withColumns(
         {
@@ -142,12 +144,12 @@ def price_change(prices: DataFrame) -> DataFrame:
     )
 
 
-def price_trend(prices: DataFrame) -> DataFrame:
+def price_trend(prices: DataFrame, coin: str | None = None) -> DataFrame:
     """Each coin's hourly open, high, low and close, with the move from its last earlier close."""
     close, previous = F.col("close_price"), F.col("previous_close")
     trend = F.when(close > previous, "up").when(close < previous, "down").when(close == previous, "flat")
     return (
-        ticks(prices)
+        ticks(of_coin(prices, coin))
         .groupBy("base", floor_time("ts", HOUR).alias("hour_start"))
         .agg(
             earliest("price").alias("open_price"),
@@ -182,13 +184,13 @@ def top_movers(prices: DataFrame, span: timedelta = DAY, per_side: int = 10) ->
     )
 
 
-def exchange_price_volume(trades: DataFrame, span: timedelta = DAY) -> DataFrame:
+def exchange_price_volume(trades: DataFrame, span: timedelta = DAY, coin: str | None = None) -> DataFrame:
     """Each coin's volume and dollar price range per exchange, over the ``span`` up to the last write."""
     clock = newest(trades.select("written_at"))
     start = clock.select(F.col("now") - interval(span)).scalar()
     price_usd = if_positive("price_usd")
     return (
-        sized_trades(trades)
+        sized_trades(of_coin(trades, coin))
         .where(F.isnotnull("exchange") & (F.col("ts") > start) & (F.col("ts") <= clock.scalar()))
         .groupBy("base", "exchange")
         .agg(

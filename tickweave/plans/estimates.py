@@ -35,7 +35,7 @@ def hourly_market_sketches(trades: DataFrame) -> DataFrame:
     return (
         trades.where(none_null(MARKET_KEY))
         .groupBy(floor_time("ts", HOUR).alias("hour_start"))
-        .agg(F.count("*").alias("trades"), sketch.alias("sketch"))
+        .agg(F.count("*").alias("trades"), sketch.alias("sketch"), F.max("written_at").alias("last_written_at"))
     )
 
 

@@ -26,6 +26,11 @@ def is_sell() -> Column:
     return F.col("direction").eqNullSafe("sell")
 
 
+def of_coin(rows: DataFrame, coin: str | None) -> DataFrame:
+    """The rows of one coin, or all rows if none is chosen."""
+    return rows if coin is None else rows.where(F.col("base") == coin)
+
+
 def sized_trades(trades: DataFrame) -> DataFrame:
     """The trades that name a coin and have a finite volume above zero."""
     return trades.where(F.isnotnull("base") & is_positive("volume"))

@@ -11,6 +11,7 @@ from tickweave.plans import (
     estimates,
     markets,
     price_series,
+    reconciliation,
     store_audit,
     trading,
 )
@@ -28,34 +29,34 @@ def coin_selector_list(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def traded_volume(spark: SparkSession, data_dir: str) -> DataFrame:
+def traded_volume(spark: SparkSession, data_dir: str, coin: str | None = None) -> DataFrame:
     """Each coin's hourly volume, in coins and dollars."""
-    return dashboard.traded_volume(Tables(spark, data_dir)["stored_trades"])
+    return dashboard.traded_volume(Tables(spark, data_dir)["stored_trades"], coin=coin)
 
 
-def buy_sell_split(spark: SparkSession, data_dir: str) -> DataFrame:
+def buy_sell_split(spark: SparkSession, data_dir: str, coin: str | None = None) -> DataFrame:
     """How each coin's trades and volume divide between buys and sells."""
-    return dashboard.buy_sell_split(Tables(spark, data_dir)["stored_trades"])
+    return dashboard.buy_sell_split(Tables(spark, data_dir)["stored_trades"], coin=coin)
 
 
-def recent_buys_and_sells(spark: SparkSession, data_dir: str) -> DataFrame:
+def recent_buys_and_sells(spark: SparkSession, data_dir: str, coin: str | None = None) -> DataFrame:
     """Each coin's ten newest buys and ten newest sells."""
-    return dashboard.recent_buys_and_sells(Tables(spark, data_dir)["stored_trades"])
+    return dashboard.recent_buys_and_sells(Tables(spark, data_dir)["stored_trades"], coin=coin)
 
 
-def latest_price(spark: SparkSession, data_dir: str) -> DataFrame:
+def latest_price(spark: SparkSession, data_dir: str, coin: str | None = None) -> DataFrame:
     """Each coin's last usable price, and whether it is less than an hour old."""
-    return dashboard.latest_price(Tables(spark, data_dir)["stored_prices"])
+    return dashboard.latest_price(Tables(spark, data_dir)["stored_prices"], coin=coin)
 
 
-def price_change(spark: SparkSession, data_dir: str) -> DataFrame:
+def price_change(spark: SparkSession, data_dir: str, coin: str | None = None) -> DataFrame:
     """Every tick's move from the coin's tick before it."""
-    return dashboard.price_change(Tables(spark, data_dir)["stored_prices"])
+    return dashboard.price_change(Tables(spark, data_dir)["stored_prices"], coin=coin)
 
 
-def price_trend(spark: SparkSession, data_dir: str) -> DataFrame:
+def price_trend(spark: SparkSession, data_dir: str, coin: str | None = None) -> DataFrame:
     """Each coin's hourly open, high, low and close, and the move from close to close."""
-    return dashboard.price_trend(Tables(spark, data_dir)["stored_prices"])
+    return dashboard.price_trend(Tables(spark, data_dir)["stored_prices"], coin=coin)
 
 
 def top_movers_24h(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -63,9 +64,9 @@ def top_movers_24h(spark: SparkSession, data_dir: str) -> DataFrame:
     return dashboard.top_movers(Tables(spark, data_dir)["stored_prices"])
 
 
-def exchange_price_volume_24h(spark: SparkSession, data_dir: str) -> DataFrame:
+def exchange_price_volume_24h(spark: SparkSession, data_dir: str, coin: str | None = None) -> DataFrame:
     """Each coin's traded volume and price range per exchange in the last 24 hours."""
-    return dashboard.exchange_price_volume(Tables(spark, data_dir)["stored_trades"])
+    return dashboard.exchange_price_volume(Tables(spark, data_dir)["stored_trades"], coin=coin)
 
 
 def selected_coin_markets(spark: SparkSession, data_dir: str, coin: str = DEFAULT_COIN) -> DataFrame:
@@ -237,6 +238,18 @@ def market_csv_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return content_audit.market_csv_audit(Tables(spark, data_dir)["market_csv_lines"])
 
 
+def market_csv_inferred_types(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each landed market file's column names and the types that their values suggest, beside the declared ones."""
+    return content_audit.inferred_column_types(Tables(spark, data_dir)["market_csv_lines"])
+
+
+def topic_store_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per store and hour, the rows that the topic received against those stored, lost and doubled."""
+    tables = Tables(spark, data_dir)
+    topics = (tables.spread(name) for name in ("trade_messages", "price_messages"))
+    return reconciliation.reconcile_stores(*topics, tables["stored_trades"], tables["stored_prices"])
+
+
 def topic_offset_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ranges of messages lost from each topic partition."""
     tables = Tables(spark, data_dir)

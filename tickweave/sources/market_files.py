@@ -5,12 +5,13 @@ from collections.abc import Collection
 from contextlib import suppress
 from datetime import date
 from functools import reduce
+from itertools import chain, repeat
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tickweave.folders import Location
-from tickweave.functions import ColumnOrName, as_column
+from tickweave.functions import ColumnOrName, as_column, column_named
 from tickweave.functions.keys import stable_uuid
 from tickweave.functions.numbers import parse_number
 from tickweave.schemas import MARKET_FIELDS, MARKET_FIGURES
@@ -43,6 +44,16 @@ def split_line(line: ColumnOrName) -> Column:
     return F.from_csv(as_column(line), CSV_LAYOUT, CSV_DIALECT)
 
 
+def all_fields(line: ColumnOrName) -> Column:
+    """A line's fields as an array of text, however many they are. Empty ones are null."""
+
+    def unquoted(field: Column) -> Column:
+        inner = F.replace(F.substr(field, F.lit(2), F.length(field) - 2), F.lit('""'), F.lit('"'))
+        return F.when(~field.isin("", '""'), F.when(field.like('"%"'), inner).otherwise(field))
+
+    return F.transform(F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit('("(?:[^"]++|"")*+"|[^,]*+),')), unquoted)
+
+
 def field_count(line: ColumnOrName) -> Column:
     """One more than the number of commas outside quotes."""
     return F.length(F.regexp_replace(line, '"[^"]*+"?|[^,"]++', "")) + 1
@@ -76,24 +87,36 @@ def find_market_files(folder: Location, dates: Collection[date] | None = None) -
     return {day: file for day, file in found.items() if dates is None or day in dates}
 
 
-def read_market_files(files: Collection[Location]) -> DataFrame:
+def read_market_files(files: Collection[Location], infer: bool = False) -> DataFrame:
     """Typed market rows from one or more dated CSV files, whatever their headers say.
 
+    With ``infer``, the fields get the types that their contents suggest instead of the declared ones, which costs
+    another pass. A row's id follows from its day, its values and how many equal rows come before it.
+
     A single file is read line by line, skipping blank ones, so that Spark can split it among tasks. A folder
     is already in parts, so there a quoted field may also hold line breaks.
     """
     singles = [file for file in files if file.is_file()]
     by_line_breaks = {False: singles, True: [file for file in files if file not in singles]}
-    rows = reduce(DataFrame.union, (_read_csv(group, breaks) for breaks, group in by_line_breaks.items() if group))
-    return _typed(rows).withColumn("uuid", F.uuid())
+    parts = (_read_csv(group, breaks, infer) for breaks, group in by_line_breaks.items() if group)
+    equal_rows = reduce(DataFrame.union, parts).groupBy("snapshot_date", *MARKET_FIELDS).count()
+    uuid = stable_uuid("snapshot_date", "repeat", F.to_json(F.struct(*MARKET_FIELDS)))
+    rows = equal_rows.withColumn("repeat", F.explode(F.sequence(F.lit(1), "count"))).withColumn("uuid", uuid)
+    return (_stamped if infer else _typed)(rows.drop("count", "repeat"))
 
 
-def _read_csv(files: list[Location], line_breaks: bool) -> DataFrame:
-    reader = files[0].spark.read.schema(CSV_LAYOUT).options(header=True, multiLine=line_breaks, **CSV_DIALECT)
+def _read_csv(files: list[Location], line_breaks: bool, infer: bool) -> DataFrame:
+    reader = files[0].spark.read.options(header=True, multiLine=line_breaks, inferSchema=infer, **CSV_DIALECT)
+    rows = reader.csv([file.uri for file in files], schema=None if infer else CSV_LAYOUT)
+    found = chain(map(column_named, rows.columns), repeat(F.lit(None).cast("string")))
     dated_name = F.regexp_extract("_metadata.file_path", rf".*({_DATED_NAME})", 1)
-    return reader.csv([file.uri for file in files]).withColumn("snapshot_date", date_in_name(dated_name))
+    fields = (field.alias(name) for name, field in zip(MARKET_FIELDS, found))
+    return rows.select(*fields, date_in_name(dated_name).alias("snapshot_date"))
 
 
 def _typed(rows: DataFrame) -> DataFrame:
-    figures = {name: parse_number(name, "float") for name in MARKET_FIGURES}
-    return rows.withColumns({**figures, "ts": F.col("snapshot_date").cast("timestamp_ntz")})
+    return _stamped(rows.withColumns({name: parse_number(name, "float") for name in MARKET_FIGURES}))
+
+
+def _stamped(rows: DataFrame) -> DataFrame:
+    return rows.withColumn("ts", F.col("snapshot_date").cast("timestamp_ntz"))
