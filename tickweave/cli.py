@@ -8,7 +8,7 @@ from datetime import date, datetime, timedelta
 
 from tickweave.folders import Location
 from tickweave.jobs.market_load import load_market_files
-from tickweave.queries import catalog
+from tickweave.queries import catalog, jobs
 from tickweave.session import build_session
 from tickweave.settings import SinkSettings, load_settings
 from tickweave.streaming.supervisor import stream_starters, supervise
@@ -21,6 +21,8 @@ QUERY_OPTIONS = {
     "dates": {"help": "snapshot dates to collect or load (default: all)", "type": date.fromisoformat, "nargs": "+"},
     "now": {"help": "the present in UTC (default: the newest row)", "type": datetime.fromisoformat},
     "lifetime": {"help": "hours to keep data", "type": lambda hours: timedelta(hours=float(hours))},
+    "target_bytes": {"help": "the size to aim at for the archive's files", "type": int},
+    "settings_file": {"help": "the settings of the standing summaries"},
 }
 
 
@@ -50,20 +52,35 @@ def _parser() -> argparse.ArgumentParser:
     feeds.add_argument("settings", help="a .toml or .json file")
     feeds.add_argument("--only", nargs="+", metavar="STREAM", help="streams to run, such as ingest.trades")
     feeds.add_argument("--restarts", type=int, default=0, help="how often each stream restarts after failing")
+    feeds.add_argument("--every", metavar="INTERVAL", help="keep all streams running, such as every '5 seconds'")
     feeds.set_defaults(command=_feeds)
 
     load = commands.add_parser("load-markets", help="load dated market CSV files into the warehouse")
     load.add_argument("csv_dir", help="folder of YYYY-MM-DD_markets.csv files")
-    load.add_argument("table", help="the Parquet table's folder, or the table name that a connector expects")
     load.add_argument("--dates", **QUERY_OPTIONS["dates"])
-    load.add_argument("--format", default="parquet", help="a connector, such as bigquery")
-    pairs = {"nargs": 2, "action": "append", "default": []}
-    load.add_argument("--option", metavar=("NAME", "VALUE"), help="an option of the connector", **pairs)
-    load.add_argument("--column", metavar=("NAME", "SQL"), help="a column of the connector's table", **pairs)
+    _add_warehouse_arguments(load)
     load.set_defaults(command=_load_markets)
+
+    catch_up = commands.add_parser("catch-up-markets", help="collect and load the days that the warehouse lacks")
+    catch_up.add_argument("data_dir", help="folder of the input tables")
+    catch_up.add_argument("output_dir", help="folder for the collected files and the journal; always give the same")
+    _add_warehouse_arguments(catch_up)
+    catch_up.set_defaults(command=_catch_up_markets)
     return parser
 
 
+def _add_warehouse_arguments(command: argparse.ArgumentParser) -> None:
+    command.add_argument("table", help="the Parquet table's folder, or the table name that a connector expects")
+    command.add_argument("--format", default="parquet", help="a connector, such as bigquery")
+    pairs = {"nargs": 2, "action": "append", "default": []}
+    command.add_argument("--option", metavar=("NAME", "VALUE"), help="an option of the connector", **pairs)
+    command.add_argument("--column", metavar=("NAME", "SQL"), help="a column of the connector's table", **pairs)
+
+
+def _warehouse(options: argparse.Namespace) -> SinkSettings:
+    return SinkSettings(options.format, options.table, dict(options.option), dict(options.column))
+
+
 def _flag(name: str) -> str:
     return f"--{name.replace('_', '-')}"
 
@@ -87,6 +104,8 @@ def _run(options: argparse.Namespace) -> None:
 
 def _feeds(options: argparse.Namespace) -> None:
     settings = load_settings(options.settings)
+    if options.every:
+        settings = settings.running_every(options.every)
     starters = stream_starters(build_session("live-feeds", settings.spark), settings)
     if unknown := sorted(set(options.only or ()) - starters.keys()):
         raise SystemExit(f"No stream {', '.join(unknown)} in the settings; they have {', '.join(starters)}.")
@@ -94,6 +113,12 @@ def _feeds(options: argparse.Namespace) -> None:
 
 
 def _load_markets(options: argparse.Namespace) -> None:
-    warehouse = SinkSettings(options.format, options.table, dict(options.option), dict(options.column))
-    if not load_market_files(Location(build_session("load-markets"), options.csv_dir), warehouse, options.dates):
+    folder = Location(build_session("load-markets"), options.csv_dir)
+    if not load_market_files(folder, _warehouse(options), options.dates):
         raise SystemExit(f"{options.csv_dir} has no market files to load.")
+
+
+def _catch_up_markets(options: argparse.Namespace) -> None:
+    spark = build_session("catch-up-markets")
+    days = jobs.market_warehouse_catchup(spark, options.data_dir, options.output_dir, _warehouse(options))
+    days.orderBy("snapshot_date", ascending=False).show()

@@ -2,10 +2,10 @@
 
 import logging
 from collections.abc import Collection
-from datetime import date
+from datetime import date, datetime, time
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickweave import schemas
@@ -13,7 +13,7 @@ from tickweave.caching import cached
 from tickweave.concurrency import run_together
 from tickweave.feeds.replies import reply_markets, tracked_replies
 from tickweave.folders import Location, scratch
-from tickweave.functions.clock import date_of
+from tickweave.functions.clock import DAY, date_of, from_epoch_micros, moment
 from tickweave.functions.numbers import if_finite
 from tickweave.schemas import MARKET_FIELDS
 from tickweave.settings import SinkSettings
@@ -39,6 +39,9 @@ def collect_markets(
     replies never stop the job; each is recorded with its status in the table ``skipped_replies`` beside it.
     """
     spark = replies.sparkSession
+    if dates:
+        first, last = (datetime.combine(day, time()) for day in (min(dates), max(dates)))
+        replies = replies.where(F.col("fetched_at").between(moment(first - DAY), moment(last)))
     judged = tracked_replies(replies, tracked_coins)
     if dates is not None:
         judged = judged.where(judged.snapshot_date.isin(list(dates)))
@@ -74,20 +77,34 @@ def load_markets(markets: DataFrame, table: Location) -> None:
     _write_days(markets, table, LOADED)
 
 
+def store_markets(markets: DataFrame, warehouse: SinkSettings) -> None:
+    """Add typed rows to a warehouse. A Parquet one replaces their days; a connector's table is only appended to."""
+    if warehouse.is_folder:
+        load_markets(markets, Location(markets.sparkSession, warehouse.path))
+    else:
+        write_batch(markets.select(*STORED_COLUMNS), warehouse, batch_id=0)
+
+
+def read_warehouse(spark: SparkSession, warehouse: SinkSettings) -> DataFrame:
+    """A warehouse's rows, with the columns that its settings rename under their own names again."""
+    if warehouse.is_folder:
+        return Location(spark, warehouse.path).read(schemas.MARKETS)
+    table = spark.read.load(warehouse.path, warehouse.format, **warehouse.options)
+    table = table.withColumnsRenamed({name: own for name, own in warehouse.columns.items() if own in STORED_COLUMNS})
+    has_zone = dict(table.dtypes)["ts"] == "timestamp"
+    return table.withColumn("ts", from_epoch_micros(F.unix_micros("ts"))) if has_zone else table
+
+
 def load_market_files(folder: Location, warehouse: SinkSettings, dates: Collection[date] | None = None) -> list[date]:
     """Load the dated CSV files in ``folder``, for ``dates`` or all, and return the dates that had one.
 
-    A Parquet warehouse replaces a day that is loaded again. A connector's table is only appended to.
+    A day that is loaded again gets the same ids, so a connector's table that is keyed by them does not double it.
     """
     files = find_market_files(folder, dates)
     for day in sorted(set(dates or ()) - files.keys()):
         log.warning("There is no %s in %s.", file_name_for(day), folder.uri)
     if files:
-        markets = read_market_files(files.values())
-        if warehouse.is_folder:
-            load_markets(markets, Location(folder.spark, warehouse.path))
-        else:
-            write_batch(markets.select(*STORED_COLUMNS), warehouse, batch_id=0)
+        store_markets(read_market_files(files.values()), warehouse)
     return list(files)
 
 

@@ -6,44 +6,60 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tickweave.caching import cached
-from tickweave.folders import Location
+from tickweave.folders import Location, Workspace
 from tickweave.functions.aggregates import latest
 from tickweave.functions.clock import date_of
 from tickweave.functions.keys import none_null
 from tickweave.jobs.market_load import IMPORTED, LOADED, STORED_COLUMNS
 from tickweave.plans.records import daily_listings
 from tickweave.schemas import MARKET_FIELDS, MARKET_KEY
+from tickweave.sinks.batches import append_batch, complete_batches
 from tickweave.sinks.merge_table import MergeTable
-from tickweave.sinks.partitions import replace_partitions
+from tickweave.sinks.partitions import append_missing
 
+# A row remembers the line that it came from, so that an older file which lands later cannot displace it.
 KEYED_MARKETS = """
     snapshot_date date, exchange string, base string, quote string, base_symbol string, quote_symbol string,
-    volume_usd_24_hr float, price_usd float, volume_percent float, outcome string
+    volume_usd_24_hr float, price_usd float, volume_percent float, outcome string,
+    created_at timestamp_ntz, file_name string, line_no bigint
 """
 FILE_ORDER = ["created_at", "file_name", "line_no"]
+MERGED_FILES = "file_name string, created_at timestamp_ntz, lines bigint"
 
 
 def upsert_markets(stored_markets: DataFrame, landed: DataFrame, folder: Location) -> DataFrame:
     """Merge the rows of ``markets_from_lines`` into the table ``markets`` in ``folder``, and return it.
 
     On the first run the table starts as the newest stored row of each market and day. A file's row replaces
-    a stored one whole, and among files the newest wins. ``outcome`` tells what the last merge of a day did
-    to each row. Days without files are not rewritten. Rows that name no market go to ``quarantine``.
+    a stored one whole, and among files the newest wins, in whatever order they are merged. ``outcome`` tells
+    whether a market's day is known from the store, from files or from both. Rows that name no market go to
+    ``quarantine``.
+
+    Merged files are listed in ``merged_files``, and only the days of new, grown or newly uploaded ones are rewritten.
     """
     table = MergeTable(folder / "markets", KEYED_MARKETS, "day", F.col("snapshot_date").cast("string"))
     if not table.has_applied(IMPORTED):
         _quarantine(stored_markets, folder, IMPORTED)
         table.merge(IMPORTED, stored_markets, lambda rows: daily_listings(rows).withColumn("outcome", F.lit("kept")))
-    with cached(landed):
-        _quarantine(landed, folder, LOADED)
-        table.merge(f"{LOADED}-{uuid.uuid4()}", landed.where(none_null(MARKET_KEY)), _newest_figures)
-    return table.read()
+
+    record = folder / "merged_files"
+    merges = complete_batches(record)
+    files = landed.groupBy("file_name").agg(F.max("created_at").alias("created_at"), F.count("*").alias("lines"))
+    with Workspace(folder.spark, "new-files") as work:
+        new_files = work.save_lookup(files.subtract(record.read(MERGED_FILES, merges)))
+        if not new_files.isEmpty():
+            with cached(landed.join(new_files, "file_name", "left_semi")) as new:
+                _quarantine(new, folder, LOADED)
+                table.merge(f"{LOADED}-{uuid.uuid4()}", new.where(none_null(MARKET_KEY)), _newest_figures)
+            append_batch(new_files, record, len(merges))
+    return table.read().drop(*FILE_ORDER)
 
 
 def _newest_figures(rows: DataFrame) -> DataFrame:
-    from_files = F.count("file_name")
-    outcome = F.when(from_files == 0, "kept").when(from_files == F.count("*"), "inserted").otherwise("updated")
-    values = F.struct(*(name for name in MARKET_FIELDS if name not in MARKET_KEY))
+    """Merging the same lines again changes nothing, so a stop before their files are listed does no harm."""
+    was_stored = F.count_if(F.col("outcome") != "inserted") > 0
+    outcome = F.when(F.count("file_name") == 0, "kept").when(was_stored, "updated").otherwise("inserted")
+    values = F.struct(*(name for name in MARKET_FIELDS if name not in MARKET_KEY), *FILE_ORDER)
     return (
         rows.groupBy("snapshot_date", *MARKET_KEY)
         .agg(latest(values, FILE_ORDER).alias("newest"), outcome.alias("outcome"))
@@ -53,4 +69,4 @@ def _newest_figures(rows: DataFrame) -> DataFrame:
 
 def _quarantine(markets: DataFrame, folder: Location, origin: str) -> None:
     unnamed = markets.where(~none_null(MARKET_KEY)).select(*STORED_COLUMNS, date_of("ts").alias("snapshot_date"))
-    replace_partitions(unnamed.withColumn("origin", F.lit(origin)), folder / "quarantine", "origin", "snapshot_date")
+    append_missing(unnamed, folder / "quarantine" / f"origin={origin}", "uuid", "snapshot_date")

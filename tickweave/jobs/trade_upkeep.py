@@ -5,14 +5,16 @@ from datetime import timedelta
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tickweave.caching import cached
 from tickweave.feeds.trades import encode_trades
+from tickweave.folders import Location
 from tickweave.functions.clock import HOUR
 from tickweave.functions.numbers import if_positive, is_positive
 from tickweave.plans.assets import DOLLAR
 from tickweave.plans.trading import with_prevailing_tick
 from tickweave.schemas import TRADE_COLUMNS, TRADE_IDENTITY
 from tickweave.settings import SinkSettings
-from tickweave.sinks.batches import publish
+from tickweave.sinks.batches import complete_batches, publish
 
 REPUBLISHED = "uuid string, payload string, epoch_ms bigint, field_count int"
 
@@ -57,6 +59,12 @@ def with_repaired_usd_prices(trades: DataFrame, prices: DataFrame, max_age: time
     return settled.unionByName(converted.select(settled.columns))
 
 
-def republish(trades: DataFrame, topic: SinkSettings, replay_no: int = 0) -> None:
-    """Publish trades as feed messages. In a folder, a rerun with the same ``replay_no`` adds nothing."""
-    publish(encode_trades(trades), topic, replay_no)
+def republish(trades: DataFrame, topic: SinkSettings) -> None:
+    """Publish trades as feed messages. A folder gets only those whose ids it lacks, as a new batch."""
+    folder = Location(trades.sparkSession, topic.path)
+    if not (batches := topic.is_folder and complete_batches(folder)):
+        publish(encode_trades(trades), topic, batch_id=0)
+        return
+    with cached(trades.join(folder.read("uuid string", batches), "uuid", "left_anti")) as unpublished:
+        if not unpublished.isEmpty():
+            publish(encode_trades(unpublished), topic, len(batches))

@@ -1,14 +1,13 @@
 """Hourly volume history that outlives the expiring trades, built up from one load per day."""
 
 import logging
-from datetime import datetime
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tickweave.caching import cached
 from tickweave.folders import Location
-from tickweave.functions.clock import HOUR, date_of, floor_time, moment
+from tickweave.functions.clock import HOUR, date_of, floor_time, moment, named_time, time_name
 from tickweave.plans.records import sized_trades
 from tickweave.sinks.merge_table import MergeTable
 
@@ -20,8 +19,12 @@ HISTORY = """
     trades bigint, volume double, loads bigint, last_written_at timestamp_ntz
 """
 
-# A finished load is recorded under its last write time, spelled so that the records sort by it.
-_LOAD_NAME = "%Y-%m-%d_%H-%M-%S.%f"
+
+def written_since_last_load(trades: DataFrame, table: MergeTable) -> DataFrame:
+    """The trades that are new to a table whose loads are each recorded under their last write time."""
+    table.recover()
+    finished = table.applied_batches()
+    return trades.where(F.col("written_at") > moment(named_time(finished[-1]))) if finished else trades
 
 
 def extend_volume_history(trades: DataFrame, location: Location) -> DataFrame:
@@ -31,10 +34,8 @@ def extend_volume_history(trades: DataFrame, location: Location) -> DataFrame:
     hour, however old. If a run meets a day that is still being written, the next one adds the rest of it.
     """
     history = MergeTable(location, HISTORY, "day", date_of("hour_start").cast("string"))
-    if finished := history.applied_batches():
-        trades = trades.where(F.col("written_at") > moment(datetime.strptime(finished[-1], _LOAD_NAME)))
     loads = (
-        sized_trades(trades)
+        sized_trades(written_since_last_load(trades, history))
         .withColumn("hour_start", floor_time("ts", HOUR))
         .groupBy(date_of("written_at").alias("load_date"), *HISTORY_KEY)
         .agg(
@@ -46,7 +47,7 @@ def extend_volume_history(trades: DataFrame, location: Location) -> DataFrame:
     )
     with cached(loads):
         for day, last_write in sorted(loads.groupBy("load_date").agg(F.max("last_written_at")).collect()):
-            history.merge(last_write.strftime(_LOAD_NAME), loads.where(loads.load_date == day), _add_up)
+            history.merge(time_name(last_write), loads.where(loads.load_date == day), _add_up)
             log.info("Merged the trades written until %s into the volume history.", last_write)
     return history.read()
 

@@ -8,8 +8,20 @@ from pyspark.sql import DataFrame, SparkSession
 from tickweave import schemas
 from tickweave.folders import output_folder
 from tickweave.functions.clock import DAY, HOUR
-from tickweave.jobs import market_load, market_upsert, recovery, retention, trade_upkeep, volume_history
+from tickweave.jobs import (
+    coin_dashboard,
+    market_catchup,
+    market_load,
+    market_upsert,
+    recovery,
+    retention,
+    trade_upkeep,
+    volume_history,
+)
+from tickweave.jobs.archive import TradeArchive
+from tickweave.jobs.market_sketches import extend_market_sketches
 from tickweave.plans import content_audit, dashboard, estimates
+from tickweave.queries.reports import DEFAULT_COIN
 from tickweave.settings import SinkSettings
 from tickweave.sinks.partitions import replace_edition
 from tickweave.sources.market_files import markets_from_lines
@@ -57,10 +69,27 @@ def market_daily_run(
     return market_load.load_summary(markets)
 
 
+def market_warehouse_catchup(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, warehouse: SinkSettings | None = None
+) -> DataFrame:
+    """Load the days that the warehouse lacks from landed files or else from replies, and account for every day.
+
+    Writes ``csv`` and a ``journal`` of its loads. Unless a ``warehouse`` is given, that is ``markets``, which starts
+    as a copy of the store. Days that it has already stay untouched.
+    """
+    tables, folder = Tables(spark, data_dir), output_folder(spark, output_dir, "market-catchup")
+    if warehouse is None:
+        warehouse = SinkSettings(path=(folder / "markets").uri)
+        market_load.import_history(tables["stored_markets"], folder / "markets")
+    sources = (tables[name] for name in ("market_csv_lines", "market_replies", "tracked_coins"))
+    return market_catchup.catch_up(*sources, warehouse, folder)
+
+
 def market_snapshot_upsert(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Merge the landed market files into a table with one row per market and day.
 
     Writes ``markets``, where a file's row replaces a stored one. Rows that name no market go to ``quarantine``.
+    A rerun merges only the files that are new.
     """
     tables = Tables(spark, data_dir)
     folder = output_folder(spark, output_dir, "market-upsert")
@@ -78,6 +107,18 @@ def dashboard_refresh(spark: SparkSession, data_dir: str, output_dir: str | None
     return replace_edition(overview, output_folder(spark, output_dir, "dashboard"))
 
 
+def selected_coin_dashboard(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, coin: str = DEFAULT_COIN
+) -> DataFrame:
+    """Serve all seven live panels of one coin, and return the points that they draw.
+
+    Writes each full panel under the name of its query. An unknown coin gives empty panels.
+    """
+    tables, folder = Tables(spark, data_dir), output_folder(spark, output_dir, "coin-dashboard")
+    panels = coin_dashboard.serve_panels(tables["stored_trades"], tables["stored_prices"], coin, folder)
+    return coin_dashboard.plotted_points(panels)
+
+
 def live_store_expiry(
     spark: SparkSession,
     data_dir: str,
@@ -125,6 +166,20 @@ def market_file_expiry(
     return retention.expire_market_files(Tables(spark, data_dir)["market_csv_lines"], folder, lifetime, now)
 
 
+def trade_archive_compaction(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, target_bytes: int = 128 * 2**20
+) -> DataFrame:
+    """Land the store's new trades as hourly batches, and merge the closed ones into few large files per day.
+
+    Writes ``batches`` and ``archive``, and logs the files, bytes and rows before and after. Returns every trade with
+    the tier that it is found in. Days without new trades stay untouched.
+    """
+    archive = TradeArchive(output_folder(spark, output_dir, "trade-archive"), target_bytes)
+    archive.land(Tables(spark, data_dir)["stored_trades"])
+    archive.compact()
+    return archive.read()
+
+
 def trade_replay_dedup(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Write the trades without the copies that restarts added.
 
@@ -148,7 +203,7 @@ def trade_usd_repair(spark: SparkSession, data_dir: str, output_dir: str | None
 def trade_republish(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Publish the stored trades as feed messages, for other consumers to replay.
 
-    The output folder stands for the topic. A rerun adds nothing to it.
+    The output folder stands for the topic. A rerun adds only the trades that are not in it yet.
     """
     topic = output_folder(spark, output_dir, "republished-trades")
     trade_upkeep.republish(Tables(spark, data_dir).spread("stored_trades"), SinkSettings(path=topic.uri))
@@ -185,7 +240,8 @@ def volume_history_increment(spark: SparkSession, data_dir: str, output_dir: str
 def approx_active_markets(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Write hourly sketches of the markets that traded, and estimate from them how many did per hour and day.
 
-    The sketches can be merged for any longer period after the trades have expired.
+    The sketches can be merged for any longer period after the trades have expired. A rerun adds only the
+    trades written since the last one.
     """
-    sketches = estimates.hourly_market_sketches(Tables(spark, data_dir)["stored_trades"])
-    return estimates.active_markets(replace_edition(sketches, output_folder(spark, output_dir, "market-sketches")))
+    sketches = output_folder(spark, output_dir, "market-sketches")
+    return estimates.active_markets(extend_market_sketches(Tables(spark, data_dir)["stored_trades"], sketches))
