@@ -8,7 +8,7 @@ import pytest
 
 from tests.support import assert_same_rows, run_sql
 from tickweave import cli
-from tickweave.queries import catalog
+from tickweave.queries import catalog, streams
 from tickweave.settings import SourceSettings, load_settings
 from tickweave.statements import statement
 from tickweave.streaming.supervisor import stream_starters
@@ -37,7 +37,7 @@ def test_run_passes_its_options_to_the_query(awkward_dir, capsys):
     shown = capsys.readouterr().out
     assert "aurelith" in shown and "gamma" not in shown
     with pytest.raises(SystemExit, match="does not take --coin"):
-        cli.main(["run", "traded_volume", awkward_dir, "--coin", "beta"])
+        cli.main(["run", "top_movers_24h", awkward_dir, "--coin", "beta"])
 
 
 def test_load_markets_takes_the_dates_to_load(spark, tmp_path):
@@ -50,6 +50,31 @@ def test_load_markets_takes_the_dates_to_load(spark, tmp_path):
         cli.main([*command, "2024-03-03"])
 
 
+def test_catch_up_fills_a_warehouse_that_does_not_exist_yet(spark, awkward_dir, tmp_path):
+    cli.main(["catch-up-markets", awkward_dir, str(tmp_path), str(tmp_path / "warehouse")])
+    days = spark.read.parquet(str(tmp_path / "warehouse")).selectExpr("day(ts)").distinct()
+    assert_same_rows(days, [(11,), (12,), (13,), (14,), (16,)])
+
+
+def test_the_standing_summaries_keep_running(awkward_dir, tmp_path, monkeypatch):
+    def run_until_idle(starters, _):
+        queries = [start() for start in starters.values()]
+        try:
+            for query in queries:
+                query.processAllAvailable()
+            assert [query.isActive for query in queries] == [True] * 3
+        finally:
+            for query in queries:
+                query.stop()
+
+    monkeypatch.setenv("DATA_DIR", awkward_dir)
+    monkeypatch.setenv("OUTPUT_DIR", str(tmp_path))
+    monkeypatch.setattr(cli, "supervise", run_until_idle)
+    cli.main(["feeds", str(streams.SUMMARY_SETTINGS), "--every", "200 milliseconds"])
+    for name in ("current_prices", "message_counts", "coin_board", "coin_board/checked"):
+        assert list((tmp_path / name / "table").glob("*=*/part-*"))
+
+
 def test_every_query_is_listed_and_documented(capsys):
     cli.main(["list"])
     assert [line.split()[0] for line in capsys.readouterr().out.splitlines()] == list(catalog())
