@@ -72,5 +72,6 @@ def test_expired_folders_leave_as_the_stream_runs_unless_an_earlier_run_made_the
 
     arrivals = [trade_message(0, 0), trade_message(1, 70), trade_message(2, 100), trade_message(3, 190)]
     assert run([*arrivals, arrivals[0]], [(0, 0, at(0), None)]) == [[2, 3], [1, 2, 3]]
+    assert (home.folder / "clock").names() == ["3", "4"]
     assert run([], [(0, 1, at(300), None)]) == [[3], [1, 2, 3]]
     assert sum("safe to delete" in message for message in caplog.messages) == 1

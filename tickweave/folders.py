@@ -143,11 +143,12 @@ class OwnFolders:
         self._made: set[str] = set()
 
     @contextmanager
-    def making_in(self, *parents: Location) -> Iterator[None]:
-        """Note the entries that appear in ``parents`` during a block."""
+    def making_in(self, *parents: Location, ending: str = "") -> Iterator[None]:
+        """Note the entries that appear in ``parents`` during a block, if their names have that ``ending``."""
         listings = [(parent, set(parent.names())) for parent in parents]
         yield
-        self._made.update([(parent / name).uri for parent, old in listings for name in set(parent.names()) - old])
+        for parent, old in listings:
+            self._made.update([(parent / name).uri for name in set(parent.names()) - old if name.endswith(ending)])
 
     def remove(self, folder: Location) -> bool:
         """Remove what was made at or within ``folder``, and tell whether that was all of it."""

@@ -47,8 +47,9 @@ class TradeArchive:
             dated = partition_folders(trades.withColumn("trade_date", date_of("ts")), "trade_date")
             known = self._rows([*(days[name] for name in dated if name in days), *batches.values()])
             trades = trades.join(known, "uuid", "left_anti")
-        batch = F.concat(period_label("written_at", HOUR), F.lit(f"{_AFTER_HOUR}{uuid.uuid4().hex}"))
-        with self._own.making_in(self.folder / "batches"):
+        landing = f"{_AFTER_HOUR}{uuid.uuid4().hex}"
+        batch = F.concat(period_label("written_at", HOUR), F.lit(landing))
+        with self._own.making_in(self.folder / "batches", ending=landing):
             replace_partitions(clustered(trades.withColumn("batch", batch), "batch"), self.folder / "batches", "batch")
 
     def compact(self) -> tuple[Holdings, Holdings]:

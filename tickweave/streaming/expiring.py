@@ -13,13 +13,16 @@ from tickweave.feeds.messages import both_topics
 from tickweave.folders import Location, OwnFolders
 from tickweave.functions.clock import HOUR, interval, moment
 from tickweave.schemas import MESSAGE_KEY
-from tickweave.sinks.batches import append_expiring, expiry_folders, live_folders, read_unexpired
+from tickweave.sinks.batches import WRITTEN, append_expiring, expiry_folders, live_folders, read_unexpired
 from tickweave.streaming.ingest import DECODERS
 from tickweave.streaming.memory import Clock, OffsetLedger
 from tickweave.streaming.runner import LiveTable, StreamHome
 
 log = logging.getLogger(__name__)
 
+# A batch that is repeated needs its own markers and those of the batch before it.
+_BATCHES_REMEMBERED = 2
+
 
 def start_expiring_tables(messages: DataFrame, home: StreamHome, ttl: timedelta = HOUR) -> LiveTable:
     """Decode the messages of ``both_topics`` into the tables ``trades`` and ``prices``, and keep ``ttl`` of them.
@@ -32,6 +35,7 @@ def start_expiring_tables(messages: DataFrame, home: StreamHome, ttl: timedelta
     """
     clock, own, reported = _clock(home), OwnFolders(), set()
     ledger = OffsetLedger(home.progress.folder / "ledger", ["topic", "partition_no"])
+    by_batch = [clock.location, *(home.folder / topic / WRITTEN for topic in DECODERS)]
 
     def keep(topic: str, now: datetime | None, new: DataFrame, batch_id: int) -> None:
         decoder, table = DECODERS[topic], home.folder / topic
@@ -50,9 +54,13 @@ def start_expiring_tables(messages: DataFrame, home: StreamHome, ttl: timedelta
         run_together(new.sparkSession, [partial(keep, topic, now, new, batch_id) for topic in DECODERS])
 
     def take(batch: DataFrame, batch_id: int) -> None:
-        _, now = clock.advance(batch, batch_id)
-        with cached(batch.where(F.col("received_at") + interval(ttl) > moment(now))) as live:
-            ledger.pass_new(partial(store, now), live, batch_id)
+        with own.making_in(ledger.location, *by_batch):
+            _, now = clock.advance(batch, batch_id)
+            with cached(batch.where(F.col("received_at") + interval(ttl) > moment(now))) as live:
+                ledger.pass_new(partial(store, now), live, batch_id)
+        outlived = ledger.folders_before(now - ttl) if now else []
+        for record in [*outlived, *(markers / str(batch_id - _BATCHES_REMEMBERED) for markers in by_batch)]:
+            own.remove(record)
 
     def read() -> DataFrame:
         shared_columns = [*MESSAGE_KEY, "base", "ts", "expires_at"]
