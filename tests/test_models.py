@@ -2,6 +2,7 @@
 
 import math
 import random
+from itertools import product
 
 import numpy as np
 import pyarrow.parquet as pq
@@ -10,6 +11,7 @@ from pyspark.ml.regression import GeneralizedLinearRegressionModel, LinearRegres
 
 from tests.support import assert_same_rows, at, frame, rows_of, run_sql, trade, write_tables
 from tickweave import schemas
+from tickweave.feeds.trades import SIDES
 from tickweave.functions.clock import EPOCH, HOUR, moment
 from tickweave.models.coin_clusters import FEATURES
 from tickweave.models.volume_forecast import hourly_features
@@ -146,3 +148,26 @@ def test_every_market_hour_gets_a_finite_score(spark, awkward_dir):
     """
     assert_same_rows(scores.select(range(5)), run_sql(hours, awkward_dir))
     assert all(0 <= score < math.inf for score in scores["score"].to_pylist())
+
+
+def test_watch_flags_mirrors_premiums_and_stuck_prices_but_no_fair_rush_or_split_order(spark, tmp_path):
+    dice, trades = random.Random(2), []
+
+    def add(hour, price=None, volume=None, side=None):
+        price, volume = price or dice.gauss(10, 0.02), volume or dice.lognormvariate(0, 1)
+        values = {"price": price, "price_usd": price, "volume": volume, "direction": side or dice.choice(SIDES)}
+        trades.append(trade(0, 3600 * (hour + dice.random()), trade_id=len(trades), **values))
+        return price, volume
+
+    for hour, _ in product(range(48), range(30)):
+        add(hour, price=10.01 if hour == 25 else None)
+    for _ in range(10):
+        add(5, *add(5, side="buy"), side="sell")
+    for _ in range(120):
+        add(15, price=dice.gauss(14, 0.5))
+        add(35)
+        add(45, volume=2.0, side="buy")
+    prices = [(f"p{step}", "alpha", "10", at(600 * step)) for step in range(6 * 48)]
+    scores = models.watched_trading_scores(spark, write_tables(tmp_path, watched_trades=trades, stored_prices=prices))
+    planted = {5: "wash_trading", 15: "pump", 25: "faulty_feed"}
+    assert_same_rows(scores.select("hour_start", "suspicion").dropna(), [(at(3600 * h), p) for h, p in planted.items()])

@@ -4,13 +4,17 @@ A market's usual pace, trade size, price movement and premium over the price fee
 quartile spreads of its own hours, which the abnormal hours barely shift. Three patterns are scored, each by
 the weakest of the signs that it needs, in units of the market's usual spread:
 
-* ``wash_trading``: more or larger trades than usual, unusually uniform in size, with buys and sells in balance.
-* ``pump``: much more money than usual and a rising price, with buys in the lead.
-* ``faulty_feed``: dollar prices far from those of the price feed, or many trades without usable numbers.
+* ``wash_trading``: more or larger trades than usual, unusually uniform in size, with buys and sells in balance;
+  or many buys that a sell mirrors exactly in price and volume.
+* ``pump``: much more money than usual, and a price that rises with buys in the lead or stands above the price feed.
+* ``faulty_feed``: dollar prices far from those of the price feed that no buying explains, one price that sticks
+  through trades of all sizes, or many trades without usable numbers.
 
 Replayed copies look a little like wash trading, so trades cleaned by ``jobs.trade_upkeep`` score best.
 """
 
+import math
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -18,7 +22,7 @@ from tickweave.folders import Location, materialize
 from tickweave.functions.aggregates import sum_if
 from tickweave.functions.clock import HOUR, floor_time, seconds_between
 from tickweave.functions.keys import none_null
-from tickweave.functions.numbers import if_positive
+from tickweave.functions.numbers import if_positive, is_positive
 from tickweave.plans.records import is_buy, is_sell
 from tickweave.plans.trading import with_prevailing_tick
 from tickweave.schemas import MARKET_KEY
@@ -32,8 +36,13 @@ MIN_SPREADS = {
     "price_drift": 0.01,
     "premium": 0.02,
     "unusable_share": 0.08,
+    "mirrored_share": 0.05,
+    "stuck_share": 0.08,
 }
 
+# Buying hardly triples a price within the hour. A greater premium is taken for a wrong unit.
+_MAX_PUMP = math.log(3)
+
 # The distance between the quartiles of a normal distribution, in standard deviations.
 _QUARTILE_DISTANCE = 1.349
 
@@ -59,8 +68,9 @@ def market_hours(trades: DataFrame, prices: DataFrame) -> DataFrame:
     def middle(value: Column) -> Column:
         return F.percentile_approx(value, 0.5, 100)
 
+    named = trades.where(none_null(MARKET_KEY))
     return (
-        with_prevailing_tick(trades.where(none_null(MARKET_KEY)), prices, "base")
+        with_prevailing_tick(named, prices, "base")
         .withColumn("hour_start", floor_time("ts", HOUR))
         .groupBy(*MARKET_KEY, "hour_start")
         .agg(
@@ -75,6 +85,25 @@ def market_hours(trades: DataFrame, prices: DataFrame) -> DataFrame:
             middle(F.log(if_positive("price_usd") / F.col("tick_price"))).alias("premium"),
             F.avg((price * volume).isNull().cast("int")).alias("unusable_share"),
         )
+        .join(_repetitions(named), [*MARKET_KEY, "hour_start"], "left")
+    )
+
+
+def _repetitions(trades: DataFrame) -> DataFrame:
+    """Per market and hour, the share of trades that mirror each other, and of sizes that share the commonest price."""
+    hour = [*MARKET_KEY, "hour_start"]
+    return (
+        trades.where(is_positive("price") & is_positive("volume"))
+        .withColumn("hour_start", floor_time("ts", HOUR))
+        .groupBy(*hour, "price", "volume")
+        .agg(F.count("*").alias("trades"), F.least(F.count_if(is_buy()), F.count_if(is_sell())).alias("pairs"))
+        .groupBy(*hour, "price")
+        .agg(F.sum("trades").alias("trades"), F.sum("pairs").alias("pairs"), F.count("*").alias("sizes"))
+        .groupBy(*hour)
+        .agg(
+            (2 * F.sum("pairs") / F.sum("trades")).alias("mirrored_share"),
+            ((F.max("sizes") - 1) / F.sum("sizes")).alias("stuck_share"),
+        )
     )
 
 
@@ -109,10 +138,13 @@ def score(hours: DataFrame, learned: DataFrame, alarm_at: float) -> DataFrame:
     buy_lead = F.coalesce("buy_lead", F.lit(0.0))
     buying_pressure = F.least(F.greatest(buy_lead * 2, F.lit(0.0)), F.lit(1.0))
     activity = F.greatest(excess("pace"), excess("size"))
+    uniformity = F.least(activity, -excess("size_variety") * 2) * (1 - F.abs(buy_lead))
+    is_bid_up = (excess("turnover") > 1) & (F.col("premium") - F.col("usual_premium.median")).between(0, _MAX_PUMP)
+    bid_up = F.when(is_bid_up, excess("premium")).otherwise(0.0)
     patterns = {
-        "wash_trading": F.least(activity, -excess("size_variety") * 2) * (1 - F.abs(buy_lead)),
-        "pump": F.least(excess("turnover") * 2, excess("price_drift")) * buying_pressure,
-        "faulty_feed": F.greatest(F.abs(excess("premium")), excess("unusable_share")),
+        "wash_trading": F.greatest(uniformity, excess("mirrored_share")),
+        "pump": F.least(excess("turnover") * 2, F.greatest(excess("price_drift") * buying_pressure, bid_up)),
+        "faulty_feed": F.greatest(F.abs(excess("premium")) - bid_up, excess("stuck_share"), excess("unusable_share")),
     }
     scores = {f"{name}_score": weighed(signs) for name, signs in patterns.items()}
     excesses = (excess(trait).alias(f"{trait}_excess") for trait in ("premium", "size", "pace"))

@@ -46,3 +46,13 @@ def abnormal_trading_scores(spark: SparkSession, data_dir: str, output_dir: str
     tables = Tables(spark, data_dir)
     folder = output_folder(spark, output_dir, "abnormal-trading")
     return score_trading_hours(tables["stored_trades"], tables["stored_prices"], folder)
+
+
+def watched_trading_scores(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Score the hours of the markets under watch for signs of wash trading, pumps and a faulty feed.
+
+    Works as ``abnormal_trading_scores`` does, with the price store as the measure of a fair price.
+    """
+    tables = Tables(spark, data_dir)
+    trades = tables["watched_trades"].selectExpr("*", "STRING(trade_id) AS uuid")
+    return score_trading_hours(trades, tables["stored_prices"], output_folder(spark, output_dir, "watched-trading"))

@@ -21,6 +21,10 @@ TRADES = """
     uuid string, exchange string, base string, quote string, direction string,
     price double, volume double, ts timestamp_ntz, price_usd double, written_at timestamp_ntz
 """
+WATCHED_TRADES = """
+    trade_id bigint, exchange string, base string, quote string, direction string,
+    price double, volume double, ts timestamp_ntz, price_usd double
+"""
 PRICES = "uuid string, base string, price string, ts timestamp_ntz"
 MARKETS = """
     uuid string, exchange string, base string, quote string, base_symbol string, quote_symbol string,
@@ -35,5 +39,6 @@ TABLES = {
     "stored_trades": TRADES,
     "stored_prices": PRICES,
     "stored_markets": MARKETS,
+    "watched_trades": WATCHED_TRADES,
     "tracked_coins": "coin string",
 }
