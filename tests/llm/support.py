@@ -33,7 +33,9 @@ def lowered_words(text: str | None) -> list[str]:
 def prose(seed: int, length: int, common: Sequence[str] = _COMMON_WORDS) -> str:
     """Invented words among common ones, with a full stop now and then."""
     rng = random.Random(seed)
-    words = [rng.choice(common) if rng.random() < 0.35 else "".join(rng.choices(_SYLLABLES, k=3)) for _ in range(length)]
+    words = [
+        rng.choice(common) if rng.random() < 0.35 else "".join(rng.choices(_SYLLABLES, k=3)) for _ in range(length)
+    ]
     return " ".join(word + "." * (rng.random() < 0.08) for word in words)
 
 

@@ -59,7 +59,8 @@ def test_pairing_clears_neutral_mentions_and_still_flags_abuse(spark):
 @pytest.mark.parametrize("classifier", [QualityClassifier, ToxicityClassifier])
 def test_odd_rows_get_a_score_that_depends_on_the_text_alone(spark, classifier):
     rows = [(n, prose(n, 40) + " ### idiot" * (n % 2)) for n in range(20)] + odd_rows()
-    labels = [(n, n % 2) for n in [*range(20), *range(9000, 9008), 9100, 9101]] + [(1, 0), (2, None), (None, 1), (77, 1)]
+    labels = [(n, n % 2) for n in [*range(20), *range(9000, 9008), 9100, 9101]]
+    labels += [(1, 0), (2, None), (None, 1), (77, 1)]
     docs = with_clashing_columns(documents(spark, rows))
     model = classifier.fit(docs, labelled(spark, labels))
     scored = model.score(docs)
@@ -84,12 +85,15 @@ def test_sample_keeps_both_bounds_and_whole_texts(spark):
     assert rows_of(labelled_sample(docs, labels, length, SampleBounds(max_bytes=125))) == [(1.0, 10)] * 12
 
 
-@pytest.mark.parametrize(("query", "column", "least"), [(quality_scores, "quality", 0.99), (toxicity_scores, "toxic", 0.9)])
+@pytest.mark.parametrize(
+    ("query", "column", "least"), [(quality_scores, "quality", 0.99), (toxicity_scores, "toxic", 0.9)]
+)
 def test_both_classes_are_recalled_among_held_out_documents(spark, larger_dir, query, column, least):
     labels = dict(table_rows(larger_dir, "labels", "doc_id", column))
     predictions = rows_of(query(spark, larger_dir).where("held_out").select("doc_id", "predicted"))
     for label in (0, 1):
-        assert np.mean([predicted == label for doc_id, predicted in predictions if labels.get(doc_id) == label]) >= least
+        hits = [predicted == label for doc_id, predicted in predictions if labels.get(doc_id) == label]
+        assert np.mean(hits) >= least
 
 
 @pytest.mark.parametrize(("query", "column"), [(quality_scores, "quality"), (toxicity_scores, "toxic")])

@@ -5,7 +5,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.llm.support import documents, final_plan, odd_rows, prose, table_rows, with_clashing_columns, words_of
-from tests.support import assert_same_rows, rows_of
+from tests.support import assert_same_rows
 from tickweave.llm.divergence import jensen_shannon_distance, judge_by_divergence, language_references
 from tickweave.llm.queries import divergence_verdicts
 
@@ -87,5 +87,5 @@ def test_sample_verdicts_agree_with_the_labels_and_run_no_python(spark, sample_d
     found = verdicts.toArrow()
     assert_same_rows(found.select(COUNTS), [counted(*r) for r in table_rows(sample_dir, "documents", "doc_id", "text")])
     labels = dict(table_rows(sample_dir, "labels", "doc_id", "quality"))
-    judged = [row for row in rows_of(found.select(["doc_id", "base_failed", "kept"])) if row[0] in labels and not row[1]]
-    assert sum(labels[doc_id] == kept for doc_id, _, kept in judged) >= 0.98 * len(judged)
+    judged = [row for row in found.to_pylist() if row["doc_id"] in labels and not row["base_failed"]]
+    assert sum(labels[row["doc_id"]] == row["kept"] for row in judged) >= 0.98 * len(judged)

@@ -61,7 +61,8 @@ def test_odd_rows_score_as_by_brute_force_however_many_words_are_broadcast(spark
 
 def test_fitting_makes_held_out_text_likelier(spark):
     pieces = read_pieces(os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"))
-    training, held_out = documents(spark, [(n, prose(n, 200)) for n in range(50)]), documents(spark, [(0, prose(99, 200))])
+    training = documents(spark, [(n, prose(n, 200)) for n in range(50)])
+    held_out = documents(spark, [(0, prose(99, 200))])
     before, after = (LatticeModel.fit(training, pieces, steps).score(held_out).first().score for steps in (0, 2))
     assert before < after < 0
 

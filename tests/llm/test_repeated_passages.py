@@ -5,7 +5,16 @@ from itertools import groupby
 import numpy as np
 import pytest
 
-from tests.llm.support import CLASHING_NAMES, documents, edited, final_plan, odd_rows, prose, with_clashing_columns, words_of
+from tests.llm.support import (
+    CLASHING_NAMES,
+    documents,
+    edited,
+    final_plan,
+    odd_rows,
+    prose,
+    with_clashing_columns,
+    words_of,
+)
 from tests.support import assert_same_rows
 from tickweave.llm import repeated_passages
 from tickweave.llm.repeated_passages import remove_repeated_passages

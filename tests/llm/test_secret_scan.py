@@ -41,7 +41,7 @@ def test_incremental_entropy_equals_counting_each_window_anew(text, window):
 
 
 def test_known_forms_in_shuffled_fragments_and_odd_rows_match_brute_force(spark, tmp_path):
-    fragments = ["ToKen", "api_key", "ſecret", "=", " : ", '"', "abcde", "abcdef", "AKIA", "A1B2C3D4", "0a1b2c3d4e5f", "😀 "]
+    fragments = 'ToKen|api_key|ſecret|=| : |"|abcde|abcdef|AKIA|A1B2C3D4|0a1b2c3d4e5f|😀 '.split("|")
     rng = random.Random(1)
     rows = [(n, "".join(rng.choices(fragments, k=200))) for n in range(100)] + odd_rows()
     documents(spark, rows).write.parquet(str(tmp_path / "documents.parquet"))

@@ -22,7 +22,17 @@ from pyspark.sql import functions as F
 from tickweave.folders import Workspace, materialize, scratch
 from tickweave.llm.alignment import MATCH, align
 from tickweave.llm.frames import document_key, join_by, named, whole_text, without_documents
-from tickweave.llm.words import Words, as_lists, as_struct, bounds_of, mix, ranges, text_function, text_portions, windows
+from tickweave.llm.words import (
+    Words,
+    as_lists,
+    as_struct,
+    bounds_of,
+    mix,
+    ranges,
+    text_function,
+    text_portions,
+    windows,
+)
 
 # Items are aligned in parts, and documents in passages, that start every so many words and are twice as long.
 _PART_STRIDE = 64
@@ -84,7 +94,7 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, sensitivity: Sensitivity =
 
 
 def flag_contaminated(docs: DataFrame, benchmark: DataFrame, sensitivity: Sensitivity = Sensitivity()) -> DataFrame:
-    """Add ``contaminated``, the number ``n_items`` of leaked items, and the closest one's ``item_id`` and ``similarity``.
+    """Add ``contaminated``, how many ``n_items`` leak, and the closest one's ``item_id`` and ``similarity``.
 
     A clean document has no item and a similarity of 0. Null and empty texts match nothing, on either side, and an
     empty benchmark leaves all documents clean. Long texts and items are searched whole. Ids may be null or tied, and
@@ -112,7 +122,8 @@ def drop_contaminated(docs: DataFrame, benchmark: DataFrame, sensitivity: Sensit
 
 def _item_parts(benchmark: DataFrame, sensitivity: Sensitivity) -> DataFrame:
     cut = _cutter(_PART_STRIDE, sensitivity.seed_words)
-    parts = benchmark.select("item_id", F.inline(cut(whole_text()))).where(F.size("words") >= sensitivity.min_item_words)
+    parts = benchmark.select("item_id", F.inline(cut(whole_text())))
+    parts = parts.where(F.size("words") >= sensitivity.min_item_words)
     distinct = parts.groupBy(F.col("words").alias("item_words"), "seeds").agg(F.min("item_id").alias("item_id"))
     return distinct.withColumn("part", F.monotonically_increasing_id())
 

@@ -101,9 +101,8 @@ class LatticeModel:
 
         Frequent words are looked up where the text is read. Only the rare ones, which make no hot keys, are joined.
         """
-        frequent = self.word_counts.where(
-            (F.col("count") >= self.n_words / _MAX_FREQUENT_WORDS) & (F.octet_length("word") <= _MAX_FREQUENT_WORD_BYTES)
-        )
+        short = self.word_counts.where(F.octet_length("word") <= _MAX_FREQUENT_WORD_BYTES)
+        frequent = short.where(F.col("count") >= self.n_words / _MAX_FREQUENT_WORDS)
         lexicon = docs.sparkSession.sparkContext.broadcast(self._measured(frequent).toArrow().combine_chunks())
 
         def frequent_words(texts: pa.Array) -> pa.Array:

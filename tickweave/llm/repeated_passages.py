@@ -25,6 +25,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from tickweave.functions import column_named
 from tickweave.llm.frames import whole_text
 from tickweave.llm.words import Words, as_lists, as_struct, bounds_of, owners_of, text_portions, utf8_bytes, windows
 
@@ -56,7 +57,7 @@ def remove_repeated_passages(docs: DataFrame, window: int = 50, min_shard_bytes:
     shards, shard_bytes = _plan_shards(docs, min_shard_bytes)
     buckets = math.ceil(shards / _SHARDS_PER_BUCKET)
     results = StructType.fromDDL(_RESULT)
-    others = [F.col("`" + name.replace("`", "``") + "`") for name in docs.drop("text", *results.names).columns]
+    others = map(column_named, docs.drop("text", *results.names).columns)
     shard = F.pmod(F.xxhash64("doc_id", "text"), F.lit(shards))
     dealt = docs.select(shard.alias("shard"), whole_text().alias("text"), F.struct(*others).alias("others"))
 
