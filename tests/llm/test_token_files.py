@@ -30,7 +30,7 @@ def encode():
 
 @pytest.mark.parametrize("name", ["byte_bpe_50k.json", "word_bpe_49k.json"])
 def test_encoder_gives_the_ids_of_the_library(name):
-    tokenizer, encoder = Tokenizer.from_file(vocabulary(name)), Encoder(Path(vocabulary(name)).read_text("utf-8"))
+    tokenizer, encoder = Tokenizer.from_file(vocabulary(name)), Encoder.from_file(vocabulary(name))
 
     @settings(deadline=None, database=None, max_examples=300)
     @given(st.lists(st.lists(st.sampled_from(FRAGMENTS)).map("".join) | st.text(), min_size=1, max_size=4))

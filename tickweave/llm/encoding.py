@@ -1,67 +1,120 @@
 """Encoding batches of texts with a file of the ``tokenizers`` library."""
 
+from __future__ import annotations
+
 import json
-from itertools import chain
+import os
+import string
+from dataclasses import dataclass
+from itertools import chain, pairwise
 
 import numpy as np
 import pyarrow as pa
 from tokenizers import Tokenizer
+from tokenizers.pre_tokenizers import ByteLevel
 
-from tickweave.llm.words import as_lists, bounds_of, from_lists, utf8_bytes
+from tickweave.llm.words import as_lists, bounds_of, from_lists, text_portions, utf8_bytes
 
 # The first bytes of the white space characters beyond ASCII, in UTF-8.
 _WIDE_SPACE_LEADS = [0xC2, 0xE1, 0xE2, 0xE3]
 
-# The library's results are large, so it gets only so many strings at a time.
-_STRINGS_PER_CALL = 256
+# The library's results are large, so it gets only so much text at a time.
+_BYTES_PER_CALL = 2**16
+
+# A string costs the library as much as a word does, so pieces are passed to it joined.
+_PIECES_PER_STRING = 64
 
 
+@dataclass(frozen=True)
 class Encoder:
     """Gives exactly the library's ids, without special tokens of its own adding, truncation or padding.
 
-    A byte-level tokenizer starts afresh at the space before each word. Texts are cut there, and each distinct
-    piece of a batch is encoded only once. Any other tokenizer gets the texts whole.
+    A byte-level tokenizer starts afresh at each word and each run of punctuation. Texts are cut there, and each
+    distinct piece of a batch is encoded only once. Any other tokenizer has no ``token_bytes`` and gets texts whole.
     """
 
-    def __init__(self, definition: str, greatest_extra_id: int = 0):
-        self._tokenizer = Tokenizer.from_str(definition)
-        self._tokenizer.no_truncation()
-        self._tokenizer.no_padding()
-        greatest_id = max(self._tokenizer.get_vocab_size() - 1, greatest_extra_id)
-        self._id_type = np.uint16 if greatest_id < 2**16 else np.uint32
-        self._opens_word = self._word_openers()
+    tokenizer: Tokenizer
+    id_type: type
+    token_bytes: np.ndarray | None
+
+    @classmethod
+    def from_file(cls, path: str, greatest_extra_id: int = 0) -> Encoder:
+        tokenizer = Tokenizer.from_file(path)
+        tokenizer.no_truncation()
+        tokenizer.no_padding()
+        added = {number: token.content.encode() for number, token in tokenizer.get_added_tokens_decoder().items()}
+        spellings = {number: token for token, number in tokenizer.get_vocab().items()} | added
+        token_bytes = np.bincount(list(spellings), list(map(len, spellings.values()))).astype(np.int64)
+        id_type = np.uint16 if max(*spellings, greatest_extra_id) < 2**16 else np.uint32
+        return cls(tokenizer, id_type, token_bytes if _is_plain_byte_level(tokenizer) else None)
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of texts without nulls, end to end, and their bounds."""
+        if self.token_bytes is None:
+            return self._encode_each(texts)
         data, text_bounds = utf8_bytes(texts)
-        spaces = np.flatnonzero(data[:-1] == ord(" "))
-        is_cut = np.zeros(len(data) + 1, bool)
-        is_cut[text_bounds] = is_cut[spaces[self._opens_word[data[spaces + 1]]]] = True
+        is_cut = self._fresh_starts(data)
+        is_cut[text_bounds] = True
         cuts = np.flatnonzero(is_cut)
-        pieces = pa.LargeStringArray.from_buffers(len(cuts) - 1, pa.py_buffer(cuts), pa.py_buffer(data))
-        pieces = pieces.dictionary_encode()
-        ids, piece_bounds = from_lists(self._encode_each(pieces.dictionary).take(pieces.indices))
+        pieces = _strings(data, cuts).dictionary_encode()
+        ids, piece_bounds = from_lists(self._encode_joined(pieces.dictionary).take(pieces.indices))
         return ids, piece_bounds[np.searchsorted(cuts, text_bounds)]
 
-    def _encode_each(self, strings: pa.Array) -> pa.ListArray:
-        ids, lengths = [np.zeros(0, self._id_type)], []
-        for first in range(0, len(strings), _STRINGS_PER_CALL):
-            some = strings[first : first + _STRINGS_PER_CALL].to_numpy(zero_copy_only=False).tolist()
-            encoded = [each.ids for each in self._tokenizer.encode_batch_fast(some, add_special_tokens=False)]
-            ids.append(np.fromiter(chain.from_iterable(encoded), self._id_type))
+    def _encode_joined(self, pieces: pa.Array) -> pa.ListArray:
+        """Join the pieces wherever that changes no token, and tell their tokens apart again by length."""
+        data, bounds = utf8_bytes(pieces)
+        is_border = ~self._fresh_starts(data)[bounds]
+        is_border[::_PIECES_PER_STRING] = True
+        ids, _ = self._encode_each(_strings(data, bounds[is_border]))
+        return as_lists(ids, np.searchsorted(bounds_of(self.token_bytes[ids]), bounds))
+
+    def _encode_each(self, strings: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        # A task has one core, on which the library's own threads only cost time and memory.
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
+        ids, lengths = [np.zeros(0, self.id_type)], []
+        for part in text_portions(strings, _BYTES_PER_CALL):
+            encodings = self.tokenizer.encode_batch_fast(strings[part].to_pylist(), add_special_tokens=False)
+            encoded = [encoding.ids for encoding in encodings]
+            ids.append(np.fromiter(chain.from_iterable(encoded), self.id_type))
             lengths.extend(map(len, encoded))
-        return as_lists(np.concatenate(ids), bounds_of(lengths))
-
-    def _word_openers(self) -> np.ndarray:
-        """For each byte, whether a text may be cut before a space that this byte follows."""
-        splitter = self._tokenizer.pre_tokenizer
-        settings = json.loads(splitter.__getstate__()) if splitter else {}
-        added = self._tokenizer.get_added_tokens_decoder().values()
-        starts_afresh = (
-            self._tokenizer.normalizer is None
-            and settings.items() >= {"type": "ByteLevel", "use_regex": True, "add_prefix_space": False}.items()
-            and not any(token.lstrip or token.rstrip or " " in token.content for token in added)
+        return np.concatenate(ids), bounds_of(lengths)
+
+    def _fresh_starts(self, data: np.ndarray) -> np.ndarray:
+        """For each place between two bytes, whether the tokens on either side are sure not to depend on the other.
+
+        That holds where an ASCII word meets ASCII punctuation or white space, and at the last space before a word.
+        """
+        added = [token.content.encode() for token in self.tokenizer.get_added_tokens_decoder().values()]
+        letters, marks = list((string.ascii_letters + string.digits).encode()), list(string.punctuation.encode())
+        parts, opens_word = np.zeros((256, 256), bool), np.arange(256) > ord(" ")
+        parts[np.ix_(letters, marks)] = parts[np.ix_(letters + marks, list(string.whitespace.encode()))] = True
+        for pair in chain.from_iterable(map(pairwise, added)):
+            parts[pair] = False
+        opens_word[[*_WIDE_SPACE_LEADS, *(token[0] for token in added)]] = False
+
+        fresh = np.zeros(len(data) + 1, bool)
+        fresh[1:-1] = parts.ravel()[data[:-1].astype(np.uint16) << 8 | data[1:]]
+        spaces = np.flatnonzero((data[:-1] == ord(" ")) & ~fresh[:-2])
+        fresh[spaces] = opens_word[data[spaces + 1]]
+        return fresh
+
+
+def _is_plain_byte_level(tokenizer: Tokenizer) -> bool:
+    """Whether the tokenizer splits by the byte-level pattern alone, and each token stands for its own bytes."""
+    settings = json.loads(tokenizer.to_str())
+    splitter, model = settings["pre_tokenizer"] or {}, settings["model"]
+    return (
+        settings["normalizer"] is None
+        and splitter.items() >= {"type": "ByteLevel", "use_regex": True, "add_prefix_space": False}.items()
+        and model["type"] == "BPE"
+        and not any(model[option] for option in ("dropout", "continuing_subword_prefix", "end_of_word_suffix"))
+        and model["vocab"].keys() >= set(ByteLevel.alphabet())
+        and not any(
+            token["lstrip"] or token["rstrip"] or token["single_word"] or " " in token["content"]
+            for token in settings["added_tokens"]
         )
-        openers = (np.arange(256) > ord(" ")) & starts_afresh
-        openers[[*_WIDE_SPACE_LEADS, *(token.content.encode()[0] for token in added)]] = False
-        return openers
+    )
+
+
+def _strings(data: np.ndarray, bounds: np.ndarray) -> pa.Array:
+    return pa.LargeStringArray.from_buffers(len(bounds) - 1, pa.py_buffer(bounds), pa.py_buffer(data))

@@ -16,7 +16,6 @@ import zlib
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from itertools import chain, count
-from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
@@ -60,11 +59,11 @@ def write_token_files(docs: DataFrame, folder: Location, tokenizer_file: str, pa
     """
     if folder.names():
         raise FileExistsError(f"{folder.uri} is not empty.")
-    tokenizer = docs.sparkSession.sparkContext.broadcast(Path(tokenizer_file).read_text(encoding="utf-8"))
-    uri = folder.qualified()
+    encoder = Encoder.from_file(tokenizer_file, max(packing.end_id, packing.pad_id))
+    shared, uri = docs.sparkSession.sparkContext.broadcast(vars(encoder)), folder.qualified()
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoded = _encode(batches, tokenizer.value, packing)
+        encoded = _encode(batches, Encoder(**shared.value), packing)
         for number, first in zip(count(), encoded):
             name = f"tokens-{TaskContext.get().partitionId():07d}-{number:05d}.arrow"
             yield _write_file(uri, name, _sequences(chain([first], encoded), packing))
@@ -119,11 +118,9 @@ def _resolve(uri: str) -> tuple[fs.FileSystem, str]:
     return (fs.LocalFileSystem(use_mmap=True) if isinstance(files, fs.LocalFileSystem) else files), path
 
 
-def _encode(batches: Iterable[pa.RecordBatch], tokenizer: str, packing: Packing) -> Iterator[tuple]:
+def _encode(batches: Iterable[pa.RecordBatch], encoder: Encoder, packing: Packing) -> Iterator[tuple]:
     """Portions of documents as their ``doc_id`` values, their token ids and the bounds of these."""
-    encoder = None
     for batch in batches:
-        encoder = encoder or Encoder(tokenizer, max(packing.end_id, packing.pad_id))
         for part in text_portions(batch["text"], min(_PORTION_BYTES, packing.tokens_per_file)):
             ids, bounds = encoder.encode(batch["text"][part])
             yield batch["doc_id"][part], np.insert(ids, bounds[1:], packing.end_id), bounds + np.arange(len(bounds))
