@@ -34,6 +34,7 @@ from tickweave.llm.words import (
     sums,
     tally,
     text_function,
+    text_portions,
     utf8_bytes,
     windows,
 )
@@ -54,6 +55,9 @@ IDENTITY_TERMS = (
 _FEATURE_BITS = 20
 _GRAM_BYTES = 4
 
+# Hashing takes some fifty bytes for each byte of the words, so they are taken in portions.
+_HASHED_PORTION_BYTES = 2**17
+
 # The logit rises by this much when the evidence in a text grows by a factor of e.
 _STEEPNESS = 3.0
 
@@ -88,15 +92,10 @@ class ToxicityClassifier:
 
         Both classes weigh the same in all. Without any labelled document that has a word, every text scores 0.
         """
-        describe = text_function(_word_counts, "words array<string>, counts array<int>")
-        examples = labelled_sample(docs, labels, {"bag": describe(whole_text())}, bounds)
-        examples = examples.filter(pc.greater(pc.list_value_length(pc.struct_field(examples["bag"], "counts")), 0))
-        if not examples.num_rows:
+        vocabulary, bags, targets = _training_set(docs, labels, bounds)
+        if not len(targets):
             return cls(np.zeros(2**_FEATURE_BITS, np.float32), np.array([-np.inf]))
-        spelled, counts = examples["bag"].flatten()
-        encoded = pc.list_flatten(spelled).dictionary_encode().combine_chunks()
-        bags = _Bags(encoded.indices.to_numpy(), *from_lists(counts))
-        return _train(encoded.dictionary, bags, examples["label"].to_numpy(), training)
+        return _train(vocabulary, bags, targets, training)
 
     def score(self, docs: DataFrame, threshold: float = 0.7) -> DataFrame:
         """Add ``score``, from 0 to 1, and ``predicted``, which is 1 from ``threshold`` on.
@@ -133,6 +132,16 @@ class _Bags:
         return _STEEPNESS * logits, evidence / np.repeat(totals, np.diff(self.bounds))
 
 
+def _training_set(docs: DataFrame, labels: DataFrame, bounds: SampleBounds) -> tuple[pa.Array, _Bags, np.ndarray]:
+    """The vocabulary, the bags and the labels of the sampled documents that have a word."""
+    describe = text_function(_word_counts, "words array<string>, counts array<int>")
+    examples = labelled_sample(docs, labels, {"bag": describe(whole_text())}, bounds)
+    spelled, counts = examples["bag"].flatten()
+    encoded, (counts, bag_bounds) = pc.list_flatten(spelled).dictionary_encode().combine_chunks(), from_lists(counts)
+    bags = _Bags(encoded.indices.to_numpy(), counts, np.unique(bag_bounds))
+    return encoded.dictionary, bags, examples["label"].to_numpy()[np.diff(bag_bounds) > 0]
+
+
 def _word_counts(texts: pa.Array) -> pa.Array:
     """Each text's distinct words in sorted order, so that training does not depend on how texts were batched."""
     words = Words.folded(texts)
@@ -144,9 +153,13 @@ def _word_counts(texts: pa.Array) -> pa.Array:
 
 def _grams(vocabulary: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The hashed byte n-grams of each word, with its start and end marked, and their bounds."""
-    data, bounds = utf8_bytes(pc.binary_join_element_wise("<<", vocabulary.cast(pa.string()), ">>", ""))
-    hashes, _, gram_bounds = windows(data.astype(np.uint64), bounds, _GRAM_BYTES)
-    return (mix(hashes, np.uint64(0)) >> np.uint64(64 - _FEATURE_BITS)).astype(np.int32), gram_bounds
+    marked = pc.binary_join_element_wise("<<", vocabulary.cast(pa.string()), ">>", "")
+    grams = [np.zeros(0, np.int32)]
+    for part in text_portions(marked, _HASHED_PORTION_BYTES):
+        data, bounds = utf8_bytes(marked[part])
+        hashes = mix(windows(data.astype(np.uint64), bounds, _GRAM_BYTES)[0], np.uint64(0))
+        grams.append((hashes >> np.uint64(64 - _FEATURE_BITS)).astype(np.int32))
+    return np.concatenate(grams), bounds_of(pc.binary_length(marked).to_numpy() - _GRAM_BYTES + 1)
 
 
 def _with_twins(vocabulary: pa.Array, bags: _Bags, training: Training) -> tuple[pa.Array, _Bags, np.ndarray]:
@@ -192,9 +205,10 @@ def _train(vocabulary: pa.Array, bags: _Bags, labels: np.ndarray, training: Trai
         changes = (logits[len(labels) :] - logits[originals]) * training.pairing / max(training.twins, 1)
         errors = (sigmoid(logits[: len(labels)] + bias) - labels) * importance
         by_logit = np.concatenate([errors - np.bincount(originals, changes, len(labels)), changes])
-        by_entry = _STEEPNESS * shares * np.repeat(by_logit, np.diff(bags.bounds))
-        by_word = np.bincount(bags.codes, by_entry, len(gram_bounds) - 1)
-        by_gram = np.bincount(grams, np.repeat(by_word, np.diff(gram_bounds)), len(weights)).astype(np.float32)
+        by_entry = _STEEPNESS * shares * np.repeat(by_logit.astype(np.float32), np.diff(bags.bounds))
+        by_word, by_gram = np.zeros(len(gram_bounds) - 1, np.float32), np.zeros_like(weights)
+        np.add.at(by_word, bags.codes, by_entry)
+        np.add.at(by_gram, grams, np.repeat(by_word, np.diff(gram_bounds)))
         weight_optimiser.step(by_gram + training.sparsity * np.sign(weights) + training.weight_decay * weights)
         bias_optimiser.step(errors.sum(keepdims=True))
     return ToxicityClassifier(weights, bias)
