@@ -42,7 +42,7 @@ def labelled_sample(
         fitting = firsts.where(F.col("bytes") <= bounds.max_bytes).withColumn("spent", spent)
         afforded = F.broadcast(fitting.where(F.col("spent") <= bounds.max_bytes).join(chosen, "doc_id"))
         examples = described.join(afforded, ["doc_id", "text_hash"]).dropDuplicates(["doc_id"])
-        return examples.orderBy("text_hash", "label").select("label", *features).toArrow()
+        return examples.orderBy("text_hash", "label", "doc_id").select("label", *features).toArrow()
 
 
 def sigmoid(logits: np.ndarray) -> np.ndarray:
