@@ -49,14 +49,20 @@ def test_crowded_nodes_lose_no_link(spark, as_if_large):
     assert_same_rows(near_duplicate_groups(documents(spark, rows), likeness), expected)
 
 
-def test_large_group_of_near_copies_costs_in_proportion_to_its_size(spark, monkeypatch):
-    compare, tile_sizes = near_duplicates.compare_within_tiles, []
+@pytest.fixture
+def tile_sizes(monkeypatch) -> list[int]:
+    """The number of texts in each tile that is compared during the test."""
+    compare, sizes = near_duplicates.compare_within_tiles, []
 
     def measured(tiles, *arguments):
-        tile_sizes.extend(size for _, size in rows_of(tiles.groupBy("tile").count()))
+        sizes.extend(size for _, size in rows_of(tiles.groupBy("tile").count()))
         return compare(tiles, *arguments)
 
     monkeypatch.setattr(near_duplicates, "compare_within_tiles", measured)
+    return sizes
+
+
+def test_large_group_of_near_copies_costs_in_proportion_to_its_size(spark, tile_sizes):
     base = prose(1, 150)
     rows = [(n, edited(base, [n % 150], f"copy{n}-")) for n in range(1500)] + [(n, base) for n in range(1500, 3000)]
     groups = near_duplicate_groups(documents(spark, rows), Likeness(leaf_size=30))
@@ -64,6 +70,24 @@ def test_large_group_of_near_copies_costs_in_proportion_to_its_size(spark, monke
     assert max(tile_sizes) <= 60 and sum(tile_sizes) <= 2 * 1500
 
 
+def test_crowd_of_filled_in_templates_costs_in_proportion_to_its_size(spark, tile_sizes):
+    forms = [edited(prose(1, 150), range(10, 150, 28), f"field{n}-") for n in range(2000)]
+    rows = list(enumerate(forms + [edited(form, [50, 80]) for form in forms[:20]]))
+    groups = near_duplicate_groups(documents(spark, rows), Likeness(3, 85, leaf_size=30))
+    assert_same_rows(groups.select("doc_id", "component_id"), [(n, n % 2000) for n in range(2020)])
+    assert sum(tile_sizes) <= 3 * len(rows)
+
+
+def test_documents_with_a_common_header_are_parted_by_deeper_branching(spark, monkeypatch):
+    descents, final_nodes = [], Forest.final_nodes
+    monkeypatch.setattr(Forest, "final_nodes", lambda *arguments: descents.append(1) or final_nodes(*arguments))
+    texts = [f"{prose(0, 60)} {prose(n, 60)}" for n in range(1, 301)]
+    rows = list(enumerate(texts + [edited(text, [70, 90, 110]) for text in texts[:40]]))
+    likeness = Likeness(3, 85, leaf_size=8)
+    assert_same_rows(near_duplicate_groups(documents(spark, rows), likeness), brute_force(rows, likeness))
+    assert descents
+
+
 def test_one_row_of_each_group_stays(spark):
     a, b, c = prose(1, 300), prose(2, 300), prose(3, 300)
     rows = [(5, a), (2, edited(a, [9])), (None, a), (7, b), (7, b), (8, c), (8, edited(c, [9])), (10, ""), (11, None)]

@@ -51,30 +51,36 @@ class Forest:
             parted = dead_end**children * (1 - extra_child + extra_child * dead_end)
         return float(np.dot(odds, parted**trees))
 
-    def final_nodes(self, sets: DataFrame, work: Workspace) -> DataFrame:
-        """Send ``sets`` (set_id, weight, tokens) down all trees, to the nodes where they stop with company.
+    def top_nodes(self, sets: DataFrame) -> DataFrame:
+        """Send ``sets`` (set_id, weight, tokens) down the first levels of all trees, after which most are alone.
 
-        A node stops as a leaf once its members weigh at most ``leaf_size``. It stops as ``crowded`` at the greatest
-        depth, or when so many stay together that branching adds pairs instead of removing them. Nodes with the
-        same members are given once. Returns (node, pivot, crowded, set_id, weight); the pivot is the least member.
+        Returns (node, set_id, weight) for those with company, with the node's ``load`` of weights, its least member
+        as ``pivot`` and a hash of its ``members``.
         """
         roots = F.explode(F.sequence(F.lit(1).cast("long"), F.lit(self.trees))).alias("node")
-        paths = sets.select("set_id", "weight", "tokens", roots, F.lit(math.inf).alias("parent_load"))
-        crowded = F.col("load") > self.leaf_size
+        return self._descend(sets.select("set_id", "weight", "tokens", roots))
+
+    def final_nodes(self, nodes: DataFrame, sets: DataFrame, work: Workspace) -> DataFrame:
+        """Go on from some of the ``top_nodes`` to the nodes where their members stop with company.
+
+        A node stops as a leaf once its load is at most ``leaf_size``. It also stops at the greatest depth, or when so
+        many stay together that branching adds pairs instead of removing them.
+        """
         shrinking = F.col("load") < F.col("parent_load") * self.similarity ** (_LEVELS_PER_COUNT / 2)
-        stopped = []
-        for depth in range(_LEVELS_PER_COUNT, _MAX_DEPTH + 1, _LEVELS_PER_COUNT):
-            for _ in range(_LEVELS_PER_COUNT):
-                paths = self._branch(paths)
-            measured = work.save(_with_company(paths.drop("tokens")))
-            goes_on = crowded & shrinking & F.lit(depth < _MAX_DEPTH)
-            stopped.append(measured.where(~goes_on))
-            paths = measured.where(goes_on).select("set_id", "weight", "node", F.col("load").alias("parent_load"))
-            if paths.isEmpty():
+        goes_on, stopped = (F.col("load") > self.leaf_size) & shrinking, []
+        for _ in range(_LEVELS_PER_COUNT, _MAX_DEPTH, _LEVELS_PER_COUNT):
+            if nodes.isEmpty():
                 break
-            paths = paths.join(sets.select("set_id", "tokens"), "set_id")
-        columns = [F.col("members").alias("node"), "pivot", crowded.alias("crowded"), "set_id", "weight"]
-        return work.save(reduce(DataFrame.unionByName, stopped).select(*columns).distinct())
+            paths = nodes.drop("pivot", "members").withColumnRenamed("load", "parent_load")
+            below = work.save(self._descend(paths.join(sets.select("set_id", "tokens"), "set_id")))
+            stopped.append(below.where(~goes_on).drop("parent_load"))
+            nodes = below.where(goes_on).drop("parent_load")
+        return reduce(DataFrame.unionByName, stopped, nodes)
+
+    def _descend(self, paths: DataFrame) -> DataFrame:
+        for _ in range(_LEVELS_PER_COUNT):
+            paths = self._branch(paths)
+        return _with_company(paths.drop("tokens"))
 
     def _branch(self, paths: DataFrame) -> DataFrame:
         """One level down. A node's own hash decides how many tokens it chooses, and which."""
@@ -89,7 +95,7 @@ def _with_company(paths: DataFrame) -> DataFrame:
     """The paths that share their node, with its load, its pivot and a hash of its members."""
     nodes = paths.groupBy("node").agg(
         F.count("*").alias(ROW_COUNT),
-        F.sum("weight").cast("double").alias("load"),
+        F.sum("weight").alias("load"),
         F.min("set_id").alias("pivot"),
         F.bit_xor(F.xxhash64("set_id")).alias("members"),
     )

@@ -1,12 +1,13 @@
 """Groups of near copies, by a chosen-path set similarity join.
 
 Documents with the same set of shingles are first reduced to one. The sets then go down the chosen-path trees, and
-those that stop in the same node are compared on their full texts, in two steps that never list a group's pairs:
+those that share a node are compared on their full texts, in two steps that never list a group's pairs:
 
-1. Each set is compared with one pivot and some of that pivot's other followers. This connects nearly all of a
-   group of copies, at a cost in proportion to its size.
-2. Nodes whose members are not all connected by now are settled exhaustively: everyone outside the node's largest
-   component meets every other member.
+1. Near the roots, each set is compared with one pivot and some of that pivot's other followers. This connects
+   nearly all of a group of copies, which no branching could break up, at a cost in proportion to its size.
+2. Members outside their node's largest component are outsiders. A node with many branches on, unless the other
+   trees show that its members stay together anyway. Wherever branching ends, every outsider meets every other
+   member. If they are still many, ``crowds`` first rules out the pairs that cannot be linked.
 
 Comparisons run in tiles of two small blocks, so that no task holds a large group.
 """
@@ -17,15 +18,20 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tickweave.folders import Workspace, materialize, scratch
+from tickweave.functions.aggregates import sum_if
 from tickweave.llm.chosen_path import Forest
+from tickweave.llm.crowds import break_up
 from tickweave.llm.frames import document_key, join_by, named, only_documents, whole_text, without_documents
-from tickweave.llm.shingles import compare_within_tiles, sketch
+from tickweave.llm.shingles import compare_within_tiles, shingle_lists, sketch
 from tickweave.operators.components import connected_components
 from tickweave.operators.lookup import ROW_COUNT, join_summary
 
 # A long text counts as one member for every so many shingles, which bounds a tile's memory.
 _SHINGLES_PER_MEMBER = 4096
 
+# Nodes in which each pair of members meets this often on average are compared as one.
+_MEETINGS_TO_POOL = 4
+
 
 @dataclass(frozen=True)
 class Likeness:
@@ -87,19 +93,7 @@ def _with_group_leaders(docs: DataFrame, likeness: Likeness) -> DataFrame:
         rows = work.save(docs.select(*named(document_key()), sketched).select(*document_key(), "sketch.*"))
         worded = rows.where("n_shingles > 0")
         sets = work.save(_distinct_sets(worded))
-
-        nodes = Forest(likeness.percent / 100, likeness.recall, likeness.leaf_size).final_nodes(sets, work)
-        compared = work.save_lookup(sets.join(nodes, "set_id", "left_semi").select("set_id", "first.*"))
-        holders, found = join_by(docs, document_key(), compared, "inner")
-        texts = work.save(holders.select(f"{found}.set_id", "text").dropDuplicates(["set_id"]))
-
-        def connections(members: DataFrame) -> DataFrame:
-            tiles = _tiles(work.save(members), likeness.leaf_size).join(texts, "set_id")
-            return work.save(compare_within_tiles(tiles, likeness.shingle_words, likeness.percent))
-
-        links = connections(_around_pivots(nodes))
-        links = links.union(connections(_unsettled(work.save(_with_component(nodes, links)))))
-
+        links = _links(docs, sets, likeness, work)
         grouped = work.save(_with_component(sets.select("set_id", "digest", "first", "copies"), links))
         leaders = grouped.groupBy("component").agg(F.min("first").alias("first"), F.count("*").alias(ROW_COUNT))
         led = join_summary(grouped.drop("first"), leaders, ["component"], "set_id")
@@ -119,6 +113,29 @@ def _distinct_sets(rows: DataFrame) -> DataFrame:
     return sets.withColumn("set_id", F.monotonically_increasing_id())
 
 
+def _links(docs: DataFrame, sets: DataFrame, likeness: Likeness, work: Workspace) -> DataFrame:
+    """Pairs of ``sets`` (source, target) that connect exactly what all their links connect."""
+    leaf_size = likeness.leaf_size
+    forest = Forest(likeness.percent / 100, likeness.recall, leaf_size)
+    nodes = work.save(forest.top_nodes(sets))
+    compared = work.save_lookup(sets.join(nodes, "set_id", "left_semi").select("set_id", "first.*"))
+    holders, found = join_by(docs, document_key(), compared, "inner")
+    texts = work.save(holders.select(f"{found}.set_id", "text").dropDuplicates(["set_id"]))
+
+    def compare(groups: DataFrame) -> DataFrame:
+        tiles = _tiles(work.save(groups), leaf_size).join(texts, "set_id")
+        return work.save(compare_within_tiles(tiles, likeness.shingle_words, likeness.percent))
+
+    links = compare(_around_pivots(nodes))
+    nodes = work.save(_with_component(nodes, links))
+    final = _unsettled(nodes, leaf_size, work)
+    branches_on = (F.col("outside_load") > leaf_size) & ~F.col("pooled")
+    if not final.where(branches_on).isEmpty():
+        deeper = forest.final_nodes(final.where(branches_on).select(nodes.columns), sets, work)
+        final = final.where(~branches_on).unionByName(_unsettled(deeper, leaf_size, work))
+    return links.union(compare(_without_crowds(work.save(_around_majorities(final)), texts, likeness, work)))
+
+
 def _with_component(rows: DataFrame, links: DataFrame) -> DataFrame:
     labels = connected_components(links.withColumn("graph", F.lit(0)))
     labelled = rows.join(labels.select(F.col("node").alias("set_id"), "component"), "set_id", "left")
@@ -126,24 +143,53 @@ def _with_component(rows: DataFrame, links: DataFrame) -> DataFrame:
 
 
 def _around_pivots(nodes: DataFrame) -> DataFrame:
-    """A group for each pivot, as its one outsider, and for the sets that have no lesser pivot in any node."""
-    followers = nodes.where("set_id != pivot").groupBy("set_id", "weight").agg(F.min("pivot").alias("group"))
+    """A group for each pivot, as its one outsider, and for the sets that meet no other pivot more often."""
+    meetings = nodes.groupBy("set_id", "weight", "pivot").count()
+    favourite = F.min(F.struct(-F.col("count"), "pivot"))["pivot"].alias("group")
+    followers = meetings.groupBy("set_id", "weight").agg(favourite).where("set_id != group")
     pivots = followers.select(F.col("group").alias("set_id"), F.lit(1).alias("weight"), "group").distinct()
     return followers.union(pivots).withColumn("outsider", F.col("set_id") == F.col("group"))
 
 
-def _unsettled(nodes: DataFrame) -> DataFrame:
-    """A group for each node with several components. Crowded nodes around the same component make one group."""
-    parts = nodes.groupBy("node", "component").count()
+def _is_outsider() -> Column:
+    return F.col("component") != F.col("majority")
+
+
+def _unsettled(nodes: DataFrame, leaf_size: int, work: Workspace) -> DataFrame:
+    """The nodes with several components, with the heaviest as ``majority`` and the ``outside_load`` of the others.
+
+    All nodes around one majority are ``pooled`` if they have few outsiders, or hold the same pairs again and again.
+    """
+    parts = nodes.groupBy("node", "component").agg(F.sum("weight").alias("part"), F.count("*").alias(ROW_COUNT))
     majorities = parts.groupBy("node").agg(
-        F.max(F.struct("count", "component"))["component"].alias("majority"),
-        F.sum("count").alias(ROW_COUNT),
-        F.count("*").alias("components"),
+        F.max(F.struct("part", "component"))["component"].alias("majority"),
+        (F.sum("part") - F.max("part")).alias("outside_load"),
+        F.sum(ROW_COUNT).alias(ROW_COUNT),
     )
-    members = join_summary(nodes, majorities.where("components > 1"), ["node"], "set_id")
-    group = F.xxhash64("majority", F.when(~F.col("crowded"), F.col("node"))).alias("group")
-    outsider = F.max(F.col("component") != F.col("majority")).alias("outsider")
-    return members.groupBy("set_id", "weight", group).agg(outsider)
+    unsettled = work.save(join_summary(nodes, majorities.where("outside_load > 0"), ["node"], "set_id").drop(ROW_COUNT))
+
+    members = unsettled.groupBy("majority", "component", "set_id", F.col("weight").cast("double").alias("weight"))
+    members = members.agg(F.sum("load").alias("meetings"), F.count("*").alias(ROW_COUNT))
+    outside, meetings = (sum_if(_is_outsider(), amount) for amount in ("weight", F.col("weight") * F.col("meetings")))
+    pooled = (outside <= leaf_size) | (meetings >= _MEETINGS_TO_POOL * outside * F.sum("weight"))
+    pools = members.groupBy("majority").agg(pooled.alias("pooled"), F.sum(ROW_COUNT).alias(ROW_COUNT))
+    return join_summary(unsettled, pools, ["majority"], "set_id")
+
+
+def _around_majorities(nodes: DataFrame) -> DataFrame:
+    """A group for each pool of nodes, and one for each other node's set of members."""
+    group = F.xxhash64("majority", F.when(~F.col("pooled"), F.col("members"))).alias("group")
+    return nodes.groupBy("set_id", "weight", group).agg(F.max(_is_outsider()).alias("outsider"))
+
+
+def _without_crowds(groups: DataFrame, texts: DataFrame, likeness: Likeness, work: Workspace) -> DataFrame:
+    outsiders = groups.where("outsider").groupBy("group").count()
+    crowded = work.save_lookup(outsiders.where(F.col("count") > likeness.leaf_size))
+    if crowded.isEmpty():
+        return groups
+    crowds = groups.join(crowded, "group", "left_semi").join(texts, "set_id")
+    crowds = crowds.select(*groups.columns, shingle_lists(F.col("text"), likeness.shingle_words).alias("shingles"))
+    return groups.join(crowded, "group", "left_anti").unionByName(break_up(crowds, likeness.percent, work))
 
 
 def _tiles(members: DataFrame, block_size: int) -> DataFrame:

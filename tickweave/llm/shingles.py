@@ -44,6 +44,14 @@ def _distinct(values: np.ndarray) -> np.ndarray:
     return np.concatenate([values[:1], values[1:][values[1:] != values[:-1]]])
 
 
+def shingle_lists(text: Column, width: int) -> Column:
+    def shingles(texts: pa.Array) -> pa.Array:
+        sets = shingle_sets(texts, width)
+        return as_lists(np.concatenate(sets).view(np.int64), bounds_of(list(map(len, sets))))
+
+    return text_function(shingles, "array<long>")(text)
+
+
 def sketch(text: Column, width: int, seed: int) -> Column:
     """A text's ``n_shingles``, a 128-bit ``digest`` of its set, and its minwise ``tokens``.
 
