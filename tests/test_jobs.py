@@ -20,7 +20,16 @@ from tickweave.settings import SinkSettings
 from tickweave.statements import statement
 
 
-@pytest.mark.parametrize("name", ["market_snapshot_load", "market_daily_run", "dashboard_refresh"])
+@pytest.mark.parametrize(
+    "name",
+    [
+        "market_snapshot_load",
+        "market_daily_run",
+        "market_warehouse_catchup",
+        "dashboard_refresh",
+        "trade_archive_compaction",
+    ],
+)
 def test_a_second_run_changes_nothing(spark, awkward_dir, folder, name):
     catalog()[name](spark, awkward_dir, folder.uri)
     assert_same_rows(catalog()[name](spark, awkward_dir, folder.uri), run_sql(statement(name), awkward_dir))
@@ -73,12 +82,11 @@ def test_loading_a_day_again_replaces_only_that_day(spark, tmp_path, folder, cap
     assert any("2024-03-09_markets.csv" in message for message in caplog.messages)
 
 
-def test_merging_again_keeps_the_values_and_leaves_other_days_untouched(spark, awkward_dir, folder):
-    first = rows_of(jobs.market_snapshot_upsert(spark, awkward_dir, folder.uri).drop("outcome"))
-    day_without_files = folder / "markets" / "day=2024-03-05"
-    files = day_without_files.names()
-    assert_same_rows(jobs.market_snapshot_upsert(spark, awkward_dir, folder.uri).drop("outcome"), first)
-    assert files and day_without_files.names() == files
+def test_merging_without_a_new_file_keeps_every_row_and_rewrites_no_day(spark, awkward_dir, folder, tmp_path):
+    first = rows_of(jobs.market_snapshot_upsert(spark, awkward_dir, folder.uri))
+    files = set(tmp_path.glob("markets/day=*/part-*"))
+    assert_same_rows(jobs.market_snapshot_upsert(spark, awkward_dir, folder.uri), first)
+    assert files and set(tmp_path.glob("markets/day=*/part-*")) == files
 
 
 def test_volume_history_needs_no_trades_of_earlier_loads(spark, folder):

@@ -2,7 +2,7 @@
 
 import logging
 import uuid
-from dataclasses import dataclass, field
+from dataclasses import asdict, dataclass, field
 from itertools import chain
 
 from pyspark.sql import DataFrame
@@ -11,7 +11,13 @@ from pyspark.sql import functions as F
 from tickweave import schemas
 from tickweave.folders import Location, OwnFolders
 from tickweave.functions.clock import HOUR, date_of, period_label
-from tickweave.sinks.partitions import append_partitioned, clustered, partition_folders, replace_partitions
+from tickweave.sinks.partitions import (
+    append_partitioned,
+    clustered,
+    partition_folders,
+    replace_edition,
+    replace_partitions,
+)
 
 log = logging.getLogger(__name__)
 
@@ -53,7 +59,7 @@ class TradeArchive:
             replace_partitions(clustered(trades.withColumn("batch", batch), "batch"), self.folder / "batches", "batch")
 
     def compact(self) -> tuple[Holdings, Holdings]:
-        """Move all batches but those of the last hour into the archive. Returns the holdings before and after."""
+        """Move all batches but those of the last hour into the archive. Reports the holdings before and after."""
         before = self.holdings()
         self._publish_staged()
         days, batches = self._current()
@@ -65,7 +71,7 @@ class TradeArchive:
             if not self._own.remove(self.folder / "batches" / name):
                 log.warning("Batch %s is archived, but an earlier run made it. It is safe to delete.", name)
         after = self.holdings()
-        log.info("Compacted the trades from %s to %s.", before, after)
+        self._report(before=before, after=after)
         return before, after
 
     def read(self) -> DataFrame:
@@ -82,6 +88,12 @@ class TradeArchive:
         files = sum(folder.file_count() for folder in folders)
         return Holdings(files, sum(folder.size_bytes() for folder in folders), self.read().count())
 
+    def _report(self, **holdings: Holdings) -> None:
+        figures = {f"{name}_{when}": size for when, held in holdings.items() for name, size in asdict(held).items()}
+        log.info("Compacted the trades: %s", figures)
+        columns = (F.lit(size).cast("long").alias(name) for name, size in figures.items())
+        replace_edition(self.folder.spark.range(1).select(*columns), self.folder / "report")
+
     def _stage(self, closed: dict[str, str], days: dict[str, str]) -> None:
         new = self._rows(list(closed.values())).withColumn("trade_date", date_of("ts"))
         old = self._rows([days[name] for name in partition_folders(new, "trade_date") if name in days])

@@ -32,15 +32,15 @@ def catch_up(
     """
     from_files, journal = markets_from_lines(csv_lines), folder / "journal"
     offers = materialize(_offers(from_files, tracked_replies(replies, tracked_coins)), "market-offers")
-    entered = _days_in(journal / FILES) | _days_in(journal / REPLIES)
     # One row per day of the calendar.
-    for offer in offers.join(_holdings(folder, warehouse), "snapshot_date", "left_anti").collect():
-        if offer.snapshot_date not in entered:
-            (journal / (FILES if offer.file_rows else REPLIES) / offer.snapshot_date.isoformat()).touch()
+    lacking = offers.join(_holdings(folder, warehouse), "snapshot_date", "left_anti").collect()
+    for offer in lacking:
+        (journal / (FILES if offer.file_rows else REPLIES) / offer.snapshot_date.isoformat()).touch()
 
-    if days := _days_in(journal / FILES) - _days_in(journal / "done"):
+    done = _days_in(journal / "done") - {offer.snapshot_date for offer in lacking}
+    if days := _days_in(journal / FILES) - done:
         _load(markets_from_lines(csv_lines, days), days, warehouse, journal)
-    if days := _days_in(journal / REPLIES) - _days_in(journal / "done"):
+    if days := _days_in(journal / REPLIES) - _days_in(journal / FILES) - done:
         collect_markets(replies, tracked_coins, folder / "csv", days)
         if files := find_market_files(folder / "csv", days):
             _load(read_market_files(files.values()), set(files), warehouse, journal)

@@ -171,8 +171,8 @@ def trade_archive_compaction(
 ) -> DataFrame:
     """Land the store's new trades as hourly batches, and merge the closed ones into few large files per day.
 
-    Writes ``batches`` and ``archive``, and logs the files, bytes and rows before and after. Returns every trade with
-    the tier that it is found in. Days without new trades stay untouched.
+    Writes ``batches``, ``archive`` and a ``report`` of the files, bytes and rows before and after. Returns every trade
+    with the tier that it is found in. Days without new trades stay untouched.
     """
     archive = TradeArchive(output_folder(spark, output_dir, "trade-archive"), target_bytes)
     archive.land(Tables(spark, data_dir)["stored_trades"])
