@@ -21,6 +21,7 @@ CHECKED_TRADES = """
     ticks bigint, low_price double, high_price double, off_market boolean
 """
 _TRADE = ["uuid", "base", "ts", "price_usd"]
+_FILING = ["pace", "minute", "batch_id"]
 
 
 @dataclass(frozen=True)
@@ -30,8 +31,8 @@ class PriceCheck:
     A stream-stream join would pair every trade with every tick and need a watermark to forget them. Here each batch
     appends its ticks as ranges per coin and minute, and its trades with the verdict that the ranges so far give;
     a trade without ticks waits with nulls. Late ticks make only those earlier batches' files be checked again that
-    hold a trade of their coin and minutes. So it does not matter which stream runs ahead, and while both keep pace
-    every trade is written once.
+    hold a trade of their coin and minutes, and trades that are ahead of their batch's ticks have files of their own.
+    So it does not matter which stream runs ahead, and while both keep pace every trade is written once.
     """
 
     home: StreamHome
@@ -39,7 +40,7 @@ class PriceCheck:
     tolerance_pct: float = 1
 
     def read(self) -> DataFrame:
-        return self._checked.read().where(F.isnotnull("ticks")).drop("minute", "batch_id")
+        return self._checked.read().where(F.isnotnull("ticks")).drop(*_FILING)
 
     def take(
         self,
@@ -55,8 +56,10 @@ class PriceCheck:
         singles = new_ticks.withColumns({"ticks": F.lit(1), "low_price": F.col("price"), "high_price": F.col("price")})
         with cached(_widen(singles.withColumns(filing)).withColumn("batch_id", filing["batch_id"])) as new_ranges:
             self._ranges.add(batch_id, new_ranges)
-            affected = self._affected_partitions(new_ranges, batch_id)
-        outdated, added = self._checked.read(affected), self._compare(trades)
+            priced = Minutes.of(new_ranges, self.home.partition_width)
+            affected = self._affected_partitions(new_ranges, priced.shifted(self._steps), batch_id)
+        pace = F.when(F.col("minute") > max(priced.numbers, default=0), "ahead")
+        outdated, added = self._checked.read(affected), self._compare(trades.withColumn("pace", pace))
         revised = self._compare(outdated) if affected else outdated
         if announce:
             announce(outdated, revised.unionByName(added))
@@ -70,16 +73,15 @@ class PriceCheck:
 
     @property
     def _checked(self) -> MergeTable:
-        return self.home.batch_table(CHECKED_TRADES)
+        return self.home.batch_table(f"{CHECKED_TRADES}, pace string", "table", "pace")
 
     @property
     def _steps(self) -> range:
         return range(1, self.lookback // MINUTE + 1)
 
-    def _affected_partitions(self, new_ranges: DataFrame, batch_id: int) -> set[str]:
+    def _affected_partitions(self, new_ranges: DataFrame, minutes: Minutes, batch_id: int) -> set[str]:
         if not self._checked.partitions():
             return set()
-        minutes = Minutes.of(new_ranges, self.home.partition_width).shifted(self._steps)
         earlier = minutes.read(self._checked.location, self._checked.schema).where(F.col("batch_id") < batch_id)
         return self._checked.partitions_of(earlier.join(self._bearing(new_ranges), ["base", "minute"], "left_semi"))
 
@@ -95,10 +97,10 @@ class PriceCheck:
         off_market = (~F.col("price_usd").between(floor, ceiling)).alias("off_market")
         # A key of its own gives the join a shuffle of its own, in which Spark can split a busy minute.
         key = F.struct("base", "minute")
-        joined = trades.select(*_TRADE, "minute", "batch_id", key.alias("key")).join(
+        joined = trades.select(*_TRADE, *_FILING, key.alias("key")).join(
             before.withColumn("key", key).drop("base", "minute"), "key", "left"
         )
-        return joined.select(*_TRADE, "ticks", "low_price", "high_price", off_market, "minute", "batch_id")
+        return joined.select(*_TRADE, "ticks", "low_price", "high_price", off_market, *_FILING)
 
 
 def start_price_check(

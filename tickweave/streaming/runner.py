@@ -78,9 +78,10 @@ class StreamHome:
         """A table in this folder that is partitioned by the period of column ``time``."""
         return MergeTable(self.folder / name, schema, "period", period_label(time, self.partition_width))
 
-    def batch_table(self, schema: str, name: str = "table") -> MergeTable:
+    def batch_table(self, schema: str, name: str = "table", *also_by: str) -> MergeTable:
         """A table in this folder whose rows also have a ``minute`` and a ``batch_id``, and are partitioned by both."""
-        partition = F.concat_ws("--", period_label(period_start("minute", MINUTE), self.partition_width), "batch_id")
+        period = period_label(period_start("minute", MINUTE), self.partition_width)
+        partition = F.concat_ws("--", period, "batch_id", *also_by)
         return MergeTable(self.folder / name, f"{schema}, minute bigint, batch_id bigint", "period", partition)
 
     def part(self, name: str) -> StreamHome:
