@@ -35,7 +35,7 @@ def test_encoder_gives_the_ids_of_the_library(name):
     @settings(deadline=None, database=None, max_examples=300)
     @given(st.lists(st.lists(st.sampled_from(FRAGMENTS)).map("".join) | st.text(), min_size=1, max_size=4))
     def same_ids(texts):
-        ids, bounds = encoder.encode(pa.array(texts))
+        ((_, ids, bounds),) = encoder.encode(pa.array(texts))
         expected = [tokenizer.encode(text, add_special_tokens=False).ids for text in texts]
         assert [part.tolist() for part in np.split(ids, bounds[1:-1])] == expected
 

@@ -26,11 +26,11 @@ from tickweave.llm.words import (
     Words,
     as_lists,
     as_struct,
+    batch_portions,
     bounds_of,
     mix,
     ranges,
     text_function,
-    text_portions,
     windows,
 )
 
@@ -133,9 +133,8 @@ def _rare_seeds(docs: DataFrame, parts: DataFrame, sensitivity: Sensitivity) ->
     bits, width = _seed_filter(seeds), sensitivity.seed_words
 
     def sightings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for part in text_portions(batch["text"]):
-                yield _contexts(Words.folded(batch["text"][part]), width, bits.value)
+        for rows in batch_portions(batches):
+            yield _contexts(Words.folded(rows["text"]), width, bits.value)
 
     seen = docs.select("text").mapInArrow(sightings, "seed long, context long")
     contexts = seen.groupBy("seed").agg(F.approx_count_distinct("context", 0.1).alias("uses"))

@@ -48,17 +48,26 @@ class Encoder:
         id_type = np.uint16 if max(*spellings, greatest_extra_id) < 2**16 else np.uint32
         return cls(tokenizer, id_type, token_bytes if _is_plain_byte_level(tokenizer) else None)
 
-    def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        """The ids of texts without nulls, end to end, and their bounds."""
+    def encode(self, texts: pa.Array) -> Iterator[tuple[slice, np.ndarray, np.ndarray]]:
+        """For one part of the texts after another: the part, its ids end to end, and their bounds."""
+        parts = list(text_portions(texts))
         if self.token_bytes is None:
-            return self._encode_each(texts)
+            yield from ((part, *self._encode_each(texts[part])) for part in parts)
+            return
+        pieces, piece_bounds = zip(*(self._cut(texts[part]) for part in parts))
+        pieces = pa.chunked_array(pieces).unify_dictionaries().chunks
+        known = self._encode_joined(pieces[0].dictionary)
+        for part, own, bounds in zip(parts, pieces, piece_bounds):
+            ids, id_bounds = from_lists(known.take(own.indices))
+            yield part, ids, id_bounds[bounds]
+
+    def _cut(self, texts: pa.Array) -> tuple[pa.DictionaryArray, np.ndarray]:
+        """The pieces of texts without nulls, and their bounds."""
         data, text_bounds = utf8_bytes(texts)
         is_cut = self._fresh_starts(data)
         is_cut[text_bounds] = True
         cuts = np.flatnonzero(is_cut)
-        pieces = _strings(data, cuts).dictionary_encode()
-        ids, piece_bounds = from_lists(self._encode_joined(pieces.dictionary).take(pieces.indices))
-        return ids, piece_bounds[np.searchsorted(cuts, text_bounds)]
+        return _strings(data, cuts).dictionary_encode(), np.searchsorted(cuts, text_bounds)
 
     def _encode_joined(self, pieces: pa.Array) -> pa.ListArray:
         """Join the pieces wherever that changes no token, and tell their tokens apart again by length."""

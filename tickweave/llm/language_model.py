@@ -25,7 +25,7 @@ from sentencepiece import SentencePieceProcessor
 from tickweave.folders import Workspace, materialize
 from tickweave.llm.frames import whole_text
 from tickweave.llm.lattice import Pieces, log_shares
-from tickweave.llm.words import Words, as_lists, as_struct, bounds_of, sums, text_function, text_portions
+from tickweave.llm.words import Words, as_lists, as_struct, batch_portions, bounds_of, sums, text_function
 from tickweave.session import parallelism
 
 # What is added to every word's count in the word-unigram baseline.
@@ -144,10 +144,9 @@ class LatticeModel:
 
 
 def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        for part in text_portions(batch["text"], _COUNTED_PORTION_BYTES):
-            words = Words.of(pc.ascii_lower(batch["text"][part]))
-            yield pa.record_batch({"word": words.vocabulary, "count": np.bincount(words.codes)})
+    for rows in batch_portions(batches, _COUNTED_PORTION_BYTES):
+        words = Words.of(pc.ascii_lower(rows["text"]))
+        yield pa.record_batch({"word": words.vocabulary, "count": np.bincount(words.codes)})
 
 
 def _expected_uses(counts: DataFrame, pieces: Pieces) -> np.ndarray:

@@ -12,12 +12,12 @@ from tickweave.llm.words import (
     Words,
     as_lists,
     as_struct,
+    batch_portions,
     bounds_of,
     mix,
     owners_of,
     run_hashes,
     text_function,
-    text_portions,
     windows,
 )
 
@@ -95,19 +95,17 @@ def compare_within_tiles(tiles: DataFrame, width: int, percent: int) -> DataFram
 def _complete_tiles(batches: Iterator[pa.RecordBatch], width: int) -> Iterator[list[tuple[list, list]]]:
     """The ids and sets of the tiles, some at a time, from rows sorted by tile."""
     tiles, current = [], None
-    for batch in batches:
-        for part in text_portions(batch["text"]):
-            rows = batch[part]
-            sets = shingle_sets(rows["text"], width)
-            for tile, set_id, shingles in zip(rows["tile"].to_pylist(), rows["set_id"].to_pylist(), sets):
-                if tile != current:
-                    tiles.append(([], []))
-                    current = tile
-                tiles[-1][0].append(set_id)
-                tiles[-1][1].append(shingles)
-            if len(tiles) > 1:
-                yield tiles[:-1]
-                tiles = tiles[-1:]
+    for rows in batch_portions(batches):
+        sets = shingle_sets(rows["text"], width)
+        for tile, set_id, shingles in zip(rows["tile"].to_pylist(), rows["set_id"].to_pylist(), sets):
+            if tile != current:
+                tiles.append(([], []))
+                current = tile
+            tiles[-1][0].append(set_id)
+            tiles[-1][1].append(shingles)
+        if len(tiles) > 1:
+            yield tiles[:-1]
+            tiles = tiles[-1:]
     if tiles:
         yield tiles
 

@@ -28,7 +28,7 @@ from pyspark.sql import functions as F
 from tickweave.folders import Location
 from tickweave.llm.encoding import Encoder
 from tickweave.llm.frames import whole_text, with_sum_before
-from tickweave.llm.words import as_lists, as_struct, bounds_of, text_portions
+from tickweave.llm.words import as_lists, as_struct, batch_portions, bounds_of
 from tickweave.session import parallelism
 
 _MANIFEST = "file string, n_documents long, n_tokens long, n_sequences long"
@@ -120,10 +120,9 @@ def _resolve(uri: str) -> tuple[fs.FileSystem, str]:
 
 def _encode(batches: Iterable[pa.RecordBatch], encoder: Encoder, packing: Packing) -> Iterator[tuple]:
     """Portions of documents as their ``doc_id`` values, their token ids and the bounds of these."""
-    for batch in batches:
-        for part in text_portions(batch["text"], min(_PORTION_BYTES, packing.tokens_per_file)):
-            ids, bounds = encoder.encode(batch["text"][part])
-            yield batch["doc_id"][part], np.insert(ids, bounds[1:], packing.end_id), bounds + np.arange(len(bounds))
+    for rows in batch_portions(batches, min(_PORTION_BYTES, packing.tokens_per_file)):
+        for part, ids, bounds in encoder.encode(rows["text"]):
+            yield rows["doc_id"][part], np.insert(ids, bounds[1:], packing.end_id), bounds + np.arange(len(bounds))
 
 
 def _sequences(encoded: Iterator[tuple], packing: Packing) -> Iterator[pa.RecordBatch]:

@@ -6,7 +6,7 @@ Lists of unequal length are kept as one array of values and an array of *bounds*
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
 from itertools import pairwise
 
@@ -81,11 +81,25 @@ def text_portions(texts: pa.Array, limit: int = PORTION_BYTES) -> Iterator[slice
     return portions(pc.binary_length(texts).fill_null(0).to_numpy(), limit)
 
 
+def batch_portions(batches: Iterable[pa.RecordBatch], limit: int = PORTION_BYTES) -> Iterator[pa.RecordBatch]:
+    """A task's rows, in portions by the size of their ``text``."""
+    for batch in batches:
+        yield from (batch[part] for part in text_portions(batch["text"], limit))
+        _release_memory()
+
+
+def _release_memory() -> None:
+    """Workers live long, and Arrow's allocator and NumPy's would each hold on to the most that it ever needed."""
+    pa.default_memory_pool().release_unused()
+    pa.system_memory_pool().release_unused()
+
+
 def text_function(compute: Callable[..., pa.Array], returns: str) -> Callable[..., Column]:
     """A column function that passes its arguments, texts first, to ``compute`` in portions of bounded size."""
 
     def in_portions(*columns: pa.Array) -> pa.Array:
         parts = [compute(*(column[part] for column in columns)) for part in text_portions(columns[0])]
+        _release_memory()
         return pa.concat_arrays(parts)
 
     in_portions.__name__ = compute.__name__
