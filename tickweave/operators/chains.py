@@ -30,8 +30,9 @@ def shortest_chains(links: DataFrame, root: str) -> DataFrame:
     reached = scratch(spark, "routes")
     for hop in count(1):
         if open_links.count() <= MAX_LINKS_PER_TASK.of(spark):
-            leading_on = frontier.join(open_links.select(F.col("via").alias("asset")), "asset", "left_semi")
-            tail = open_links.groupBy(F.lit(root)).cogroup(leading_on.toDF(*frontier.columns).groupBy(F.lit(root)))
+            if hop > 1:
+                frontier = frontier.join(open_links.select(F.col("via").alias("asset")), "asset", "left_semi")
+            tail = open_links.groupBy(F.lit(root)).cogroup(frontier.groupBy(F.lit(root)))
             return start.union(reached.read(ROUTES)).union(tail.applyInArrow(_follow_to_the_end, ROUTES))
         frontier = (reached / f"hop={hop}").save(_next_hop(open_links, frontier))
         if frontier.isEmpty():
