@@ -49,3 +49,16 @@ def test_each_stage_takes_effect_on_what_the_one_before_kept(spark, corpus_dir,
 @pytest.mark.parametrize("stage", dict(corpus_pipeline.STAGES).values())
 def test_stage_gives_no_rows_for_no_documents(spark, corpus_dir, stage):
     assert stage(spark, corpus(spark, []), corpus_dir).collect() == []
+
+
+@pytest.mark.parametrize(
+    ("stage", "blank_rows", "repeated_rows"),
+    [
+        (corpus_pipeline.keep_one_of_each_copy, 3, 1),
+        (corpus_pipeline.drop_benchmark_leaks, 3, 2),
+        (corpus_pipeline.write_token_ids, 3, 2),
+    ],
+)
+def test_stage_treats_blank_and_repeated_rows_as_it_says(spark, corpus_dir, stage, blank_rows, repeated_rows):
+    ids = Counter(doc_id for doc_id, in rows_of(stage(spark, corpus(spark, odd_rows()), corpus_dir).select("doc_id")))
+    assert (ids[9000] + ids[9001] + ids[9002], ids[9101], ids[None]) == (blank_rows, repeated_rows, 2)
