@@ -148,6 +148,17 @@ def test_a_summary_follows_a_live_table(spark, feed, folder):
     assert rows_of((folder / "bursts" / "table").read("base string, trades bigint")) == [("alpha", 3)]
 
 
+def test_a_settings_file_refreshes_the_dashboard_from_the_live_tables(spark, awkward_dir, folder):
+    served = streams.live_dashboard_run(spark, awkward_dir, folder.uri)
+    trades, prices = (SourceSettings(path=(folder / topic / "table").uri) for topic in ("trades", "prices"))
+    summary = SummarySettings(trades, (folder / "standing").uri, price_source=prices)
+    with pytest.raises(StreamsFailed):
+        run_feeds(spark, Settings(summary={"dashboard": summary}))
+    run_feeds(spark, Settings(summary={"dashboard": replace(summary, markets=f"{awkward_dir}/stored_markets.parquet")}))
+    refreshed = (folder / "standing" / "table").read(served.schema)
+    assert_same_rows(refreshed, run_sql(statement("live_dashboard_run"), awkward_dir))
+
+
 def test_a_closed_minute_is_never_revised(spark, folder, tmp_path):
     batches = [[trade(0, 0), trade(1, 590)], [trade(2, 30), trade(3, 700)], [trade(4, 710)], [trade(5, 45)]]
     for trades in batches:

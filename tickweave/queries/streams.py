@@ -9,7 +9,6 @@ from tickweave import schemas
 from tickweave.feeds.messages import PRICES_TOPIC, TRADES_TOPIC, both_topics
 from tickweave.folders import Location, output_folder
 from tickweave.functions.clock import HOUR, MINUTE
-from tickweave.plans.dashboard import coin_overview
 from tickweave.settings import FeedSettings, Settings, SinkSettings, load_settings
 from tickweave.sinks.partitions import replace_edition
 from tickweave.sources.tables import Tables
@@ -21,6 +20,7 @@ from tickweave.streaming.closed_minutes import report_late_trades, start_closed_
 from tickweave.streaming.current_prices import start_current_prices
 from tickweave.streaming.dedup import start_payload_dedup
 from tickweave.streaming.expiring import start_expiring_tables
+from tickweave.streaming.live_dashboard import live_overview
 from tickweave.streaming.price_alerts import start_price_alerts
 from tickweave.streaming.price_check import start_price_check
 from tickweave.streaming.rate_log import start_rate_log
@@ -90,9 +90,8 @@ def live_dashboard_run(spark: SparkSession, data_dir: str, output_dir: str | Non
     tables, folder = Tables(spark, data_dir), output_folder(spark, output_dir, "live-dashboard")
     feeds = _feeds(tables, folder)
     run_feeds(spark, Settings(ingest=feeds), RESTARTS)
-    now = max(filter(None, (ingest.last_written(spark, feed) for feed in feeds.values())), default=None)
-    trades, prices = (ingest.read_live_table(spark, topic, feed, now) for topic, feed in feeds.items())
-    return replace_edition(coin_overview(trades, prices, tables["stored_markets"]), folder / "dashboard")
+    live_tables = (Location(spark, feed.sink.path) for feed in feeds.values())
+    return replace_edition(live_overview(*live_tables, tables["stored_markets"]), folder / "dashboard")
 
 
 def live_tables_expiry_run(

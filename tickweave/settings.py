@@ -93,6 +93,7 @@ class SummarySettings:
 
     A summary of trades and prices together reads the prices from ``price_source``. For the current prices, that is
     an optional store to start from. ``ttl_seconds`` is how long a row counts as live, where a summary asks that.
+    The dashboard also needs the folder of the ``markets`` table, and the time to live and partitions of its sources.
     """
 
     source: SourceSettings
@@ -101,6 +102,7 @@ class SummarySettings:
     partition_minutes: int = 60
     price_source: SourceSettings | None = None
     ttl_seconds: int = 3600
+    markets: str | None = None
 
 
 @dataclass(frozen=True)

@@ -20,7 +20,7 @@ from tickweave.folders import Location
 from tickweave.functions.clock import HOUR, MINUTE, floor_time, interval
 from tickweave.schemas import MESSAGE_KEY
 from tickweave.settings import FeedSettings
-from tickweave.sinks.batches import append_batch, expiry_folders, holds_batches, publish, read_unexpired, write_batch
+from tickweave.sinks.batches import append_batch, holds_batches, publish, read_unexpired, write_batch
 from tickweave.sources.streams import stream_topic
 from tickweave.streaming.memory import start_new_messages
 from tickweave.streaming.runner import BatchHandler, Progress
@@ -109,13 +109,6 @@ def read_live_table(spark: SparkSession, topic: str, feed: FeedSettings, now: da
     return read_unexpired(Location(spark, feed.sink.path), DECODERS[topic].schema, now, feed.partition_minutes * MINUTE)
 
 
-def last_written(spark: SparkSession, feed: FeedSettings) -> datetime | None:
-    """The time of the newest row that ``start_ingest`` wrote to a folder. Only the last period is opened."""
-    table = Location(spark, feed.sink.path)
-    last_period = table.read("expires_at timestamp_ntz", expiry_folders(table)[-1:])
-    return last_period.agg(F.max("expires_at") - interval(timedelta(seconds=feed.ttl_seconds))).first()[0]
-
-
 def delivery_report(published: DataFrame) -> DataFrame:
     """The length and digest of every published message, to compare with what was sent."""
     return published.select(

@@ -7,6 +7,7 @@ from collections.abc import Callable, Mapping
 from dataclasses import dataclass
 from datetime import timedelta
 from functools import partial
+from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
@@ -15,7 +16,7 @@ from tickweave import schemas
 from tickweave.feeds.messages import both_topics
 from tickweave.folders import Location
 from tickweave.functions.clock import MINUTE, SECOND
-from tickweave.settings import Settings, SourceSettings, SummarySettings
+from tickweave.settings import Settings, SummarySettings
 from tickweave.sources.streams import stream_files, stream_topic
 from tickweave.streaming.board import start_coin_board
 from tickweave.streaming.bursts import start_trade_bursts
@@ -24,6 +25,7 @@ from tickweave.streaming.current_prices import start_current_prices
 from tickweave.streaming.dedup import start_payload_dedup
 from tickweave.streaming.expiring import start_expiring_tables
 from tickweave.streaming.ingest import DECODERS, start_ingest, start_relay
+from tickweave.streaming.live_dashboard import start_dashboard_refresh
 from tickweave.streaming.price_alerts import start_price_alerts
 from tickweave.streaming.price_check import start_price_check
 from tickweave.streaming.rate_log import start_rate_log
@@ -48,13 +50,13 @@ class _Inputs:
         return stream_topic(self.spark, self.settings.source)
 
     def both_topics(self) -> DataFrame:
-        return both_topics(self.topic(), stream_topic(self.spark, self._price_source()))
+        return both_topics(self.topic(), stream_topic(self.spark, self.required("price_source")))
 
     def trades(self) -> DataFrame:
         return stream_files(self.spark, self.settings.source, schemas.TRADES)
 
     def prices(self) -> DataFrame:
-        return stream_files(self.spark, self._price_source(), schemas.PRICES)
+        return stream_files(self.spark, self.required("price_source"), schemas.PRICES)
 
     def stored_prices(self) -> DataFrame | None:
         store = self.settings.price_source
@@ -63,10 +65,13 @@ class _Inputs:
     def ttl(self) -> timedelta:
         return self.settings.ttl_seconds * SECOND
 
-    def _price_source(self) -> SourceSettings:
-        if self.settings.price_source is None:
-            raise ValueError(f"The summary in {self.settings.folder} needs a price_source.")
-        return self.settings.price_source
+    def markets(self) -> Location:
+        return Location(self.spark, self.required("markets"))
+
+    def required(self, name: str) -> Any:
+        if (value := getattr(self.settings, name)) is None:
+            raise ValueError(f"The summary in {self.settings.folder} needs the setting {name}.")
+        return value
 
 
 # The summaries by their names in a settings file.
@@ -83,6 +88,9 @@ SUMMARIES: dict[str, Callable[[_Inputs, StreamHome], LiveTable]] = {
     "expiring_tables": lambda inputs, home: start_expiring_tables(inputs.both_topics(), home, inputs.ttl()),
     "trade_bursts": lambda inputs, home: start_trade_bursts(inputs.trades(), home),
     "price_check": lambda inputs, home: start_price_check(inputs.trades(), inputs.prices(), home),
+    "dashboard": lambda inputs, home: start_dashboard_refresh(
+        inputs.settings.source, inputs.required("price_source"), inputs.markets(), home, inputs.ttl()
+    ),
 }
 
 
