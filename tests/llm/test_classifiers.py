@@ -56,6 +56,20 @@ def test_pairing_clears_neutral_mentions_and_still_flags_abuse(spark):
     assert mention < 0.1 and abs(mention - swapped) < 0.05 and insult >= 0.7
 
 
+def test_an_insult_that_only_comes_with_a_stronger_one_is_learned_too(spark):
+    abuse = [f"{prose(n, 30)} contemptible" + " oaf" * (n % 2) for n in range(90)]
+    docs = documents(spark, enumerate(abuse + [prose(100 + n, 30) for n in range(200)]))
+    labels = labelled(spark, [(n, int(n < 90)) for n in range(290)])
+
+    def verdicts(training):
+        probes = documents(spark, enumerate([f"{prose(500, 30)} oaf", prose(500, 30)]))
+        scored = ToxicityClassifier.fit(docs, labels, training=training).score(probes)
+        return [row.predicted for row in scored.orderBy("doc_id").collect()]
+
+    assert verdicts(Training(dropout=0.0)) == [0, 0]
+    assert verdicts(Training()) == [1, 0]
+
+
 @pytest.mark.parametrize("classifier", [QualityClassifier, ToxicityClassifier])
 def test_odd_rows_get_a_score_that_depends_on_the_text_alone(spark, classifier):
     rows = [(n, prose(n, 40) + " ### idiot" * (n % 2)) for n in range(20)] + odd_rows()

@@ -5,8 +5,9 @@ each labelled text that has an identity term gets twins with the term blanked or
 penalises any change of the logit between them (counterfactual logit pairing: Garg and others, 2019).
 
 A word's score is the sum of the weights of its hashed character n-grams, so inflected and respelled forms share
-what is learned. A text's logit is a soft maximum of its words' scores, so a few insults stand out in a long text.
-Scoring needs no shuffle, and the model's size is fixed, at 4 MB.
+what is learned, and of a weight of its own, which sets it apart from words that only look alike. A text's logit is a
+soft maximum of its words' scores, so a few insults stand out in a long text. Scoring needs no shuffle, and the model's
+size is fixed, at 4 MB.
 """
 
 from __future__ import annotations
@@ -28,6 +29,7 @@ from tickweave.llm.words import (
     as_struct,
     bounds_of,
     from_lists,
+    hash_strings,
     mix,
     owners_of,
     ranges,
@@ -55,6 +57,9 @@ IDENTITY_TERMS = (
 _FEATURE_BITS = 20
 _GRAM_BYTES = 4
 
+# The whole word counts as much as this many of its n-grams.
+_WHOLE_WORD_GRAMS = 2
+
 # Hashing takes some fifty bytes for each byte of the words, so they are taken in portions.
 _HASHED_PORTION_BYTES = 2**17
 
@@ -67,6 +72,9 @@ class Training:
     """``pairing`` weighs half the mean squared change of the logit from a text to its ``twins`` against its loss.
 
     ``sparsity`` and ``weight_decay`` are the L1 and L2 penalties, against the loss summed over all examples.
+
+    Under a soft maximum, a text's strongest insult would keep its others from being learned. So each step mutes a
+    random share of the vocabulary, which falls from ``dropout`` at the first step to nothing.
     """
 
     identity_terms: Sequence[str] = IDENTITY_TERMS
@@ -76,6 +84,7 @@ class Training:
     rate: float = 0.15
     sparsity: float = 0.25
     weight_decay: float = 0.02
+    dropout: float = 0.5
     seed: int = 0
 
 
@@ -152,14 +161,16 @@ def _word_counts(texts: pa.Array) -> pa.Array:
 
 
 def _grams(vocabulary: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """The hashed byte n-grams of each word, with its start and end marked, and their bounds."""
+    """The hashed byte n-grams of each word, with its start and end marked, then its own hash; and their bounds."""
     marked = pc.binary_join_element_wise("<<", vocabulary.cast(pa.string()), ">>", "")
     grams = [np.zeros(0, np.int32)]
     for part in text_portions(marked, _HASHED_PORTION_BYTES):
         data, bounds = utf8_bytes(marked[part])
-        hashes = mix(windows(data.astype(np.uint64), bounds, _GRAM_BYTES)[0], np.uint64(0))
+        runs, _, run_bounds = windows(data.astype(np.uint64), bounds, _GRAM_BYTES)
+        whole = np.repeat(hash_strings(vocabulary[part]), _WHOLE_WORD_GRAMS)
+        hashes = np.insert(mix(runs, np.uint64(0)), np.repeat(run_bounds[1:], _WHOLE_WORD_GRAMS), whole)
         grams.append((hashes >> np.uint64(64 - _FEATURE_BITS)).astype(np.int32))
-    return np.concatenate(grams), bounds_of(pc.binary_length(marked).to_numpy() - _GRAM_BYTES + 1)
+    return np.concatenate(grams), bounds_of(pc.binary_length(marked).to_numpy() - _GRAM_BYTES + 1 + _WHOLE_WORD_GRAMS)
 
 
 def _with_twins(vocabulary: pa.Array, bags: _Bags, training: Training) -> tuple[pa.Array, _Bags, np.ndarray]:
@@ -200,8 +211,10 @@ def _train(vocabulary: pa.Array, bags: _Bags, labels: np.ndarray, training: Trai
     weights = np.zeros(2**_FEATURE_BITS, np.float32)
     bias = -bags.pool(sums(weights[grams], gram_bounds))[0].mean(keepdims=True)
     weight_optimiser, bias_optimiser = Adam(weights, training.rate, floor=1.0), Adam(bias, training.rate)
-    for _ in range(training.steps):
-        logits, shares = bags.pool(sums(weights[grams], gram_bounds))
+    dice = np.random.default_rng(training.seed)
+    for dropout in np.linspace(training.dropout, 0, training.steps, endpoint=False):
+        scores = sums(weights[grams], gram_bounds)
+        logits, shares = bags.pool(np.where(dice.random(len(scores)) < dropout, np.minimum(scores, 0), scores))
         changes = (logits[len(labels) :] - logits[originals]) * training.pairing / max(training.twins, 1)
         errors = (sigmoid(logits[: len(labels)] + bias) - labels) * importance
         by_logit = np.concatenate([errors - np.bincount(originals, changes, len(labels)), changes])
