@@ -74,6 +74,21 @@ def test_colliding_fingerprints_change_nothing(spark, monkeypatch):
     assert_same_rows(remove_repeated_passages(documents(spark, rows), 8), brute_force(rows, 8))
 
 
+@pytest.mark.parametrize("doc_id", [7, None])
+def test_a_row_that_makes_up_a_third_of_the_corpus_is_spread_over_the_shards(spark, monkeypatch, doc_id):
+    cut_out = repeated_passages._cut_out
+
+    def bounded(rows, passages, automaton_bytes):
+        if rows.num_rows > 100:
+            raise MemoryError
+        return cut_out(rows, passages, automaton_bytes)
+
+    monkeypatch.setattr(repeated_passages, "_cut_out", bounded)
+    rows = [(n, prose(n, 40)) for n in range(600)] + [(doc_id, prose(1000, 40))] * 300
+    result = remove_repeated_passages(with_clashing_columns(documents(spark, rows)), 35, min_shard_bytes=1)
+    assert_same_rows(result.select(RESULT), brute_force(rows, 35))
+
+
 def test_texts_are_read_and_shuffled_once(spark, sample_dir):
     docs = spark.read.parquet(f"{sample_dir}/documents.parquet")
     assert final_plan(remove_repeated_passages(docs).select("doc_id", "n_removed")).count("FileScan") == 1

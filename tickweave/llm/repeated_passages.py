@@ -25,6 +25,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from tickweave.folders import Workspace, materialize
 from tickweave.functions import column_named
 from tickweave.llm.frames import whole_text
 from tickweave.llm.words import Words, as_lists, as_struct, bounds_of, owners_of, text_portions, utf8_bytes, windows
@@ -48,18 +49,18 @@ def remove_repeated_passages(docs: DataFrame, window: int = 50, min_shard_bytes:
     numbers, end exclusive) and ``kept_text`` (the other words, joined by one space).
 
     A null or empty text, or one shorter than the window, loses nothing. A repeated row is another occurrence, and
-    ids may be null or tied. Very long texts and words are matched whole. An empty table gives no rows, and input
-    columns named like the results are replaced.
+    is spread over the shards if it would fill one. Ids may be null or tied. Very long texts and words are matched
+    whole. An empty table gives no rows, and input columns named like the results are replaced.
 
     Beyond 250 GB, shards grow with the square root of the corpus (to 80 MB at 100 TB), which keeps both a task's
     text and its messages from all other shards small.
     """
-    shards, shard_bytes = _plan_shards(docs, min_shard_bytes)
-    buckets = math.ceil(shards / _SHARDS_PER_BUCKET)
     results = StructType.fromDDL(_RESULT)
-    others = map(column_named, docs.drop("text", *results.names).columns)
-    shard = F.pmod(F.xxhash64("doc_id", "text"), F.lit(shards))
-    dealt = docs.select(shard.alias("shard"), whole_text().alias("text"), F.struct(*others).alias("others"))
+    others = F.struct(*map(column_named, docs.drop("text", *results.names).columns))
+    packed = docs.select(F.xxhash64("doc_id", "text").alias("lot"), whole_text().alias("text"), others.alias("others"))
+    shards, shard_bytes, crowded = _plan_shards(packed, min_shard_bytes)
+    buckets = math.ceil(shards / _SHARDS_PER_BUCKET)
+    dealt = _scatter(packed, crowded).select(F.pmod("lot", F.lit(shards)).alias("shard"), "text", "others")
 
     fingerprints = dealt.groupBy("shard").applyInArrow(
         lambda rows: _fingerprints(rows, window, buckets), "shard long, bucket long, prints binary, counts binary"
@@ -76,11 +77,26 @@ def remove_repeated_passages(docs: DataFrame, window: int = 50, min_shard_bytes:
     return located.select("others.*", *results.names)
 
 
-def _plan_shards(docs: DataFrame, min_shard_bytes: int) -> tuple[int, int]:
-    corpus_bytes = docs.agg(F.sum(F.octet_length(whole_text()).cast("long") + _ROW_BYTES)).first()[0] or 0
-    shard_bytes = max(min_shard_bytes, math.isqrt(corpus_bytes * _ROW_BYTES))
-    cores = docs.sparkSession.sparkContext.defaultParallelism
-    return max(math.ceil(corpus_bytes / shard_bytes), 4 * cores), shard_bytes
+def _plan_shards(rows: DataFrame, min_shard_bytes: int) -> tuple[int, int, list[int]]:
+    """The number of shards, their size, and the lots of rows that are repeated often enough to fill one alone."""
+    size = F.sum(F.octet_length("text").cast("long") + _ROW_BYTES).alias("bytes")
+    with Workspace(rows.sparkSession, "shards") as work:
+        lots = work.save(rows.groupBy("lot").agg(size, F.count("*").alias("copies")))
+        corpus_bytes = lots.agg(F.sum("bytes")).first()[0] or 0
+        shard_bytes = max(min_shard_bytes, math.isqrt(corpus_bytes * _ROW_BYTES))
+        shards = max(math.ceil(corpus_bytes / shard_bytes), 4 * rows.sparkSession.sparkContext.defaultParallelism)
+        # Fewer lots than there are shards can each exceed one, which bounds what is collected.
+        crowded = lots.where((F.col("copies") > 1) & (F.col("bytes") > shard_bytes)).select("lot").collect()
+    return shards, shard_bytes, [row.lot for row in crowded]
+
+
+def _scatter(rows: DataFrame, crowded: list[int]) -> DataFrame:
+    """Give each row of the ``crowded`` lots its own. These are written down, so a repeated task sees the same."""
+    if not crowded:
+        return rows
+    in_crowd = F.col("lot").isin(crowded)
+    scattered = rows.where(in_crowd).withColumn("lot", F.xxhash64(F.monotonically_increasing_id()))
+    return rows.where(~in_crowd).union(materialize(scattered, "repeated-rows"))
 
 
 def _by_shard(dealt: DataFrame, messages: DataFrame):
