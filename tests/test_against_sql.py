@@ -12,6 +12,7 @@ STATED = [name for name in catalog() if name in statement_files()]
 SIZE_DEPENDENT = [
     "composite_coin_price",
     "convertible_asset_groups",
+    "feed_outages",
     "implied_usd_prices",
     "ingest_latency",
     "large_trades",

@@ -111,7 +111,7 @@ def test_rows_expire_by_write_time_into_a_new_table(spark, folder, caplog):
         expire_live_stores(trades, prices, folder)
 
 
-def test_retained_messages_and_files_are_copied_unchanged(spark, awkward_dir, folder):
+def test_retained_messages_and_files_are_copied_unchanged(spark, awkward_dir, folder, either_size):
     jobs.raw_message_retention(spark, awkward_dir, folder.uri, now=at(7200), lifetime=HOUR)
     recent = f"SELECT DISTINCT * FROM trade_messages WHERE received_at > '{at(3600)}'"
     assert_same_rows((folder / "trades").read(schemas.MESSAGES), run_sql(recent, awkward_dir))

@@ -16,6 +16,7 @@ from tickweave.feeds.messages import PRICES_TOPIC, TRADES_TOPIC, both_topics, on
 from tickweave.folders import Location
 from tickweave.functions.aggregates import sum_if
 from tickweave.functions.clock import DAY, HOUR, interval, moment
+from tickweave.operators.lookup import ROW_COUNT, join_summary
 from tickweave.plans.records import last_write, newest
 from tickweave.schemas import MESSAGE_KEY
 
@@ -90,5 +91,6 @@ def expire_market_files(
         .withColumn("expires_at", F.col("created_at") + interval(lifetime))
         .withColumn("expired", F.col("expires_at") <= present)
     )
-    (folder / "lines").save(lines.join(files.where(~files.expired), "file_name", "left_semi"))
+    kept = files.where(~files.expired).select("file_name", F.col("line_count").alias(ROW_COUNT))
+    (folder / "lines").save(join_summary(lines, kept, ["file_name"], "line_no").drop(ROW_COUNT))
     return files

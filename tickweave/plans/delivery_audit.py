@@ -20,7 +20,7 @@ from tickweave.functions.clock import (
     period_start,
     seconds_between,
 )
-from tickweave.operators.lookup import ROW_COUNT
+from tickweave.operators.lookup import ROW_COUNT, join_summary
 from tickweave.operators.quantiles import exact_percentiles
 from tickweave.operators.sequences import join_as_of, with_neighbours
 from tickweave.operators.slices import SLICE
@@ -67,16 +67,20 @@ def feed_outages(messages: DataFrame, longer_than: timedelta = MINUTE) -> DataFr
         timed.select("topic", "period", "received_at")
         .unionByName(timed.select(other_topic, "period"), allowMissingColumns=True)
         .groupBy("topic", "period")
-        .agg(F.min("received_at").alias("first_at"), F.max("received_at").alias("last_at"))
+        .agg(
+            F.min("received_at").alias("first_at"),
+            F.max("received_at").alias("last_at"),
+            F.count_if(F.isnull("received_at")).alias(ROW_COUNT),
+        )
         .withColumn("last_before", F.max("last_at").over(earlier_periods))
     )
     periods = materialize(periods, "feed-periods")
 
     received, first, last = F.col("received_at"), F.col("first_at"), F.col("last_at")
     quiet_since = F.when(first.isNull() | (received < first), F.col("last_before")).when(received > last, last)
+    asking = timed.select(other_topic, "period", *MESSAGE_KEY, received)
     heard = (
-        timed.select(other_topic, "period", *MESSAGE_KEY, received)
-        .join(periods, ["topic", "period"])
+        join_summary(asking, periods.where(F.col(ROW_COUNT) > 0), ["topic", "period"], "offset_no")
         .where(quiet_since.isNotNull())
         .groupBy("topic", quiet_since.alias("silent_from"))
         .agg(F.count_distinct(*MESSAGE_KEY).alias("other_feed_messages"))
