@@ -3,6 +3,7 @@ from collections import Counter
 from itertools import groupby
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from tests.llm.support import (
@@ -18,6 +19,7 @@ from tests.llm.support import (
 from tests.support import assert_same_rows
 from tickweave.llm import repeated_passages
 from tickweave.llm.repeated_passages import remove_repeated_passages
+from tickweave.llm.words import Words
 
 RESULT = ["doc_id", "n_words", "n_removed", "removed_spans", "kept_text"]
 
@@ -89,6 +91,14 @@ def test_a_row_that_makes_up_a_third_of_the_corpus_is_spread_over_the_shards(spa
     assert_same_rows(result.select(RESULT), brute_force(rows, 35))
 
 
+@pytest.mark.parametrize("size", [8, 64, 125_000, 700_000])
+def test_automata_tell_all_words_of_a_vocabulary_apart(size):
+    words = Words.of(pa.array([" ".join(map(str, range(size)))]))
+    sought = sorted({0, 1, size - 1, *random.Random(size).sample(range(size), min(size // 2, 200))})
+    passages = pa.array([f" {number} ".encode() for number in sought])
+    assert np.flatnonzero(repeated_passages._covered_words(words, passages, 1000)).tolist() == sought
+
+
 def test_texts_are_read_and_shuffled_once(spark, sample_dir):
     docs = spark.read.parquet(f"{sample_dir}/documents.parquet")
     assert final_plan(remove_repeated_passages(docs).select("doc_id", "n_removed")).count("FileScan") == 1

@@ -15,6 +15,7 @@ import hashlib
 import math
 from collections import Counter
 from collections.abc import Iterator
+from itertools import pairwise
 
 import ahocorasick
 import numpy as np
@@ -34,6 +35,8 @@ _RESULT = "n_words long, n_removed long, removed_spans array<struct<start: long,
 
 # These two keep the automata shallow, which the library needs because it walks them recursively.
 _MAX_PASSAGE_WINDOWS = 400
+_LETTERS_PER_WORD = 3
+
 _MAX_SPELLED_BYTES = 64
 
 # What a row weighs in a shard besides its text.
@@ -196,28 +199,44 @@ def _words(rows: pa.Table) -> Words:
     return Words.of(rows["text"].combine_chunks())
 
 
-def _spell(words: Words) -> tuple[bytes, np.ndarray]:
-    """All words between single spaces, and where each space is. An overlong word is spelled by its SHA-256."""
+def _spellings(words: Words) -> pa.Array:
+    """The vocabulary as passages have it. An overlong word is spelled by its SHA-256."""
     vocabulary = words.vocabulary.cast(pa.binary())
     overlong = pc.greater(pc.binary_length(vocabulary), _MAX_SPELLED_BYTES)
     digests = [b"\t" + hashlib.sha256(word).hexdigest().encode() for word in vocabulary.filter(overlong).to_pylist()]
-    vocabulary = pc.replace_with_mask(vocabulary, overlong, pa.array(digests, pa.binary()))
-    stream, offsets = utf8_bytes(pc.binary_replace_slice(vocabulary, 0, 0, b" ").take(words.codes))
+    return pc.replace_with_mask(vocabulary, overlong, pa.array(digests, pa.binary()))
+
+
+def _spell(words: Words) -> tuple[bytes, np.ndarray]:
+    """All words between single spaces, and where each space is."""
+    stream, offsets = utf8_bytes(pc.binary_replace_slice(_spellings(words), 0, 0, b" ").take(words.codes))
     return stream.tobytes() + b" ", offsets
 
 
+def _shorthand(vocabulary_size: int) -> np.ndarray:
+    """A few letters for each word code. Each place has an alphabet of its own, so no match starts within a word."""
+    base = math.floor(vocabulary_size ** (1 / _LETTERS_PER_WORD)) + 1
+    places = np.arange(_LETTERS_PER_WORD)
+    return (np.arange(vocabulary_size)[:, None] // base**places % base + base * places + 1).astype("<u2")
+
+
 def _covered_words(words: Words, passages: pa.Array, automaton_bytes: int) -> np.ndarray:
-    """Stream the words through automata of the passages, and mark those within a match."""
-    stream, offsets = _spell(words)
-    haystack, owners = stream.decode("latin-1"), owners_of(words.bounds)
-    depth = np.zeros(len(offsets), np.int64)
+    """Stream the words through automata of passages taken from them, and mark those within a match.
+
+    An automaton has a state for each letter, so both are written in shorthand.
+    """
+    spellings, letters = _spellings(words), _shorthand(len(words.vocabulary))
+    haystack, owners = letters[words.codes].tobytes().decode("utf-16-le"), owners_of(words.bounds)
+    depth = np.zeros(len(words.codes) + 1, np.int64)
     for part in text_portions(passages, automaton_bytes):
+        spelled = pc.split_pattern(pc.binary_slice(passages[part], 1, -1), " ")
+        needles = letters[pc.index_in(spelled.flatten(), spellings).to_numpy()].tobytes().decode("utf-16-le")
         automaton = ahocorasick.Automaton(ahocorasick.STORE_INTS)
-        for passage in passages[part].to_pylist():
-            automaton.add_word(passage.decode("latin-1"), passage.count(b" ") - 1)
+        for first, stop in pairwise(spelled.offsets.to_pylist()):
+            automaton.add_word(needles[first * _LETTERS_PER_WORD : stop * _LETTERS_PER_WORD], stop - first)
         automaton.make_automaton()
-        last_bytes, word_counts = np.fromiter(automaton.iter(haystack), np.dtype((np.int64, 2))).T
-        ends = np.searchsorted(offsets, last_bytes)
+        last_letters, word_counts = np.fromiter(automaton.iter(haystack), np.dtype((np.int64, 2))).T
+        ends = last_letters // _LETTERS_PER_WORD + 1
         in_one_text = owners[ends - word_counts] == owners[ends - 1]
         np.add.at(depth, (ends - word_counts)[in_one_text], 1)
         np.add.at(depth, ends[in_one_text], -1)
