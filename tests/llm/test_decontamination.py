@@ -1,4 +1,7 @@
+import random
+
 import pyarrow as pa
+import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
@@ -60,6 +63,24 @@ def test_item_in_most_documents_is_found_at_every_place(spark):
     assert_same_rows(found, [(n, 1, 37 * MATCH + 3 * MISMATCH, n, n + 40) for n in range(600)])
 
 
+@pytest.mark.parametrize("leaked_words", [40, 24])
+def test_a_thousand_differing_copies_and_excerpts_match_brute_force(spark, either_size, leaked_words):
+    # The edits are made up for the test. With 24 words, no document has the end of the item.
+    rng, rows = random.Random(3), []
+    for n in range(1000):
+        length = leaked_words if n % 2 else rng.randint(10, 20)
+        start = rng.randint(0, leaked_words - length)
+        excerpt = " ".join(ITEM.split()[start : start + length])
+        copy = edited(excerpt, rng.sample(range(length), rng.randint(0, length // 5)), f"edit{n}x")
+        rows.append((n, f"{prose(2000 + n, 10)} {copy} {prose(4000 + n, 10)}"))
+    scores = [(n, best_score(text.replace(".", "").split(), ITEM.replace(".", "").split())) for n, text in rows]
+    expected = [(n, score) for n, score in scores if score >= 13 * MATCH]
+    found = find_leaks(documents(spark, rows), items(spark)).select("doc_id", "score")
+    assert 500 < len(expected) < 1000
+    assert found.count() == len(expected)
+    assert_same_rows(found, expected)
+
+
 def test_rows_are_dropped_by_their_own_text(spark):
     clean = [(1, prose(1, 50)), (None, prose(2, 50)), (3, None), (3, None)]
     docs = with_clashing_columns(documents(spark, [(1, ITEM), (None, ITEM), (2, ITEM), (2, ITEM), *clean]))

@@ -1,38 +1,27 @@
 """Finding test items in training documents, edited or not, by seeding and alignment.
 
-Seeds are the word n-grams of the items, without case and punctuation. A first scan measures how common each is. It
-counts the distinct neighbours that a seed has in the corpus and not its occurrences, so that an item leaked a million
-times is as rare as one leaked once. A second scan cuts out the passages with rare seeds. These are joined to the items
-on their seeds, and each pair is scored by Smith-Waterman alignment.
+Seeds are the word n-grams of the items, without case and punctuation. One scan cuts out the passages with seeds. These
+are joined to the items on their seeds, and each pair is scored by Smith-Waterman alignment. Every seed takes part,
+however common it is, because an item's own leaks make its seeds common.
 
-Both scans pass their n-grams through a bit filter of bounded size, so only passages that may match are shuffled,
+The scan passes its n-grams through a bit filter of bounded size, so only passages that may match are shuffled,
 however large the benchmark is.
 """
 
 import math
-from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
 from pyspark import Broadcast
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tickweave.folders import Workspace, materialize, scratch
 from tickweave.llm.alignment import MATCH, align
 from tickweave.llm.frames import document_key, join_by, named, whole_text, without_documents
-from tickweave.llm.words import (
-    Words,
-    as_lists,
-    as_struct,
-    batch_portions,
-    bounds_of,
-    mix,
-    ranges,
-    text_function,
-    windows,
-)
+from tickweave.llm.words import Words, as_lists, as_struct, bounds_of, ranges, text_function, windows
+from tickweave.operators.lookup import ROW_COUNT, join_summary
 
 # Items are aligned in parts, and documents in passages, that start every so many words and are twice as long.
 _PART_STRIDE = 64
@@ -46,9 +35,8 @@ _MAX_FILTER_BITS = 2**28
 class Sensitivity:
     """What counts as a leak.
 
-    A seed of ``seed_words`` words is rare if its contexts in the corpus and the items that have it are at most
-    ``rare_contexts`` together, or ``rare_share`` of the number of documents. So is the rarest quarter of any item's
-    seeds. A passage is aligned with each item that it shares ``min_seeds`` rare seeds with.
+    A passage is aligned with each item that it shares ``min_seeds`` seeds of ``seed_words`` words with, whatever the
+    other documents hold.
 
     An alignment is a leak if it scores as much as ``min_share`` of the item would verbatim. No item needs more than
     ``sure_words`` words, none gets by with fewer than ``least_words`` unless that is all of it, and one shorter than
@@ -56,8 +44,6 @@ class Sensitivity:
     """
 
     seed_words: int = 3
-    rare_contexts: int = 20
-    rare_share: float = 1e-4
     min_seeds: int = 2
     min_share: float = 0.5
     sure_words: int = 13
@@ -73,12 +59,12 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, sensitivity: Sensitivity =
     """
     with Workspace(docs.sparkSession, "decontamination") as work:
         parts = work.save(_item_parts(benchmark, sensitivity))
-        rare = work.save_lookup(_rare_seeds(docs, parts, sensitivity))
-        cut = _cutter(_PASSAGE_STRIDE, sensitivity.seed_words, _seed_filter(rare), sensitivity.min_seeds)
+        seeds = parts.select("part", F.explode(F.array_distinct("seeds")).alias("seed"))
+        cut = _cutter(_PASSAGE_STRIDE, sensitivity.seed_words, _seed_filter(seeds), sensitivity.min_seeds)
         passages = docs.select(*named(document_key()), F.inline(cut(whole_text())))
         passages = work.save(passages.withColumn("passage", F.monotonically_increasing_id()))
 
-        shared = passages.select("passage", F.explode("seeds").alias("seed")).join(rare, "seed")
+        shared = _shared_seeds(passages, seeds)
         pairs = shared.groupBy("passage", "part").count().where(F.col("count") >= sensitivity.min_seeds)
         pairs = passages.join(pairs, "passage").join(work.save_lookup(parts.drop("seeds")), "part")
         aligner = F.arrow_udf(align, "score long, start long, end long")
@@ -128,22 +114,13 @@ def _item_parts(benchmark: DataFrame, sensitivity: Sensitivity) -> DataFrame:
     return distinct.withColumn("part", F.monotonically_increasing_id())
 
 
-def _rare_seeds(docs: DataFrame, parts: DataFrame, sensitivity: Sensitivity) -> DataFrame:
-    seeds = parts.select("part", F.explode(F.array_distinct("seeds")).alias("seed"))
-    bits, width = _seed_filter(seeds), sensitivity.seed_words
-
-    def sightings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for rows in batch_portions(batches):
-            yield _contexts(Words.folded(rows["text"]), width, bits.value)
-
-    seen = docs.select("text").mapInArrow(sightings, "seed long, context long")
-    contexts = seen.groupBy("seed").agg(F.approx_count_distinct("context", 0.1).alias("uses"))
-    commonness = contexts.union(seeds.groupBy("seed").count()).groupBy("seed").agg(F.sum("uses").alias("uses"))
-    quartile = F.percentile("uses", 0.25).over(Window.partitionBy("part"))
-    limit = F.greatest(quartile, F.lit(max(sensitivity.rare_contexts, sensitivity.rare_share * docs.count())))
-    rank = F.row_number().over(Window.partitionBy("part").orderBy("uses", "seed"))
-    is_rare = (F.col("uses") <= limit) | (rank <= sensitivity.min_seeds)
-    return seeds.join(commonness, "seed").withColumn("rare", is_rare).where("rare").select("seed", "part")
+def _shared_seeds(passages: DataFrame, seeds: DataFrame) -> DataFrame:
+    """A ``passage`` and a ``part`` for each seed that both have. Common seeds are spread over the tasks."""
+    hits = passages.select("passage", F.explode("seeds").alias("seed"))
+    uses = hits.groupBy("seed").agg(F.count("*").alias(ROW_COUNT))
+    owners = seeds.groupBy("seed").agg(F.collect_list("part").alias("parts"))
+    joined = join_summary(hits, uses.join(owners, "seed"), ["seed"], "passage")
+    return joined.select("passage", F.explode("parts").alias("part"))
 
 
 def _seed_filter(seeds: DataFrame) -> Broadcast:
@@ -161,18 +138,6 @@ def _passes(seeds: np.ndarray, bits: np.ndarray) -> np.ndarray:
     return (bits[slots >> 6] >> (slots & 63) & 1).astype(bool)
 
 
-def _contexts(words: Words, width: int, bits: np.ndarray) -> pa.RecordBatch:
-    """Each n-gram that passes the filter, with a hash of the words before and after it."""
-    hashes = words.hashes()
-    seeds, starts, _ = windows(hashes, words.bounds, width)
-    hits = _passes(seeds, bits)
-    before, after = (
-        np.where(np.isin(starts[hits] + edge, words.bounds), 0, hashes.take(starts[hits] + neighbour, mode="clip"))
-        for edge, neighbour in ((0, -1), (width, width))
-    )
-    return pa.record_batch({"seed": seeds[hits].view(np.int64), "context": mix(before, after).view(np.int64)})
-
-
 def _cutter(stride: int, width: int, bits: Broadcast | None = None, min_seeds: int = 1):
     """A column function that cuts a text into half-overlapping stretches, and keeps those with enough seeds."""
 
