@@ -68,6 +68,17 @@ def test_each_histogram_rejects_its_own_kind_of_junk(spark, references):
     assert judged.where("doc_id = 0").first().word_distance == pytest.approx(expected)
 
 
+def test_unlabelled_texts_meet_the_nearest_of_all_languages(spark, either_size):
+    # The languages are made up for the test. The later ones have fewer words.
+    languages = {f"l{n}": [chr(97 + n) + word for word in GERMAN] for n in range(20)}
+    rows = [(n, prose(n, 2000 - 20 * n, common), lang) for n, (lang, common) in enumerate(languages.items())]
+    texts = [(n, prose(100 + n, 400, common), [None, "xx"][n % 2]) for n, common in enumerate(languages.values())]
+    docs = in_language(spark, [*texts, texts[19], (20, texts[19][1], "l0"), (21, None, None)])
+    judged = judge_by_divergence(with_clashing_columns(docs), language_references(in_language(spark, rows)))
+    expected = [(n, True, f"l{n}") for n in (*range(20), 19)] + [(20, False, "l0"), (21, False, None)]
+    assert_same_rows(judged.select("doc_id", "kept", "reference_lang"), expected)
+
+
 def test_distance_runs_from_zero_to_one(spark):
     half, left, right = F.lit([0.5, 0.5]), F.lit([1.0, 0.0]), F.lit([0.0, 1.0])
     found = spark.range(1).select(jensen_shannon_distance(half, half), jensen_shannon_distance(left, right)).first()

@@ -2,7 +2,7 @@
 
 Prose of one language has a steady mix of character classes and of common words. Each document's two histograms are
 compared with its language's by Jensen-Shannon distance, which runs from 0 (alike) to 1 (nothing in common).
-All measures are computed within the document's row, so no text is shuffled.
+All measures are computed within the document's row, so no text is shuffled while the references can be broadcast.
 """
 
 import math
@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tickweave.folders import materialize, scratch
+from tickweave.limits import MAX_BROADCAST_BYTES
 from tickweave.llm.frames import WORD, join_by, let, named, whole_text, with_fields
 
 # The classes of the character histogram, which has one more bin for all other characters.
@@ -28,8 +29,8 @@ CHARACTER_CLASSES = {
 
 _REPEAT_WINDOW = 3
 
-# A document without a reference of its own is compared with this many of the largest languages.
-_FALLBACK_LANGUAGES = 16
+# References that are too many to broadcast are searched in blocks of about this many.
+_BLOCK_LANGUAGES = 16
 
 
 @dataclass(frozen=True)
@@ -83,20 +84,22 @@ def judge_by_divergence(
     ``base_failed`` marks a text that is too short or too repetitive, as null and empty ones are. Such a text is not
     kept and not compared. The others get their ``reference_lang``, ``character_distance`` and ``word_distance``.
 
-    A document whose language is null or has no reference is held against the nearest of the largest languages; with
+    A document whose language is null or has no reference is held against the nearest of all references; with
     no reference at all, only the base rules apply. Each row is judged whole and on its own, repeated or not. An
     empty table gives no rows, and input columns named like the results are replaced.
     """
-    largest = references.orderBy(F.desc("words"), "lang").limit(_FALLBACK_LANGUAGES)
-    fallback = largest.agg(F.collect_list(F.struct(*references.columns))).scalar()
-    lookup = scratch(docs.sparkSession, "languages").save_lookup(references)
-    joined, own = join_by(docs, {"lang": F.col("lang")}, lookup, "left")
+    location = scratch(docs.sparkSession, "languages")
+    joined, own = join_by(docs, {"lang": F.col("lang")}, location.save_lookup(references), "left")
+    if location.size_bytes() <= MAX_BROADCAST_BYTES.of(docs.sparkSession):
+        fallback, added = references.agg(F.collect_list(F.struct(*references.columns))).scalar(), []
+    else:
+        nearest = _nearest_references(joined.where(F.col(own).isNull()), references, rules)
+        joined, found = join_by(joined, _text_key(), nearest, "left")
+        fallback, added = F.col(found)["candidates"], [found]
     candidates = F.when(F.col(own).isNotNull(), F.array(own)).otherwise(fallback)
 
-    text = whole_text()
-    parsed = {"text": text, "words": _words(text), "characters": _character_counts(text), "candidates": F.col(own)}
-    verdict = let(F.struct(*named(parsed)), lambda document: _verdict(document, rules))
-    return with_fields(joined.withColumn(own, candidates), verdict).drop(own)
+    verdict = let(_parsed(F.col(own)), lambda document: _verdict(document, rules))
+    return with_fields(joined.withColumn(own, candidates), verdict).drop(own, *added)
 
 
 def jensen_shannon_distance(shares: Column, other_shares: Column) -> Column:
@@ -109,6 +112,34 @@ def jensen_shannon_distance(shares: Column, other_shares: Column) -> Column:
     return F.sqrt(F.greatest(_total(terms), F.lit(0.0)))
 
 
+def _nearest_references(docs: DataFrame, references: DataFrame, rules: DivergenceRules) -> DataFrame:
+    """Each text's key, with its nearest reference as the only one of its ``candidates``. No row holds all of them."""
+    block = F.pmod(F.xxhash64("lang"), F.lit(references.count() // _BLOCK_LANGUAGES + 1))
+    blocks = references.groupBy(block).agg(F.collect_list(F.struct(*references.columns)).alias("block"))
+
+    def nearest_in_block(document: Column) -> Column:
+        def ranked(reference: Column) -> Column:
+            return F.struct(_compare(document, reference, rules).alias("comparison"), reference.alias("reference"))
+
+        return F.array_min(F.transform(document["candidates"], ranked))
+
+    # A text without words has no histogram, and fails the base rules.
+    pairs = docs.select("text").where(F.col("text").rlike(WORD)).crossJoin(blocks.select("block"))
+    compared = pairs.select(*named(_text_key()), let(_parsed(F.col("block")), nearest_in_block).alias("nearest"))
+    nearest = compared.groupBy(*_text_key()).agg(F.array(F.min("nearest")["reference"]).alias("candidates"))
+    return scratch(docs.sparkSession, "languages").save_lookup(nearest)
+
+
+def _text_key() -> dict[str, Column]:
+    return {"digest": F.sha2(whole_text(), 256)}
+
+
+def _parsed(candidates: Column) -> Column:
+    text = whole_text()
+    parsed = {"text": text, "words": _words(text), "characters": _character_counts(text), "candidates": candidates}
+    return F.struct(*named(parsed))
+
+
 def _verdict(document: Column, rules: DivergenceRules) -> Column:
     words, characters, bins = document["words"], document["characters"], list(CHARACTER_CLASSES)
     lines = F.filter(F.split(document["text"], "\n"), lambda line: line.rlike(WORD))
