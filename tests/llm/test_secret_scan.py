@@ -73,6 +73,20 @@ def test_nearly_all_random_keys_are_found(spark, letters):
     assert sum(map(bool, found_in(spark, keys))) >= 485
 
 
+@pytest.mark.parametrize("length", [20, 21, 22, 23])
+@pytest.mark.parametrize("symbols", ["", "-_"])
+def test_nearly_all_short_mixed_case_keys_are_found(spark, symbols, length):
+    rng = random.Random(2)
+    keys = ["".join(rng.choices(string.ascii_letters + string.digits + symbols, k=length)) for _ in range(500)]
+    whole = sum(found == [("entropy_base64", key)] for key, found in zip(keys, found_in(spark, keys)))
+    assert whole >= 485
+
+
+def test_names_as_long_as_short_keys_are_left_alone(spark):
+    names = ["getUserByIdAndTenant", "RowBasedKeyValueBatch", "SetCatalogAndNamespace", "FunctionForMapNoDefault"]
+    assert found_in(spark, names) == [[]] * len(names)
+
+
 def test_words_names_and_allowed_strings_are_left_alone(spark):
     harmless = [
         prose(1, 500),

@@ -28,6 +28,11 @@ KNOWN_FORMS = {
 
 _CANDIDATE_CHARACTER = "[A-Za-z0-9+/_=-]"
 
+# Over 20 characters, names in code have nearly the entropy of keys. A key has more breaks that words seldom have: only
+# one or two small letters after a capital or digit, a digit before a letter, or a capital that starts no word.
+_BREAK = r"(?<=[A-Z\d+])[a-z]{1,2}(?![a-z])|\d(?=[A-Za-z])|(?<=[a-z\d])[A-Z](?![a-z])"
+_SHORT_KEY_MIXTURE = rf"^(?=.*[a-z])(?=.*[A-Z])(?>.*?(?:{_BREAK})){{4}}"
+
 # How much of the text before a candidate the allow-list sees.
 _CONTEXT_CHARACTERS = 24
 
@@ -36,7 +41,8 @@ _CONTEXT_CHARACTERS = 24
 class CharacterClass:
     """Strings over one alphabet, which are secrets if ``window`` characters in a row reach ``min_bits`` each.
 
-    A string must also match ``mixture``. That sets keys apart from words, numbers and names in code.
+    A string must also match ``mixture``. That sets keys apart from words, numbers and names in code. One longer
+    than ``max_length`` is left to a class with a wider window.
     """
 
     kind: str
@@ -44,6 +50,7 @@ class CharacterClass:
     window: int
     min_bits: float
     mixture: str
+    max_length: float = math.inf
 
 
 # From the narrowest alphabet to the widest. Random strings reach these entropies about 99 times in 100.
@@ -51,6 +58,7 @@ CHARACTER_CLASSES = (
     CharacterClass("entropy_hex", "[0-9A-Fa-f]", 20, 2.85, r"\d[A-Fa-f]{1,8}\d"),
     CharacterClass("entropy_base36", "[0-9A-Z]", 20, 3.35, r"\d[A-Z]{1,12}\d"),
     CharacterClass("entropy_base36", "[0-9a-z]", 20, 3.35, r"\d[a-z]{1,4}\d"),
+    CharacterClass("entropy_base64", _CANDIDATE_CHARACTER, 20, 3.6, _SHORT_KEY_MIXTURE, max_length=23),
     CharacterClass("entropy_base64", _CANDIDATE_CHARACTER, 24, 3.85, r"([A-Z\d+][a-z]{1,2}(?![a-z]).{0,24}?){3}"),
 )
 
@@ -145,5 +153,6 @@ def _random_runs(candidate: re.Match, classes: Sequence[CharacterClass]) -> Iter
     for each in classes:
         for run in re.compile(f"{each.alphabet}{{{each.window},}}").finditer(candidate.string, *candidate.span()):
             entropies = window_entropies(run[0], each.window)
-            if re.search(each.mixture, run[0]) and any(bits >= each.min_bits for bits in entropies):
+            key_like = len(run[0]) <= each.max_length and re.search(each.mixture, run[0])
+            if key_like and any(bits >= each.min_bits for bits in entropies):
                 yield each.kind, *run.span()
