@@ -135,6 +135,22 @@ def test_archive_files_come_near_their_target_size(spark, sample_dir, folder):
     assert max(day.file_count() for day in days) > 1
 
 
+def test_a_compacting_task_writes_one_file_within_the_target_however_uneven_the_days(spark, folder, tmp_path):
+    target = 50_000
+    days = [day for day, size in enumerate([1, 1, 4000, 1, 12_000, 1]) for _ in range(size)]
+    trades = frame(spark, [trade(n, day * DAY_SECONDS + n / 10) for n, day in enumerate(days)], schemas.TRADES)
+    archive = TradeArchive(folder, target)
+    archive.land(trades)
+    archive.compact()
+    assert_same_rows(archive.read().select(trades.columns), trades)
+
+    tasks = [file.name.split("-")[1] for file in tmp_path.glob("archive/trade_date=*/part-*")]
+    assert len(set(tasks)) == len(tasks) > 5
+    for day in tmp_path.glob("archive/trade_date=*"):
+        sizes = [file.stat().st_size for file in day.glob("part-*")]
+        assert max(sizes) <= 1.1 * target and len(sizes) <= 1 + 2 * sum(sizes) / target
+
+
 def test_an_unknown_coin_empties_the_panels_of_the_one_before(spark, awkward_dir, folder):
     assert jobs.selected_coin_dashboard(spark, awkward_dir, folder.uri, "beta").select("panel").distinct().count() == 7
     full_panel = f"SELECT * FROM ({statement('latest_price')}) WHERE base = 'beta'"

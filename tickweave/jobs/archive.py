@@ -1,9 +1,10 @@
 """A trade archive with few large files per day, fed from the many small files of streamed batches."""
 
 import logging
+import math
 import uuid
 from dataclasses import asdict, dataclass, field
-from itertools import chain
+from itertools import accumulate, chain
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -100,7 +101,8 @@ class TradeArchive:
         merged = new.union(old.withColumn("trade_date", date_of("ts")))
         compaction = self.folder / "compactions" / uuid.uuid4().hex
         with self._own.making_in(compaction):
-            append_partitioned(merged, compaction / "rows", "trade_date")
+            # In the archive's order, the rows take about as many bytes as they will there.
+            append_partitioned(merged, compaction / "rows", "trade_date", "ts")
         for name in closed:
             (compaction / "batches" / name).touch()
         (compaction / "staged").touch()
@@ -110,12 +112,10 @@ class TradeArchive:
         for path in self._compactions("staged") - self._compactions("published"):
             staged = self.folder / path / "rows"
             counts = {
-                name.partition("=")[2]: max((staged / name).size_bytes() // self.target_bytes, 1)
+                name.partition("=")[2]: math.ceil((staged / name).size_bytes() / self.target_bytes)
                 for name in self._partitions(f"{path}/rows")
             }
-            files = F.create_map(*map(F.lit, chain(*counts.items())))[F.col("trade_date").cast("string")]
-            rows = staged.read(f"{schemas.TRADES}, trade_date date")
-            arranged = rows.repartitionByRange(sum(counts.values()), "trade_date", F.pmod(F.xxhash64("uuid"), files))
+            arranged = _one_task_per_file(staged.read(f"{schemas.TRADES}, trade_date date"), counts)
             replace_partitions(arranged.sortWithinPartitions("trade_date", "ts"), self.folder / "archive", "trade_date")
             (self.folder / path / "published").touch()
             self._own.remove(staged)
@@ -140,3 +140,15 @@ class TradeArchive:
 
     def _rows(self, paths: list[str]) -> DataFrame:
         return self.folder.read(schemas.TRADES, paths)
+
+
+def _one_task_per_file(trades: DataFrame, counts: dict[str, int]) -> DataFrame:
+    """Deal each date's trades evenly over its number of files, so that no task gets more than one file's worth.
+
+    The files are numbered through, since both hashing and sampled ranges would put several of them into one task.
+    """
+    first, count = (
+        F.create_map(*map(F.lit, chain(*zip(counts, numbers))))[F.col("trade_date").cast("string")]
+        for numbers in (accumulate(counts.values(), initial=0), counts.values())
+    )
+    return trades.repartitionById(sum(counts.values()), (first + F.pmod(F.xxhash64("uuid"), count)).cast("int"))
