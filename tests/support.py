@@ -12,6 +12,7 @@ from pathlib import Path
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
+from pyspark import Accumulator
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -37,6 +38,17 @@ def frame(spark: SparkSession, rows: Iterable[Sequence | Mapping], schema: str)
     return spark.createDataFrame(arrow_table(rows, schema), StructType.fromDDL(schema))
 
 
+def counted(rows: DataFrame, counter: Accumulator) -> DataFrame:
+    """The same rows. Each adds one to ``counter`` whenever it is computed."""
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            counter.add(batch.num_rows)
+            yield batch
+
+    return rows.mapInArrow(count, rows.schema)
+
+
 def trade(number: int, seconds: float, **changes) -> dict:
     """A sound stored trade, written a second after it happened."""
     sound = {

@@ -4,7 +4,7 @@ from datetime import datetime
 
 from pyspark.sql import functions as F
 
-from tests.support import arrow_table, assert_same_rows, at, frame, land, rows_of, trade, trade_message
+from tests.support import arrow_table, assert_same_rows, at, counted, frame, land, rows_of, trade, trade_message
 from tickweave import schemas
 from tickweave.feeds.messages import both_topics
 from tickweave.functions.clock import HOUR, MINUTE
@@ -33,6 +33,29 @@ def test_checked_trades_are_rewritten_only_for_a_late_tick_of_their_coin(spark,
     assert_same_rows(check.read().select("ticks", "off_market"), [(2, False), (1, False)])
 
 
+def test_verdicts_are_computed_once_for_announcing_and_writing(spark, folder, monkeypatch):
+    def announce(outdated, written):
+        announced.append(rows_of(written.select("ticks", "off_market")))
+
+    def take(batch_id, trades, ticks):
+        ticks = frame(spark, ticks, "base string, ts timestamp_ntz, price double")
+        check.take(frame(spark, trades, schemas.TRADES), ticks, batch_id, announce)
+
+    check, announced = PriceCheck(StreamHome(folder)), []
+    computed, compare = spark.sparkContext.accumulator(0), PriceCheck._compare
+    monkeypatch.setattr(PriceCheck, "_compare", lambda *arguments: counted(compare(*arguments), computed))
+    unusable = [trade(1, 70, base=None), trade(2, 70, price_usd=None), trade(3, 70, price_usd=float("nan"))]
+    late_ticks = [("alpha", at(30), 10.0), (None, at(30), 10.0)]
+
+    take(0, [trade(0, 70), trade(0, 70), *unusable], [("alpha", at(0), 20.0)])
+    take(1, [trade(4, 80)], late_ticks)
+    assert computed.value == 2 + 3
+    take(1, [trade(4, 80)], late_ticks)
+    take(2, [], [])
+    assert announced == [[(1, True)] * 2, [(2, False)] * 3, [(2, False)] * 3, []]
+    assert_same_rows(check.read().select("ticks", "off_market"), [(2, False)] * 3)
+
+
 def test_a_batch_looks_for_its_keys_only_in_files_of_its_own_minutes(spark, folder):
     for number in range(4):
         rows = frame(spark, [trade(number, 1200 * number)], schemas.TRADES)

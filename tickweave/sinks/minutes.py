@@ -50,6 +50,10 @@ class Minutes:
         folders = [name for name in table.names() if name.partition("--")[0] in periods]
         return table.read(schema, folders).where(self._runs())
 
+    def pick(self, rows: DataFrame) -> DataFrame:
+        """As ``read``, for rows that are at hand."""
+        return rows.where(self._runs())
+
     def _runs(self) -> Column:
         numbers = sorted(self.numbers)
         gaps = sorted((gap for gap in pairwise(numbers) if gap[1] - gap[0] > 1), key=lambda gap: gap[0] - gap[1])

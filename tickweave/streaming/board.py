@@ -50,6 +50,8 @@ def start_coin_board(messages: DataFrame, home: StreamHome, live_for: timedelta
             ]
 
             def count(outdated: DataFrame, written: DataFrame) -> None:
+                # Both topics are decoded by now, so the payloads make room in the cache for the verdicts.
+                batch.unpersist()
                 parts = [*changes, _verdicts(outdated, -1), _verdicts(written, 1)]
                 board.merge(batch_id, _add_up(reduce(lambda a, b: a.unionByName(b, True), parts)), _add_up)
 
