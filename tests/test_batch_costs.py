@@ -2,6 +2,7 @@
 
 from datetime import datetime
 
+import pytest
 from pyspark.sql import functions as F
 
 from tests.support import arrow_table, assert_same_rows, at, counted, frame, land, rows_of, trade, trade_message
@@ -79,6 +80,20 @@ def test_a_batch_that_fills_all_tasks_shuffles_only_its_repeats(spark, folder):
     assert sorted(passed) == list(range(50))
 
 
+@pytest.mark.parametrize("dropped", [[], ["payload"]])
+def test_the_ledger_reads_a_batch_once(spark, folder, dropped):
+    def handle(messages, _):
+        passed.append(sorted(offset for offset, in rows_of(messages.select("offset_no"))))
+
+    ledger, passed = OffsetLedger(folder, ["partition_no"]), []
+    for batch_id, offsets in enumerate([[0, 1, 1], [1, 2, 2, 70], []]):
+        read = spark.sparkContext.accumulator(0)
+        batch = frame(spark, [(0, offset, at(offset), None) for offset in offsets], schemas.MESSAGES)
+        ledger.pass_new(handle, counted(batch.drop(*dropped), read), batch_id)
+        assert read.value == len(offsets)
+    assert passed == [[0, 1], [2, 70], []]
+
+
 def test_expired_folders_leave_as_the_stream_runs_unless_an_earlier_run_made_them(spark, folder, tmp_path, caplog):
     home = StreamHome(folder / "live", partition_width=MINUTE)
 
