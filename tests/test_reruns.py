@@ -3,6 +3,7 @@
 from datetime import date, datetime
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from tests.support import assert_same_rows, at, frame, rows_of, run_sql, trade, write_tables
 from tickweave import schemas
@@ -128,6 +129,51 @@ def test_a_stopped_compaction_shows_each_trade_once_and_the_next_run_removes_no_
     assert sum("safe to delete" in message for message in caplog.messages) == 3
 
 
+def test_dates_that_the_archive_lacks_are_written_once(spark, folder, monkeypatch):
+    def write_noted(writer, path):
+        written.append(path.removeprefix(f"{folder.uri}/"))
+        write(writer, path)
+
+    archive, written, write = TradeArchive(folder), [], DataFrameWriter.parquet
+    trades = frame(spark, [trade(n, DAY_SECONDS * n) for n in range(3)], schemas.TRADES)
+    archive.land(trades)
+    monkeypatch.setattr(DataFrameWriter, "parquet", write_noted)
+    archive.compact()
+    assert written == ["archive", "report"]
+    assert_same_rows(archive.read().select(trades.columns), trades)
+
+
+def test_a_stop_between_new_and_known_dates_keeps_odd_trades_once(spark, folder, monkeypatch):
+    archive = TradeArchive(folder / "output")
+    first = [trade(0, 0), trade(1, 3600)]
+    odd = [{}, {}, {}, {"uuid": None}, {"base": None, "price": float("nan")}, {"ts": None}]
+    later = [*(trade(2, DAY_SECONDS, **changes) for changes in odd), trade(3, DAY_SECONDS + 3600)]
+    last = [trade(4, 2 * DAY_SECONDS)]
+    archive.land(frame(spark, first, schemas.TRADES))
+    archive.compact()
+
+    archive.land(frame(spark, later, schemas.TRADES))
+    with monkeypatch.context() as patch, pytest.raises(InterruptedError):
+        die_at_marker(patch, "staged")
+        archive.compact()
+    assert_same_rows(archive.read().select(schemas.TRADE_COLUMNS), frame(spark, first + later, schemas.TRADES))
+
+    archive = TradeArchive(folder / "output")
+    archive.land(frame(spark, last, schemas.TRADES))
+    archive.compact()
+    assert_same_rows(archive.read().select(schemas.TRADE_COLUMNS), frame(spark, first + later + last, schemas.TRADES))
+    assert_same_rows((archive.folder / "archive").read(schemas.TRADES), frame(spark, first + later, schemas.TRADES))
+
+
+def test_tiny_batches_that_overstate_a_date_still_end_in_few_files(spark, folder):
+    archive = TradeArchive(folder, target_bytes=20_000)
+    trades = frame(spark, [trade(n, 3600 * n) for n in range(22)], schemas.TRADES)
+    archive.land(trades)
+    before, after = archive.compact()
+    assert before.bytes > 2 * archive.target_bytes and after.files == 2
+    assert_same_rows(archive.read().select(trades.columns), trades)
+
+
 def test_archive_files_come_near_their_target_size(spark, sample_dir, folder):
     jobs.trade_archive_compaction(spark, sample_dir, folder.uri, target_bytes=40_000)
     days = [folder / "archive" / name for name in (folder / "archive").names() if "=" in name]

trade_archive_compaction: write a new date only once

Symptom: Compaction shuffled, sorted and wrote every closed trade twice, to stage it and again to publish it, even where the archive had nothing to replace.
Evidence: Of 1,130,822 trades, the 1,098,971 closed ones went through a 107 MB shuffle into staging and a 105 MB shuffle out of it.
Fix: When most closed trades belong to dates that the archive lacks, write those dates in place and hide them until the compaction is recorded. Known dates, and dates whose files miss the target size, are staged as before.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 439 -> 329 s, shuffle 3.34 -> 2.25 GB, spill 0.00 -> 0.00 GB, read 3.01 -> 2.25 GB, longest task 8 -> 6 s, peak JVM execution memory of a task 403 -> 403 MB; at 6 GB of input CPU 1614 -> 1227 s, shuffle 20.29 -> 13.84 GB, spill 0.00 -> 0.00 GB, read 18.28 -> 13.77 GB, longest task 9 -> 12 s, peak JVM execution memory of a task 470 -> 436 MB; with hot keys, at 1 GB of input CPU 467 -> 379 s, shuffle 3.37 -> 2.27 GB, spill 0.00 -> 0.00 GB, read 3.00 -> 2.25 GB, longest task 8 -> 8 s, peak JVM execution memory of a task 403 -> 403 MB.

@@ -3,10 +3,11 @@
 import logging
 import math
 import uuid
+from collections.abc import Iterable, Mapping
 from dataclasses import asdict, dataclass, field
 from itertools import accumulate, chain
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tickweave import schemas
@@ -24,6 +25,9 @@ log = logging.getLogger(__name__)
 
 _AFTER_HOUR = "--"
 
+# A date is not written again for files that pass the target size by less than this factor.
+_SIZE_TOLERANCE = 1.1
+
 
 @dataclass(frozen=True)
 class Holdings:
@@ -38,6 +42,7 @@ class TradeArchive:
 
     A compaction first stages the new content of its dates, and from that moment ``read`` takes them from there and
     leaves out their batches. So a stop at any point shows every trade once, and the next compaction finishes the work.
+    Dates that the archive lacks replace nothing, so they can be written in place, and are read from that same moment.
 
     Archived batches are removed if this object landed them. Others are left in place for their owner, are no longer
     read, and are named in the log.
@@ -97,38 +102,68 @@ class TradeArchive:
 
     def _stage(self, closed: dict[str, str], days: dict[str, str]) -> None:
         new = self._rows(list(closed.values())).withColumn("trade_date", date_of("ts"))
-        old = self._rows([days[name] for name in partition_folders(new, "trade_date") if name in days])
-        merged = new.union(old.withColumn("trade_date", date_of("ts")))
+        dates = partition_folders(new, "trade_date")
+        row_bytes = sum((self.folder / path).size_bytes() for path in closed.values()) / (sum(dates.values()) or 1)
         compaction = self.folder / "compactions" / uuid.uuid4().hex
-        with self._own.making_in(compaction):
-            # In the archive's order, the rows take about as many bytes as they will there.
-            append_partitioned(merged, compaction / "rows", "trade_date", "ts")
         for name in closed:
             (compaction / "batches" / name).touch()
+        added = self._add_dates(new, {name: rows * row_bytes for name, rows in dates.items()}, compaction)
+        if others := dates.keys() - added:
+            old = self._rows([days[name] for name in others if name in days])
+            merged = new.where(~_dated(added)).union(old.withColumn("trade_date", date_of("ts")))
+            with self._own.making_in(compaction):
+                # In the archive's order, the rows take about as many bytes as they will there.
+                append_partitioned(merged, compaction / "rows", "trade_date", "ts")
         (compaction / "staged").touch()
 
+    def _add_dates(self, trades: DataFrame, sizes: Mapping[str, float], compaction: Location) -> set[str]:
+        """Write the dates that the archive lacks straight into it, in as many files as their expected ``sizes`` need.
+
+        Returns those whose files turn out to suit the target. All other dates are left to be staged.
+        """
+        archive, present = self.folder / "archive", self._partitions("archive")
+        lacking = {name: size for name, size in sizes.items() if name not in present}
+        # Picking them out takes a pass over all batches, which a few trades do not repay.
+        if 2 * sum(lacking.values()) <= sum(sizes.values()):
+            return set()
+        for name in lacking:
+            (compaction / "added" / name).touch()
+        arranged = _one_task_per_file(trades.where(_dated(lacking)), self._file_counts(lacking))
+        append_partitioned(arranged, archive, "trade_date", "ts", cluster=False)
+        return {name for name in archive.names() if name in lacking and self._suits_target(archive / name)}
+
+    def _file_counts(self, sizes: Mapping[str, float]) -> dict[str, int]:
+        return {name.partition("=")[2]: math.ceil(size / self.target_bytes) for name, size in sizes.items()}
+
+    def _suits_target(self, day: Location) -> bool:
+        full_files = day.size_bytes() / self.target_bytes
+        return full_files / _SIZE_TOLERANCE <= day.file_count() <= 1 + 2 * full_files
+
     def _publish_staged(self) -> None:
         """Copy staged dates into the archive. Their measured sizes tell how many files each one needs."""
         for path in self._compactions("staged") - self._compactions("published"):
             staged = self.folder / path / "rows"
-            counts = {
-                name.partition("=")[2]: math.ceil((staged / name).size_bytes() / self.target_bytes)
-                for name in self._partitions(f"{path}/rows")
-            }
-            arranged = _one_task_per_file(staged.read(f"{schemas.TRADES}, trade_date date"), counts)
-            replace_partitions(arranged.sortWithinPartitions("trade_date", "ts"), self.folder / "archive", "trade_date")
+            if sizes := {name: (staged / name).size_bytes() for name in self._partitions(f"{path}/rows")}:
+                rows = staged.read(f"{schemas.TRADES}, trade_date date")
+                arranged = _one_task_per_file(rows, self._file_counts(sizes)).sortWithinPartitions("trade_date", "ts")
+                replace_partitions(arranged, self.folder / "archive", "trade_date")
             (self.folder / path / "published").touch()
             self._own.remove(staged)
 
     def _current(self) -> tuple[dict[str, str], dict[str, str]]:
         """The paths of the dates, and of the batches that these do not hold, each by the name of its folder."""
         days, batches = self._partitions("archive"), self._partitions("batches")
-        published = self._compactions("published")
-        for path in self._compactions("staged"):
+        published, staged = self._compactions("published"), self._compactions("staged")
+        for path in staged:
             for name in (self.folder / path / "batches").names():
                 batches.pop(name, None)
             if path not in published:
                 days |= self._partitions(f"{path}/rows")
+        for path in self._compactions("added") - staged:
+            # What an unfinished compaction has added stays hidden. The one that takes over its batches replaces it.
+            if batches.keys() & self._partitions(f"{path}/batches"):
+                for name in self._partitions(f"{path}/added"):
+                    days.pop(name, None)
         return days, batches
 
     def _compactions(self, marker: str) -> set[str]:
@@ -142,6 +177,12 @@ class TradeArchive:
         return self.folder.read(schemas.TRADES, paths)
 
 
+def _dated(folders: Iterable[str]) -> Column:
+    """Whether a trade belongs in one of these folders of the archive. Never null."""
+    dates = [F.lit(name.partition("=")[2]).try_cast("date") for name in folders]
+    return F.coalesce(F.col("trade_date").isin(dates), F.lit(False))
+
+
 def _one_task_per_file(trades: DataFrame, counts: dict[str, int]) -> DataFrame:
     """Deal each date's trades evenly over its number of files, so that no task gets more than one file's worth.
 

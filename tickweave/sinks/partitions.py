@@ -16,15 +16,16 @@ def clustered(rows: DataFrame, *partition_by: str) -> DataFrame:
     return rows.hint("rebalance", *partition_by)
 
 
-def partition_folders(rows: DataFrame, partition_by: str) -> list[str]:
-    """The names of the folders that ``rows`` fall into. The column must hold numbers or dates, never null."""
-    return [f"{partition_by}={value}" for (value,) in rows.select(partition_by).distinct().collect()]
+def partition_folders(rows: DataFrame, partition_by: str) -> dict[str, int]:
+    """How many ``rows`` fall into each folder, by its name. The column must hold numbers or dates, never null."""
+    return {f"{partition_by}={value}": count for value, count in rows.groupBy(partition_by).count().collect()}
 
 
-def append_partitioned(rows: DataFrame, table: Location, partition_by: str, *order: str) -> None:
+def append_partitioned(rows: DataFrame, table: Location, partition_by: str, *order: str, cluster: bool = True) -> None:
+    """Add ``rows`` to their partitions. Without ``cluster`` they stay in the tasks that the caller has chosen."""
     # Under a shared attempt number, this write would also commit the files that a killed one left behind.
     own_attempt = {"mapreduce.job.application.attempt.id": secrets.randbits(31)}
-    writer = clustered(rows, partition_by).sortWithinPartitions(partition_by, *order).write
+    writer = (clustered(rows, partition_by) if cluster else rows).sortWithinPartitions(partition_by, *order).write
     writer.mode("append").options(**own_attempt).partitionBy(partition_by).parquet(table.uri)
 
 
@@ -38,7 +39,7 @@ def append_missing(rows: DataFrame, table: Location, key: str, partition_by: str
         append_partitioned(rows, table, partition_by)
         return
     with cached(rows):
-        present = table.read(rows.select(key).schema, partition_folders(rows, partition_by))
+        present = table.read(rows.select(key).schema, list(partition_folders(rows, partition_by)))
         append_partitioned(rows.join(present, key, "left_anti"), table, partition_by)
 
 
