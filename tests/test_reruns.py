@@ -5,7 +5,7 @@ from datetime import date, datetime
 import pytest
 from pyspark.sql import DataFrameWriter
 
-from tests.support import assert_same_rows, at, frame, rows_of, run_sql, trade, write_tables
+from tests.support import assert_same_rows, at, frame, rows_of, run_sql, spark_options, trade, write_tables
 from tickweave import schemas
 from tickweave.folders import Location
 from tickweave.jobs import market_catchup
@@ -29,6 +29,17 @@ def die_at_marker(monkeypatch, ending):
     monkeypatch.setattr(Location, "touch", die)
 
 
+def noted_reads(monkeypatch):
+    frames, read = [], Location.read
+
+    def read_noted(*arguments):
+        frames.append(read(*arguments))
+        return frames[-1]
+
+    monkeypatch.setattr(Location, "read", read_noted)
+    return frames
+
+
 def test_sketches_outlive_the_trades_and_take_late_ones(spark, tmp_path, folder):
     def run(*trades):
         data_dir = write_tables(tmp_path / "data", stored_trades=trades)
@@ -174,6 +185,19 @@ def test_tiny_batches_that_overstate_a_date_still_end_in_few_files(spark, folder
     assert_same_rows(archive.read().select(trades.columns), trades)
 
 
+def test_holdings_are_counted_from_footers_with_the_options_of_the_session(spark, folder, monkeypatch):
+    archive = TradeArchive(folder)
+    assert archive.holdings().rows == 0
+    archive.land(frame(spark, [trade(0, 0), trade(0, 0), trade(1, 3600, uuid=None, ts=None)], schemas.TRADES))
+    reads = noted_reads(monkeypatch)
+    with spark_options(spark, {"fs.example.region": "north", "spark.sql.files.maxPartitionBytes": 1000}):
+        assert archive.holdings().rows == 3
+    (rows,) = reads
+    assert "PushedAggregation: [COUNT(*)]" in rows.groupBy().count()._jdf.queryExecution().executedPlan().toString()
+    assert rows.sparkSession.conf.get("fs.example.region") == "north"
+    assert spark.conf.get("spark.sql.parquet.aggregatePushdown") == "false"
+
+
 def test_archive_files_come_near_their_target_size(spark, sample_dir, folder):
     jobs.trade_archive_compaction(spark, sample_dir, folder.uri, target_bytes=40_000)
     days = [folder / "archive" / name for name in (folder / "archive").names() if "=" in name]

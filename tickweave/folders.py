@@ -14,6 +14,9 @@ from pyspark.sql.types import StructType
 
 from tickweave.limits import MAX_BROADCAST_BYTES
 
+# Only Spark's second Parquet reader pushes aggregates down, and only a session's options can choose it.
+_FOOTER_OPTIONS = {"spark.sql.sources.useV1SourceList": "", "spark.sql.parquet.aggregatePushdown": "true"}
+
 
 @dataclass(frozen=True)
 class Location:
@@ -64,6 +67,13 @@ class Location:
         reader = self.spark.read.schema(layout).option("recursiveFileLookup", subfolders is not None)
         return reader.parquet(*present).select(*layout.names)
 
+    def by_footers(self) -> Location:
+        """This location in a copy of the session that takes plain counts and extremes from the files' footers."""
+        session = self.spark.newSession()
+        for name, value in (self.spark.conf.getAll | _FOOTER_OPTIONS).items() - session.conf.getAll.items():
+            session.conf.set(name, value)
+        return Location(session, self.uri)
+
     def save(self, rows: DataFrame) -> DataFrame:
         """Write ``rows`` as a new Parquet table and return it. Fails if the location is taken."""
         rows.write.parquet(self.uri)

@@ -90,9 +90,11 @@ class TradeArchive:
 
     def holdings(self) -> Holdings:
         """The size of all that ``read`` opens."""
-        folders = [self.folder / path for paths in self._current() for path in paths.values()]
+        paths = [path for tier in self._current() for path in tier.values()]
+        folders = [self.folder / path for path in paths]
         files = sum(folder.file_count() for folder in folders)
-        return Holdings(files, sum(folder.size_bytes() for folder in folders), self.read().count())
+        rows = self.folder.by_footers().read(schemas.TRADES, paths).count()
+        return Holdings(files, sum(folder.size_bytes() for folder in folders), rows)
 
     def _report(self, **holdings: Holdings) -> None:
         figures = {f"{name}_{when}": size for when, held in holdings.items() for name, size in asdict(held).items()}
