@@ -5,7 +5,7 @@ from datetime import date, datetime
 import pytest
 from pyspark.sql import DataFrameWriter
 
-from tests.support import assert_same_rows, at, frame, rows_of, run_sql, spark_options, trade, write_tables
+from tests.support import assert_same_rows, at, frame, rows_of, run_sql, spark_options, trade, trade_message, write_tables
 from tickweave import schemas
 from tickweave.folders import Location
 from tickweave.jobs import market_catchup
@@ -14,6 +14,7 @@ from tickweave.queries import jobs, streams
 from tickweave.settings import SinkSettings
 from tickweave.sources.market_files import read_market_files
 from tickweave.statements import statement
+from tickweave.streaming import backfill
 
 DAY_SECONDS = 86_400
 
@@ -29,15 +30,15 @@ def die_at_marker(monkeypatch, ending):
     monkeypatch.setattr(Location, "touch", die)
 
 
-def noted_reads(monkeypatch):
-    frames, read = [], Location.read
+def noted_results(monkeypatch, owner, name):
+    results, function = [], getattr(owner, name)
 
-    def read_noted(*arguments):
-        frames.append(read(*arguments))
-        return frames[-1]
+    def call_noted(*arguments):
+        results.append(function(*arguments))
+        return results[-1]
 
-    monkeypatch.setattr(Location, "read", read_noted)
-    return frames
+    monkeypatch.setattr(owner, name, call_noted)
+    return results
 
 
 def test_sketches_outlive_the_trades_and_take_late_ones(spark, tmp_path, folder):
@@ -89,6 +90,29 @@ def test_backfill_without_saved_progress_doubles_nothing(spark, awkward_dir, tmp
     assert_same_rows(replayed, run_sql(statement("trade_history_backfill"), awkward_dir))
 
 
+def test_backfill_finds_the_end_of_the_store_in_its_last_days_footers(spark, tmp_path, monkeypatch):
+    stored = [trade(0, -DAY_SECONDS), trade(1, 0, ts=None), trade(2, 30, base=None), trade(3, 59.5), trade(3, 59.5)]
+    known = [trade_message(0, -DAY_SECONDS), trade_message(1, 30, base=None), trade_message(2, 59.5)]
+    unknown = [trade_message(3, 59.75), trade_message(4, 60), trade_message(4, 60), (0, 5, at(61), None)]
+    data_dir = write_tables(tmp_path, stored_trades=stored, trade_messages=known + unknown)
+    searches = noted_results(monkeypatch, backfill, "newest")
+    history = streams.trade_history_backfill(spark, data_dir)
+    expected = [*(("store", row["ts"]) for row in stored), ("topic", at(59.75)), ("topic", at(60))]
+    assert_same_rows(history.select("origin", "ts"), expected)
+
+    (search,) = searches
+    assert "PushedAggregation: [MAX(minute)]" in search._jdf.queryExecution().executedPlan().toString()
+    assert {file.split("/")[-2] for file in search.inputFiles()} == {"period=2024-03-10_00-00"}
+
+
+@pytest.mark.parametrize("times", [[], [None], [datetime.max]])
+def test_backfill_takes_a_store_that_is_empty_untimed_or_ends_with_the_calendar(spark, tmp_path, times):
+    stored = [trade(0, 0, ts=time) for time in times]
+    data_dir = write_tables(tmp_path, stored_trades=stored, trade_messages=[trade_message(0)])
+    history = streams.trade_history_backfill(spark, data_dir)
+    assert_same_rows(history.select("origin", "ts"), [*(("store", time) for time in times), ("topic", at(0))])
+
+
 def test_catch_up_completes_a_day_that_a_connector_took_only_half_of(spark, awkward_dir, folder, monkeypatch):
     columns = {**{name: name for name in ["uuid", *schemas.MARKET_FIELDS]}, "timestamp": "ts"}
     warehouse, store = SinkSettings("orc", (folder / "warehouse").uri, columns=columns), market_catchup.store_markets
@@ -189,7 +213,7 @@ def test_holdings_are_counted_from_footers_with_the_options_of_the_session(spark
     archive = TradeArchive(folder)
     assert archive.holdings().rows == 0
     archive.land(frame(spark, [trade(0, 0), trade(0, 0), trade(1, 3600, uuid=None, ts=None)], schemas.TRADES))
-    reads = noted_reads(monkeypatch)
+    reads = noted_results(monkeypatch, Location, "read")
     with spark_options(spark, {"fs.example.region": "north", "spark.sql.files.maxPartitionBytes": 1000}):
         assert archive.holdings().rows == 3
     (rows,) = reads

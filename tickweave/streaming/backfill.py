@@ -4,13 +4,14 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from tickweave import schemas
 from tickweave.caching import cached
 from tickweave.feeds.messages import once_each
 from tickweave.feeds.trades import accepted_trades, decode_trades
 from tickweave.folders import Location
-from tickweave.functions.clock import DAY, moment, second_text
+from tickweave.functions.clock import DAY, MICROSECOND, MINUTE, moment, second_text
 from tickweave.functions.keys import same_values
 from tickweave.plans.records import newest
 from tickweave.schemas import TRADE_COLUMNS, TRADE_IDENTITY
@@ -31,11 +32,11 @@ def start_backfill(messages: DataFrame, stored_trades: DataFrame, home: StreamHo
     """
     from_store, from_topic = home.table / "origin=store", home.table / "origin=topic"
     imported = home.table / "_imported"
+    filed = _history_rows(stored_trades).withColumns(filed_by("ts", DAY))
     if not imported.exists():
-        filed = _history_rows(stored_trades).withColumns(filed_by("ts", DAY))
         replace_partitions(filed.sortWithinPartitions("period", "minute"), from_store, "period")
         imported.touch()
-    stored_until = newest(from_store.read("ts timestamp_ntz")).first().now
+    stored_until = _stored_until(from_store, filed.drop("period").schema)
 
     def add_missing(batch: DataFrame, _: int) -> None:
         with cached(_history_rows(accepted_trades(decode_trades(once_each(batch))))) as offered:
@@ -45,6 +46,13 @@ def start_backfill(messages: DataFrame, stored_trades: DataFrame, home: StreamHo
     return LiveTable(home.progress.start_batches(messages, add_missing), lambda: home.table.read(HISTORY))
 
 
+def _stored_until(from_store: Location, layout: StructType) -> datetime | None:
+    """The end of the last minute that has a stored trade. The footers of the last day's files tell which that is."""
+    days = [name for name in from_store.names() if name.removeprefix("period=")[:1].isdigit()]
+    last = newest(from_store.by_footers().read(layout, days[-1:]).select("minute")).first().now
+    return None if last is None else datetime.min + last * MINUTE + (MINUTE - MICROSECOND)
+
+
 def _not_among(offered: DataFrame, from_store: Location, stored_until: datetime | None) -> DataFrame:
     """The offered trades that equal no stored one. Most are newer than all of those and need no comparing."""
     may_be_stored = F.coalesce(F.col("ts") <= moment(stored_until), F.lit(False))
