@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from tests.support import arrow_table, assert_same_rows, at, counted, frame, land, rows_of, trade, trade_message
 from tickweave import schemas
 from tickweave.feeds.messages import both_topics
+from tickweave.feeds.trades import accepted_trades, decode_trades
 from tickweave.functions.clock import HOUR, MINUTE
 from tickweave.settings import SourceSettings
 from tickweave.sinks.minutes import Minutes
@@ -94,6 +95,21 @@ def test_the_ledger_reads_a_batch_once(spark, folder, dropped):
     assert passed == [[0, 1], [2, 70], []]
 
 
+def test_a_batch_is_decoded_without_methods_too_long_for_the_jvm_to_compile(spark, folder, tmp_path):
+    def handle(batch, _):
+        limits.append(int(batch.sparkSession.conf.get("spark.sql.codegen.hugeMethodLimit")))
+        decoded.extend(accepted_trades(decode_trades(batch)).collect())
+
+    # Made-up messages, the last two corrupted on purpose.
+    messages = [*[trade_message(0)] * 2, trade_message(1, base=None), (0, 2, at(0), None), (0, 3, at(0), b"{")]
+    land(tmp_path / "topic", arrow_table(messages, schemas.MESSAGES))
+    topic = stream_files(spark, SourceSettings(path=str(tmp_path / "topic")), schemas.MESSAGES)
+    limits, decoded = [], []
+    StreamHome(folder).progress.start_batches(topic, handle).awaitTermination()
+    assert_same_rows([(row.base, row.ts) for row in decoded], [("alpha", at(0)), ("alpha", at(0)), (None, at(0))])
+    assert max(limits) <= 8000
+
+
 def test_expired_folders_leave_as_the_stream_runs_unless_an_earlier_run_made_them(spark, folder, tmp_path, caplog):
     home = StreamHome(folder / "live", partition_width=MINUTE)
 
