@@ -5,7 +5,17 @@ from datetime import date, datetime
 import pytest
 from pyspark.sql import DataFrameWriter
 
-from tests.support import assert_same_rows, at, frame, rows_of, run_sql, spark_options, trade, trade_message, write_tables
+from tests.support import (
+    assert_same_rows,
+    at,
+    frame,
+    rows_of,
+    run_sql,
+    spark_options,
+    trade,
+    trade_message,
+    write_tables,
+)
 from tickweave import schemas
 from tickweave.folders import Location
 from tickweave.jobs import market_catchup
